@@ -1,21 +1,36 @@
-"""Customer segments learned by k-means from recency, frequency and spend."""
+"""Customer segments learned by k-means from recency, frequency and spend.
+
+K-means from one random start can settle far from the best answer, and each of its dozens of
+iterations is a pass over all buyers. So Spark first sums the buyers into a coarse grid, many
+starts are tried on that small summary, and only the best is then iterated on the buyers.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnish.analytics.value import SCORES
 from burnish.operators.statistics import measure_moments
 
+# Cells are a quarter of a deviation wide and end at four deviations: at most 32 per axis.
+_GRID_CELL = "transform(point, x -> least(greatest(floor(x * 4), -16), 15))"
+_STARTS = 12
+_MOST_ITERATIONS = 200
+# Iteration stops once no centre moves by more than this many deviations.
+_TOLERANCE = 0.01
+
 
 def _logarithm(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
 
 
+def _mean_point() -> Column:
+    return F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(SCORES))]).alias("mean")
+
+
 @dataclass(frozen=True)
 class Segments:
     """How the logarithms of the measures are scaled, and the segment centres on that scale."""
@@ -45,26 +60,50 @@ class Segments:
         return self.with_point(buyers).withColumn("segment_no", self.nearest()["segment_no"]).drop("point")
 
 
+def _cluster_cells(cells: np.ndarray, sizes: np.ndarray, count: int, rng: np.random.Generator) -> tuple[float, list]:
+    """The cost and centres of one weighted k-means++ run."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(cells[:, None] - centres).sum(axis=2)
+
+    centres = rng.choice(cells, 1, p=sizes / sizes.sum())
+    while len(centres) < count and (pull := sizes * distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, rng.choice(cells, p=pull / pull.sum())])
+    for _ in range(_MOST_ITERATIONS):
+        nearest = distances(centres).argmin(axis=1)
+        weights = (nearest == np.unique(nearest)[:, None]) * sizes
+        centres, before = weights @ cells / weights.sum(axis=1, keepdims=True), centres
+        if np.array_equal(centres, before):
+            break
+    return sizes @ distances(centres).min(axis=1), centres.tolist()
+
+
+def _best_start(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    grid = sorted(points.groupBy(F.expr(_GRID_CELL)).agg(_mean_point(), F.count("*").alias("size")).collect())
+    cells, sizes = np.array([cell["mean"] for cell in grid]), np.array([cell["size"] for cell in grid])
+    rng = np.random.default_rng(seed)
+    return min(_cluster_cells(cells, sizes, count, rng) for _ in range(_STARTS))[1]
+
+
 def fit_segments(buyers: DataFrame, count: int = 5, seed: int = 0) -> Segments:
     """Learn `count` segments from a stored table of RFM measures; fewer only if there are fewer distinct buyers."""
     moments = measure_moments(buyers.select(*[_logarithm(name).alias(name) for name in SCORES]), list(SCORES)).values()
-    scaling = Segments([m.mean or 0.0 for m in moments], [m.std or 0.0 for m in moments])
-    if not any(scaling.deviations):
-        return replace(scaling, centres=[[0.0] * len(SCORES)])
-    points = scaling.with_point(buyers).select("point")
-    model = KMeans(k=count, seed=seed, maxIter=200, tol=5e-3).fit(
-        points.select(array_to_vector("point").alias("features"))
-    )
-    return _fill_empty_segments(replace(scaling, centres=[c.tolist() for c in model.clusterCenters()]), points, count)
-
-
-def _fill_empty_segments(segments: Segments, points: DataFrame, count: int) -> Segments:
-    """Give each segment that k-means left empty the point that lies farthest from its centre."""
-    while True:
-        placed = points.select("point", segments.nearest().alias("nearest")).select("point", "nearest.*")
-        used = placed.groupBy("segment_no").agg(F.max(F.struct("distance", "point"))).collect()
-        centres = sorted(segments.centres[number] for number, _ in used)
-        distance, farthest = max(outlier for _, outlier in used)
-        if len(centres) == count or distance < 1e-24:
-            return replace(segments, centres=centres)
-        segments = replace(segments, centres=[*centres, farthest])
+    segments = Segments([m.mean or 0.0 for m in moments], [m.std or 0.0 for m in moments], [[0.0] * len(SCORES)])
+    if not any(segments.deviations):
+        return segments
+
+    points = segments.with_point(buyers).select("point")
+    segments = replace(segments, centres=sorted(_best_start(points, count, seed)))
+    farthest = F.max(F.struct("nearest.distance", "point")).alias("farthest")
+    for _ in range(_MOST_ITERATIONS):
+        placed = points.withColumn("nearest", segments.nearest())
+        found = sorted(placed.groupBy("nearest.segment_no").agg(_mean_point(), farthest).collect())
+        centres = [segment["mean"] for segment in found]
+        distance, outlier = max(segment["farthest"] for segment in found)
+        if len(centres) < count and not np.isclose(distance, 0, atol=1e-20):
+            # An empty segment starts again from the buyer who fits worst.
+            centres.append(outlier)
+        elif len(centres) == len(segments.centres) and np.allclose(centres, segments.centres, atol=_TOLERANCE):
+            break
+        segments = replace(segments, centres=centres)
+    return segments

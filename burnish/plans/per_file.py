@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import finite
-from burnish.functions.text import UNKNOWN
 from burnish.operators.casting import as_type
 from burnish.operators.columns import remove_pii_columns
 from burnish.operators.enrichment import add_age_bucket, add_tenure, reaches
@@ -45,8 +44,7 @@ def _repair(rows: DataFrame, settings: Settings) -> DataFrame:
         return clamp(value, finite(mean - reach), finite(mean + reach))
 
     fills = {name: F.median(column(name)).over(_file()) for name in numbers}
-    for name in text_columns(rows, skipped):
-        fills[name] = F.coalesce(F.mode(column(name), deterministic=True).over(_file()), F.lit(UNKNOWN))
+    fills |= {name: F.mode(column(name), deterministic=True).over(_file()) for name in text_columns(rows, skipped)}
     return rewrite(rows, numbers, clip).withColumns({n: F.coalesce(column(n), fill) for n, fill in fills.items()})
 
 

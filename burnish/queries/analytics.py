@@ -67,5 +67,8 @@ def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each signup cohort, how many customers buy and how much they spend in each later month."""
-    retention = cohorts.retention_by_cohort(_signups(spark, data_dir), load(spark, data_dir, "purchases"))
-    return retention.select("cohort_month", "month_offset", "cohort_size", "active_count", "retention", "total_amount")
+    return conform(
+        cohorts.retention_by_cohort(_signups(spark, data_dir), load(spark, data_dir, "purchases")),
+        """cohort_month date, month_offset int, cohort_size bigint, active_count bigint, retention double,
+           total_amount decimal(22,2)""",
+    )

@@ -7,6 +7,7 @@ affects only its own row.
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from burnish.functions.headers import alias_header, clean_header, unique_header
 from burnish.functions.json_text import json_records
 from burnish.functions.numbers import parse_number
 from burnish.operators.groups import OrderedGroups
-from burnish.schema import rewrite
+from burnish.schema import rewrite, small_table
 from burnish.settings import REQUIRED_COLUMNS, Settings
 from burnish.storage import stage
 
@@ -35,10 +36,14 @@ def from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries from the files in and below a folder.
 
     A file's id is its path and its sender is the folder it lies in. Bytes that are not UTF-8
-    make it unreadable. Spark passes over hidden files and files of zero bytes.
+    make it unreadable. Names that start with a dot or an underscore are hidden from Spark.
     """
+    scan = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    # The scan passes over files of zero bytes, but they are in its listing and must be reported.
+    listed = small_table(spark, [[unquote(uri).replace(":///", ":/", 1)] for uri in scan.inputFiles()], "path string")
+    files = scan.unionByName(listed.join(scan, "path", "left_anti"), allowMissingColumns=True)
     parts = F.split("path", "/")
-    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select(
+    return files.select(
         F.col("path").alias("file_id"),
         F.element_at(parts, -1).alias("file_name"),
         F.element_at(parts, -2).alias("source_system"),
