@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burnish.functions.text import trim
 from burnish.operators.groups import first_per_group, last_per_group
 from burnish.operators.labels import standardize_labels
-from burnish.operators.text import normalize_country, normalize_email, null_tokens, trim_text
+from burnish.operators.text import normalize_country, normalize_email, tidy_text
 
 _COMPARED = ("email", "country")
 
@@ -30,7 +30,7 @@ def first_records(records: DataFrame, columns: Sequence[str], row_id: str = "rec
 
 
 def _latest_details(rows: DataFrame, row_id: str, labels: DataFrame, name: str) -> DataFrame:
-    known = trim_text(null_tokens(rows.select(row_id, "customer_id", *_COMPARED))).dropna(subset=["customer_id"])
+    known = tidy_text(rows.select(row_id, "customer_id", *_COMPARED)).dropna(subset=["customer_id"])
     latest = standardize_labels(last_per_group(known, ["customer_id"], [row_id]), labels, ["country"])
     return normalize_country(normalize_email(latest)).select("customer_id", F.struct(*_COMPARED).alias(name))
 

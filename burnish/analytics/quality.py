@@ -11,7 +11,7 @@ from burnish.functions.hashing import fingerprint
 from burnish.functions.numbers import count_true
 from burnish.operators.missing import flag_name
 from burnish.operators.quarantine import quarantine_reason
-from burnish.operators.text import null_tokens, trim_text
+from burnish.operators.text import tidy_text
 from burnish.schema import column, value_of
 
 
@@ -35,7 +35,7 @@ def add_quality_score(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def source_scorecard(contacts: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     """Per source_system and month received: duplicates, incomplete rows, bad emails and dates, and the clean share."""
-    tidy = null_tokens(trim_text(contacts, columns), columns)
+    tidy = tidy_text(contacts, columns)
     faults = {
         "incomplete": quarantine_reason(tidy, required).isNotNull(),
         "bad_email": is_malformed_email(F.col("email")),

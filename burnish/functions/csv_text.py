@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import parse_integer, parse_number
+from burnish.functions.text import string_array
 
 # Fields that mean "no value" in a CSV file; compared exactly.
 CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -33,15 +34,25 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(record, ","))
 
 
+def read_header(text: Column) -> Column:
+    """The fields of the first record of RFC 4180 text; null if there is none or any quoting is broken."""
+    return F.when(text.rlike(_DOCUMENT), split_fields(F.regexp_substr(text, F.lit(_RECORD))))
+
+
+def has_record_longer_than(text: Column, fields: Column) -> Column:
+    """Whether some record of well-formed text has more than that many fields."""
+    too_many_commas = F.format_string(r"(?md)^(?:[^,\n]*+,){%d}+", fields)
+    return F.regexp_like(F.regexp_replace(text, _QUOTED, ""), too_many_commas)
+
+
 def split_records(text: Column) -> Column:
-    """RFC 4180 text as an array of records without empty lines, or null if its quoting is broken."""
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return F.when(text.rlike(_DOCUMENT), F.transform(records, split_fields))
+    """The records after the header of well-formed text, each still as text. Empty lines are skipped."""
+    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, F.octet_length(text))
 
 
 def null_if_csv_null(field: Column) -> Column:
     """Null for the CSV spellings of a missing value; other text is untouched."""
-    return F.when(~field.isin(*CSV_NULLS), field)
+    return F.when(~F.array_contains(string_array(CSV_NULLS), field), field)
 
 
 def inferred_type(field: Column) -> Column:

@@ -20,6 +20,7 @@ _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE_TIME = "^" + _YEAR + r"-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _PATTERN_FIELD = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
 _NUMERIC_FIELD = re.compile(r"yy|[MdHhms]{1,2}")
+_PLAIN_FORMAT = re.compile(r"(?=.*y)(?=.*M)(?=.*d)(?:(?:yyyy|MM?|dd?)[-/. ]?){3}")
 
 
 def _shape(date_format: str) -> str:
@@ -36,7 +37,7 @@ def _shape(date_format: str) -> str:
             return f"[0-9]{{{len(token)},2}}"
         return ".+" if match.group(1) else re.escape(token.strip("'"))
 
-    return "^" + _PATTERN_FIELD.sub(field_shape, date_format) + r"\z"
+    return _PATTERN_FIELD.sub(field_shape, date_format)
 
 
 def formats_overlap(formats: Sequence[str]) -> bool:
@@ -68,7 +69,7 @@ def in_zone(utc_time: Column, zone: str) -> Column:
 def instant_in_format(trimmed: Column, date_format: str) -> Column:
     """The instant that trimmed text names in one format, or null if it does not fit or exist."""
     instant = F.try_to_timestamp(F.concat(trimmed, F.lit(" Z")), F.lit(date_format + " X"))
-    return F.when(trimmed.rlike(_shape(date_format)), instant)
+    return F.when(trimmed.rlike(rf"^{_shape(date_format)}\z"), instant)
 
 
 def _iso_instant(trimmed: Column) -> Column:
@@ -77,9 +78,23 @@ def _iso_instant(trimmed: Column) -> Column:
     return zoned.try_cast("timestamp_ltz")
 
 
+def _plain_date(trimmed: Column, formats: Sequence[str]) -> Column:
+    """Rearrange a date in any of several distinct, all-digit formats with a single regular expression."""
+    shapes, groups = [], []
+    for date_format in formats:
+        fields = [match.group() for match in _PATTERN_FIELD.finditer(date_format)]
+        shapes.append("".join(f"({_shape(field)})" if field.isalpha() else _shape(field) for field in fields))
+        groups += [field[0] for field in fields if field.isalpha()]
+    # Only one format matches, so the groups of all others are empty.
+    iso = "-".join("".join(f"${n}" for n, letter in enumerate(groups, 1) if letter == part) for part in "yMd")
+    return F.regexp_replace(trimmed, rf"(?s)^(?:{'|'.join(shapes)}|.*)\z", iso).try_cast("timestamp_ntz")
+
+
 def parse_time(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Read text by the first format that fits, else as an ISO date-time, else as null."""
     trimmed = trim(text)
+    if all(map(_PLAIN_FORMAT.fullmatch, formats)) and not formats_overlap(formats):
+        return F.coalesce(_plain_date(trimmed, formats), utc_wall_clock(_iso_instant(trimmed)))
     attempts = [instant_in_format(trimmed, date_format) for date_format in formats]
     return utc_wall_clock(F.coalesce(*attempts, _iso_instant(trimmed)))
 

@@ -50,27 +50,25 @@ def _json_value(field: T.StructField) -> Column:
     return F.regexp_extract(F.to_json(F.array(value), options), r"(?s)^\[(.*)\]\z", 1)
 
 
-def _ascii_only(text: Column) -> Column:
+def sorted_json(fields: Iterable[T.StructField]) -> Column:
+    """The row as a JSON object with sorted keys and explicit nulls; only quotes and backslashes are escaped."""
+    members = [
+        F.concat(F.lit(json.dumps(field.name) + ": "), F.ifnull(_json_value(field), F.lit("null")))
+        for field in sorted(fields, key=lambda field: field.name)
+    ]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+
+
+def ascii_json(text: Column) -> Column:
+    """Write each character that is not printable ASCII as its JSON escape. Pass a projected column."""
+
     def escape(piece: Column) -> Column:
         short = [F.when(piece == character, escaped) for character, escaped in _SHORT_ESCAPES.items()]
         code_units = F.regexp_replace(F.lower(F.hex(F.encode(piece, "UTF-16BE"))), "....", r"\\u$0")
-        return F.coalesce(F.when(F.ascii(piece).between(0x20, 0x7E), piece), *short, code_units)
+        return F.coalesce(F.when((piece >= " ") & (piece < "\x7f"), piece), *short, code_units)
 
     pieces = F.regexp_extract_all(text, F.lit("[ -~]++|[^ -~]"), 0)
-    return F.array_join(F.transform(pieces, escape), "")
-
-
-def row_hash(fields: Iterable[T.StructField]) -> Column:
-    """The SHA-256 of the row as key-sorted, ASCII-only JSON with explicit nulls.
-
-    For text, integers and booleans the JSON is what `json.dumps(row, sort_keys=True)` writes,
-    so a digest can be checked without Spark.
-    """
-    members = [
-        F.concat(F.lit(json.dumps(field.name) + ": "), F.ifnull(_json_value(field), F.lit("null")))
-        for field in sorted(fields, key=lambda field: field.name)
-    ]
-    return F.sha2(_ascii_only(F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))), 256)
+    return F.when(text.rlike(r"^[ -~]*\z"), text).otherwise(F.array_join(F.transform(pieces, escape), ""))
 
 
 def surrogate_key(natural_key: Column) -> Column:

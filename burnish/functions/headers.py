@@ -7,14 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from burnish.functions.text import WHITESPACE, fold
-
-_WORD_BREAK = f"[{WHITESPACE}-]+"
+from burnish.functions.text import SPACE_CLASS, fold, string_array
 
 
 def clean_name(name: str) -> str:
     """Lower-case words joined by underscores, with symbols deleted: "Sign-Up Date?" is sign_up_date."""
-    words = re.split(_WORD_BREAK, name.strip().lower())
+    words = re.split(r"[\s-]+", name.strip().lower())
     return "".join(character for character in "_".join(words) if character.isalnum() or character == "_")
 
 
@@ -33,9 +31,11 @@ def unique_names(names: Sequence[str]) -> list[str]:
 
 def clean_header(header: Column) -> Column:
     """`clean_name` for each element of an array column."""
-    return F.transform(
-        header, lambda name: F.regexp_replace(F.regexp_replace(fold(name), _WORD_BREAK, "_"), r"[^\p{L}\p{N}_]", "")
-    )
+
+    def clean(name: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(fold(name), f"[{SPACE_CLASS}-]+", "_"), r"[^\p{L}\p{N}_]", "")
+
+    return F.transform(header, clean)
 
 
 def unique_header(header: Column) -> Column:
@@ -47,12 +47,13 @@ def unique_header(header: Column) -> Column:
         free = F.array_except(candidates, F.concat(header, named))
         return F.array_append(named, F.when(use == 1, name).otherwise(F.get(free, 0)))
 
-    return F.aggregate(header, F.array().cast("array<string>"), append_name)
+    has_repeats = F.size(F.array_distinct(header)) < F.size(header)
+    return F.when(has_repeats, F.aggregate(header, string_array([]), append_name)).otherwise(header)
 
 
 def alias_header(header: Column, aliases: Mapping[str, str]) -> Column:
     """Replace each name that has an alias. Aliases apply once and never chain."""
     if not aliases:
         return header
-    lookup = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
+    lookup = F.map_from_arrays(string_array(aliases), string_array(aliases.values()))
     return F.transform(header, lambda name: F.coalesce(F.try_element_at(lookup, name), name))

@@ -7,7 +7,8 @@ counts, and numbers keep the digits they were written with.
 
 import json
 import sys
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from json.encoder import encode_basestring_ascii as quote
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ class _Fraction(str):
 
 
 _KINDS = {str: "string", _Integer: "integer", _Fraction: "number", bool: "boolean", list: "array", type(None): "null"}
+_LITERALS = {True: "true", False: "false", None: "null"}
 
 
 def _reject(constant: str):
@@ -43,6 +45,8 @@ def _map_documents(text: Column, root: type, convert: Callable[[Any], Any], resu
 
     @F.arrow_udf(result_type)
     def read_json(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
         decode = json.JSONDecoder(parse_int=_Integer, parse_float=_Fraction, parse_constant=_reject).decode
 
         def read(one: str):
@@ -63,11 +67,12 @@ def _storable(text: str) -> str:
 
 
 def _dump(value: Any) -> str:
-    if type(value) is dict:
-        return "{" + ",".join(f"{json.dumps(key)}:{_dump(member)}" for key, member in value.items()) + "}"
-    if type(value) is list:
+    kind = type(value)
+    if kind is dict:
+        return "{" + ",".join([f"{quote(key)}:{_dump(member)}" for key, member in value.items()]) + "}"
+    if kind is list:
         return "[" + ",".join(map(_dump, value)) + "]"
-    return value if type(value) in (_Integer, _Fraction) else json.dumps(value)
+    return quote(value) if kind is str else _LITERALS.get(value, value)
 
 
 def _key_name(key: str) -> str:
@@ -90,12 +95,22 @@ def _remove_keys(value: Any, names: Collection[str]) -> tuple[int, int]:
     return len(unwanted) + sum(removed for removed, _ in counts), sum(left for _, left in counts)
 
 
-def _paths(members: dict, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Any]]:
+def _leaves(members: dict, parents: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], Any]]:
+    """Every value that is not itself an object, with its key path, ordered by path."""
+    found = []
     for key in sorted(members):
-        if type(members[key]) is dict:
-            yield from _paths(members[key], (*parents, key))
+        if type(value := members[key]) is dict:
+            found += _leaves(value, (*parents, key))
         else:
-            yield (*parents, key), members[key]
+            found.append(((*parents, key), value))
+    return found
+
+
+def _kind(value: Any) -> str:
+    kind = _KINDS[type(value)]
+    if kind == "array" and all(type(item) is str for item in value):
+        return "strings"
+    return "number" if kind == "integer" and len(value) > 18 and abs(float(value)) >= 2**63 else kind
 
 
 def is_json_object(text: Column) -> Column:
@@ -103,30 +118,43 @@ def is_json_object(text: Column) -> Column:
     return _map_documents(text, dict, lambda _: True, "boolean").isNotNull()
 
 
-def json_leaves(text: Column, personal_keys: Collection[str] = ()) -> Column:
-    """Every value of a JSON object that is not itself an object, ordered by key path.
+def describe_leaves(text: Column, personal_keys: Collection[str] = ()) -> Column:
+    """The leaves of a JSON object, without their values.
 
-    Each leaf has a `name` (its keys as a column name), a `kind` (string, integer, number,
-    boolean, strings, array or null) and its `text`. It is `shadowed` if an earlier leaf has the
+    Each has a `name` and a `kind`: string, integer (within 64 bits), number, boolean, strings
+    (an array of them), array or null. It is `shadowed` if a leaf with a smaller key path has the
     same name, and `personal` if one of `personal_keys` lies above or inside it.
     """
     personal_keys = frozenset(personal_keys)
 
-    def leaves(document: dict) -> list[tuple]:
+    def is_personal(path: tuple[str, ...], value: Any) -> bool:
+        return not personal_keys.isdisjoint(map(_key_name, path)) or _remove_keys(value, personal_keys)[0] > 0
+
+    def describe(document: dict) -> list[tuple]:
         found, names = [], set()
-        for path, value in _paths(document):
+        for path, value in _leaves(document):
             name = leaf_name(path)
-            kind = _KINDS[type(value)]
-            if kind == "array" and all(type(item) is str for item in value):
-                kind = "strings"
-            leaf_text = None if value is None else _storable(value) if kind == "string" else _dump(value)
-            personal = not personal_keys.isdisjoint(map(_key_name, path)) or _remove_keys(value, personal_keys)[0] > 0
-            found.append((name, kind, leaf_text, name in names, personal))
+            found.append((name, _kind(value), name in names, bool(personal_keys) and is_personal(path, value)))
             names.add(name)
         return found
 
-    leaf = "struct<name: string, kind: string, text: string, shadowed: boolean, personal: boolean>"
-    return _map_documents(text, dict, leaves, f"array<{leaf}>")
+    leaf = "struct<name: string, kind: string, shadowed: boolean, personal: boolean>"
+    return _map_documents(text, dict, describe, f"array<{leaf}>")
+
+
+def leaf_texts(text: Column, wanted: Mapping[str, Collection[str]]) -> Column:
+    """An array with the text of each `{leaf name: accepted kinds}`; null if it is absent or of another kind."""
+    places = {name: place for place, name in enumerate(wanted)}
+
+    def pick(document: dict) -> list[str | None]:
+        texts = [None] * len(places)
+        for path, value in reversed(_leaves(document)):
+            if (name := leaf_name(path)) in places:
+                as_text = _storable if type(value) is str else _dump
+                texts[places[name]] = as_text(value) if _kind(value) in wanted[name] else None
+        return texts
+
+    return _map_documents(text, dict, pick, "array<string>")
 
 
 def without_keys(text: Column, names: Collection[str]) -> Column:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 # Unicode white space and the separators U+001C-001F. Spark's own trim strips only U+0020.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Non-printing characters: the C0 controls except tab and line feed, and DEL.
-CONTROL_CHARACTERS = r"[\x00-\x08\x0B-\x1F\x7F]"
+# The same characters for use inside a regular expression's brackets.
+SPACE_CLASS = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
+
+# Non-printing characters: the C0 controls except tab and line feed, and DEL. Java tests listed
+# characters with one table lookup, which is several times faster than a class of ranges.
+CONTROL_CHARACTERS = "[" + "".join(rf"\x{code:02X}" for code in (*range(0x09), *range(0x0B, 0x20), 0x7F)) + "]"
 
 # Spellings of a missing value. "NA" is left out because it is a country code.
 NULL_TOKENS = ("", "null", "none", "nan", "n/a")
@@ -21,6 +25,12 @@ FALSE_WORDS = ("false", "no", "0", "n", "f")
 UNKNOWN = "unknown"
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of text, built in one call to the JVM however long it is."""
+    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'" for value in values)
+    return F.expr(f"CAST(array({', '.join(quoted)}) AS array<string>)")
+
+
 def trim(text: Column) -> Column:
     """Strip Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))
@@ -33,7 +43,7 @@ def fold(text: Column) -> Column:
 
 def match_key(text: Column) -> Column:
     """Trim, lower-case and turn each run of white space into one space."""
-    return F.regexp_replace(fold(text), f"[{WHITESPACE}]+", " ")
+    return F.regexp_replace(fold(text), f"[{SPACE_CLASS}]+", " ")
 
 
 def label_or_unknown(text: Column) -> Column:
@@ -62,15 +72,15 @@ def count_controls(text: Column) -> Column:
     return F.regexp_count(text, F.lit(CONTROL_CHARACTERS))
 
 
-def null_if_token(text: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def null_if_token(text: Column, tokens: Iterable[str] = NULL_TOKENS, is_trimmed: bool = False) -> Column:
     """Null where the whole cell is a token, ignoring padding and case; otherwise untouched."""
-    folded_tokens = [token.strip().lower() for token in tokens]
-    return F.when(~fold(text).isin(folded_tokens), text)
+    folded_tokens = string_array(token.strip().lower() for token in tokens)
+    return F.when(~F.array_contains(folded_tokens, F.lower(text) if is_trimmed else fold(text)), text)
 
 
-def standardize(text: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Make raw text comparable: NFKC, no control characters, trimmed, and tokens as null."""
-    return null_if_token(trim(blank_controls(nfkc(text))), tokens)
+def repair(text: Column) -> Column:
+    """Make raw text comparable: NFKC, no control characters, and trimmed."""
+    return trim(blank_controls(nfkc(text)))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -23,15 +23,15 @@ def fit_churn(training: DataFrame, label: str, inputs: Sequence[str]) -> LinearM
     return LinearModel.fit(LogisticRegression(regParam=1e-4, tol=1e-4), labelled, column(label), features)
 
 
-def churn_probability(model: LinearModel, df: DataFrame) -> Column:
+def churn_probability(model: LinearModel) -> Column:
     """Each row's chance of leaving; never null."""
-    return 1 / (1 + F.exp(-model.score(df)))
+    return 1 / (1 + F.exp(-model.score()))
 
 
 def churn_quality(model: LinearModel, held_out: DataFrame, label: str) -> dict[str, float | None]:
     """Labelled rows, their churn rate, their mean probability and the area under the ROC curve."""
     scored = held_out.where(column(label).isin(0, 1)).select(
-        column(label).alias("left"), churn_probability(model, held_out).alias("p")
+        column(label).alias("left"), churn_probability(model).alias("p")
     )
     # The curve is traced through a fixed grid of scores, so nothing is sorted or gathered.
     steps = scored.groupBy(F.floor(F.col("p") * _SCORE_STEPS)).agg(F.sum("left"), F.count("*"), F.sum("p"))

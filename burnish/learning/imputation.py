@@ -31,20 +31,20 @@ class Imputer:
         if not varying or target.low == target.high:
             return cls(name, target, LinearModel(target.median))
         estimator = LinearRegression(solver="normal", regParam=1e-6)
-        return cls(name, target, LinearModel.fit(estimator, known, target.cleaned(known), varying))
+        return cls(name, target, LinearModel.fit(estimator, known, target.cleaned(), varying))
 
-    def predict(self, df: DataFrame) -> Column:
+    def predict(self) -> Column:
         """Each row's estimate, kept within the range seen in training."""
         if self.model is None:
             return F.lit(None).cast("double")
-        return F.least(F.greatest(self.model.score(df), F.lit(self.target.low)), F.lit(self.target.high))
+        return F.least(F.greatest(self.model.score(), F.lit(self.target.low)), F.lit(self.target.high))
 
     def errors(self, held_out: DataFrame) -> dict[str, float | None]:
         """The mean absolute error of the model and of the training median, on rows with a value."""
         actual, median = value_of(held_out, self.name), F.lit(self.target and self.target.median)
         figures = held_out.agg(
             F.count(actual).alias("rows"),
-            F.avg(F.abs(actual - self.predict(held_out))).alias("model_error"),
+            F.avg(F.abs(actual - self.predict())).alias("model_error"),
             F.avg(F.abs(actual - median)).alias("median_error"),
         )
         return figures.first().asDict()

@@ -1,8 +1,8 @@
 """Linear models that carry their own cleaning statistics."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.base import Predictor
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from burnish.operators.distribution import Distribution
 from burnish.operators.outliers import clamp
-from burnish.schema import value_of
+from burnish.schema import column
 from burnish.storage import read_record, write_record
 
 # Inputs are clipped to these quantiles and filled with the median between them.
@@ -27,9 +27,9 @@ class Feature:
     median: float
     high: float
 
-    def cleaned(self, df: DataFrame) -> Column:
+    def cleaned(self) -> Column:
         """The column, clipped and filled; finite for any input."""
-        return F.coalesce(clamp(value_of(df, self.name), self.low, self.high), F.lit(self.median))
+        return F.coalesce(clamp(column(self.name), self.low, self.high), F.lit(self.median))
 
 
 def fit_features(training: DataFrame, columns: Sequence[str]) -> dict[str, Feature]:
@@ -47,17 +47,15 @@ class LinearModel:
     weights: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, estimator: Predictor, training: DataFrame, label: Column, features: Sequence[Feature]) -> "LinearModel":
+    def fit(cls, estimator: Predictor, training: DataFrame, label: Column, features: Sequence[Feature]) -> Self:
         """Train a linear Spark ML estimator on cleaned features."""
-        vector = array_to_vector(F.array(*[feature.cleaned(training) for feature in features]))
+        vector = array_to_vector(F.array(*[feature.cleaned() for feature in features]))
         fitted = estimator.fit(training.select(label.alias("label"), vector.alias("features")))
-        if not math.isfinite(fitted.intercept):
-            raise ValueError("the model did not converge to finite weights")
         return cls(fitted.intercept, tuple(features), tuple(fitted.coefficients.toArray().tolist()))
 
-    def score(self, df: DataFrame) -> Column:
+    def score(self) -> Column:
         """The weighted sum for each row."""
-        terms = (feature.cleaned(df) * weight for feature, weight in zip(self.features, self.weights))
+        terms = (feature.cleaned() * weight for feature, weight in zip(self.features, self.weights))
         return sum(terms, F.lit(self.intercept))
 
     def store(self, spark: SparkSession, path: str) -> None:
@@ -65,7 +63,7 @@ class LinearModel:
         write_record(spark, path, asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
         stored = read_record(spark, path)
         return cls(stored["intercept"], tuple(Feature(**one) for one in stored["features"]), tuple(stored["weights"]))

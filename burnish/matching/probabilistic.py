@@ -84,7 +84,7 @@ def fit_match_model(agreements: Mapping[Pattern, int], fields: Sequence[str] = F
     is_match = (2 * agrees.sum(axis=1) >= len(fields)).astype(float)
     for _ in range(_MOST_ITERATIONS):
         # Half a pair added to either side keeps every rate strictly between 0 and 1.
-        m, u = ((weights @ agrees + 0.5) / (weights.sum() + 1) for weights in (pairs * is_match, pairs * (1 - is_match)))
+        m, u = ((side @ agrees + 0.5) / (side.sum() + 1) for side in (pairs * is_match, pairs * (1 - is_match)))
         m, share = np.maximum(m, u), (pairs @ is_match + 0.5) / (pairs.sum() + 1)
         if_match, if_not = (np.where(agrees, rate, 1 - rate).prod(axis=1) for rate in (m, u))
         is_match, before = share * if_match / (share * if_match + (1 - share) * if_not), is_match

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnish.functions.text import match_key, standardize
+from burnish.functions.text import match_key
+from burnish.operators.text import standardize_text
 from burnish.schema import column
 from burnish.storage import stage
 
@@ -16,7 +17,7 @@ def one_edit_pairs(df: DataFrame, name: str) -> DataFrame:
     name. Both are equi-joins in which every match is an answer, so no block of merely similar
     names is ever compared pair by pair.
     """
-    normalized = df.select(standardize(column(name)).alias("name")).select(match_key(F.col("name")).alias("name"))
+    normalized = standardize_text(df.select(column(name).alias("name"))).select(match_key(F.col("name")).alias("name"))
     names = stage(normalized.dropna().groupBy("name").count()).table
     entry = F.struct("name", "count")
     shortened = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name")))).select(

@@ -13,7 +13,7 @@ from burnish.functions.numbers import count_true
 from burnish.functions.text import match_key
 from burnish.operators.groups import first_per_group
 from burnish.operators.missing import null_non_finite
-from burnish.schema import column, data_columns, present, quoted, row_ids_of, value_of
+from burnish.schema import column, data_columns, quoted, row_ids_of, value_of
 
 
 def _row_order(df: DataFrame, row_ids: Sequence[str]) -> list[Column]:
@@ -41,7 +41,7 @@ def drop_duplicate_rows(
         lowest = [F.min(column(name)).alias(name) for name in others]
         grouped = df.groupBy(*map(column, keys)).agg(F.count("*").alias(count_as or "_copies"), *lowest)
         return grouped.selectExpr(*map(quoted, [*df.columns, *totals]))
-    key_values = [F.to_json(column(name)) if name in opaque else column(name) for name in keys]
+    key_values = [F.to_json(column(name)) if name in opaque else name for name in keys]
     return first_per_group(df, key_values, _row_order(df, row_ids), **totals)
 
 
@@ -58,9 +58,10 @@ def completeness(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def business_key(names: Sequence[str]) -> Column:
-    """The normalised values of a key group as an array, or null if all of them are blank."""
-    parts = F.array(*[match_key(F.ifnull(column(name).cast("string"), F.lit(""))) for name in names])
-    return F.nullif(parts, F.array_repeat(F.lit(""), len(names)))
+    """The normalised values of a key group as one text, or null if all of them are blank."""
+    parts = [F.ifnull(match_key(column(name).cast("string")), F.lit("")) for name in names]
+    # Normalised text holds no tab, so tabs keep the parts apart.
+    return F.nullif(F.concat_ws("\t", *parts), F.lit("\t" * (len(names) - 1)))
 
 
 def removed_count_name(key_group: Sequence[str]) -> str:
@@ -69,27 +70,35 @@ def removed_count_name(key_group: Sequence[str]) -> str:
 
 
 def keep_most_complete(
-    df: DataFrame, key_groups: Sequence[Sequence[str]], row_ids: Sequence[str] = (), count_removed: bool = False
+    df: DataFrame,
+    key_groups: Sequence[Sequence[str]],
+    row_ids: Sequence[str] = (),
+    count_removed: bool = False,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """For each key group in turn, keep the row with the most values of those that share the key.
 
     Keys ignore case and spacing, ties go to the first row, and rows with a blank key are all
     kept. A group that names an absent column is skipped. With `count_removed`, each group adds
-    a metadata column whose sum is the number of rows it removed.
+    a metadata column whose sum is the number of rows it removed. `drop_repeats` gives the
+    result of running `drop_duplicate_rows` first, without its shuffle.
     """
     row_ids, counted = row_ids_of(df, row_ids), []
-    ranked = df.withColumn("_rank", F.struct(-completeness(df, data_columns(df, row_ids)), *_row_order(df, row_ids)))
+    columns, key_groups = data_columns(df, row_ids), [names for names in key_groups if set(names) <= set(df.columns)]
+    if not key_groups:
+        return drop_duplicate_rows(df, row_ids=row_ids) if drop_repeats else df
+
+    ranked = df.withColumn("_rank", F.struct(-completeness(df, columns), *_row_order(df, row_ids)))
+    # Rows with a blank key are grouped by what tells them apart, so that the table is read once.
+    own_group = fingerprint(df.schema[name] for name in columns) if drop_repeats else F.col("_rank")
     for names in key_groups:
-        if len(present(df, names)) < len(names):
-            continue
         totals = {name: F.sum(column(name)) for name in counted}
         if count_removed:
             totals[removed_count_name(names)] = F.count("*") - 1
         counted = list(totals)
         keyed, blank = ranked.withColumn("_key", business_key(names)), F.col("_key").isNull()
-        if row_ids:
-            # Ranks are unique, so each blank row forms its own group and the table is read once.
-            ranked = first_per_group(keyed, ["_key", F.when(blank, F.col("_rank"))], ["_rank"], **totals)
+        if row_ids or drop_repeats:
+            ranked = first_per_group(keyed, ["_key", F.when(blank, own_group)], ["_rank"], **totals)
         else:
             winners = first_per_group(keyed.where(~blank), ["_key"], ["_rank"], **totals)
             ranked = winners.unionByName(keyed.where(blank), allowMissingColumns=True)

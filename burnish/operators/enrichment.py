@@ -10,15 +10,8 @@ from burnish.operators.casting import as_type
 from burnish.operators.distribution import Distribution
 from burnish.settings import HIGH_VALUE_PERCENTILE
 
-# Age brackets: label, lowest age, and first age beyond the bracket.
-AGE_BUCKETS = (
-    ("<18", 0, 18),
-    ("18-24", 18, 25),
-    ("25-34", 25, 35),
-    ("35-49", 35, 50),
-    ("50-64", 50, 65),
-    ("65+", 65, 120),
-)
+# Age brackets, each with the first age beyond it. The first starts at 0.
+AGE_BUCKETS = {"<18": 18, "18-24": 25, "25-34": 35, "35-49": 50, "50-64": 65, "65+": 120}
 
 
 def add_tenure(df: DataFrame, as_of: datetime | None = None, since: str = "signup_date") -> DataFrame:
@@ -33,8 +26,10 @@ def add_age_bucket(df: DataFrame, name: str = "age") -> DataFrame:
     if name not in df.columns:
         return df
     age = as_type(df, name, "double")
-    brackets = [F.when((age >= lowest) & (age < beyond), label) for label, lowest, beyond in AGE_BUCKETS]
-    return df.withColumn("age_bucket", F.coalesce(*brackets))
+    bucket = F.when(age < 0, None)
+    for label, beyond in AGE_BUCKETS.items():
+        bucket = bucket.when(age < beyond, label)
+    return df.withColumn("age_bucket", bucket)
 
 
 def value_threshold(df: DataFrame, name: str, percentile: float) -> float | None:

@@ -46,9 +46,15 @@ def last_per_group(
 def _one_per_group(
     df: DataFrame, keys: Sequence, pick: Callable, order: Sequence, totals: Mapping[str, Column]
 ) -> DataFrame:
-    winner = pick(_struct([name for name in df.columns if name not in totals]), F.struct(*order))
-    grouped = df.groupBy(*keys).agg(winner.alias("_winner"), *[total.alias(name) for name, total in totals.items()])
-    return grouped.select("_winner.*", *map(column, totals))
+    # Columns that are keys come back from the grouping, so they are not shuffled twice.
+    named_keys = [key for key in keys if isinstance(key, str)]
+    kept = [name for name in df.columns if name not in totals]
+    winner = pick(_struct([name for name in kept if name not in named_keys]), F.struct(*order))
+    grouped = df.groupBy(*[column(key) if isinstance(key, str) else key for key in keys]).agg(
+        winner.alias("_winner"), *[total.alias(name) for name, total in totals.items()]
+    )
+    row = [quoted(name) if name in named_keys else f"_winner.{quoted(name)}" for name in kept]
+    return grouped.selectExpr(*row, *map(quoted, totals))
 
 
 def with_group_totals(
@@ -73,39 +79,38 @@ def with_group_totals(
 class OrderedGroups:
     """Row numbers and neighbours within ordered groups of any size.
 
-    The sequence of all rows, by group and then by `order_by`, is cut into slices of similar
-    size. Windows run within a group's slice. The few groups that cross a cut are then corrected
-    from a summary with at most two rows per slice. A sample places the cuts; it affects only
-    the balance of the work, never the result. `order_by` must be unique within a group.
+    Groups too large for one task are cut into slices of similar size along `order_by`. Windows
+    run within a slice, and are then corrected from a summary with one row per slice. A sample
+    finds the large groups and places the cuts; it affects only the balance of the work, never
+    the result. `order_by` must be unique within a group.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self._group = _struct(keys)
-        self._order = _struct(order_by)
+        self._group, self._order = _struct(keys), _struct(order_by)
         self._place = F.struct(F.xxhash64(self._group).alias("group"), self._order.alias("order"))
-        self._slices = _slice_count(df)
-
         places = df.select(self._place.alias("place"))
-        sample_size = self._slices * _SAMPLED_ROWS_PER_SLICE
-        sample = places.sample(min(1.0, sample_size / max(df.count(), 1)), seed=0)
-        cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: i % _SAMPLED_ROWS_PER_SLICE == 0)
-        cuts_json, self._cut_count = sample.select(F.to_json(cuts), F.size(cuts)).first()
-        cuts_type = sample.select(F.array("place")).schema[0].dataType
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type))
+        fraction = min(1.0, _slice_count(df) * _SAMPLED_ROWS_PER_SLICE / max(df.count(), 1))
+        sample = places.sample(fraction, seed=0).select(F.sort_array(F.collect_list("place")).alias("places"))
+
+        def ends_full_slice(place: Column, i: Column) -> Column:
+            slice_start = F.get("places", i - _SAMPLED_ROWS_PER_SLICE)
+            return (i % _SAMPLED_ROWS_PER_SLICE == 0) & (slice_start["group"] == place["group"])
+
+        cuts = sample.select(F.filter("places", ends_full_slice).alias("cuts"))
+        cuts_json, self._cut_groups = cuts.select(F.to_json("cuts"), "cuts.group").first()
+        self._cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType))
 
     def _sliced(self, df: DataFrame) -> DataFrame:
-        """Add `_slice`, found by binary search, and `_crossing`, set where the group touches a cut."""
-        place, index = F.col("_place"), F.col("_slice")
-        strides = F.lit([1 << power for power in range(self._cut_count.bit_length(), -1, -1)])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda n, stride: F.when(F.get(self._cuts, n + stride - 1) <= place, n + stride).otherwise(n),
+        """Add `_is_cut` and `_slice`: for a row of a cut group, the cuts up to it, found by binary search."""
+        is_cut, passed = F.xxhash64(self._group).isin(set(self._cut_groups)), F.col("_slice")
+        df = df.withColumns(
+            {"_group": self._group, "_order": self._order, "_place": self._place, "_is_cut": is_cut, "_slice": F.lit(0)}
         )
-        groups_at_cuts = [F.get(self._cuts, i)["group"] for i in (index - 1, index)]
-        crossing = F.coalesce(*[F.when(group == place["group"], group) for group in groups_at_cuts])
-        placed = df.withColumns({"_group": self._group, "_order": self._order, "_place": self._place})
-        return placed.withColumn("_slice", cuts_passed).withColumn("_crossing", crossing)
+        for power in reversed(range(len(self._cut_groups).bit_length())):
+            further = passed + 2**power
+            reached = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= F.col("_place"))
+            df = df.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return df.drop("_place")
 
     def annotate(
         self,
@@ -118,28 +123,33 @@ class OrderedGroups:
 
         `df` is the table that the cuts were placed on, or any subset of its rows.
         """
-        across = Window.partitionBy("_crossing", "_group").orderBy("_slice")
+        # The second key is always true. Without any, Spark would warn that all data goes to one task.
+        across = Window.partitionBy("_group", F.col("_slice") >= 0).orderBy("_slice")
         within = Window.partitionBy("_group", "_slice").orderBy("_order")
-        carried, results = {}, {}
+        uncut, carried, corrected = {}, {}, {}
         if number:
+            uncut[number] = F.row_number().over(within).cast("bigint")
             carried[number] = F.sum(F.count("*")).over(across) - F.count("*")
-            results[number] = F.row_number().over(within) + F.coalesce(F.col("_carried")[number], F.lit(0))
+            corrected[number] = uncut[number] + F.coalesce(F.col("_carried")[number], F.lit(0))
         for values, shift, edge_value in ((previous, F.lag, F.max_by), (following, F.lead, F.min_by)):
             for name, value in (values or {}).items():
                 # Boxing tells a neighbour whose value is null from no neighbour in this slice.
                 boxed = F.struct(value.alias("value"))
+                uncut[name] = shift(value).over(within)
                 carried[name] = shift(edge_value(boxed, "_order")).over(across)
-                results[name] = F.coalesce(shift(boxed).over(within), F.col("_carried")[name])["value"]
+                corrected[name] = F.coalesce(shift(boxed).over(within), F.col("_carried")[name])["value"]
 
         sliced = self._sliced(df)
-        summary = (
-            sliced.where(F.col("_crossing").isNotNull())
-            .groupBy("_crossing", "_group", "_slice")
-            .agg(F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carried"))
-            .drop("_crossing")
-        )
-        annotated = sliced.join(F.broadcast(summary), ["_group", "_slice"], "left").withColumns(results)
-        return annotated.drop("_group", "_order", "_place", "_slice", "_crossing", "_carried")
+        if self._cut_groups:
+            summary = (
+                sliced.where("_is_cut")
+                .groupBy("_group", "_slice")
+                .agg(F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carried"))
+            )
+            # Every cut adds at most two rows to the summary, whatever the size of the table.
+            sliced = sliced.join(F.broadcast(summary), ["_group", "_slice"], "left")
+        annotated = sliced.withColumns(corrected if self._cut_groups else uncut)
+        return annotated.drop("_group", "_order", "_is_cut", "_slice", "_carried")
 
 
 def number_rows(df: DataFrame, name: str, order_by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnish.functions.dates import time_literal, utc_wall_clock
-from burnish.functions.hashing import row_hash
+from burnish.functions.hashing import ascii_json, sorted_json
 from burnish.operators.groups import number_rows
 from burnish.schema import ROW_NUMBER, SOURCE_FILE, data_columns
 from burnish.storage import stage
@@ -29,8 +29,13 @@ def stamp_source(df: DataFrame, source_system: str, ingested_at: datetime | None
 
 
 def add_row_hash(df: DataFrame, row_ids: Sequence[str] = ()) -> DataFrame:
-    """Add a SHA-256 of the data columns, for audits and change detection."""
-    return df.withColumn(ROW_HASH, row_hash(df.schema[name] for name in data_columns(df, row_ids)))
+    """Add the SHA-256 of the data columns as JSON, for audits and change detection.
+
+    For text, integers and booleans the JSON is what `json.dumps(row, sort_keys=True)` writes,
+    so a digest can be checked without Spark.
+    """
+    as_json = df.withColumn(ROW_HASH, sorted_json(df.schema[name] for name in data_columns(df, row_ids)))
+    return as_json.withColumn(ROW_HASH, F.sha2(ascii_json(F.col(ROW_HASH)), 256))
 
 
 def add_row_numbers(df: DataFrame, row_ids: Sequence[str] = ()) -> DataFrame:

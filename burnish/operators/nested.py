@@ -1,6 +1,5 @@
 """Finding, cataloguing, flattening and scrubbing nested values."""
 
-import json
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnish.functions.headers import unique_names
-from burnish.functions.json_text import is_json_object, json_leaves, leaf_name, without_keys
-from burnish.functions.text import WHITESPACE, trim
+from burnish.functions.json_text import describe_leaves, is_json_object, leaf_name, leaf_texts, without_keys
+from burnish.functions.text import SPACE_CLASS, trim
 from burnish.schema import column, data_columns, present, quoted, text_columns
 from burnish.settings import PII_NAMES
 
@@ -38,7 +37,7 @@ class Leaf:
 
 
 def _opens_object(name: str) -> Column:
-    return column(name).rlike(f"^[{WHITESPACE}]*+[{{]")
+    return column(name).rlike(f"^[{SPACE_CLASS}]*+[{{]")
 
 
 def detect_json_columns(df: DataFrame) -> list[str]:
@@ -63,40 +62,41 @@ def json_column_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return report.withColumn("is_json", F.col("brace_count") > 0)
 
 
-def _leaves(df: DataFrame, name: str, personal_keys: Collection[str] = ()) -> Column:
-    is_text = isinstance(df.schema[name].dataType, T.StringType)
-    return json_leaves(trim(column(name)) if is_text else F.to_json(column(name)), personal_keys)
+def _json_text(df: DataFrame, name: str) -> Column:
+    return trim(column(name)) if isinstance(df.schema[name].dataType, T.StringType) else F.to_json(column(name))
 
 
 def leaf_catalog(df: DataFrame, name: str, row_id: str) -> DataFrame:
     """Every column that flattening would add, by JSON type: how often it occurs and where first."""
 
-    def described(leaf: Column) -> Column:
+    def with_json_type(leaf: Column) -> Column:
         kind = leaf["kind"]
         json_type = F.when(kind == "integer", "number").when(kind == "strings", "array").otherwise(kind)
-        return F.struct(F.concat(F.lit(f"{name}_"), leaf["name"]).alias("leaf_name"), json_type.alias("json_type"))
-
-    occurrences = df.select(column(row_id), F.inline(F.array_distinct(F.transform(_leaves(df, name), described))))
-    return occurrences.groupBy("leaf_name", "json_type").agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") / df.count()).alias("row_share"),
-        F.min(column(row_id)).alias(f"first_{row_id}"),
+        return F.struct(leaf["name"].alias("name"), json_type.alias("json_type"))
+
+    leaves = F.array_distinct(F.transform(describe_leaves(_json_text(df, name)), with_json_type))
+    leaf_name_column = F.concat(F.lit(f"{name}_"), "name").alias("leaf_name")
+    return (
+        df.select(column(row_id).alias("row_id"), F.inline(leaves))
+        .groupBy(leaf_name_column, "json_type")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("*") / df.count()).alias("row_share"),
+            F.min("row_id").alias(f"first_{row_id}"),
+        )
     )
 
 
-def discover_leaves(
-    df: DataFrame, name: str, min_filled: float = 0, personal_keys: Collection[str] = ()
-) -> list[Leaf]:
+def discover_leaves(df: DataFrame, name: str, min_filled: int = 0, personal_keys: Collection[str] = ()) -> list[Leaf]:
     """The leaves of a JSON column that have a value in at least `min_filled` rows, judged on all rows."""
-    # An integer too long for 64 bits needs a double.
-    kind = F.expr("if(kind = 'integer' AND try_cast(text AS bigint) IS NULL, 'number', nullif(kind, 'null'))")
+    kind = F.nullif("kind", F.lit("null"))
     found = (
-        df.select(F.inline(_leaves(df, name, personal_keys)))
+        df.select(F.inline(describe_leaves(_json_text(df, name), personal_keys)))
         .where("NOT shadowed")
-        .groupBy("name", kind.alias("kind"))
-        .agg(F.count("text").alias("filled"), F.bool_or("personal").alias("personal"))
+        .groupBy("name", "kind", "personal")
+        .agg(F.count(kind).alias("filled"))
         .groupBy("name")
-        .agg(F.collect_set("kind"), F.bool_or("personal"), F.sum("filled").alias("filled"))
+        .agg(F.collect_set(kind), F.bool_or("personal"), F.sum("filled").alias("filled"))
         .where(F.col("filled") >= min_filled)
         .take(MAX_LEAF_COLUMNS + 1)
     )
@@ -117,19 +117,11 @@ def add_leaves(df: DataFrame, name: str, leaves: Sequence[Leaf]) -> DataFrame:
     """Add a column per leaf. It is null where the leaf is absent or of another type."""
     if not leaves:
         return df
-    # The first leaf of a name is the one that is not shadowed.
-    places = F.transform(
-        F.from_json(F.lit(json.dumps([leaf.name for leaf in leaves])), "array<string>"),
-        lambda wanted: F.array_position("_leaves.name", wanted).cast("int") - 1,
-    )
-    values = []
-    for i, (leaf, output) in enumerate(zip(leaves, leaf_columns(df, name, [leaf.name for leaf in leaves]))):
-        kinds, conversion = _LEAF_TYPES[leaf.type]
-        found = f"get(_leaves, _places[{i}])"
-        text = f"if({found}.kind IN ({', '.join(map(repr, kinds))}), {found}.text, NULL)"
-        values.append(f"{conversion.format(text)} AS {quoted(output)}")
-    parsed = df.withColumn("_leaves", _leaves(df, name)).withColumn("_places", places)
-    return parsed.selectExpr("*", *values).drop("_leaves", "_places")
+    texts = leaf_texts(_json_text(df, name), {leaf.name: _LEAF_TYPES[leaf.type][0] for leaf in leaves})
+    outputs = leaf_columns(df, name, [leaf.name for leaf in leaves])
+    values = [_LEAF_TYPES[leaf.type][1].format(f"get(_texts, {i})") for i, leaf in enumerate(leaves)]
+    named = [f"{value} AS {quoted(output)}" for value, output in zip(values, outputs)]
+    return df.withColumn("_texts", texts).selectExpr("*", *named).drop("_texts")
 
 
 def flatten_json(df: DataFrame, name: str, types: Mapping[str, str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from burnish.functions.numbers import count_true
 from burnish.operators.casting import as_type
 from burnish.operators.distribution import Bin, Distribution, pooled_moments
 from burnish.operators.statistics import Moments, measure_moments
-from burnish.schema import numeric_columns, present, value_of
+from burnish.schema import column, numeric_columns, present, value_of
 from burnish.settings import OUTLIER_DEVIATIONS
 
 Ranges = Mapping[str, Mapping[str, float | None]]
@@ -34,9 +34,10 @@ def null_out_of_range(df: DataFrame, ranges: Ranges, count_as: str | None = None
     return df.withColumns(changes)
 
 
-def clamp(value: Column, lower: Column | float, upper: Column | float) -> Column:
-    """`value` moved inside the bounds. Unlike least and greatest, this keeps nulls null."""
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+def clamp(value: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
+    """`value` as a double moved inside the bounds; null if it is missing. A null bound does not restrict."""
+    number = value.cast("double")
+    return F.when(F.abs(number) < math.inf, F.least(F.greatest(number, F.lit(lower)), F.lit(upper)))
 
 
 def _exceeded_bounds(moments: Mapping[str, Moments], deviations: float) -> dict[str, tuple[float, float]]:
@@ -58,10 +59,9 @@ def clip_outliers(
     if moments is None:
         moments = measure_moments(df, numeric_columns(df) if columns is None else columns)
     bounds = _exceeded_bounds(moments, deviations)
-    values = {name: value_of(df, name) for name in bounds}
-    changes = {name: clamp(value, *bounds[name]) for name, value in values.items()}
+    changes = {name: clamp(column(name), *limits) for name, limits in bounds.items()}
     if count_as:
-        changes[count_as] = count_true(~value.between(*bounds[name]) for name, value in values.items())
+        changes[count_as] = count_true(clipped != column(name) for name, clipped in changes.items())
     return df.withColumns(changes)
 
 
@@ -70,7 +70,7 @@ def count_outliers(
 ) -> dict[str, int]:
     """The number of outliers in each column that has any. Other columns are not read again."""
     bounds = _exceeded_bounds(moments, deviations)
-    counts = [F.count_if(~value_of(df, name).between(*limits)) for name, limits in bounds.items()]
+    counts = [F.count_if(clamp(column(name), *limits) != column(name)) for name, limits in bounds.items()]
     return dict(zip(bounds, df.agg(*counts).first())) if counts else {}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burnish.functions.contacts import international_phone
 from burnish.functions.numbers import parse_money
-from burnish.functions.text import NULL_TOKENS, blank_controls, fold, nfkc, null_if_token, trim
+from burnish.functions.text import NULL_TOKENS, blank_controls, fold, nfkc, null_if_token, repair, trim
 from burnish.schema import rewrite, text_columns
 
 
@@ -39,8 +39,14 @@ def standardize_text(
     df: DataFrame, columns: Sequence[str] | None = None, tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Normalise Unicode, blank control characters, trim, then null the tokens."""
-    trimmed = rewrite(df, _or_all_text(df, columns), lambda text: trim(blank_controls(nfkc(text))))
-    return null_tokens(trimmed, columns, tokens)
+    columns = _or_all_text(df, columns)
+    return rewrite(rewrite(df, columns, repair), columns, lambda text: null_if_token(text, tokens, is_trimmed=True))
+
+
+def tidy_text(df: DataFrame, columns: Sequence[str] | None = None, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Trim, then null the tokens."""
+    columns = _or_all_text(df, columns)
+    return rewrite(trim_text(df, columns), columns, lambda text: null_if_token(text, tokens, is_trimmed=True))
 
 
 def normalize_email(df: DataFrame, name: str = "email") -> DataFrame:

@@ -1,14 +1,15 @@
 """Jobs that take many delivered files as one input."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnish.functions.csv_text import null_if_csv_null
 from burnish.functions.headers import unique_header
-from burnish.functions.text import standardize
+from burnish.functions.text import null_if_token, repair
 from burnish.operators.lineage import SOURCE_SYSTEM, add_row_hash, stamp_source
 from burnish.operators.text import standardize_text
 from burnish.plans.cleaning import CleaningJob, default_output
@@ -80,6 +81,13 @@ class Landing:
     unreadable: Written
 
 
+def _other_places(known: Sequence[str]) -> Column:
+    """Per file, the position of each column that is not one of the `known`, by name."""
+    names = unique_header(F.col("final_name"))
+    places = F.transform(names, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    return F.map_from_entries(F.sort_array(F.filter(places, lambda place: ~place["name"].isin(*known))))
+
+
 def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Settings()) -> Landing:
     """Write every record of every readable CSV file to one bronze table, standardised and with lineage.
 
@@ -88,14 +96,9 @@ def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Set
     """
     known = list(dict.fromkeys([*settings.declared_columns, *OPTIONAL_COLUMNS]))
     parsed = deliveries.parse_csv(files)
-    named = deliveries.with_column_names(parsed, settings.column_aliases)
-    placed = F.transform(unique_header(F.col("final_name")), lambda name, i: F.struct(name.alias("name"), i.alias("at")))
-    named = named.withColumn("_others", F.sort_array(F.filter(placed, lambda other: ~other["name"].isin(known))))
-
-    others = F.transform_values(
-        F.map_from_entries("_others"),
-        lambda _, at: standardize(null_if_csv_null(F.get("fields", at)), settings.null_tokens),
-    )
+    named = deliveries.with_column_names(parsed, settings.column_aliases).withColumn("_others", _other_places(known))
+    texts = F.transform_values("_others", lambda _, index: repair(null_if_csv_null(F.get("fields", index))))
+    others = F.transform_values(texts, lambda _, text: null_if_token(text, settings.null_tokens, is_trimmed=True))
     rows = deliveries.csv_columns(named, F.col("final_name"), known).select(
         *deliveries.ROW_IDS,
         *map(column, known),

@@ -91,9 +91,10 @@ def _conform(run: Run, labels: DataFrame | None) -> tuple[MissingCounts, list[st
 def _silver(run: Run, labels: DataFrame | None) -> dict[str, DataFrame]:
     settings = run.settings
     missing, personal = _conform(run, labels)
-    recipes.deduplicate(run)
+    if settings.duplicate_keys is not None:
+        recipes.deduplicate(run)
+    run.apply(keep_most_complete, settings.business_keys, settings.row_ids, drop_repeats=True, keeps_rows=False)
     run.apply(normalize_email)
-    run.apply(keep_most_complete, settings.business_keys, settings.row_ids, keeps_rows=False)
     run.table = run.table.drop(*personal)
     recipes.protect_and_type(run)
     run.apply(normalize_time_zones, settings.columns_declared_as("timestamp"), settings.timezone)

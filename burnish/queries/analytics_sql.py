@@ -1,12 +1,21 @@
 """DuckDB statements of the customer analytics."""
 
-from burnish.queries.common_sql import FIRST_RECORDS, PURCHASES, TOTAL_AMOUNT, days_until, each, label_of, time_of, union
+from burnish.queries.common_sql import (
+    FIRST_RECORDS,
+    PURCHASES,
+    TOTAL_AMOUNT,
+    days_until,
+    each,
+    label_of,
+    time_of,
+    union,
+)
 
 
 def _scored_buyers(as_of: str) -> str:
     def cuts_below(measure: str) -> str:
         cuts = f"[list({measure} ORDER BY {measure})[k * (count(*) - 1) // 5 + 1] FOR k IN [1, 2, 3, 4]]"
-        return f"(SELECT CAST(count(*) AS INTEGER) FROM (SELECT unnest({cuts}) cut FROM buyers) WHERE cut < b.{measure})"
+        return f"(SELECT count(*)::INTEGER FROM (SELECT unnest({cuts}) cut FROM buyers) WHERE cut < b.{measure})"
 
     return f"""(
         WITH buyers AS (

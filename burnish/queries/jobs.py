@@ -16,7 +16,7 @@ from burnish.queries.inputs import CLEAN_RECORD, ENRICHMENT, PROFILE_MEASURES, P
 from burnish.schema import conform, small_table
 from burnish.session import together
 from burnish.sources.tables import load, table_path
-from burnish.storage import child, new_folder
+from burnish.storage import child, new_folder, staged
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, job: CleaningJob) -> RunReport:
@@ -62,6 +62,7 @@ def custom_steps_job(spark: SparkSession, data_dir: str) -> DataFrame:
             normalize_email,
             add_email_domain,
             partial(drop_duplicate_rows, keys=["customer_id", "email"], row_ids=RECORDS.row_ids),
+            staged,
             partial(impute_missing, strategy="mean", columns=["revenue"]),
         ],
         enrichment_steps=[normalize_country, partial(flag_high_value, percentile=0.75)],

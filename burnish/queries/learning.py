@@ -31,7 +31,7 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = churn_quality(model, profiles.where("held_out"), "churned")
     write_record(spark, child(folder, "held_out_quality.json"), quality)
     logger.info("held-out quality of the churn model: %s", quality)
-    return profiles.select("profile_no", "held_out", churn_probability(model, profiles).alias("churn_probability"))
+    return profiles.select("profile_no", "held_out", churn_probability(model).alias("churn_probability"))
 
 
 def learned_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def learned_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = imputer.errors(profiles.where("held_out"))
     write_record(spark, child(new_folder(spark, "model"), "imputer.json"), {**asdict(imputer), "held_out": errors})
     logger.info("held-out error of the imputation: %s", errors)
-    known, predicted = finite(F.col("session_minutes")), imputer.predict(profiles)
+    known, predicted = finite(F.col("session_minutes")), imputer.predict()
     return profiles.select(
         "profile_no",
         "held_out",

@@ -17,7 +17,6 @@ from burnish.queries.common_sql import (
     how_many,
     tidied,
     time_of,
-    trimmed,
     union,
     unless_token,
     values_of,
@@ -35,7 +34,8 @@ def _findings(table: str) -> Iterator[str]:
 
     def finding(check: str, field: str, severity: str, rows: str, condition: str) -> str:
         return f"""SELECT '{table}' AS input_name, '{check}' AS check_name, '{field}' AS field_name,
-                          '{severity}' AS severity, CAST({rows} AS BIGINT) AS row_count, ({rows}) / count(*) AS row_share
+                          '{severity}' AS severity, CAST({rows} AS BIGINT) AS row_count,
+                          ({rows}) / count(*) AS row_share
                    FROM {values} HAVING {condition}"""
 
     def warning(check: str, field: str, rows: str, above: str = "0") -> str:

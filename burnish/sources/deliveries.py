@@ -12,11 +12,19 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnish.functions.csv_text import inferred_type, null_if_csv_null, split_records
+from burnish.functions.csv_text import (
+    has_record_longer_than,
+    inferred_type,
+    null_if_csv_null,
+    read_header,
+    split_fields,
+    split_records,
+)
 from burnish.functions.dates import utc_wall_clock
 from burnish.functions.headers import alias_header, clean_header, unique_header
 from burnish.functions.json_text import json_records
 from burnish.functions.numbers import parse_number
+from burnish.functions.text import string_array
 from burnish.operators.groups import OrderedGroups
 from burnish.schema import rewrite, small_table
 from burnish.settings import REQUIRED_COLUMNS, Settings
@@ -57,56 +65,59 @@ def has_format(file_format: str) -> Column:
     return F.lower("file_name").endswith(f".{file_format}")
 
 
-def _text() -> Column:
-    return F.regexp_replace("file_text", r"^\x{FEFF}", "")
+def _without_mark(files: DataFrame) -> DataFrame:
+    """Skip a leading byte-order mark."""
+    text = F.col("file_text")
+    return files.withColumn("file_text", F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text))
 
 
-def _with_csv_parsed(files: DataFrame, text: Column) -> DataFrame:
-    lines = F.col("_lines")
-    header = F.get(lines, 0)
-    readable = header.isNotNull() & F.forall(lines, lambda line: F.size(line) <= F.size(header))
-    parsed = F.struct(header.alias("header"), F.slice(lines, 2, F.size(lines)).alias("records"))
-    return files.withColumn("_lines", split_records(text)).withColumn("_parsed", F.when(readable, parsed))
+def _with_fields_of(files: DataFrame, parsed: Column) -> DataFrame:
+    # A generator keeps later filters from being pushed below the parsing, which would repeat it.
+    return files.select("*", F.inline_outer(F.array(parsed)))
 
 
-def _unpacked(files: DataFrame) -> DataFrame:
-    # A generator keeps later filters from being pushed below the parsing, which would repeat it.
-    return files.select("*", F.inline_outer(F.array("_parsed"))).drop("file_text", "_lines", "_parsed")
+def _parse_as_csv(files: DataFrame) -> DataFrame:
+    text, header = F.col("file_text"), F.col("_header")
+    headed = _without_mark(files).withColumn("_header", F.when(has_format("csv"), read_header(text)))
+    fits = header.isNotNull() & ~has_record_longer_than(text, F.size(header))
+    checked = _with_fields_of(headed, F.struct(F.when(fits, header).alias("header"))).drop("_header")
+    return checked.withColumn("records", F.when(F.col("header").isNotNull(), split_records(text)))
 
 
 def parse_csv(files: DataFrame) -> DataFrame:
     """Parse the CSV files. No header, broken quoting or a record longer than the header is unreadable."""
-    return _unpacked(_with_csv_parsed(files.where(has_format("csv")), _text()))
+    return _parse_as_csv(files.where(has_format("csv"))).drop("file_text")
 
 
 def parse_json(files: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Parse the JSON files, each an array of objects, keeping the values of the declared columns."""
-    parsed = json_records(_text(), settings.declared_columns, settings.columns_declared_as("bigint", "double"))
-    return _unpacked(files.where(has_format("json")).withColumn("_parsed", parsed))
+    numbers = settings.columns_declared_as("bigint", "double")
+    parsed = json_records(F.col("file_text"), settings.declared_columns, numbers)
+    return _with_fields_of(_without_mark(files.where(has_format("json"))), parsed).drop("file_text")
 
 
 def with_status(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Add status, absent_columns and record_count. Required columns must be spelled exactly."""
-    absent = F.array_except(F.lit(sorted(required)).cast("array<string>"), "header")
-    record_count = F.array_size("records").cast("bigint")
+    absent = F.array_except(string_array(sorted(required)), "header")
     status = (
         F.when(~(has_format("csv") | has_format("json")), "unsupported")
         .when(F.col("header").isNull(), "unreadable")
-        .when(record_count == 0, "empty")
+        .when(F.col("record_count") == 0, "empty")
         .when(F.size(absent) > 0, "missing_columns")
         .otherwise(PASSED)
     )
-    absent_columns = F.when(F.col("status") == "missing_columns", F.array_join(absent, ","))
-    return parsed.withColumn("status", status).withColumns(
-        {"absent_columns": absent_columns, "record_count": record_count}
+    return (
+        parsed.withColumn("record_count", F.array_size("records").cast("bigint"))
+        .withColumn("status", status)
+        .withColumn("absent_columns", F.when(F.col("status") == "missing_columns", F.array_join(absent, ",")))
     )
 
 
 def gate(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The status of every file, whatever its format, from one scan."""
-    as_csv = _with_csv_parsed(files, F.when(has_format("csv"), _text()))
-    either = F.coalesce("_parsed", json_records(F.when(has_format("json"), _text()), ()))
-    return with_status(_unpacked(as_csv.withColumn("_parsed", either)), required).select(*GATE_COLUMNS)
+    both = _parse_as_csv(files).withColumn("_json", json_records(F.when(has_format("json"), F.col("file_text")), ()))
+    either = {name: F.coalesce(name, F.col("_json")[name].cast("array<string>")) for name in ("header", "records")}
+    return with_status(both.withColumns(either), required).select(*GATE_COLUMNS)
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -114,19 +125,21 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("header").isNull()).select("file_id", "file_name", "source_system")
 
 
-def one_row_per_record(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Explode records into row_no and `fields`. With `keep_empty`, a file without any keeps one row of nulls."""
+def _one_row_per_record(parsed: DataFrame, keep_empty: bool) -> DataFrame:
+    """Explode into row_no and `record`. With `keep_empty`, a file without records keeps one row of nulls."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = parsed.select("*", explode("records").alias("_index", "fields"))
+    # The concat stops Spark from inferring a filter on the records, which would split them twice.
+    exploded = parsed.select("*", explode(F.concat("records")).alias("_index", "record"))
     return exploded.withColumn("row_no", F.col("_index").cast("bigint") + 1).drop("_index", "header", "records")
 
 
 def csv_columns(parsed: DataFrame, names: Column, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per record, with each of `columns` taken from the leftmost field that `names` calls so."""
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("_names", name).cast("int") - 1)
-    records = one_row_per_record(parsed.withColumn("_names", names).withColumn("_places", places), keep_empty)
+    """One row per record, with its `fields` and each of `columns` from the leftmost field that `names` calls so."""
+    places = F.transform(string_array(columns), lambda name: F.array_position("_names", name).cast("int") - 1)
+    records = _one_row_per_record(parsed.withColumn("_names", names).withColumn("_places", places), keep_empty)
     values = {name: null_if_csv_null(F.expr(f"get(fields, _places[{i}])")) for i, name in enumerate(columns)}
-    return records.withColumns(values).drop("_names", "_places")
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    return split.withColumns(values).drop("_names", "_places", "record")
 
 
 def csv_rows(parsed: DataFrame, settings: Settings = Settings(), keep_empty: bool = False) -> DataFrame:
@@ -136,8 +149,8 @@ def csv_rows(parsed: DataFrame, settings: Settings = Settings(), keep_empty: boo
 
 def json_rows(parsed: DataFrame, settings: Settings = Settings(), keep_empty: bool = False) -> DataFrame:
     """The records of parsed JSON files in the declared columns: numbers as double, the rest as text."""
-    values = {name: F.get("fields", i) for i, name in enumerate(settings.declared_columns)}
-    rows = one_row_per_record(parsed, keep_empty).withColumns(values).drop("fields")
+    values = {name: F.get("record", i) for i, name in enumerate(settings.declared_columns)}
+    rows = _one_row_per_record(parsed, keep_empty).withColumns(values).drop("record")
     return rewrite(rows, settings.columns_declared_as("bigint", "double"), parse_number)
 
 
@@ -151,8 +164,9 @@ def gated_rows(files: DataFrame, file_format: str, settings: Settings = Settings
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:
     """Per CSV file and column: its header, the narrowest type of its values and their number."""
-    records = parsed.select("file_id", "header", F.explode_outer("records").alias("fields"))
-    cells = records.select("file_id", "fields", F.posexplode("header").alias("index", "header_text"))
+    records = parsed.select("file_id", "header", F.explode_outer("records").alias("record"))
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    cells = split.select("file_id", "fields", F.posexplode("header").alias("index", "header_text"))
     values = cells.withColumn("value", null_if_csv_null(F.get("fields", "index")))
     return values.groupBy("file_id", (F.col("index") + 1).alias("column_no"), "header_text").agg(
         inferred_type(F.col("value")).alias("inferred_type"), F.count("value").alias("filled_count")

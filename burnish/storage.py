@@ -64,6 +64,11 @@ def stage(df: DataFrame, metrics: dict[str, Column] | None = None) -> Written:
     return save(df, new_folder(df.sparkSession, "stage"), metrics)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """The table read back from `stage`. As a step, it keeps later steps' statistics from redoing earlier steps."""
+    return stage(df).table
+
+
 class Scratch:
     """A new folder for one job's intermediate tables; as a context manager, removed on exit."""
 

@@ -12,8 +12,8 @@ from burnish.operators.lineage import add_row_hash, stamp_source
 from burnish.operators.outliers import clamp
 from burnish.operators.quarantine import split_incomplete
 from burnish.operators.repair import fit_repairs
-from burnish.operators.text import normalize_country, normalize_email, null_tokens, standardize_text, trim_text
-from burnish.schema import present, text_columns, value_of
+from burnish.operators.text import normalize_country, normalize_email, standardize_text, tidy_text
+from burnish.schema import column, present, text_columns, value_of
 from burnish.settings import Settings
 from burnish.storage import child, read_record, write_record
 from burnish.streaming.runtime import Output, Target
@@ -30,7 +30,7 @@ def route_records(arrivals: DataFrame, target: Target, settings: Settings = Sett
     """Type arriving rows and append each, without personal data, to <root>/valid or <root>/quarantine."""
     safe = remove_pii_columns(arrivals, settings.extra_pii_columns)
     required = [name for name in text_columns(safe) if name in settings.required_columns]
-    tidy = normalize_country(normalize_email(null_tokens(trim_text(safe, required), required, settings.null_tokens)))
+    tidy = normalize_country(normalize_email(tidy_text(safe, required, settings.null_tokens)))
     types = {name: settings.column_types[name] for name in present(tidy, settings.column_types)}
     typed = tidy.withColumns({name: as_type(tidy, name, kind, settings.date_formats) for name, kind in types.items()})
     valid, quarantine = split_incomplete(typed, settings.required_columns)
@@ -63,7 +63,7 @@ class FrozenRepair:
     def apply(self, df: DataFrame) -> DataFrame:
         """Clip or fill the column and add was_clipped, was_missing and is_high_value."""
         value = value_of(df, self.name)
-        clipped = clamp(value, F.lit(self.lower), F.lit(self.upper))
+        clipped = clamp(column(self.name), self.lower, self.upper)
         repaired = F.coalesce(clipped, F.lit(self.median))
         return df.withColumns(
             {

@@ -34,7 +34,7 @@ CSV_FILES = [
     "a,A,a_2, a ,a_3,,?,# Referrals,fax,phone,Phone\n1,2,3,4,5,6,7,8,9,10,11", "mail,e mail,Email\nx,y,z",
     "i,big,d,b,s,e\n +1,9223372036854775808,1e999,TRUE, ,\n-0,1,.5, false,1,NULL",
     f"{HEADER},age,revenue\nC1,A@B.CO,5/1/2023,us,17.5,free\nC1,A@B.CO,5/1/2023,us,17.5,free\nC2, ,x,,,$5",
-    f"{HEADER},revenue\n" + "".join(f"C{i},,20230105,{'ba'[i % 2]},{10**6 if i == 0 else i}\n" for i in range(20)) + "C",
+    f"{HEADER},revenue\n" + "".join(f"C{i},,20230105,{'ba'[i % 2]},{i or 10**6}\n" for i in range(20)) + "C",
 ]
 RECORD = '"customer_id": 7, "email": true, "signup_date": 20230105, "country"'
 JSON_FILES = [

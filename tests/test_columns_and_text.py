@@ -10,10 +10,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from burnish.functions.hashing import fingerprint, row_hash
+from burnish.functions.hashing import fingerprint
 from burnish.functions.headers import clean_header, clean_name, unique_header, unique_names
 from burnish.operators import columns, text
 from burnish.operators.labels import label_table, standardize_labels
+from burnish.operators.lineage import add_row_hash
 from tests.helpers import assert_rows, values
 
 
@@ -28,7 +29,7 @@ def _named(spark, *names):
         ("customer id", "customer_id"),
         ("sign-up-date", "sign_up_date"),
         ("email", "email"),
-        (" Total - Spend ($) ", "total_spend_"),
+        (" Total - Spend ($)\u00a0", "total_spend_"),
         ("Größe", "größe"),
         ("a.b`c", "abc"),
         ("# Orders", "orders"),
@@ -56,7 +57,7 @@ def test_standardized_names_are_unique_even_after_aliasing(spark):
 
 
 def test_header_expressions_follow_the_same_rules_as_schemas(table):
-    header = ["A", "a", " a_2", "a", "A-2", "", "%", "x -\ty", "Ünï ②"]
+    header = ["A", "a", " a_2", "a", "A-2", "", "%", "x\u2003-\ty", "Ünï ②"]
     cleaned = table("header array<string>", header).select(clean_header(F.col("header")).alias("header"))
     assert values(cleaned.select(unique_header(F.col("header")))) == [unique_names([clean_name(n) for n in header])]
 
@@ -81,7 +82,7 @@ def test_personal_data_columns_go_by_exact_name(spark):
 
 
 def test_trimming_leaves_numbers_and_metadata_alone(table):
-    df = table("`full.name` string, age bigint, _note string", ("\t  A  b\x1f　", 30, " x "), (None, 1, None))
+    df = table("`full.name` string, age bigint, _note string", ("\t\u00a0 A  b\x1f\u3000", 30, " x "), (None, 1, None))
     assert text.trim_text(df).schema == df.schema
     assert_rows(text.trim_text(df), [("A  b", 30, " x "), (None, 1, None)])
 
@@ -110,6 +111,11 @@ def test_null_tokens_match_whole_cells(table):
     assert values(text.null_tokens(df, tokens=[])) == values(df)
 
 
+def test_tokens_may_hold_any_character(table):
+    tokens = ["\\n", "it's", "${env:home}", "\\", "%\x00"]
+    assert values(text.null_tokens(table("v string", *tokens, "n"), tokens=tokens)) == [None] * 5 + ["n"]
+
+
 def test_labels_map_once_and_unknown_ones_keep_their_spelling(spark, table):
     labels = label_table(spark, {"country": {"usa": "x", " USA": "US", "us": "chained", "peru": None}, "other": {}})
     mapped = standardize_labels(table("country string", " Usa ", " Peru ", None), labels)
@@ -143,12 +149,12 @@ def test_row_hash_can_be_checked_with_plain_json(table):
     row = {"z": 'a"\\/\x00\x7f\b\f\n\r\té😀', "b": None, "é": 3, "a.b": True, "n": 1.5}
     df = table("z string, b string, `é` bigint, `a.b` boolean, n double", tuple(row.values()))
     expected = hashlib.sha256(json.dumps(row, sort_keys=True).encode()).hexdigest()
-    assert values(df.select(row_hash(df.schema))) == [expected]
+    assert values(add_row_hash(df)) == [expected]
 
 
-@pytest.mark.parametrize("digest", [row_hash, fingerprint])
+@pytest.mark.parametrize("digest", [add_row_hash, lambda df: df.select(fingerprint(df.schema))])
 def test_digests_tell_apart_rows_that_only_move_a_value(table, digest):
     rows = [("x", None, None, None), (None, "x", None, None), ("x", "", None, None), ("", "x", None, None)]
     rows += [("", "", {"k": 1}, None), ("", "", {"k": 2}, None), ("", "", {"k": 2}, date(2024, 1, 1))]
     df = table("a string, b string, m map<string,int>, d date", *rows, *rows)
-    assert len(set(values(df.select(digest(df.schema))))) == len(rows)
+    assert len(set(values(digest(df)))) == len(rows)

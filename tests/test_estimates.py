@@ -98,13 +98,13 @@ def test_stored_churn_model_scores_as_before_and_quality_is_exact(spark, table,
     model = fit_churn(rows, "left", ["calls"])
     model.store(spark, str(tmp_path / "model.json"))
     assert LinearModel.load(spark, str(tmp_path / "model.json")) == model
-    labels, scores = np.array(rows.select("left", churn_probability(model, rows)).collect()).T
+    labels, scores = np.array(rows.select("left", churn_probability(model)).collect()).T
     assert churn_quality(model, rows, "left")["roc_auc"] == pytest.approx(_roc_auc(labels, scores))
 
 
 def test_churn_falls_back_to_the_base_rate_with_one_class(table):
     rows = table("calls bigint, left bigint", (1, 0), (2, 0), (3, 7))
-    assert values(rows.select(churn_probability(fit_churn(rows, "left", ["calls"]), rows))) == pytest.approx([0.25] * 3)
+    assert values(rows.select(churn_probability(fit_churn(rows, "left", ["calls"])))) == pytest.approx([0.25] * 3)
 
 
 def test_learned_imputation_keeps_values_and_beats_the_median(spark, data_dir):
@@ -121,8 +121,8 @@ def test_learned_imputation_keeps_values_and_beats_the_median(spark, data_dir):
 
 def test_imputer_with_little_to_learn_from(table):
     rows = table("x double, y double", (1.0, None), (2.0, 5.0))
-    assert values(rows.select(Imputer.fit(rows, "y", ["x"]).predict(rows))) == [5.0, 5.0]
-    assert values(rows.select(Imputer.fit(rows.where("x = 1"), "y", ["x"]).predict(rows))) == [None, None]
+    assert values(rows.select(Imputer.fit(rows, "y", ["x"]).predict())) == [5.0, 5.0]
+    assert values(rows.select(Imputer.fit(rows.where("x = 1"), "y", ["x"]).predict())) == [None, None]
 
 
 def test_learned_segments_are_tight_and_converged(spark, data_dir):

@@ -24,7 +24,7 @@ def _file(folder, name, content, encoding="utf-8"):
 
 
 def test_csv_types_are_inferred_after_null_tokens(spark, tmp_path):
-    path = _file(tmp_path, "t.CSV", '﻿n,x,ok,note\r\n1,NA,true,"a ""b""\nc"\r\nN/A,2.5,FALSE, pad \r\n3\r\n')
+    path = _file(tmp_path, "t.CSV", '\ufeffn,x,ok,note\r\n1,NA,true,"a ""b""\nc"\r\nN/A,2.5,FALSE, pad \r\n3\r\n')
     df = read_table(spark, path)
     assert df.dtypes == [("n", "bigint"), ("x", "double"), ("ok", "boolean"), ("note", "string")]
     assert_rows(df, [(1, None, True, 'a "b"\nc'), (None, 2.5, False, " pad "), (3, None, None, None)])
@@ -45,7 +45,7 @@ def test_csv_that_would_lose_or_misplace_values_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path / "parts.csv"))
 
 
-@pytest.mark.parametrize("text", ['﻿\n [{"a": 1},\n {"a": 2, "b": "x"}]', '{"a": 1}\n{"a": 2, "b": "x"}\n'])
+@pytest.mark.parametrize("text", ['\ufeff\n [{"a": 1},\n {"a": 2, "b": "x"}]', '{"a": 1}\n{"a": 2, "b": "x"}\n'])
 def test_json_is_an_array_of_records_or_lines(spark, tmp_path, text):
     assert_rows(read_table(spark, _file(tmp_path, "t.json", text)), [(1, None), (2, "x")])
 

@@ -36,7 +36,7 @@ def test_a_leaf_never_replaces_an_existing_column(table):
 
 
 def test_json_is_detected_wherever_it_first_occurs(table):
-    df = table("late string, plain string", *[("x", "a {b}")] * 50, (" {", None))
+    df = table("late string, plain string", *[("x", "a {b}")] * 50, ("\u00a0{", None))
     assert nested.detect_json_columns(df) == ["late"]
 
 

@@ -13,7 +13,7 @@ from burnish.operators.missing import add_missingness_flags, impute_missing
 from burnish.operators.outliers import clip_outliers, null_out_of_range, settled_bounds
 from burnish.operators.repair import fit_repairs
 from burnish.settings import Settings
-from tests.helpers import assert_rows, values
+from tests.helpers import values
 
 _RNG = np.random.default_rng(0)
 SHAPES = {
