@@ -14,7 +14,7 @@ from burnish.analytics.ledger import each_purchase_once, mean_amount, total_amou
 from burnish.functions.dates import days_until, time_literal
 from burnish.functions.numbers import count_true
 from burnish.operators.distribution import Distribution
-from burnish.storage import Scratch, stage
+from burnish.storage import Scratch, staged
 
 # Each measure and the name of its score. Recency scores high when it is low.
 SCORES = {"recency_days": "r_score", "frequency": "f_score", "monetary": "m_score"}
@@ -82,7 +82,7 @@ def _with_scores(buyers: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFram
 
 def score_buyers(purchases: DataFrame, as_of: datetime) -> DataFrame:
     """Per buyer: the three measures, their scores from 1 to 5, and the segment that the scores name."""
-    return _with_scores(stage(rfm_measures(purchases, as_of)).table)
+    return _with_scores(staged(rfm_measures(purchases, as_of)))
 
 
 def add_purchase_features(customers: DataFrame, purchases: DataFrame, as_of: datetime, scratch: Scratch) -> DataFrame:
@@ -96,7 +96,7 @@ def segment_moves(purchases: DataFrame, earlier: datetime, later: datetime) -> D
     """How many buyers went from each segment to each other between two dates; newcomers come from "new"."""
     counted = purchases.where(F.col("purchased_at") < time_literal(later))
     measures = [*_rfm_measures(earlier, "from_"), *_rfm_measures(later, "to_")]
-    buyers = _with_scores(stage(_by_buyer(counted, ["purchased_at", "amount"], measures)).table, ["from_", "to_"])
+    buyers = _with_scores(staged(_by_buyer(counted, ["purchased_at", "amount"], measures)), ["from_", "to_"])
     movers = F.count("*")
     return (
         buyers.fillna({"from_segment": "new"})

@@ -1,5 +1,6 @@
 """Linear models that carry their own cleaning statistics."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -14,8 +15,8 @@ from burnish.operators.outliers import clamp
 from burnish.schema import column
 from burnish.storage import read_record, write_record
 
-# Inputs are clipped to these quantiles and filled with the median between them.
-_CLEANING_QUANTILES = (0.01, 0.5, 0.99)
+# Inputs are clipped to their 1st and 99th percentile, and to this many interquartile ranges beyond the quartiles.
+_FENCE = 4
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,13 @@ class Feature:
 
 def fit_features(training: DataFrame, columns: Sequence[str]) -> dict[str, Feature]:
     """Cleaning statistics for the columns that have values. They are exact, so a refit repeats them."""
-    quantiles = Distribution(training, columns).quantiles(_CLEANING_QUANTILES)
-    return {name: Feature(name, *cuts) for name, cuts in quantiles.items() if cuts[0] is not None}
+    features = {}
+    for name, cuts in Distribution(training, columns).quantiles([0.01, 0.25, 0.5, 0.75, 0.99]).items():
+        low, q1, median, q3, high = cuts
+        if median is not None:
+            reach = _FENCE * (q3 - q1) or math.inf
+            features[name] = Feature(name, max(low, q1 - reach), median, min(high, q3 + reach))
+    return features
 
 
 @dataclass(frozen=True)

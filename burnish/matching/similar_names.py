@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from burnish.functions.text import match_key
 from burnish.operators.text import standardize_text
 from burnish.schema import column
-from burnish.storage import stage
+from burnish.storage import staged
 
 
 def one_edit_pairs(df: DataFrame, name: str) -> DataFrame:
@@ -18,18 +18,21 @@ def one_edit_pairs(df: DataFrame, name: str) -> DataFrame:
     names is ever compared pair by pair.
     """
     normalized = standardize_text(df.select(column(name).alias("name"))).select(match_key(F.col("name")).alias("name"))
-    names = stage(normalized.dropna().groupBy("name").count()).table
-    entry = F.struct("name", "count")
-    shortened = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name")))).select(
-        entry.alias("a"), "position", F.xxhash64(F.overlay("name", F.lit(""), "position", 1)).alias("remainder")
-    )
-    replaced = shortened.join(shortened.withColumnRenamed("a", "b"), ["remainder", "position"]).where("a.name < b.name")
+    names = staged(normalized.dropna().groupBy("name").count())
+    positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
+    shortened = positions.withColumn("remainder", F.xxhash64(F.overlay("name", F.lit(""), "position", 1)))
+
+    def matches(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        sides = [side.select(*keys, F.struct("name", "count").alias(end)) for side, end in ((left, "a"), (right, "b"))]
+        # Spark sizes the exploded side by the table before the explosion, so it must not choose to broadcast.
+        return sides[0].join(sides[1].hint("merge"), keys).select("a", "b")
+
+    replaced = matches(shortened, shortened, ["remainder", "position"]).where("a.name < b.name")
     # Deleting any letter of a run gives the same remainder, so only the run's last letter is used.
-    ends_run = F.expr("substr(a.name, position, 1) != substr(a.name, position + 1, 1)")
-    whole = names.select(entry.alias("b"), F.xxhash64("name").alias("remainder"))
-    deleted = shortened.where(ends_run).join(whole, "remainder")
+    run_ends = shortened.where("substr(name, position, 1) != substr(name, position + 1, 1)")
+    deleted = matches(run_ends, names.withColumn("remainder", F.xxhash64("name")), ["remainder"])
     # Remainders travel as hashes; the distance rules out a chance collision.
-    pairs = replaced.select("a", "b").union(deleted.select("a", "b")).where("levenshtein(a.name, b.name, 1) = 1")
+    pairs = replaced.union(deleted).where("levenshtein(a.name, b.name, 1) = 1")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).selectExpr(
         "a.name AS name_a", "b.name AS name_b", "a.count AS count_a", "b.count AS count_b"
     )

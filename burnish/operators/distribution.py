@@ -26,7 +26,7 @@ Number = int | float | Decimal
 # First-pass bins are 1.6% wide, so the whole range of a double has fewer than 190,000.
 _COARSE_BIN = "if(value = 0, 0, bigint(signum(value)) * (floor(ln(abs(double(value))) * 64) + 50000))"
 _BINS_PER_PASS = 32768
-_FEWEST_PARTS = 16
+_FEWEST_PARTS = 256
 
 
 class Bin(NamedTuple):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from burnish.schema import column, quoted
 from burnish.session import shuffle_partitions
 
+_GROUP = ("_group_hash", "_group")
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 8192
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -22,10 +23,14 @@ def _slice_count(df: DataFrame) -> int:
 
 
 def _struct(names: Sequence[str]) -> Column:
-    """Columns as one value. Structs match on null fields, so joins on them keep null keys."""
     return F.expr(f"struct({', '.join(map(quoted, names)) or 0})")
 
 
+def _with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the keys as one struct, on which null keys join too, and its hash, which is much quicker to sort by."""
+    return df.withColumns({"_group_hash": F.xxhash64(_struct(keys)), "_group": _struct(keys)})
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
@@ -50,7 +55,9 @@ def _one_per_group(
     named_keys = [key for key in keys if isinstance(key, str)]
     kept = [name for name in df.columns if name not in totals]
     winner = pick(_struct([name for name in kept if name not in named_keys]), F.struct(*order))
-    grouped = df.groupBy(*[column(key) if isinstance(key, str) else key for key in keys]).agg(
+    key_values = [column(key) if isinstance(key, str) else key for key in keys]
+    # This aggregate sorts by its keys. Ids share long prefixes, so a leading hash speeds that up.
+    grouped = df.groupBy(F.xxhash64(*key_values), *key_values).agg(
         winner.alias("_winner"), *[total.alias(name) for name, total in totals.items()]
     )
     row = [quoted(name) if name in named_keys else f"_winner.{quoted(name)}" for name in kept]
@@ -66,14 +73,13 @@ def with_group_totals(
     Groups are salted by `row_id`: only one partial result per salt meets in a window, and rows
     join back on key and salt.
     """
-    salt = F.pmod(F.xxhash64(column(row_id)), F.lit(_slice_count(df)))
-    salted = df.withColumns({"_group": _struct(keys), "_salt": salt})
-    partial = salted.groupBy("_group", "_salt").agg(
+    salted = _with_group(df, keys).withColumn("_salt", F.pmod(F.xxhash64(column(row_id)), F.lit(_slice_count(df))))
+    partial = salted.groupBy(*_GROUP, "_salt").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*_GROUP)
     whole = partial.withColumns({name: combine(column(name)).over(group) for name, (combine, _) in totals.items()})
-    return salted.join(whole, ["_group", "_salt"], "left").drop("_group", "_salt")
+    return salted.join(whole, [*_GROUP, "_salt"], "left").drop(*_GROUP, "_salt")
 
 
 class OrderedGroups:
@@ -86,8 +92,8 @@ class OrderedGroups:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self._group, self._order = _struct(keys), _struct(order_by)
-        self._place = F.struct(F.xxhash64(self._group).alias("group"), self._order.alias("order"))
+        self._keys, self._order_by = keys, order_by
+        self._place = F.struct(F.xxhash64(_struct(keys)).alias("group"), _struct(order_by).alias("order"))
         places = df.select(self._place.alias("place"))
         fraction = min(1.0, _slice_count(df) * _SAMPLED_ROWS_PER_SLICE / max(df.count(), 1))
         sample = places.sample(fraction, seed=0).select(F.sort_array(F.collect_list("place")).alias("places"))
@@ -102,10 +108,8 @@ class OrderedGroups:
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         """Add `_is_cut` and `_slice`: for a row of a cut group, the cuts up to it, found by binary search."""
-        is_cut, passed = F.xxhash64(self._group).isin(set(self._cut_groups)), F.col("_slice")
-        df = df.withColumns(
-            {"_group": self._group, "_order": self._order, "_place": self._place, "_is_cut": is_cut, "_slice": F.lit(0)}
-        )
+        is_cut, passed = F.col("_group_hash").isin(set(self._cut_groups)), F.col("_slice")
+        df = _with_group(df, self._keys).withColumns({"_place": self._place, "_is_cut": is_cut, "_slice": F.lit(0)})
         for power in reversed(range(len(self._cut_groups).bit_length())):
             further = passed + 2**power
             reached = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= F.col("_place"))
@@ -123,9 +127,9 @@ class OrderedGroups:
 
         `df` is the table that the cuts were placed on, or any subset of its rows.
         """
-        # The second key is always true. Without any, Spark would warn that all data goes to one task.
-        across = Window.partitionBy("_group", F.col("_slice") >= 0).orderBy("_slice")
-        within = Window.partitionBy("_group", "_slice").orderBy("_order")
+        # The last key is always true. Without any, Spark would warn that all data goes to one task.
+        across = Window.partitionBy(*_GROUP, F.col("_slice") >= 0).orderBy("_slice")
+        within = Window.partitionBy(*_GROUP, "_slice").orderBy(*map(column, self._order_by))
         uncut, carried, corrected = {}, {}, {}
         if number:
             uncut[number] = F.row_number().over(within).cast("bigint")
@@ -136,20 +140,20 @@ class OrderedGroups:
                 # Boxing tells a neighbour whose value is null from no neighbour in this slice.
                 boxed = F.struct(value.alias("value"))
                 uncut[name] = shift(value).over(within)
-                carried[name] = shift(edge_value(boxed, "_order")).over(across)
+                carried[name] = shift(edge_value(boxed, _struct(self._order_by))).over(across)
                 corrected[name] = F.coalesce(shift(boxed).over(within), F.col("_carried")[name])["value"]
 
         sliced = self._sliced(df)
         if self._cut_groups:
             summary = (
                 sliced.where("_is_cut")
-                .groupBy("_group", "_slice")
+                .groupBy(*_GROUP, "_slice")
                 .agg(F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carried"))
             )
             # Every cut adds at most two rows to the summary, whatever the size of the table.
-            sliced = sliced.join(F.broadcast(summary), ["_group", "_slice"], "left")
+            sliced = sliced.join(F.broadcast(summary), [*_GROUP, "_slice"], "left")
         annotated = sliced.withColumns(corrected if self._cut_groups else uncut)
-        return annotated.drop("_group", "_order", "_is_cut", "_slice", "_carried")
+        return annotated.drop(*_GROUP, "_is_cut", "_slice", "_carried")
 
 
 def number_rows(df: DataFrame, name: str, order_by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

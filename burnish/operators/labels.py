@@ -25,8 +25,9 @@ def label_table(spark: SparkSession, label_maps: Mapping[str, Mapping[str, str |
 
 def _current_entries(labels: DataFrame) -> DataFrame:
     """One row per field and folded label; of several entries the latest counts."""
-    entry = F.struct(F.col("field_name"), fold(F.col("source_label")).alias("label_text")).alias("_entry")
-    return labels.groupBy(entry).agg(F.max_by("canonical_label", "entry_no").alias("_canonical"))
+    entries = labels.withColumn("label_text", fold(F.col("source_label"))).groupBy("field_name", "label_text")
+    latest = entries.agg(F.max_by("canonical_label", "entry_no").alias("_canonical"))
+    return latest.select(F.struct("field_name", "label_text").alias("_entry"), "_canonical")
 
 
 def _entry_of(name: str) -> Column:

@@ -10,7 +10,7 @@ from burnish.functions.dates import time_literal, utc_wall_clock
 from burnish.functions.hashing import ascii_json, sorted_json
 from burnish.operators.groups import number_rows
 from burnish.schema import ROW_NUMBER, SOURCE_FILE, data_columns
-from burnish.storage import stage
+from burnish.storage import staged
 
 SOURCE_SYSTEM = "_source_system"
 INGESTED_AT = "_ingested_at"
@@ -49,7 +49,7 @@ def add_row_numbers(df: DataFrame, row_ids: Sequence[str] = ()) -> DataFrame:
     keys = [SOURCE_FILE] if SOURCE_FILE in df.columns else []
     if row_ids:
         return number_rows(df, ROW_NUMBER, row_ids, keys)
-    pinned = stage(df.withColumn("_position", F.monotonically_increasing_id())).table
+    pinned = staged(df.withColumn("_position", F.monotonically_increasing_id()))
     return number_rows(pinned, ROW_NUMBER, ["_position"], keys).drop("_position")
 
 

@@ -1,4 +1,4 @@
-"""Whole-table statistics, each taken for any number of columns in a single Spark action."""
+"""Whole-table statistics, each taken for any number of columns at once."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from burnish.schema import FLOATING_TYPES, column, data_columns, quoted
+from burnish.schema import FLOATING_TYPES, data_columns, quoted
 
 
 def _value_sql(df: DataFrame, name: str) -> str:
@@ -108,10 +108,10 @@ def commonest_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     Spark's `mode` merges every distinct value in one task. Here values are counted by an
     ordinary partial aggregation, and only each task's leading value travels on.
     """
-    if not columns:
-        return {}
-    values = select_values(df, columns)
-    slots = [column(name) for name in values.columns]
-    counts = values.groupingSets([[slot] for slot in slots], *slots).agg(F.count("*").alias("n"))
-    leaders = [f"min_by(`{i}`, (-n, `{i}`)) FILTER (WHERE `{i}` IS NOT NULL)" for i in values.columns]
-    return dict(zip(columns, counts.selectExpr(*leaders).first()))
+    found = dict.fromkeys(columns)
+    for data_type in {df.schema[name].dataType for name in columns}:
+        names = [name for name in columns if df.schema[name].dataType == data_type]
+        counts = select_values(df, names).unpivot([], None, "slot", "value").dropna().groupBy("slot", "value").count()
+        leaders = counts.groupBy("slot").agg(F.expr("min_by(value, (-count, value))"))
+        found |= {names[int(slot)]: value for slot, value in leaders.collect()}
+    return found

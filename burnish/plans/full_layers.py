@@ -33,7 +33,9 @@ from burnish.plans.layers import Preset
 from burnish.plans.run import Run
 from burnish.schema import column, data_columns, numeric_columns, present, text_columns
 from burnish.settings import PII_NAMES, Settings
-from burnish.storage import Scratch, stage
+from burnish.storage import Scratch, staged
+
+CUSTOMER_DIMENSIONS = {"customer": "customer_id", "country": "country"}
 
 
 def full_preset(labels: DataFrame | None = None, purchases: DataFrame | None = None) -> Preset:
@@ -112,13 +114,13 @@ def _gold(run: Run, purchases: DataFrame | None) -> dict[str, DataFrame]:
     settings = run.settings
     recipes.enrich(run)
     run.apply(add_quality_score, settings.quality_columns)
-    run.apply(add_dimension_keys, {"customer": "customer_id", "country": "country"}, "signup_date")
-    side_tables = {
-        "dim_customer": dimension(run.table, "customer", "customer_id"),
-        "dim_country": dimension(run.table, "country", "country"),
-        "dim_date": date_dimension(run.table, "signup_date"),
-    }
-    run.apply(add_cohort_features, settings.as_of)
+    naturals = {name: natural for name, natural in CUSTOMER_DIMENSIONS.items() if natural in run.table.columns}
+    side_tables = {f"dim_{name}": dimension(run.table, name, natural) for name, natural in naturals.items()}
+    has_signup = "signup_date" in run.table.columns
+    run.apply(add_dimension_keys, naturals, "signup_date" if has_signup else None)
+    if has_signup:
+        side_tables["dim_date"] = date_dimension(run.table, "signup_date")
+        run.apply(add_cohort_features, settings.as_of)
     if purchases is not None:
         run.apply(add_purchase_features, purchases, settings.as_of, run.scratch)
         side_tables["period_aggregates"] = aggregate_periods(purchases, by=present(purchases, ["channel"]))
@@ -146,7 +148,7 @@ def reconcile_rows(raw: DataFrame, settings: Settings, labels: DataFrame | None
         typed = keyed.withColumns({name: as_type(table, name, t, settings.date_formats) for name, t in types.items()})
         checked = null_out_of_range(typed, settings.numeric_ranges)
         reason = quarantine_reason(checked, settings.required_columns).alias("_reason")
-        rows = stage(checked.select(row_id, "_filled", reason, *[column(f"_{step}") for step in keys])).table
+        rows = staged(checked.select(row_id, "_filled", reason, *[column(f"_{step}") for step in keys]))
 
     rows = rows.withColumns({"fate": F.lit(None).cast("string"), "replaced_by": F.lit(None)})
     in_play = F.col("fate").isNull()

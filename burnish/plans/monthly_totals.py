@@ -31,7 +31,8 @@ class MonthlyTotals:
             # A redelivery has the month of its original, so no other month can hold a copy.
             earlier = self._facts_of(new, dated.agg(F.collect_set("month_start")).first()[0])
             new = new.join(earlier.where(F.col("load_no") != load_no), "purchase_id", "left_anti")
-        clustered = new.sortWithinPartitions("month_start")
+        # With each file holding few months, Parquet's statistics let later loads skip the others.
+        clustered = new.hint("rebalance", "month_start").sortWithinPartitions("month_start")
         written = save(clustered, child(self._facts, f"load_no={load_no}"), {"months": F.collect_set("month_start")})
 
         totals = self._facts_of(new, written.metrics["months"]).groupBy("month_start")

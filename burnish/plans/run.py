@@ -5,8 +5,9 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import UTC, datetime
+from functools import wraps
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,6 +22,16 @@ from burnish.storage import Scratch, Written
 Step = Callable[[DataFrame], DataFrame]
 
 
+def pandas_step(function: Callable, schema: str | None = None) -> Step:
+    """A step from a pandas function that treats each row on its own. By default it keeps the schema."""
+
+    @wraps(function)
+    def step(df: DataFrame) -> DataFrame:
+        return df.mapInPandas(lambda batches: map(function, batches), schema or df.schema)
+
+    return step
+
+
 class StepError(RuntimeError):
     """A step failed. The message starts with the step's name."""
 
@@ -31,11 +42,16 @@ class StepError(RuntimeError):
 
 @dataclass
 class StepRecord:
-    """The table's shape after a step. The row count is None if no later action revealed it."""
+    """The table's shape after a step. The row count is None if no later action revealed it.
+
+    `seconds` is the time since the step before. Spark runs lazy steps together, so their time
+    shows up under the next step that needs statistics.
+    """
 
     name: str
     column_count: int
     row_count: int | None
+    seconds: float = 0.0
 
 
 @dataclass
@@ -90,8 +106,8 @@ class RunReport:
         )
         return small_table(
             spark,
-            [(number, step.name, step.row_count, step.column_count, *outcome) for number, step in enumerate(shapes)],
-            """step_no int, step_name string, row_count bigint, column_count int, run_id string,
+            [(number, *astuple(step), *outcome) for number, step in enumerate(shapes)],
+            """step_no int, step_name string, column_count int, row_count bigint, step_seconds double, run_id string,
                started_at timestamp_ntz, elapsed_seconds double, validation_passed boolean,
                warnings array<string>, errors array<string>""",
         )
@@ -120,6 +136,7 @@ class Run:
     def __init__(self, table: DataFrame, settings: Settings, scratch: Scratch, report: RunReport | None = None):
         self.table, self.settings, self.scratch = table, settings.with_run_time(), scratch
         self.report = report or RunReport()
+        self._clock = time.monotonic()
         self._rows: int | None = None
         self._awaiting_count: list[StepRecord] = []
         self._custom_results: list[tuple[str, DataFrame]] = []
@@ -136,7 +153,8 @@ class Run:
             raise StepError(_name_of(step), error) from error
         if not keeps_rows:
             self._rows, self._awaiting_count = None, []
-        record = StepRecord(_name_of(step), len(self.data_columns()), self._rows)
+        started, self._clock = self._clock, time.monotonic()
+        record = StepRecord(_name_of(step), len(self.data_columns()), self._rows, self._clock - started)
         self.report.steps.append(record)
         self._awaiting_count.append(record)
 

@@ -1,6 +1,5 @@
 """Repeated rows, duplicate customers and identities."""
 
-import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,7 @@ from burnish.operators.groups import with_group_totals
 from burnish.operators.text import null_tokens
 from burnish.queries.inputs import CONTACT_COLUMNS, CONTACTS, RECORDS
 from burnish.sources.tables import load
-from burnish.storage import child, new_folder, save, stage, write_record
-
-logger = logging.getLogger(__name__)
+from burnish.storage import new_folder, report, save, stage
 
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +30,7 @@ def keep_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most complete contact per email, then per name and phone. The rows removed by each key are logged."""
+    """The most complete contact per email, then per name and phone. The rows removed by each key are reported."""
     key_groups = (("email",), ("full_name", "mobile"))
     contacts = null_tokens(load(spark, data_dir, "crm_contacts").select("contact_no", *CONTACT_COLUMNS))
     removed = [removed_count_name(group) for group in key_groups]
@@ -46,9 +43,8 @@ def resolve_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         completeness(contacts, CONTACT_COLUMNS).alias("completeness"),
         *removed,
     )
-    written = stage(survivors, {name: F.sum(name) for name in removed})
-    for group, name in zip(key_groups, removed):
-        logger.info("the key %s removed %d rows", " + ".join(group), written.metrics[name] or 0)
+    written = stage(survivors, {" and ".join(group): F.sum(name) for group, name in zip(key_groups, removed)})
+    report(spark, "removed_rows", {key: rows or 0 for key, rows in written.metrics.items()})
     return written.table.drop(*removed)
 
 
@@ -69,7 +65,7 @@ def learned_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     contacts = load(spark, data_dir, "crm_contacts")
     identities, model = match_contacts(contacts.withColumnRenamed("mobile", "phone"))
-    write_record(spark, child(new_folder(spark, "model"), "match_weights.json"), asdict(model))
+    report(spark, "match_weights", asdict(model))
     tidy = null_tokens(contacts, CONTACT_COLUMNS)
     ranks = tidy.select("contact_no", F.struct(-completeness(tidy, CONTACT_COLUMNS), "contact_no").alias("rank"))
     ranked = identities.join(ranks, "contact_no")

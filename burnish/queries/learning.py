@@ -1,6 +1,5 @@
 """Learned models: churn, imputation and customer segments."""
 
-import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,7 @@ from burnish.learning.imputation import Imputer
 from burnish.learning.segments import fit_segments
 from burnish.queries.inputs import AS_OF, PROFILE_NUMBERS
 from burnish.sources.tables import load
-from burnish.storage import child, new_folder, stage, write_record
-
-logger = logging.getLogger(__name__)
+from burnish.storage import child, new_folder, report, staged, write_record
 
 
 def _split_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +22,10 @@ def _split_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile's probability of leaving. The model and its held-out quality are stored."""
-    profiles, folder = _split_profiles(spark, data_dir), new_folder(spark, "model")
+    profiles = _split_profiles(spark, data_dir)
     model = fit_churn(profiles.where("NOT held_out"), "churned", [n for n in PROFILE_NUMBERS if n != "churned"])
-    model.store(spark, child(folder, "churn.json"))
-    quality = churn_quality(model, profiles.where("held_out"), "churned")
-    write_record(spark, child(folder, "held_out_quality.json"), quality)
-    logger.info("held-out quality of the churn model: %s", quality)
+    model.store(spark, child(new_folder(spark, "model"), "churn.json"))
+    report(spark, "held_out_churn_quality", churn_quality(model, profiles.where("held_out"), "churned"))
     return profiles.select("profile_no", "held_out", churn_probability(model).alias("churn_probability"))
 
 
@@ -39,9 +34,7 @@ def learned_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = _split_profiles(spark, data_dir)
     inputs = [name for name in PROFILE_NUMBERS if name not in ("session_minutes", "churned")]
     imputer = Imputer.fit(profiles.where("NOT held_out"), "session_minutes", inputs)
-    errors = imputer.errors(profiles.where("held_out"))
-    write_record(spark, child(new_folder(spark, "model"), "imputer.json"), {**asdict(imputer), "held_out": errors})
-    logger.info("held-out error of the imputation: %s", errors)
+    report(spark, "held_out_imputation_error", imputer.errors(profiles.where("held_out")))
     known, predicted = finite(F.col("session_minutes")), imputer.predict()
     return profiles.select(
         "profile_no",
@@ -54,7 +47,7 @@ def learned_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's place in five learned segments. The centres and scaling are stored."""
-    buyers = stage(rfm_measures(load(spark, data_dir, "purchases"), AS_OF)).table
+    buyers = staged(rfm_measures(load(spark, data_dir, "purchases"), AS_OF))
     segments = fit_segments(buyers)
     write_record(spark, child(new_folder(spark, "model"), "segments.json"), asdict(segments))
     return segments.assign(buyers)

@@ -1,6 +1,5 @@
 """Reports on data quality: validation, profiles, quarantine, scores and source comparisons."""
 
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +22,18 @@ from burnish.queries.inputs import (
 )
 from burnish.schema import data_columns
 from burnish.session import together
-from burnish.settings import Settings
 from burnish.sources.tables import load
-from burnish.storage import new_folder
-
-logger = logging.getLogger(__name__)
+from burnish.storage import new_folder, report
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every error and warning of three raw inputs. Whether each one passed is logged."""
-
-    def findings(table: str, settings: Settings) -> DataFrame:
-        verdict = validate(load(spark, data_dir, table).drop("source_system", "source_file", "received_at"), settings)
-        logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s %s", table, verdict.summary())
-        return verdict.to_table(spark).select(F.lit(table).alias("input_name"), "*").drop("message")
-
+    """Every error and warning of three raw inputs. Whether each one passed is reported."""
     inputs = {"customer_records": RECORDS, "crm_contacts": CONTACTS, "shop_profiles": PROFILES}
-    return reduce(DataFrame.union, together(spark, *[partial(findings, *one) for one in inputs.items()]))
+    tables = {name: load(spark, data_dir, name).drop("source_system", "source_file", "received_at") for name in inputs}
+    verdicts = dict(zip(inputs, together(spark, *[partial(validate, tables[name], inputs[name]) for name in inputs])))
+    report(spark, "validation", {name: verdict.summary() for name, verdict in verdicts.items()})
+    findings = [v.to_table(spark).select(F.lit(name).alias("input_name"), "*") for name, v in verdicts.items()]
+    return reduce(DataFrame.union, findings).drop("message")
 
 
 def invalid_email_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Repairing tables: unusable columns, out-of-range values, outliers, gaps and value flags."""
 
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,7 @@ from burnish.schema import conform, data_columns, small_table
 from burnish.session import together
 from burnish.settings import HIGH_VALUE_PERCENTILE, OUTLIER_DEVIATIONS, Settings
 from burnish.sources.tables import load, range_mapping
-from burnish.storage import new_folder, save, stage
-
-logger = logging.getLogger(__name__)
+from burnish.storage import new_folder, report, save, staged
 
 
 def _profile_measures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -46,7 +43,9 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export published without the personal-data columns, including three that the caller names."""
-    safe = columns.remove_pii_columns(load(spark, data_dir, "customer_records"), ["notes", "fax", "passport_no"])
+    records = load(spark, data_dir, "customer_records")
+    safe = columns.remove_pii_columns(records, ["notes", "fax", "passport_no"])
+    report(spark, "removed_columns", [name for name in records.columns if name not in safe.columns])
     return save(missing.null_non_finite(safe), new_folder(spark, "published")).table
 
 
@@ -58,13 +57,13 @@ def null_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile measures clamped to three deviations around their means. Bounds and counts are logged."""
+    """Profile measures clamped to three deviations around their means. Bounds and counts are reported."""
     names = (*PROFILE_MEASURES, "app_minutes", "terms_version")
     measures = _profile_measures(spark, data_dir, *names)
     moments = measure_moments(measures, names)
     clipped = outliers.count_outliers(measures, moments)
-    for name in names:
-        logger.info("%s: bounds %s, %d clipped", name, moments[name].bounds(OUTLIER_DEVIATIONS), clipped.get(name, 0))
+    figures = {n: {"bounds": moments[n].bounds(OUTLIER_DEVIATIONS), "clipped": clipped.get(n, 0)} for n in names}
+    report(spark, "clipping", figures)
     return outliers.clip_outliers(measures, moments=moments, count_as="clipped_count")
 
 
@@ -114,7 +113,7 @@ def impute_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase, flagged if its amount reaches the exact 99th percentile."""
-    amounts = stage(each_purchase_once(load(spark, data_dir, "purchases"), "amount")).table
+    amounts = staged(each_purchase_once(load(spark, data_dir, "purchases"), "amount"))
     return _against_threshold(amounts, "amount", enrichment.value_threshold(amounts, "amount", 0.99))
 
 

@@ -35,7 +35,7 @@ class Settings:
 
     `row_ids` names columns that together identify a row and give its order. They decide which
     duplicate is "first" and are never compared, cleaned or counted as data. `as_of` is the run
-    time in UTC; None means now. The README describes every other field.
+    time in UTC; None means now. settings.example.toml explains every other field.
     """
 
     row_ids: Sequence[str] = ()

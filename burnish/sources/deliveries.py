@@ -28,7 +28,7 @@ from burnish.functions.text import string_array
 from burnish.operators.groups import OrderedGroups
 from burnish.schema import rewrite, small_table
 from burnish.settings import REQUIRED_COLUMNS, Settings
-from burnish.storage import stage
+from burnish.storage import staged
 
 PASSED = "passed"
 ROW_IDS = ("file_id", "row_no")
@@ -192,7 +192,7 @@ def header_catalog(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 def header_changes(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The canonical columns that each readable file adds to or removes from its sender's previous one."""
     named = with_column_names(parsed.where(F.col("header").isNotNull()), aliases)
-    headers = stage(named.select("file_id", "source_system", "delivered_at", "final_name")).table
+    headers = staged(named.select("file_id", "source_system", "delivered_at", "final_name"))
     senders = OrderedGroups(headers, ["source_system"], ["delivered_at", "file_id"])
     pairs = senders.annotate(headers, previous={"previous": F.struct("file_id", "final_name")})
 

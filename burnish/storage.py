@@ -5,6 +5,7 @@ they outlive any executor, and later passes read only the columns they need.
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from burnish.session import is_local
 
+logger = logging.getLogger(__name__)
+
 
 def child(folder: str, *names: str) -> str:
     """Join path parts in a way that also suits URIs."""
@@ -137,6 +140,13 @@ def write_record(spark: SparkSession, path: str, record: Any) -> None:
         stream.close()
 
 
+def report(spark: SparkSession, name: str, figures: Any) -> None:
+    """Log a job's figures and keep them as <name>.json in a new shared folder."""
+    path = child(new_folder(spark, "report"), f"{name}.json")
+    write_record(spark, path, figures)
+    logger.info("%s: %s", path, figures)
+
+
 def read_record(spark: SparkSession, path: str) -> Any:
     """The value stored by `write_record`, or None if it is absent or was cut short."""
     file_system, location = _locate(spark, path)

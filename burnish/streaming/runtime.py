@@ -1,11 +1,13 @@
 """Reading arriving files, and the two exactly-once sinks that the streaming jobs write to."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from burnish.session import is_local
 from burnish.sources.keyed_table import KeyedTable
@@ -22,8 +24,12 @@ STATE_DEFAULTS = {
 
 BYTES_PER_BATCH = 64 * 2**30
 
+_STARTING = threading.Lock()
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_arrivals(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive at `path` as a stream. A backlog is worked off in bounded batches."""
     path = str(path)
     if is_file(spark, path):
@@ -92,5 +98,5 @@ class Target:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_settings(spark):
+        with _STARTING, _state_settings(spark):
             return writer.option("checkpointLocation", child(self.root, "checkpoints", name)).trigger(**trigger).start()

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from tests import datasets
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving and a half-hour offset exposes any dependence on the session's clock.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -37,9 +39,29 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "sparse", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory):
+def variant(request):
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def data_dir(variant, sample_dir, tmp_path_factory):
     """The sample tables, and three small variants of them that the tests build."""
-    if request.param == "sample":
+    if variant == "sample":
         return sample_dir
     tables = datasets.read(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-    return datasets.write(getattr(datasets, request.param)(tables), tmp_path_factory.mktemp(request.param))
+    return datasets.write(getattr(datasets, variant)(tables), tmp_path_factory.mktemp(variant))
+
+
+@pytest.fixture(scope="session")
+def running_queries(request, spark, variant, data_dir):
+    """Starts the queries of all selected tests on a data folder side by side; one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    queries = dict.fromkeys(params["query"] for params in selected if params["variant"] == variant)
+    with ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(query, spark, data_dir) for query in queries}
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """What the test's `query` returns for the data folder."""
+    return running_queries[query].result()

@@ -5,11 +5,17 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from burnish.sources.tables import SCHEMAS
 
 
+def checks(*queries):
+    """Run a test once for each query, which it gets as `query` and whose output it gets as `result`."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def rows_of(data_dir, name):
     """A table as dicts, in the order of its first column."""
     table = pq.read_table(Path(data_dir) / f"{name}.parquet")

@@ -18,7 +18,7 @@ from burnish.queries import analytics, analytics_sql, duplicates, learning, qual
 from burnish.sources.tables import load
 from tests import datasets
 from tests.brute_force import known, standardized
-from tests.helpers import assert_matches_sql, rows_of, values
+from tests.helpers import assert_matches_sql, checks, rows_of, values
 
 
 def _finite(rows, name):
@@ -35,8 +35,9 @@ def _roc_auc(labels, scores):
     return (gaps > 0).mean() + (gaps == 0).mean() / 2
 
 
-def test_approximate_profile_is_within_its_bounds(spark, data_dir):
-    profiles, report = rows_of(data_dir, "shop_profiles"), quality.approx_column_profile(spark, data_dir).collect()
+@checks(quality.approx_column_profile)
+def test_approximate_profile_is_within_its_bounds(result, data_dir):
+    profiles, report = rows_of(data_dir, "shop_profiles"), result.collect()
     assert len(report) == 12
     for name, filled, distinct, *quartiles in report:
         numbers = _finite(profiles, name)
@@ -46,8 +47,9 @@ def test_approximate_profile_is_within_its_bounds(spark, data_dir):
             assert _is_near_quantile(estimate, numbers, quantile, 0.01) if filled else estimate is None
 
 
-def test_approximate_high_value_is_within_its_bounds(spark, data_dir):
-    records, rows = rows_of(data_dir, "customer_records"), sorted(repair.approx_high_value(spark, data_dir).collect())
+@checks(repair.approx_high_value)
+def test_approximate_high_value_is_within_its_bounds(result, data_dir):
+    records, rows = rows_of(data_dir, "customer_records"), sorted(result.collect())
     present = _finite(records, "revenue")
     assert len(rows) == len(records)
     assert [row.revenue for row in rows if not row.was_missing] == list(present)
@@ -58,14 +60,15 @@ def test_approximate_high_value_is_within_its_bounds(spark, data_dir):
         assert _is_near_quantile(threshold, np.array([row.revenue for row in rows]), 0.9, 0.001)
 
 
-def test_sketched_buyers_are_within_their_bounds(spark, data_dir):
+@checks(analytics.approx_period_customers)
+def test_sketched_buyers_are_within_their_bounds(spark, result, data_dir):
     buyers = defaultdict(set)
     for row in rows_of(data_dir, "purchases"):
         if row["purchased_at"] and row["customer_id"] is not None:
             day = row["purchased_at"].date()
             for period in (("day", day), ("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):
                 buyers[period].add(row["customer_id"])
-    estimates = {(kind, start): n for kind, start, n in analytics.approx_period_customers(spark, data_dir).collect()}
+    estimates = {(kind, start): n for kind, start, n in result.collect()}
     assert estimates == pytest.approx({period: len(ids) for period, ids in buyers.items()}, rel=0.05)
 
     sketches = daily_buyer_sketches(load(spark, data_dir, "purchases"))
@@ -74,8 +77,9 @@ def test_sketched_buyers_are_within_their_bounds(spark, data_dir):
     assert estimate == pytest.approx(len(two_months), rel=0.05)
 
 
-def test_churn_model_scores_everyone_and_ranks_held_out_profiles(spark, data_dir):
-    profiles, scored = rows_of(data_dir, "shop_profiles"), sorted(learning.churn_model(spark, data_dir).collect())
+@checks(learning.churn_model)
+def test_churn_model_scores_everyone_and_ranks_held_out_profiles(result, data_dir):
+    profiles, scored = rows_of(data_dir, "shop_profiles"), sorted(result.collect())
     assert [row[:2] for row in scored] == [(row["profile_no"], row["profile_no"] % 5 == 0) for row in profiles]
     assert all(0 <= row.churn_probability <= 1 for row in scored)
     held_out = [(p["churned"], s[2]) for p, s in zip(profiles, scored) if s.held_out and p["churned"] in (0, 1)]
@@ -107,8 +111,9 @@ def test_churn_falls_back_to_the_base_rate_with_one_class(table):
     assert values(rows.select(churn_probability(fit_churn(rows, "left", ["calls"])))) == pytest.approx([0.25] * 3)
 
 
-def test_learned_imputation_keeps_values_and_beats_the_median(spark, data_dir):
-    profiles, rows = rows_of(data_dir, "shop_profiles"), sorted(learning.learned_imputation(spark, data_dir).collect())
+@checks(learning.learned_imputation)
+def test_learned_imputation_keeps_values_and_beats_the_median(result, data_dir):
+    profiles, rows = rows_of(data_dir, "shop_profiles"), sorted(result.collect())
     assert len(rows) == len(profiles) and all(math.isfinite(row.predicted_minutes) for row in rows)
     assert [row.filled_minutes for row in rows if not row.was_missing] == list(_finite(profiles, "session_minutes"))
     assert all(row.filled_minutes == row.predicted_minutes for row in rows if row.was_missing)
@@ -125,8 +130,9 @@ def test_imputer_with_little_to_learn_from(table):
     assert values(rows.select(Imputer.fit(rows.where("x = 1"), "y", ["x"]).predict())) == [None, None]
 
 
-def test_learned_segments_are_tight_and_converged(spark, data_dir):
-    segments = learning.learned_segments(spark, data_dir)
+@checks(learning.learned_segments)
+def test_learned_segments_are_tight_and_converged(result, data_dir):
+    segments = result
     measures = f"SELECT customer_id, recency_days, frequency, monetary FROM ({analytics_sql.RFM_SCORES})"
     assert_matches_sql(segments.drop("segment_no"), data_dir, measures)
     if rows := segments.drop("customer_id").collect():
@@ -146,8 +152,9 @@ def test_rare_buyers_still_get_their_own_segments(table, distinct):
     assert set(values(fit_segments(buyers).assign(buyers))) == set(range(min(distinct, 5)))
 
 
-def test_learned_matching_assigns_every_contact_once(spark, data_dir):
-    rows = duplicates.learned_duplicate_matching(spark, data_dir).collect()
+@checks(duplicates.learned_duplicate_matching)
+def test_learned_matching_assigns_every_contact_once(result, data_dir):
+    rows = result.collect()
     assert sorted(row.contact_no for row in rows) == known(rows_of(data_dir, "crm_contacts"), "contact_no")
     identity, sizes = {row.contact_no: row.identity_no for row in rows}, Counter(row.identity_no for row in rows)
     assert all(identity[row.merged_into] == row.identity_no <= row.contact_no for row in rows)

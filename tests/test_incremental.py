@@ -6,7 +6,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from burnish.plans.customer_changes import CustomerTable
 from burnish.plans.monthly_totals import MonthlyTotals
@@ -14,7 +13,7 @@ from burnish.queries import changes_sql, streams, streams_sql
 from burnish.sources.tables import SCHEMAS, load, table_path
 from burnish.streaming import current, ingest
 from burnish.streaming.runtime import Target, read_arrivals
-from tests.helpers import assert_matches_sql, assert_rows, values
+from tests.helpers import assert_matches_sql, assert_rows, checks, values
 
 STREAMS = {
     streams.stream_quarantine: ("customer_records", streams_sql.ROUTED_RECORDS),
@@ -33,7 +32,7 @@ def _files_of(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
+@checks(*STREAMS)
 def test_a_stream_survives_a_crash_and_any_arrival_order(spark, sample_dir, tmp_path, monkeypatch, query):
     name, sql = STREAMS[query]
     rows, inbox = pq.read_table(table_path(sample_dir, name)), tmp_path / "inbox"

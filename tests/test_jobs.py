@@ -16,7 +16,7 @@ from burnish.plans.cleaning import CleaningJob
 from burnish.plans.layers import CORE, build_layers, describe_layers
 from burnish.plans.per_file import CleanedFiles
 from burnish.plans.publishing import write_purchase_star, write_with_quarantine
-from burnish.plans.run import StepError
+from burnish.plans.run import StepError, pandas_step
 from burnish.settings import Settings
 from burnish.sources.deliveries import from_folder
 from burnish.sources.files import read_table
@@ -122,6 +122,15 @@ def test_custom_steps_replace_only_their_own_list(table):
     assert CleaningJob(SETTINGS, [], []).clean_table(df)[0] is None
 
 
+def test_a_pandas_function_can_be_a_step(table):
+    def in_cents(frame):
+        return frame.assign(revenue=frame["revenue"] * 100)
+
+    job = CleaningJob(SETTINGS, [pandas_step(in_cents)], [], skip_validation=True)
+    cleaned, report = job.clean_table(table("revenue double", 1.5, None))
+    assert values(cleaned) == [150, None] and report.steps[0].name == "in_cents"
+
+
 def fails_when_applied(df):
     return df.select("no_such_column")
 

@@ -27,9 +27,15 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_quantiles_are_exact_even_with_few_bins_per_pass(table, monkeypatch, shape):
+@pytest.fixture
+def few_bins_per_pass(monkeypatch):
+    """Makes small tables take as many passes as huge ones."""
     monkeypatch.setattr(distribution, "_BINS_PER_PASS", 1)
+    monkeypatch.setattr(distribution, "_FEWEST_PARTS", 16)
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_quantiles_are_exact_even_with_few_bins_per_pass(table, few_bins_per_pass, shape):
     numbers, quantiles = SHAPES[shape], [0, 0.01, 0.25, 0.5, 0.9, 1]
     df = table("v double", *numbers.tolist(), None, math.nan, -math.inf)
     found = Distribution(df, ["v"]).quantiles(quantiles)["v"]
@@ -53,8 +59,7 @@ def test_repair_from_one_histogram_equals_the_steps_in_turn(table, present, abse
 
 
 @pytest.mark.parametrize("shape", ["long tail", "both signs", "narrow and far from zero"])
-def test_settled_bounds_equal_plain_iteration(table, monkeypatch, shape):
-    monkeypatch.setattr(distribution, "_BINS_PER_PASS", 1)
+def test_settled_bounds_equal_plain_iteration(table, few_bins_per_pass, shape):
     kept, iterations = SHAPES[shape], 0
     settled = settled_bounds(table("v double", *kept.tolist()), ["v"])["v"]
     while not (inside := abs(kept - kept.mean()) <= 3 * kept.std(ddof=1)).all():

@@ -12,7 +12,7 @@ from itertools import combinations, pairwise
 
 from burnish.queries import analytics_sql, deliveries, duplicates, layers, nested, repair, standardizing, streams
 from tests import brute_force as plain
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, checks, rows_of, run_sql
 
 
 def _aliases(data_dir):
@@ -35,22 +35,26 @@ def _digest(row, columns):
     return hashlib.sha256(json.dumps({name: row[name] for name in columns}, sort_keys=True).encode()).hexdigest()
 
 
-def test_landing_file_gate(spark, data_dir):
+@checks(deliveries.landing_file_gate)
+def test_landing_file_gate(result, data_dir):
     expected = [(file["file_no"], file["file_name"], *plain.gate(file)) for file in rows_of(data_dir, "landing_files")]
-    assert_rows(deliveries.landing_file_gate(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_csv_files(spark, data_dir):
+@checks(deliveries.read_csv_files)
+def test_read_csv_files(result, data_dir):
     expected = [row for file in rows_of(data_dir, "landing_files") for row in plain.csv_rows(file)]
-    assert_rows(deliveries.read_csv_files(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_json_files(spark, data_dir):
+@checks(deliveries.read_json_files)
+def test_read_json_files(result, data_dir):
     expected = [row for file in rows_of(data_dir, "landing_files") for row in plain.json_rows(file)]
-    assert_rows(deliveries.read_json_files(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_infer_csv_types(spark, data_dir):
+@checks(deliveries.infer_csv_types)
+def test_infer_csv_types(result, data_dir):
     tests = {
         "empty": lambda value: False,
         "boolean": lambda value: value.lower() in ("true", "false"),
@@ -64,20 +68,22 @@ def test_infer_csv_types(spark, data_dir):
             filled = [value.strip(" ") for record in records if (value := plain.field(record, index))]
             inferred = next(kind for kind, fits in tests.items() if all(map(fits, filled)))
             expected.append((file["file_no"], index + 1, name, inferred, len(filled)))
-    assert_rows(deliveries.infer_csv_types(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_normalize_headers(spark, data_dir):
+@checks(deliveries.normalize_headers)
+def test_normalize_headers(result, data_dir):
     aliases = _aliases(data_dir)
     expected = [
         (file["file_no"], column_no, *names)
         for file, (header, *_) in _readable_csv(data_dir)
         for column_no, names in enumerate(zip(header, *plain.header_names(header, aliases)), 1)
     ]
-    assert_rows(deliveries.normalize_headers(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_header_drift(spark, data_dir):
+@checks(deliveries.header_drift)
+def test_header_drift(result, data_dir):
     aliases, expected = _aliases(data_dir), []
     sent = sorted(
         (file["source_system"], file["delivered_at"], file["file_no"], set(plain.header_names(lines[0], aliases)[-1]))
@@ -86,54 +92,63 @@ def test_header_drift(spark, data_dir):
     for (last_sender, _, last_no, before), (sender, _, file_no, after) in pairwise(sent):
         changed = before ^ after if sender == last_sender else ()
         expected += [(file_no, name, sender, last_no, "added" if name in after else "removed") for name in changed]
-    assert_rows(deliveries.header_drift(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_bronze_from_files(spark, data_dir):
+@checks(deliveries.bronze_from_files)
+def test_bronze_from_files(result, data_dir):
     columns, aliases = [*plain.CUSTOMER_COLUMNS, "tier", "phone"], _aliases(data_dir)
     expected = [
         file | row | {"source_file": file["file_name"]} | {name: plain.standardized(row[name]) for name in columns}
         for file in rows_of(data_dir, "landing_files")
         for row in plain.csv_rows(file, columns, aliases)
     ]
-    assert_rows(deliveries.bronze_from_files(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_csv_file_job(spark, data_dir):
+@checks(deliveries.csv_file_job)
+def test_csv_file_job(result, data_dir):
     expected = plain.cleaned([row for file in _accepted(data_dir) for row in plain.csv_rows(file)])
-    assert_rows(deliveries.csv_file_job(spark, data_dir), [{k: v for k, v in r.items() if v != ""} for r in expected])
+    assert_rows(result, [{k: v for k, v in r.items() if v != ""} for r in expected])
 
 
-def test_json_file_job(spark, data_dir):
+@checks(deliveries.json_file_job)
+def test_json_file_job(result, data_dir):
     expected = plain.cleaned([row for file in _accepted(data_dir) for row in plain.json_rows(file)])
-    assert_rows(deliveries.json_file_job(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_per_file_cleaning_job(spark, data_dir):
+@checks(deliveries.per_file_cleaning_job)
+def test_per_file_cleaning_job(result, data_dir):
     expected = [row for file in _accepted(data_dir) for row in plain.cleaned(plain.csv_rows(file))]
-    assert_rows(deliveries.per_file_cleaning_job(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_bronze_full_table(spark, data_dir):
+@checks(layers.bronze_full_table)
+def test_bronze_full_table(result, data_dir):
     columns = [plain.CONTACT_ALIASES.get(name, name) for name in plain.CONTACT_COLUMNS]
     expected = plain.bronze_contacts(rows_of(data_dir, "crm_contacts"))
-    assert_rows(layers.bronze_full_table(spark, data_dir), [r | {"row_hash": _digest(r, columns)} for r in expected])
+    assert_rows(result, [r | {"row_hash": _digest(r, columns)} for r in expected])
 
 
-def test_stream_bronze_ingest(spark, data_dir):
-    bronze = streams.stream_bronze_ingest(spark, data_dir).where("ingested_at IS NOT NULL").drop("ingested_at")
+@checks(streams.stream_bronze_ingest)
+def test_stream_bronze_ingest(result, data_dir):
+    bronze = result.where("ingested_at IS NOT NULL").drop("ingested_at")
     assert_rows(bronze, plain.bronze_contacts(rows_of(data_dir, "crm_contacts")))
 
 
-def test_silver_full_table(spark, data_dir):
-    assert_rows(layers.silver_full_table(spark, data_dir), [row for row in _silver(data_dir) if row["fate"] == "kept"])
+@checks(layers.silver_full_table)
+def test_silver_full_table(result, data_dir):
+    assert_rows(result, [row for row in _silver(data_dir) if row["fate"] == "kept"])
 
 
-def test_row_reconciliation(spark, data_dir):
-    assert_rows(layers.row_reconciliation(spark, data_dir), _silver(data_dir))
+@checks(layers.row_reconciliation)
+def test_row_reconciliation(result, data_dir):
+    assert_rows(result, _silver(data_dir))
 
 
-def test_gold_full_table(spark, data_dir):
+@checks(layers.gold_full_table)
+def test_gold_full_table(result, data_dir):
     rows, spend = [row for row in _silver(data_dir) if row["fate"] == "kept"], defaultdict(Decimal)
     for purchase in {one["purchase_id"]: one for one in rows_of(data_dir, "purchases")}.values():
         spend[purchase["customer_id"]] += purchase["amount"] or 0
@@ -145,43 +160,48 @@ def test_gold_full_table(spark, data_dir):
         row["quality_score"] = sum(not row[f"{name}_was_missing"] for name in ("age", "revenue", "tier")) / 3
         row["cohort_month"] = row["signup_date"].date().replace(day=1)
     sizes = Counter(row["cohort_month"] for row in rows)
-    assert_rows(layers.gold_full_table(spark, data_dir), [r | {"cohort_size": sizes[r["cohort_month"]]} for r in rows])
+    assert_rows(result, [r | {"cohort_size": sizes[r["cohort_month"]]} for r in rows])
 
 
-def test_row_hashes(spark, data_dir):
+@checks(standardizing.row_hashes)
+def test_row_hashes(result, data_dir):
     expected = [(row["contact_no"], _digest(row, plain.CONTACT_COLUMNS)) for row in rows_of(data_dir, "crm_contacts")]
-    assert_rows(standardizing.row_hashes(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_normalize_unicode_text(spark, data_dir):
+@checks(standardizing.normalize_unicode_text)
+def test_normalize_unicode_text(result, data_dir):
     expected = []
     for row in rows_of(data_dir, "crm_contacts"):
         normal = {name: row[name] and unicodedata.normalize("NFKC", row[name]) for name in plain.CONTACT_COLUMNS}
         expected.append(row | normal | {"changed_count": sum(normal[name] != row[name] for name in normal)})
-    assert_rows(standardizing.normalize_unicode_text(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_detect_json_columns(spark, data_dir):
+@checks(nested.detect_json_columns)
+def test_detect_json_columns(result, data_dir):
     contacts, expected = rows_of(data_dir, "crm_contacts"), []
     for name in plain.CONTACT_COLUMNS:
         texts = [text.strip() for text in plain.known(contacts, name)]
         braces = sum(text.startswith("{") for text in texts)
         objects = sum(plain.strict_json(text, dict) is not None for text in texts)
         expected.append((name, len(texts), braces, objects, braces > 0))
-    assert_rows(nested.detect_json_columns(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_json_leaf_catalog(spark, data_dir):
+@checks(nested.json_leaf_catalog)
+def test_json_leaf_catalog(result, data_dir):
     types = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
     contacts, holders = rows_of(data_dir, "crm_contacts"), defaultdict(set)
     for row in contacts:
         for name, value in plain.leaves(row["extras"]):
             holders[name, types[type(value)]].add(row["contact_no"])
     expected = [(*leaf, len(ids), len(ids) / len(contacts), min(ids)) for leaf, ids in holders.items()]
-    assert_rows(nested.json_leaf_catalog(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_flatten_json_column(spark, data_dir):
+@checks(nested.flatten_json_column)
+def test_flatten_json_column(result, data_dir):
     def typed(name, value):
         if name in ("extras_address_geo_lat", "extras_visits"):
             return float(value) if type(value) in (int, float) and math.isfinite(value) else None
@@ -193,10 +213,11 @@ def test_flatten_json_column(spark, data_dir):
         row | {name: typed(name, value) for name, value in reversed(plain.leaves(row["extras"]))}
         for row in rows_of(data_dir, "crm_contacts")
     ]
-    assert_rows(nested.flatten_json_column(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_remove_nested_pii(spark, data_dir):
+@checks(nested.remove_nested_pii)
+def test_remove_nested_pii(result, data_dir):
     def scrubbed(value, tally):
         if isinstance(value, list):
             return [scrubbed(item, tally) for item in value]
@@ -208,7 +229,7 @@ def test_remove_nested_pii(spark, data_dir):
         tally["removed"] += len(value) - len(kept)
         return {key: scrubbed(value[key], tally) for key in kept}
 
-    actual, expected = sorted(nested.remove_nested_pii(spark, data_dir).collect()), []
+    actual, expected = sorted(result.collect()), []
     for row in rows_of(data_dir, "crm_contacts"):
         document, tally = plain.strict_json((row["extras"] or "").strip(), dict), Counter()
         left = [None] * 3 if document is None else [scrubbed(document, tally), tally["removed"], tally["values"]]
@@ -216,7 +237,8 @@ def test_remove_nested_pii(spark, data_dir):
     assert [(number, text and json.loads(text), *counts) for number, text, *counts in actual] == expected
 
 
-def test_iterative_outlier_bounds(spark, data_dir):
+@checks(repair.iterative_outlier_bounds)
+def test_iterative_outlier_bounds(result, data_dir):
     profiles, expected = rows_of(data_dir, "shop_profiles"), []
     for name in ("age", "login_count", "session_minutes", "credit_balance"):
         history, bounds = [list(filter(math.isfinite, plain.known(profiles, name)))], (None, None)
@@ -227,10 +249,11 @@ def test_iterative_outlier_bounds(spark, data_dir):
                 break
             history.append(inside)
         expected.append((name, len(history) - 1, len(kept), len(history[0]) - len(kept), *bounds))
-    assert_rows(repair.iterative_outlier_bounds(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_identity_clusters(spark, data_dir):
+@checks(duplicates.identity_clusters)
+def test_identity_clusters(result, data_dir):
     holders = defaultdict(list)
     for row in rows_of(data_dir, "crm_contacts"):
         holders[row["contact_no"]].append(row["contact_no"])
@@ -239,11 +262,12 @@ def test_identity_clusters(spark, data_dir):
         if sum(map(str.isdecimal, row["mobile"] or "")) >= 10:
             holders[plain.phone(row["mobile"])].append(row["contact_no"])
     expected = [(number, min(group), len(group)) for number, group in plain.components(holders.values()).items()]
-    assert_rows(duplicates.identity_clusters(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_similar_name_pairs(spark, data_dir):
+@checks(duplicates.similar_name_pairs)
+def test_similar_name_pairs(result, data_dir):
     names = (plain.standardized(row["full_name"]) for row in rows_of(data_dir, "crm_contacts"))
     counts = Counter(" ".join(name.lower().split()) for name in names if name)
     expected = [(a, b, counts[a], counts[b]) for a, b in combinations(sorted(counts), 2) if plain.one_edit_apart(a, b)]
-    assert_rows(duplicates.similar_name_pairs(spark, data_dir), expected)
+    assert_rows(result, expected)

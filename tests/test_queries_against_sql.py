@@ -1,7 +1,5 @@
 """Each query that SQL can state, against DuckDB on the sample, awkward, sparse and empty tables."""
 
-import pytest
-
 from burnish.queries import (
     analytics,
     analytics_sql,
@@ -26,7 +24,7 @@ from burnish.queries import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, checks
 
 STATEMENTS = {
     jobs.default_cleaning_job: jobs_sql.CLEANED_RECORDS,
@@ -94,6 +92,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@checks(*STATEMENTS)
+def test_query_matches_its_statement(result, data_dir, query):
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
