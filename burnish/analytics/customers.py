@@ -5,27 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnish.functions.text import trim
+from burnish.functions.text import SPACE_CLASS
 from burnish.operators.groups import first_per_group, last_per_group
 from burnish.operators.labels import standardize_labels
-from burnish.operators.text import normalize_country, normalize_email, tidy_text
+from burnish.operators.text import normalize_country, normalize_email, tidy_text, trim_text
 
 _COMPARED = ("email", "country")
 
 
-def trimmed_id() -> Column:
-    """customer_id without padding, or null if nothing is left."""
-    return F.nullif(trim(F.col("customer_id")), F.lit(""))
+def has_customer_id() -> Column:
+    """Whether customer_id holds anything but white space; never null."""
+    return F.col("customer_id").isNotNull() & F.col("customer_id").rlike(f"[^{SPACE_CLASS}]")
+
+
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that have a customer_id, with its padding removed."""
+    return trim_text(rows.where(has_customer_id()), ["customer_id"])
 
 
 def customer_ids(records: DataFrame) -> DataFrame:
     """The distinct customers of an export."""
-    return records.select(trimmed_id().alias("customer_id")).dropna().distinct()
+    return identified(records).select("customer_id").distinct()
 
 
 def first_records(records: DataFrame, columns: Sequence[str], row_id: str = "record_no") -> DataFrame:
     """One row per customer: the id and the `columns` of their first record."""
-    known = records.select(trimmed_id().alias("customer_id"), row_id, *columns).dropna(subset=["customer_id"])
+    known = identified(records).select("customer_id", row_id, *columns)
     return first_per_group(known, ["customer_id"], [row_id]).drop(row_id)
 
 

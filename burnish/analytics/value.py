@@ -85,11 +85,15 @@ def score_buyers(purchases: DataFrame, as_of: datetime) -> DataFrame:
     return _with_scores(staged(rfm_measures(purchases, as_of)))
 
 
-def add_purchase_features(customers: DataFrame, purchases: DataFrame, as_of: datetime, scratch: Scratch) -> DataFrame:
-    """Add lifetime_value and the columns of `score_buyers`, from one pass over the ledger."""
+def buyer_features(purchases: DataFrame, as_of: datetime, scratch: Scratch) -> DataFrame:
+    """Per buyer: lifetime_value and the columns of `score_buyers`, from one pass over the ledger."""
     measures = [F.sum("amount").alias("lifetime_value"), *_rfm_measures(as_of)]
-    buyers = scratch.stage(_by_buyer(purchases, ["purchased_at", "amount"], measures)).table
-    return customers.join(_with_scores(buyers), "customer_id", "left").fillna(0, ["lifetime_value"])
+    return _with_scores(scratch.stage(_by_buyer(purchases, ["purchased_at", "amount"], measures)).table)
+
+
+def add_buyer_features(customers: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Join `buyer_features`. A customer without purchases has a lifetime_value of 0 and no scores."""
+    return customers.join(buyers, "customer_id", "left").fillna(0, ["lifetime_value"])
 
 
 def segment_moves(purchases: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

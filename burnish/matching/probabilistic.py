@@ -9,9 +9,8 @@ The sets of fields that prove a match then become keys on which contacts are cha
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,41 +22,55 @@ from burnish.operators.nested import Leaf, add_leaves
 from burnish.operators.text import standardize_text
 from burnish.storage import Scratch, stage
 
-FIELDS = ("given_name", "family_name", "email", "phone", "city", "post_code")
+# The model takes comparisons to be independent, so fields that go together are judged as one.
+COMPARISONS = (("given_name",), ("family_name",), ("email",), ("phone",), ("city", "post_code"))
+FIELDS = tuple(chain(*COMPARISONS))
 
-# Family names are hashed to 64 bits; an email or phone whose holders set more is a placeholder.
+# Each family name sets one of 64 bits. An email or phone whose holders set more than this is a placeholder.
 _MOST_NAME_BITS = 16
 _MOST_ITERATIONS = 500
-_EPSILON = 1e-18
 
 Pattern = frozenset[str]
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """How often matching and other pairs have each outcome. Bit i of an outcome says that field i agrees."""
+
+    fields: Sequence[str]
+    if_match: Sequence[float]
+    by_chance: Sequence[float]
+
+    def weight(self, pattern: Pattern) -> float:
+        """The evidence for a match, as log odds."""
+        outcome = _outcome(self.fields, pattern)
+        return math.log(self.if_match[outcome] / self.by_chance[outcome])
+
+
 @dataclass(frozen=True)
 class MatchModel:
-    """The share of pairs that match, and per field how often matching and other pairs agree."""
+    """The share of all pairs that match, and what each comparison says about a pair."""
 
     match_share: float
-    agree_if_match: dict[str, float]
-    agree_by_chance: dict[str, float]
-
-    def weight(self, name: str, agrees: bool) -> float:
-        """The evidence, as log odds, that a field's agreement or lack of it gives for a match."""
-        m, u = self.agree_if_match[name], self.agree_by_chance[name]
-        return math.log(m / u if agrees else (1 - m) / (1 - u))
+    comparisons: Sequence[Comparison]
 
     def probability(self, pattern: Pattern) -> float:
         """The chance that two contacts are one person if they agree on exactly these fields."""
         odds = self.match_share / (1 - self.match_share)
-        odds *= math.exp(sum(self.weight(name, name in pattern) for name in self.agree_if_match))
+        odds *= math.exp(sum(comparison.weight(pattern) for comparison in self.comparisons))
         return odds / (1 + odds)
 
     def rules(self, min_probability: float) -> list[list[str]]:
         """The smallest sets of fields whose agreement is enough."""
-        enough = [pattern for pattern in _patterns(self.agree_if_match) if self.probability(pattern) >= min_probability]
+        fields = [name for comparison in self.comparisons for name in comparison.fields]
+        enough = [pattern for pattern in _patterns(fields) if self.probability(pattern) >= min_probability]
         return [sorted(pattern) for pattern in enough if not any(other < pattern for other in enough)]
 
 
+def _outcome(fields: Sequence[str], pattern: Pattern) -> int:
+    return sum(1 << bit for bit, name in enumerate(fields) if name in pattern)
+
+
 def _patterns(fields: Sequence[str]) -> list[Pattern]:
     return [frozenset(subset) for size in range(1, len(fields) + 1) for subset in combinations(fields, size)]
 
@@ -65,32 +78,41 @@ def _patterns(fields: Sequence[str]) -> list[Pattern]:
 def count_agreements(people: DataFrame, rows: int, fields: Sequence[str] = FIELDS) -> dict[Pattern, int]:
     """How many of all pairs agree on exactly each set of fields. A null agrees with nothing."""
     patterns = _patterns(fields)
+    # Each row yields one 64-bit key for every set of fields that it has values for.
     hashed = people.select(*[F.expr(f"nvl2({name}, xxhash64('{name}', {name}), NULL) AS {name}") for name in fields])
     keys = F.expr("array(" + ", ".join(" ^ ".join(sorted(pattern)) for pattern in patterns) + ")")
     groups = hashed.select(F.posexplode(keys)).dropna().groupBy("pos", "col").count().where("count > 1")
     sums = groups.groupBy("pos").agg(F.expr("sum(cast(count AS decimal(18)) * (count - 1))")).collect()
     at_least = {patterns[index]: int(doubled) // 2 for index, doubled in sums} | {frozenset(): math.comb(rows, 2)}
-    # Inclusion and exclusion turn "agree at least here" into "agree here and nowhere else".
-    return {
-        pattern: sum((-1) ** len(wider - pattern) * pairs for wider, pairs in at_least.items() if pattern <= wider)
-        for pattern in at_least
-    }
-
-
-def fit_match_model(agreements: Mapping[Pattern, int], fields: Sequence[str] = FIELDS) -> MatchModel:
-    """Estimate the model, starting from the guess that pairs agreeing on half of the fields match."""
-    agrees = np.array([[name in pattern for name in fields] for pattern in agreements])
-    pairs = np.array([max(count, 0) for count in agreements.values()], dtype=float)
-    is_match = (2 * agrees.sum(axis=1) >= len(fields)).astype(float)
+    # Pairs that also agree elsewhere are taken off, widest patterns first.
+    exactly = {}
+    for pattern in sorted(at_least, key=len, reverse=True):
+        exactly[pattern] = max(0, at_least[pattern] - sum(n for wider, n in exactly.items() if pattern < wider))
+    return exactly
+
+
+def _outcome_shares(fields: Sequence[str], pairs: Mapping[Pattern, float]) -> list[float]:
+    # Half a pair for every outcome keeps all shares above zero.
+    counts = [0.5] * 2 ** len(fields)
+    for pattern, count in pairs.items():
+        counts[_outcome(fields, pattern)] += count
+    return [count / sum(counts) for count in counts]
+
+
+def fit_match_model(pairs: Mapping[Pattern, int], comparisons: Sequence[Sequence[str]] = COMPARISONS) -> MatchModel:
+    """Estimate the model, starting from the guess that pairs match if half of the comparisons find agreement."""
+    touched = {pattern: sum(not pattern.isdisjoint(fields) for fields in comparisons) for pattern in pairs}
+    matches = {pattern: pairs[pattern] * (2 * touched[pattern] >= len(comparisons)) for pattern in pairs}
     for _ in range(_MOST_ITERATIONS):
-        # Half a pair added to either side keeps every rate strictly between 0 and 1.
-        m, u = ((side @ agrees + 0.5) / (side.sum() + 1) for side in (pairs * is_match, pairs * (1 - is_match)))
-        m, share = np.maximum(m, u), (pairs @ is_match + 0.5) / (pairs.sum() + 1)
-        if_match, if_not = (np.where(agrees, rate, 1 - rate).prod(axis=1) for rate in (m, u))
-        is_match, before = share * if_match / (share * if_match + (1 - share) * if_not), is_match
-        if np.allclose(is_match, before, rtol=1e-6, atol=_EPSILON):
+        others = {pattern: pairs[pattern] - matches[pattern] for pattern in pairs}
+        model = MatchModel(
+            (sum(matches.values()) + 0.5) / (sum(pairs.values()) + 1),
+            [Comparison(one, _outcome_shares(one, matches), _outcome_shares(one, others)) for one in comparisons],
+        )
+        matches, before = {pattern: pairs[pattern] * model.probability(pattern) for pattern in pairs}, matches
+        if all(math.isclose(matches[pattern], before[pattern], rel_tol=1e-6, abs_tol=1e-3) for pattern in pairs):
             break
-    return MatchModel(float(share), dict(zip(fields, m.tolist())), dict(zip(fields, u.tolist())))
+    return model
 
 
 def comparable_fields(contacts: DataFrame, row_id: str) -> DataFrame:
@@ -100,13 +122,14 @@ def comparable_fields(contacts: DataFrame, row_id: str) -> DataFrame:
         row_id, "full_name", "email", "phone", "extras_address_city AS city", "extras_address_post_code AS post_code"
     )
     name = match_key(F.col("full_name"))
+    without_extension = F.regexp_replace("phone", r"(?i)(?:ext\.?|x) *[0-9]+\z", "")
     return standardize_text(parts).select(
         row_id,
         # A typo spoils one part of a name, and the other can still agree.
         F.regexp_substr(name, F.lit("^[^ ]+(?= )")).alias("given_name"),
         F.substring_index(name, " ", -1).alias("family_name"),
         email_key(F.col("email")).alias("email"),
-        phone_key(F.col("phone")).alias("phone"),
+        phone_key(F.regexp_replace(without_extension, "^00(?=[1-9])", "+")).alias("phone"),
         match_key(F.col("city")).alias("city"),
         match_key(F.col("post_code")).alias("post_code"),
     )
@@ -121,12 +144,20 @@ def _without_placeholders(people: DataFrame, row_id: str) -> DataFrame:
     return people
 
 
+def _with_names_from_email(people: DataFrame) -> DataFrame:
+    """Fill missing names from an address of the form given.family@."""
+    spelled = F.regexp_substr("email", F.lit(r"^\p{L}++[._]\p{L}++(?=[0-9]*+@)"))
+    parts = enumerate(("given_name", "family_name"))
+    return people.withColumns({name: F.coalesce(name, F.split(spelled, "[._]")[i]) for i, name in parts})
+
+
 def match_contacts(
     contacts: DataFrame, row_id: str = "contact_no", min_probability: float = 0.9
 ) -> tuple[DataFrame, MatchModel]:
     """Learn the model from the contacts and group them into identities by its rules."""
     with Scratch(contacts.sparkSession) as scratch:
-        people = stage(_without_placeholders(scratch.stage(comparable_fields(contacts, row_id)).table, row_id))
+        fields = scratch.stage(comparable_fields(contacts, row_id)).table
+        people = stage(_with_names_from_email(_without_placeholders(fields, row_id)))
     model = fit_match_model(count_agreements(people.table, people.rows))
     # Standardised text has no control characters, so one can separate a key's parts.
     keys = [F.expr(" || char(31) || ".join(rule)) for rule in model.rules(min_probability)]

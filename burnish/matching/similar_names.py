@@ -1,6 +1,12 @@
-"""Names that are one typo apart."""
+"""Names that are one typo apart.
 
-from pyspark.sql import DataFrame
+Each name is shortened by each of its characters in turn. Two names differ by a replacement if
+the same position leaves the same remainder, and by a deletion if a remainder is the other name.
+Both are equi-joins in which every match is an answer, so no group of merely similar names is
+ever compared pair by pair.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnish.functions.text import match_key
@@ -8,31 +14,47 @@ from burnish.operators.text import standardize_text
 from burnish.schema import column
 from burnish.storage import staged
 
+# Characters are deleted within a piece of this length, so a long text is not copied for each one.
+_PIECE_LENGTH = 64
+
+
+def _cut(length: int) -> tuple[Column, Column]:
+    """The piece of the name that begins at `start`, and a hash of the text before and after it."""
+    name, start = F.col("name"), F.col("start")
+    around = F.xxhash64(F.substring(name, 1, start - 1), F.substr(name, start + length))
+    return F.substring(name, start, length).alias("piece"), around.alias("around")
+
+
+def _matching_ids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    # Spark sizes an exploded table by its rows before the explosion, so it must not choose to broadcast.
+    joined = left.withColumnRenamed("id", "a").join(right.withColumnRenamed("id", "b").hint("merge"), keys)
+    return joined.select("a", "b")
+
 
 def one_edit_pairs(df: DataFrame, name: str) -> DataFrame:
-    """All pairs of distinct normalised names that one insertion, deletion or replacement makes equal.
-
-    Each name is shortened by each of its characters in turn. Two names differ by a replacement
-    if the same position gives the same remainder, and by a deletion if a remainder is the other
-    name. Both are equi-joins in which every match is an answer, so no block of merely similar
-    names is ever compared pair by pair.
-    """
-    normalized = standardize_text(df.select(column(name).alias("name"))).select(match_key(F.col("name")).alias("name"))
-    names = staged(normalized.dropna().groupBy("name").count())
-    positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
-    shortened = positions.withColumn("remainder", F.xxhash64(F.overlay("name", F.lit(""), "position", 1)))
-
-    def matches(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        sides = [side.select(*keys, F.struct("name", "count").alias(end)) for side, end in ((left, "a"), (right, "b"))]
-        # Spark sizes the exploded side by the table before the explosion, so it must not choose to broadcast.
-        return sides[0].join(sides[1].hint("merge"), keys).select("a", "b")
-
-    replaced = matches(shortened, shortened, ["remainder", "position"]).where("a.name < b.name")
-    # Deleting any letter of a run gives the same remainder, so only the run's last letter is used.
-    run_ends = shortened.where("substr(name, position, 1) != substr(name, position + 1, 1)")
-    deleted = matches(run_ends, names.withColumn("remainder", F.xxhash64("name")), ["remainder"])
-    # Remainders travel as hashes; the distance rules out a chance collision.
-    pairs = replaced.union(deleted).where("levenshtein(a.name, b.name, 1) = 1")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).selectExpr(
-        "a.name AS name_a", "b.name AS name_b", "a.count AS count_a", "b.count AS count_b"
+    """All pairs of distinct normalised names that one insertion, deletion or replacement makes equal."""
+    normalized = standardize_text(df.select(column(name).alias("name"))).dropna()
+    counted = normalized.groupBy(match_key(F.col("name")).alias("name")).count()
+    names = staged(counted.withColumn("id", F.monotonically_increasing_id()))
+
+    starts = names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name") + 1, F.lit(_PIECE_LENGTH))))
+    whole = starts.select("id", F.xxhash64(*_cut(_PIECE_LENGTH - 1)).alias("remainder"))
+    shortened = (
+        starts.select("id", *_cut(_PIECE_LENGTH))
+        .where("piece != ''")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("piece"))))
+        .select("id", "position", F.xxhash64(F.overlay("piece", F.lit(""), "position", 1), "around").alias("remainder"))
+    )
+    gaps = shortened.select("id", F.xxhash64("remainder", "position").alias("gap"))
+    replaced = _matching_ids(gaps, gaps, ["gap"]).where("a < b")
+    # Deleting any letter of a run leaves the same remainder.
+    deleted = _matching_ids(shortened, whole, ["remainder"]).distinct()
+
+    pairs = replaced.union(deleted)
+    for end in "ab":
+        pairs = pairs.join(names.select(F.col("id").alias(end), F.struct("name", "count").alias(f"{end}_entry")), end)
+    # Remainders travelled as hashes; the distance rules out a chance collision.
+    ordered = pairs.where("levenshtein(a_entry.name, b_entry.name, 1) = 1").select(
+        F.least("a_entry", "b_entry").alias("a"), F.greatest("a_entry", "b_entry").alias("b")
     )
+    return ordered.selectExpr("a.name AS name_a", "b.name AS name_b", "a.count AS count_a", "b.count AS count_b")

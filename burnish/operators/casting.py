@@ -20,7 +20,7 @@ MIXED_FORMATS = "mixed"
 
 
 def as_type(df: DataFrame, name: str, declared: str, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """One column cast value by value, which also works on streams.
+    """One column cast value by value.
 
     `declared` is a Spark type name; "timestamp" gives a UTC TIMESTAMP_NTZ.
     """
@@ -40,6 +40,18 @@ def as_type(df: DataFrame, name: str, declared: str, date_formats: Sequence[str]
     return value.try_cast(declared)
 
 
+def cast_values(df: DataFrame, types: Mapping[str, str], date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Cast without looking at whole columns, as a stream must.
+
+    Later rows may hold fractions, so a declared integer that is not one already is read as double.
+    """
+    casts = {}
+    for name in present(df, types):
+        may_hold_fractions = types[name] == "bigint" and not isinstance(df.schema[name].dataType, T.IntegralType)
+        casts[name] = as_type(df, name, "double" if may_hold_fractions else types[name], date_formats)
+    return df.withColumns(casts)
+
+
 def _fits(text: Column, date_format: str) -> Column:
     """Whether a value fits the format; missing values fit every format."""
     return text.isNull() | instant_in_format(text, date_format).isNotNull()

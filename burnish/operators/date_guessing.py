@@ -40,6 +40,33 @@ def _with_month_name(text: Column) -> Column:
     return _day(year.try_cast("int"), month, day.try_cast("int"))
 
 
+def _counted_from(origin: str, unit: str, text: Column, digits: str) -> Column:
+    elapsed = F.when(text.rlike(rf"^{digits}\z"), text.try_cast("bigint"))
+    return F.timestamp_add(unit, elapsed, F.lit(origin).cast("timestamp_ntz"))
+
+
+def _reading(time: Column, method: str) -> Column:
+    return F.when(time.isNotNull(), F.struct(time.alias("time"), F.lit(method).alias("method")))
+
+
+def _first_guess(text: Column, year_last: Column, prefers_month_first: Column) -> Column:
+    """(time, method) of the first reading that gives a real date."""
+    one, two, year = (year_last[i] for i in range(3))
+    year += F.when(year < _CENTURY_PIVOT, 2000).when(year < 100, 1900).otherwise(0)
+    month_first, year_first = _day(year, one, two), _numbers(text, _YEAR_FIRST, "$1 $2$4 $3$5")
+    return F.coalesce(
+        _reading(_with_month_name(text), "month_name"),
+        _reading(_day(year_first[0], year_first[1], year_first[2]), "year_first"),
+        _reading(_day(year_first[0], year_first[2], year_first[1]), "year_day_month"),
+        _reading(F.when(prefers_month_first, month_first), "month_first"),
+        _reading(_day(year, two, one), "day_first"),
+        _reading(month_first, "month_first"),
+        _reading(_counted_from("1899-12-30", "DAY", text, r"[2-5]\d{4}"), "spreadsheet_day"),
+        _reading(_counted_from("1970-01-01", "SECOND", text, r"1\d{9}"), "unix_seconds"),
+        _reading(_counted_from("1970-01-01", "MILLISECOND", text, r"1\d{12}"), "unix_milliseconds"),
+    )
+
+
 def guess_dates(
     df: DataFrame, name: str, sources: Sequence[str], row_id: str, formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:
@@ -49,41 +76,15 @@ def guess_dates(
     numbers and Unix times. Where day and month could be either way, the order is the one that
     most unmistakable dates of the same `sources` group use. Impossible dates stay null.
     """
-    configured = df.withColumn("_configured", parse_time(column(name), formats))
-    text, first, last = F.col("_text"), F.col("_year_first"), F.col("_year_last")
-    split = configured.withColumn("_text", fold(null_if_token(column(name)))).withColumn(
-        "_year_last", _numbers(text, _YEAR_LAST, "$1 $2 $3")
-    )
-    month_first_vote = (last[1] > 12).cast("int") - (last[0] > 12).cast("int")
-    voted = with_group_totals(split, sources, row_id, _month_first_votes=(F.sum, month_first_vote))
-    voted = voted.withColumn(
-        "_year_first", F.when(F.col("_configured").isNull(), _numbers(text, _YEAR_FIRST, "$1 $2$4 $3$5"))
-    )
-
-    year = last[2] + F.when(last[2] < _CENTURY_PIVOT, 2000).when(last[2] < 100, 1900).otherwise(0)
-    day_first, month_first = _day(year, last[1], last[0]), _day(year, last[0], last[1])
-    month_first_wins = month_first.isNotNull() & (F.col("_month_first_votes") > 0)
-
-    def since(origin: str, unit: str, digits: str) -> Column:
-        elapsed = F.when(text.rlike(rf"^{digits}\z"), text.try_cast("bigint"))
-        return F.timestamp_add(unit, elapsed, F.lit(origin).cast("timestamp_ntz"))
-
-    readings = {
-        "configured": F.col("_configured"),
-        "month_name": _with_month_name(text),
-        "year_first": _day(first[0], first[1], first[2]),
-        "year_day_month": _day(first[0], first[2], first[1]),
-        "day_first": F.when(~month_first_wins, day_first),
-        "month_first": month_first,
-        "spreadsheet_day": since("1899-12-30", "DAY", r"[2-5]\d{4}"),
-        "unix_seconds": since("1970-01-01", "SECOND", r"1\d{9}"),
-        "unix_milliseconds": since("1970-01-01", "MILLISECOND", r"1\d{12}"),
-    }
-    attempts = [
-        F.when(time.isNotNull(), F.struct(time.alias("time"), F.lit(method).alias("method")))
-        for method, time in readings.items()
-    ]
-    guessed = voted.withColumn("_guess", F.coalesce(*attempts))
-    method = F.coalesce("_guess.method", F.nvl2(text, F.lit("unreadable"), F.lit("missing")))
-    result = guessed.withColumns({name: F.col("_guess.time"), f"{name}_method": method})
+    text, year_last = F.col("_text"), F.col("_year_last")
+    read = df.withColumns({"_time": parse_time(column(name), formats), "_text": fold(null_if_token(column(name)))})
+    split = read.withColumn("_year_last", _numbers(text, _YEAR_LAST, "$1 $2 $3"))
+    month_first_vote = (year_last[1] > 12).cast("int") - (year_last[0] > 12).cast("int")
+    voted = with_group_totals(split, sources, row_id, _votes=(F.sum, month_first_vote))
+
+    # Inside a lambda the rarely needed guesses stay out of the code that is compiled for every row.
+    guess = F.transform(F.array(text), lambda one: _first_guess(one, year_last, F.col("_votes") > 0))[0]
+    guessed = voted.withColumn("_reading", F.coalesce(_reading(F.col("_time"), "configured"), guess))
+    method = F.coalesce("_reading.method", F.nvl2(text, F.lit("unreadable"), F.lit("missing")))
+    result = guessed.withColumns({name: F.col("_reading.time"), f"{name}_method": method})
     return result.select(*map(column, df.columns), column(f"{name}_method"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnish.analytics.customers import first_records, trimmed_id
+from burnish.analytics.customers import first_records, has_customer_id, identified
 from burnish.operators.groups import OrderedGroups, last_per_group
 from burnish.operators.missing import null_non_finite
-from burnish.operators.quarantine import split_incomplete
+from burnish.operators.quarantine import REASON
 from burnish.operators.text import normalize_country, normalize_email, trim_text
 from burnish.session import together
 from burnish.sources.keyed_table import KeyedTable
@@ -41,7 +41,7 @@ class CustomerTable:
 
     def merge(self, updates: DataFrame) -> int:
         """Apply each customer's latest update, replacing the state whole. Returns the customers changed."""
-        usable, anonymous = split_incomplete(updates.withColumn("customer_id", trimmed_id()), ["customer_id"])
+        usable, anonymous = identified(updates), updates.where(~has_customer_id())
         changed, _ = together(updates.sparkSession, lambda: self._apply(usable), lambda: self._set_aside(anonymous))
         return changed
 
@@ -58,14 +58,12 @@ class CustomerTable:
     def _set_aside(self, updates: DataFrame) -> None:
         if self.quarantine.exists():
             updates = updates.join(self.quarantine.read(), "update_id", "left_anti")
-        self.quarantine.upsert(updates.distinct())
+        self.quarantine.upsert(updates.distinct().withColumn(REASON, F.lit("missing customer_id")))
 
 
 def version_history(updates: DataFrame, tracked: tuple[str, ...] = ("country", "tier")) -> DataFrame:
     """A type 2 dimension: one row for each period in which a customer's `tracked` values stay the same."""
-    dated = updates.select(trimmed_id().alias("customer_id"), *_RECENCY, *tracked).dropna(
-        subset=["customer_id", "changed_at"]
-    )
+    dated = identified(updates).select("customer_id", *_RECENCY, *tracked).dropna(subset=["changed_at"])
     timelines = OrderedGroups(dated, ["customer_id"], ["changed_at"])
     states, state = _tidy(last_per_group(dated, ["customer_id", "changed_at"], ["update_id"])), F.struct(*tracked)
     compared = timelines.annotate(states, previous={"_before": state})

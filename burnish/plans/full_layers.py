@@ -4,9 +4,10 @@ Bronze repairs text and adds lineage. Silver flattens JSON, conforms values, res
 customers, applies range rules and quarantines incomplete rows. Gold adds customer analytics.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,10 +15,10 @@ from burnish.analytics.cohorts import add_cohort_features
 from burnish.analytics.dimensions import add_dimension_keys, date_dimension, dimension
 from burnish.analytics.periods import aggregate_periods
 from burnish.analytics.quality import add_quality_score
-from burnish.analytics.value import add_purchase_features
+from burnish.analytics.value import add_buyer_features, buyer_features
 from burnish.functions.hashing import fingerprint
 from burnish.operators import nested
-from burnish.operators.casting import as_type, normalize_time_zones
+from burnish.operators.casting import cast_values, normalize_time_zones
 from burnish.operators.columns import standardize_column_names
 from burnish.operators.duplicates import business_key, completeness, keep_most_complete
 from burnish.operators.groups import with_group_totals
@@ -32,6 +33,7 @@ from burnish.plans import recipes
 from burnish.plans.layers import Preset
 from burnish.plans.run import Run
 from burnish.schema import column, data_columns, numeric_columns, present, text_columns
+from burnish.session import together
 from burnish.settings import PII_NAMES, Settings
 from burnish.storage import Scratch, staged
 
@@ -57,42 +59,53 @@ def _bronze(run: Run) -> None:
     run.apply(add_row_hash, settings.row_ids)
 
 
-def _conform(run: Run, labels: DataFrame | None) -> tuple[MissingCounts, list[str]]:
-    """Flatten, conform values and drop unusable columns.
+def _flatten(run: Run) -> tuple[list[str], list[str]]:
+    """Flatten the nested columns.
 
-    Returns the missing counts and the columns that may hold nested personal data.
+    Returns the new columns that are known to be dense, and the columns, old and new, that may
+    hold nested personal data.
     """
     settings, personal_keys = run.settings, [*PII_NAMES, *run.settings.extra_pii_columns]
-    sources = nested.nested_columns(run.table) if settings.json_columns is None else settings.json_columns
-    structs = [name for name in data_columns(run.table, of_type=T.StructType) if name in sources]
-    personal = present(run.table, sources)
-    documents = [name for name in personal if name not in structs]
-    for name in structs:
-        personal += nested.personal_struct_columns(run.table, name, personal_keys)
-        run.apply(nested.flatten_struct, name)
-
+    named = nested.nested_columns(run.table) if settings.json_columns is None else settings.json_columns
+    sources, rows, dense, personal = present(run.table, named), run.table.count(), [], []
+    # JSON leaves that would be dropped as sparse are never added, which also bounds the table's width.
+    least_filled = max(1, rows - int(rows * settings.missing_threshold))
+    for name in sources:
+        if isinstance(run.table.schema[name].dataType, T.StructType):
+            personal += nested.personal_struct_columns(run.table, name, personal_keys)
+            run.apply(nested.flatten_struct, name)
+        else:
+            leaves = nested.discover_leaves(run.table, name, least_filled, personal_keys)
+            outputs = nested.leaf_columns(run.table, name, [leaf.name for leaf in leaves])
+            dense += outputs
+            personal += [output for output, leaf in zip(outputs, leaves) if leaf.personal]
+            run.apply(nested.add_leaves, name, leaves)
+    return dense, sources + personal
+
+
+def _conform(run: Run, labels: DataFrame | None, dense: Sequence[str]) -> MissingCounts:
+    """Conform money, phones and labels, and drop unusable columns. Returns the missing counts."""
+    settings = run.settings
     run.apply(parse_currency, settings.currency_columns)
     run.apply(normalize_phones, settings.phone_columns, settings.phone_country_code)
     # A sparse required column has to stay, or its rows could never be quarantined.
-    missing = count_missing(run.table, [name for name in run.data_columns() if name not in settings.required_columns])
-
-    # Leaves that would be dropped as sparse are never added, which also bounds the table's width.
-    least_filled = max(1, missing.rows - int(missing.rows * settings.missing_threshold))
-    for name in documents:
-        leaves = nested.discover_leaves(run.table, name, least_filled, personal_keys)
-        outputs = nested.leaf_columns(run.table, name, [leaf.name for leaf in leaves])
-        personal += [output for output, leaf in zip(outputs, leaves) if leaf.personal]
-        run.apply(nested.add_leaves, name, leaves)
-
-    labels = label_table(run.table.sparkSession, settings.label_maps) if labels is None else labels
+    missing = count_missing(run.table, data_columns(run.table, [*settings.row_ids, *settings.required_columns, *dense]))
+    if labels is None:
+        labels = label_table(run.table.sparkSession, settings.label_maps)
     run.apply(standardize_labels, labels)
     recipes.drop_unusable_columns(run, missing)
-    return missing, personal
+    return missing
+
+
+def _within_ranges(df: DataFrame, settings: Settings) -> DataFrame:
+    numbers = numeric_columns(df, settings.row_ids)
+    return null_out_of_range(df, {name: rule for name, rule in settings.numeric_ranges.items() if name in numbers})
 
 
 def _silver(run: Run, labels: DataFrame | None) -> dict[str, DataFrame]:
     settings = run.settings
-    missing, personal = _conform(run, labels)
+    dense, personal = _flatten(run)
+    missing = _conform(run, labels, dense)
     if settings.duplicate_keys is not None:
         recipes.deduplicate(run)
     run.apply(keep_most_complete, settings.business_keys, settings.row_ids, drop_repeats=True, keeps_rows=False)
@@ -100,8 +113,7 @@ def _silver(run: Run, labels: DataFrame | None) -> dict[str, DataFrame]:
     run.table = run.table.drop(*personal)
     recipes.protect_and_type(run)
     run.apply(normalize_time_zones, settings.columns_declared_as("timestamp"), settings.timezone)
-    numbers = numeric_columns(run.table, settings.row_ids)
-    run.apply(null_out_of_range, {name: rule for name, rule in settings.numeric_ranges.items() if name in numbers})
+    run.apply(_within_ranges, settings)
     run.apply(add_missingness_flags, [name for name in run.data_columns() if name not in settings.required_columns])
     dropped = [name for name in settings.quality_columns if name not in run.table.columns]
     run.table = run.table.withColumns({flag_name(name): F.lit(True) for name in dropped})
@@ -112,7 +124,11 @@ def _silver(run: Run, labels: DataFrame | None) -> dict[str, DataFrame]:
 
 def _gold(run: Run, purchases: DataFrame | None) -> dict[str, DataFrame]:
     settings = run.settings
-    recipes.enrich(run)
+    _, buyers = together(
+        run.table.sparkSession,
+        lambda: recipes.enrich(run),
+        lambda: None if purchases is None else buyer_features(purchases, settings.as_of, run.scratch),
+    )
     run.apply(add_quality_score, settings.quality_columns)
     naturals = {name: natural for name, natural in CUSTOMER_DIMENSIONS.items() if natural in run.table.columns}
     side_tables = {f"dim_{name}": dimension(run.table, name, natural) for name, natural in naturals.items()}
@@ -122,11 +138,29 @@ def _gold(run: Run, purchases: DataFrame | None) -> dict[str, DataFrame]:
         side_tables["dim_date"] = date_dimension(run.table, "signup_date")
         run.apply(add_cohort_features, settings.as_of)
     if purchases is not None:
-        run.apply(add_purchase_features, purchases, settings.as_of, run.scratch)
+        run.apply(add_buyer_features, buyers)
         side_tables["period_aggregates"] = aggregate_periods(purchases, by=present(purchases, ["channel"]))
     return side_tables
 
 
+def _deciding_values(run: Run, keys: Mapping[str, Column]) -> DataFrame:
+    """All that decides a conformed row's fate: its id, completeness, quarantine reason and duplicate `keys`."""
+    table, settings = run.table, run.settings
+    keyed = table.withColumns({"_filled": completeness(table, run.data_columns()), **keys})
+    checked = _within_ranges(cast_values(keyed, settings.column_types, settings.date_formats), settings)
+    reason = quarantine_reason(checked, settings.required_columns).alias("_reason")
+    return checked.select(*settings.row_ids, "_filled", reason, *map(column, keys))
+
+
+def _mark_losers(rows: DataFrame, key: str, row_id: str, merit: Column) -> DataFrame:
+    """Of the rows without a fate that share `key`, all but the best get the key's name as their fate."""
+    competes = F.col("fate").isNull() & column(key).isNotNull()
+    rows = with_group_totals(rows, [key], row_id, _best=(F.min, F.when(competes, F.struct(-merit, column(row_id)))))
+    winner = F.when(competes, F.nullif(F.col("_best")[row_id], column(row_id)))
+    outcome = {"fate": F.when(winner.isNotNull(), key), "replaced_by": winner}
+    return rows.withColumns({name: F.coalesce(name, value) for name, value in outcome.items()}).drop("_best")
+
+
 def reconcile_rows(raw: DataFrame, settings: Settings, labels: DataFrame | None = None) -> DataFrame:
     """Account for every raw row of the silver build, which must have a single row id.
 
@@ -139,30 +173,21 @@ def reconcile_rows(raw: DataFrame, settings: Settings, labels: DataFrame | None
         run.apply(standardize_column_names, settings.column_aliases)
         _standardize(run)
         run.stage()
-        _conform(run, labels)
-        table, columns = run.table, run.data_columns()
-        keys = {"exact": fingerprint(table.schema[name] for name in settings.duplicate_keys or columns)}
-        keys |= {"_".join(names): business_key(names) for names in settings.business_keys if set(names) <= set(columns)}
-        keyed = table.withColumns({"_filled": completeness(table, columns)} | {f"_{k}": v for k, v in keys.items()})
-        types = {name: settings.column_types[name] for name in present(table, settings.column_types)}
-        typed = keyed.withColumns({name: as_type(table, name, t, settings.date_formats) for name, t in types.items()})
-        checked = null_out_of_range(typed, settings.numeric_ranges)
-        reason = quarantine_reason(checked, settings.required_columns).alias("_reason")
-        rows = staged(checked.select(row_id, "_filled", reason, *[column(f"_{step}") for step in keys]))
-
-    rows = rows.withColumns({"fate": F.lit(None).cast("string"), "replaced_by": F.lit(None)})
-    in_play = F.col("fate").isNull()
-    for step in keys:
-        competes = in_play & column(f"_{step}").isNotNull()
-        rank = F.struct((F.lit(0) if step == "exact" else -F.col("_filled")).alias("gaps"), row_id)
-        rows = with_group_totals(rows, [f"_{step}"], row_id, _best=(F.min, F.when(competes, rank)))
-        winner = F.col("_best")[row_id]
-        lost = competes & (winner != column(row_id))
-        outcome = {"fate": F.lit(f"{step}_duplicate"), "replaced_by": winner}
-        rows = rows.withColumns({n: F.when(lost, v).otherwise(F.col(n)) for n, v in outcome.items()}).drop("_best")
+        dense, _ = _flatten(run)
+        _conform(run, labels, dense)
+        columns = run.data_columns()
+        content = fingerprint(run.table.schema[name] for name in settings.duplicate_keys or columns)
+        key_groups = [names for names in settings.business_keys if set(names) <= set(columns)]
+        keys = {"_".join([*names, "duplicate"]): business_key(names) for names in key_groups}
+        rows = staged(_deciding_values(run, {"exact_duplicate": content, **keys}))
+
+    rows = rows.withColumns({"fate": F.lit(None), "replaced_by": F.lit(None)})
+    rows = _mark_losers(rows, "exact_duplicate", row_id, merit=F.lit(0))
+    for key in keys:
+        rows = _mark_losers(rows, key, row_id, merit=F.col("_filled"))
     return rows.select(
         row_id,
         F.coalesce("fate", F.nvl2("_reason", F.lit("quarantined"), F.lit("kept"))).alias("fate"),
         "replaced_by",
-        F.when(in_play, F.col("_reason")).alias("quarantine_reason"),
+        F.when(F.col("fate").isNull(), F.col("_reason")).alias("quarantine_reason"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import finite
-from burnish.operators.casting import as_type
+from burnish.operators.casting import cast_values
 from burnish.operators.columns import remove_pii_columns
 from burnish.operators.enrichment import add_age_bucket, add_tenure, reaches
 from burnish.operators.outliers import clamp
@@ -53,10 +53,7 @@ def clean_each_file(rows: DataFrame, settings: Settings = Settings()) -> DataFra
     columns = settings.declared_columns
     dense = _null_sparse_columns(rows, columns, settings.missing_threshold)
     first = dense.groupBy("file_id", "_dropped", *map(column, columns)).agg(F.min("row_no").alias("row_no"))
-    tidy = normalize_email(trim_text(first, columns))
-    # Whole numbers are read as double, since another file may hold fractions in the same column.
-    types = {name: "double" if declared == "bigint" else declared for name, declared in settings.column_types.items()}
-    typed = tidy.withColumns({name: as_type(tidy, name, kind, settings.date_formats) for name, kind in types.items()})
+    typed = cast_values(normalize_email(trim_text(first, columns)), settings.column_types, settings.date_formats)
     repaired = _repair(remove_pii_columns(typed, settings.extra_pii_columns), settings)
     enriched = add_age_bucket(add_tenure(normalize_country(repaired), settings.as_of))
     if settings.value_column not in enriched.columns:

@@ -1,6 +1,7 @@
 """Standardising contacts: text, labels, phones, money, types, dates and lineage."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from burnish.operators.labels import standardize_labels
 from burnish.operators.lineage import INGESTED_AT, ROW_HASH, add_row_hash, stamp_source
 from burnish.queries.inputs import AS_OF, CONTACT_COLUMNS, CONTACTS
 from burnish.schema import conform
+from burnish.session import together
 from burnish.sources.tables import load
 
 # The contact columns in which encoding damage is worth showing.
@@ -116,9 +118,11 @@ def tenure_and_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's source, ingestion time, and gapless number in the whole input and in its file."""
     contacts = _contacts(spark, data_dir, "source_file", "source_system")
-    in_input = OrderedGroups(contacts, [], ["contact_no"]).annotate(contacts.select("contact_no"), "row_no")
-    in_file = OrderedGroups(contacts, ["source_file"], ["contact_no"]).annotate(contacts, "file_row_no")
-    stamped = stamp_source(in_file.join(in_input, "contact_no"), CONTACTS.source_system, AS_OF)
+    whole_input, each_file = together(
+        spark, *[partial(OrderedGroups, contacts, keys, ["contact_no"]) for keys in ([], ["source_file"])]
+    )
+    numbered = each_file.annotate(whole_input.annotate(contacts, "row_no"), "file_row_no")
+    stamped = stamp_source(numbered, CONTACTS.source_system, AS_OF)
     return stamped.select(*contacts.columns, F.col(INGESTED_AT).alias("ingested_at"), "row_no", "file_row_no")
 
 

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnish.operators.casting import as_type
+from burnish.operators.casting import cast_values
 from burnish.operators.columns import remove_pii_columns, standardize_column_names
 from burnish.operators.enrichment import reaches
 from burnish.operators.lineage import add_row_hash, stamp_source
@@ -13,7 +13,7 @@ from burnish.operators.outliers import clamp
 from burnish.operators.quarantine import split_incomplete
 from burnish.operators.repair import fit_repairs
 from burnish.operators.text import normalize_country, normalize_email, standardize_text, tidy_text
-from burnish.schema import column, present, text_columns, value_of
+from burnish.schema import column, text_columns, value_of
 from burnish.settings import Settings
 from burnish.storage import child, read_record, write_record
 from burnish.streaming.runtime import Output, Target
@@ -31,8 +31,7 @@ def route_records(arrivals: DataFrame, target: Target, settings: Settings = Sett
     safe = remove_pii_columns(arrivals, settings.extra_pii_columns)
     required = [name for name in text_columns(safe) if name in settings.required_columns]
     tidy = normalize_country(normalize_email(tidy_text(safe, required, settings.null_tokens)))
-    types = {name: settings.column_types[name] for name in present(tidy, settings.column_types)}
-    typed = tidy.withColumns({name: as_type(tidy, name, kind, settings.date_formats) for name, kind in types.items()})
+    typed = cast_values(tidy, settings.column_types, settings.date_formats)
     valid, quarantine = split_incomplete(typed, settings.required_columns)
     return target.append(valid, "valid"), target.append(quarantine, "quarantine")
 
