@@ -21,6 +21,7 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
 # One bit for each type that can hold a value; a column's type is the narrowest that all share.
 _BOOLEAN, _BIGINT, _DOUBLE = 1, 2, 4
+_NUMBER = _BIGINT | _DOUBLE
 
 
 def _unquote(field: Column) -> Column:
@@ -59,7 +60,9 @@ def inferred_type(field: Column) -> Column:
     """Aggregate: empty, boolean, bigint, double or string, whichever first fits every value."""
     value = F.trim(field)
     fits = (
-        F.when(parse_integer(value).isNotNull(), _BIGINT | _DOUBLE)
+        # Short, plain numbers are by far the commonest, and they need no trial cast.
+        F.when(value.rlike(r"^[0-9]{1,18}+(?:\.[0-9]*+)?\z"), F.when(value.contains("."), _DOUBLE).otherwise(_NUMBER))
+        .when(parse_integer(value).isNotNull(), _NUMBER)
         .when(parse_number(value).isNotNull(), _DOUBLE)
         .when(value.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
         .when(value.isNotNull(), 0)
@@ -68,7 +71,7 @@ def inferred_type(field: Column) -> Column:
     return (
         F.when(shared.isNull(), "empty")
         .when(shared == _BOOLEAN, "boolean")
-        .when(shared == _BIGINT | _DOUBLE, "bigint")
+        .when(shared == _NUMBER, "bigint")
         .when(shared == _DOUBLE, "double")
         .otherwise("string")
     )

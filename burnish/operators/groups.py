@@ -6,6 +6,7 @@ give the same answers while each task sees only a share of any group.
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from burnish.session import shuffle_partitions
 
 _GROUP = ("_group_hash", "_group")
 _SLICES_PER_TASK = 4
+_FEWEST_SLICES = 32
 _MOST_SLICES = 8192
+_ROWS_WORTH_A_SLICE = 100_000
 _SAMPLED_ROWS_PER_SLICE = 16
 
 
@@ -95,25 +98,28 @@ class OrderedGroups:
         self._keys, self._order_by = keys, order_by
         self._place = F.struct(F.xxhash64(_struct(keys)).alias("group"), _struct(order_by).alias("order"))
         places = df.select(self._place.alias("place"))
-        fraction = min(1.0, _slice_count(df) * _SAMPLED_ROWS_PER_SLICE / max(df.count(), 1))
+        rows = max(df.count(), 1)
+        slices = min(_slice_count(df), max(_FEWEST_SLICES, rows // _ROWS_WORTH_A_SLICE))
+        fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows)
         sample = places.sample(fraction, seed=0).select(F.sort_array(F.collect_list("place")).alias("places"))
 
         def ends_full_slice(place: Column, i: Column) -> Column:
             slice_start = F.get("places", i - _SAMPLED_ROWS_PER_SLICE)
             return (i % _SAMPLED_ROWS_PER_SLICE == 0) & (slice_start["group"] == place["group"])
 
-        cuts = sample.select(F.filter("places", ends_full_slice).alias("cuts"))
-        cuts_json, self._cut_groups = cuts.select(F.to_json("cuts"), "cuts.group").first()
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType))
+        cuts = sample.select(F.filter("places", ends_full_slice).alias("cuts")).toArrow()
+        self._cut_groups = pc.struct_field(pc.list_flatten(cuts["cuts"]), "group").to_pylist()
+        # As a subquery the cuts are computed once. Thousands of them as a literal would swamp the planner.
+        self._cuts = df.sparkSession.createDataFrame(cuts).scalar()
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         """Add `_is_cut` and `_slice`: for a row of a cut group, the cuts up to it, found by binary search."""
         is_cut, passed = F.col("_group_hash").isin(set(self._cut_groups)), F.col("_slice")
         df = _with_group(df, self._keys).withColumns({"_place": self._place, "_is_cut": is_cut, "_slice": F.lit(0)})
         for power in reversed(range(len(self._cut_groups).bit_length())):
-            further = passed + 2**power
-            reached = F.col("_is_cut") & (F.get(self._cuts, further - 1) <= F.col("_place"))
-            df = df.withColumn("_slice", F.when(reached, further).otherwise(passed))
+            # The optimiser traces join keys back through every step, so each use of `passed` multiplies its work.
+            reached = F.col("_is_cut") & (F.get(self._cuts, passed + (2**power - 1)) <= F.col("_place"))
+            df = df.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
         return df.drop("_place")
 
     def annotate(

@@ -73,7 +73,7 @@ class CleaningJob:
 
         with self.reporting(spark) as (report, scratch):
             refuse_to_replace(spark, input_path, output_path)
-            raw = read_table(spark, input_path, self.settings, positions=needs_order)
+            raw = read_table(spark, input_path, self.settings, needs_order, scratch)
             self.complete(Run(raw, self.settings, scratch, report), write)
         return report
 

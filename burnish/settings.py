@@ -44,7 +44,7 @@ class Settings:
     processed_dir: str = "data/processed"
     layers_dir: str = "data"
     encoding: str = "UTF-8"
-    csv_line_breaks: bool = True
+    csv_line_breaks: bool | None = None
 
     required_columns: Sequence[str] = REQUIRED_COLUMNS
     column_types: Mapping[str, str] = field(default_factory=COLUMN_TYPES.copy)

@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from burnish.functions.csv_text import inferred_type, null_if_csv_null, split_fields
 from burnish.operators.missing import null_non_finite
-from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, rewrite
+from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, quoted, rewrite
 from burnish.settings import Settings
-from burnish.storage import Written, matching, save
+from burnish.storage import Scratch, Written, matching, save
 
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With any other line separator Spark would also rewrite the line breaks inside quoted values.
@@ -32,20 +32,38 @@ def suffix_of(path: str) -> str:
     return PurePosixPath(path).suffix.lower()
 
 
-def read_table(spark: SparkSession, path: str, settings: Settings = Settings(), positions: bool = False) -> DataFrame:
-    """Read a table. With `positions`, add each row's _source_file and its _row_number there."""
+def read_table(
+    spark: SparkSession,
+    path: str,
+    settings: Settings = Settings(),
+    positions: bool = False,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Read a table. With `positions`, add each row's _source_file and its _row_number there.
+
+    With `scratch`, CSV and JSON are parsed once and stored there, which pays off for a job that
+    takes several passes.
+    """
     path, suffix = str(path), suffix_of(path)
     if not matching(spark, path):
         raise FileNotFoundError(f"no input at {path}")
+
+    def parsed(scan: DataFrame) -> DataFrame:
+        rows = _with_positions(scan) if positions else scan
+        if scratch is None or suffix == ".parquet" or not scan.columns:
+            return rows
+        # A file that cannot be split would otherwise leave every later pass to a single task.
+        is_lumpy = scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        return scratch.stage(rows.hint("rebalance") if is_lumpy else rows).table
+
     if suffix == ".csv":
-        return _read_csv(spark, path, settings, positions)
+        header, scan = _scan_csv(spark, path, settings)
+        return _typed_csv(parsed(scan), header) if header else spark.range(0).drop("id")
+    if suffix in (".json", ".jsonl"):
+        return parsed(_scan_json(spark, path, settings.encoding))
     if suffix == ".parquet":
-        scan = spark.read.parquet(path)
-    elif suffix in (".json", ".jsonl"):
-        scan = _scan_json(spark, path, settings.encoding)
-    else:
-        raise ValueError(f"cannot read {suffix or 'a path without suffix'}; use .csv, .json, .jsonl or .parquet")
-    return _with_positions(scan) if positions else scan
+        return parsed(spark.read.parquet(path))
+    raise ValueError(f"cannot read {suffix or 'a path without suffix'}; use .csv, .json, .jsonl or .parquet")
 
 
 def _with_positions(scan: DataFrame) -> DataFrame:
@@ -65,31 +83,40 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     return numbered.select(*map(column, scan.columns), SOURCE_FILE, F.expr("_place + _shift").alias(ROW_NUMBER))
 
 
-def _read_csv(spark: SparkSession, path: str, settings: Settings, positions: bool) -> DataFrame:
-    """Read as text, null the missing-value tokens, then infer each type from all remaining values."""
-    options = {**_RFC_4180, "encoding": settings.encoding, "multiLine": settings.csv_line_breaks}
-    first_record = spark.read.options(**{**options, "header": False}).csv(path).first()
-    if first_record is None:
-        return spark.range(0).drop("id")
-    header = [name or "" for name in first_record]
-    slots = [f"c{i}" for i in range(len(header))]
+def _may_span_lines(spark: SparkSession, path: str, settings: Settings) -> bool:
+    """Whether a record may span lines. Only if none does can Spark split a file among tasks."""
+    if settings.csv_line_breaks is not None:
+        return settings.csv_line_breaks
+    if '"\n'.encode(settings.encoding) != b'"\n':
+        return True
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _scan_csv(spark: SparkSession, path: str, settings: Settings) -> tuple[list[str], DataFrame]:
+    """The header as written, and a scan with a text column per field and the text of any record of another length."""
+    options = {**_RFC_4180, "encoding": settings.encoding, "multiLine": _may_span_lines(spark, path, settings)}
+    header = [name or "" for name in spark.read.options(**{**options, "header": False}).csv(path).first() or ()]
     # Spark can check every file's header against ours only if the names can serve as a schema.
     checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = [*(header if checkable else slots), _IRREGULAR_RECORD]
-    scan = spark.read.options(**options, enforceSchema=not checkable, columnNameOfCorruptRecord=_IRREGULAR_RECORD).csv(
-        path, T.StructType([T.StructField(name, T.StringType()) for name in names])
-    )
-
-    values = [null_if_csv_null(column(name)) for name in names[:-1]]
-    overlong = F.count_if(F.array_size(split_fields(F.col(_IRREGULAR_RECORD))) > len(header))
-    *types, overlong_count = scan.agg(*map(inferred_type, values), overlong).first()
-    if overlong_count:
-        raise ValueError(f"{overlong_count} records of {path} have more fields than the header")
-    typed = [
-        (value if kind in ("empty", "string") else F.trim(value).cast(kind)).alias(name)
-        for name, value, kind in zip(header, values, types)
-    ]
-    return _with_positions(scan).select(*typed, SOURCE_FILE, ROW_NUMBER) if positions else scan.select(*typed)
+    names = header if checkable else [f"c{i}" for i in range(len(header))]
+    reader = spark.read.options(**options, enforceSchema=not checkable, columnNameOfCorruptRecord=_IRREGULAR_RECORD)
+    scan = reader.csv(path, ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR_RECORD]))
+    return header, rewrite(scan, names, null_if_csv_null)
+
+
+def _typed_csv(texts: DataFrame, header: list[str]) -> DataFrame:
+    """Give each field its header and the narrowest type of all its values. Overlong records raise."""
+    values = [column(name) for name in texts.columns[: len(header)]]
+    checked = texts.withColumn("_overlong", F.array_size(split_fields(F.col(_IRREGULAR_RECORD))) > len(header))
+    cells = checked.select("_overlong", F.posexplode(F.array(*values)))
+    findings = cells.groupBy("pos").agg(inferred_type(F.col("col")), F.count_if("_overlong"))
+    for index, kind, overlong in findings.collect():
+        if overlong:
+            raise ValueError(f"{overlong} records have more fields than the header")
+        if kind not in ("empty", "string"):
+            values[index] = F.trim(values[index]).cast(kind)
+    return texts.select(*[value.alias(name) for name, value in zip(header, values)], *texts.columns[len(header) + 1 :])
 
 
 def _scan_json(spark: SparkSession, path: str, encoding: str) -> DataFrame:

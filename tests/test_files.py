@@ -30,9 +30,10 @@ def test_csv_types_are_inferred_after_null_tokens(spark, tmp_path):
     assert_rows(df, [(1, None, True, 'a "b"\nc'), (None, 2.5, False, " pad "), (3, None, None, None)])
 
 
-def test_csv_keeps_repeated_headers_and_honours_the_encoding(spark, tmp_path):
-    path = _file(tmp_path, "t.csv", "Größe,größe,Größe\né,b,c\n", "latin-1")
-    df = read_table(spark, path, Settings(encoding="ISO-8859-1"))
+@pytest.mark.parametrize("written, declared", [("latin-1", "ISO-8859-1"), ("utf-16", "UTF-16"), ("utf-8-sig", "UTF-8")])
+def test_csv_keeps_repeated_headers_and_honours_the_encoding(spark, tmp_path, written, declared):
+    path = _file(tmp_path, "t.csv", "Größe,größe,Größe\né,b,c\n", written)
+    df = read_table(spark, path, Settings(encoding=declared))
     assert df.columns == ["Größe", "größe", "Größe"] and tuple(df.first()) == ("é", "b", "c")
 
 
@@ -63,7 +64,8 @@ def test_row_numbers_follow_the_file_however_it_is_split(spark, tmp_path, split_
         _file(tmp_path, f"t.csv/{name}.csv", "n\n" + "".join(f"{n}\n" for n in range(1, 1001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        rows = read_table(spark, str(tmp_path / "t.csv"), Settings(csv_line_breaks=False), positions=True).collect()
+        rows = read_table(spark, str(tmp_path / "t.csv"), positions=True).collect()
+        assert read_table(spark, str(tmp_path / "t.csv")).rdd.getNumPartitions() >= 7000 // split_bytes
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(set(rows)) == 2000 and all(row.n == row["_row_number"] for row in rows)

@@ -88,6 +88,22 @@ def test_a_rejected_or_missing_input_fails_and_writes_nothing(cli, export, tmp_p
     assert cli("clean", "--input", export, "--skip-validation", settings='required_columns = ["phone"]')[0] == 0
 
 
+@pytest.mark.parametrize("name, text", [("a.csv", ""), ("b.csv", HEADER), ("c.json", "[]")])
+def test_a_file_without_records_is_rejected_as_empty(cli, tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    assert cli("clean", "--input", tmp_path / name)[1]["errors"] == ["the table is empty"]
+
+
+def test_repeated_headers_and_nested_json_pass_through_the_job(spark, cli, tmp_path):
+    (tmp_path / "a.csv").write_text("Phone,phone,a.b,,value,count\n1,x,,2,p,1\n,y,3,2,,2\n")
+    (tmp_path / "b.json").write_text('[{"Geo": {"lat": 1}, "tags": ["x"], "email": 5, "country": 1, "age": "old"}]')
+    for name in ("a.csv", "b.json"):
+        assert cli("clean", "--input", tmp_path / name, "--skip-validation")[0] == 0
+    written = read_table(spark, str(tmp_path / "processed/clean_a.csv"))
+    assert written.columns == ["phone", "phone_2", "ab", "unnamed", "value", "count"] and written.dropna().count() == 2
+    assert_rows(read_table(spark, str(tmp_path / "processed/clean_b.parquet")), [((1,), None, "1", "5", ["x"], None)])
+
+
 def test_a_job_refuses_to_replace_its_input(cli, export):
     assert cli("clean", "--input", export, "--output", export)[0] == 1
     assert Path(export).read_text() == EXPORT

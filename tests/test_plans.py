@@ -75,6 +75,16 @@ def test_the_default_job_takes_no_more_passes_for_more_columns(spark):
     assert 0 < jobs_started(2) == jobs_started(80)
 
 
+def test_the_plan_for_row_numbers_stays_small_with_thousands_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr("burnish.operators.groups._ROWS_WORTH_A_SLICE", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        plan = plan_of(number_rows(spark.range(200_000), "n", ["id"]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(plan) < 30_000
+
+
 @pytest.mark.parametrize(
     "operator",
     [
