@@ -44,7 +44,7 @@ def _clean_folder(spark: SparkSession, settings: Settings, args: argparse.Namesp
 
 def _clean_each(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> dict:
     """Clean each CSV delivery in a folder with its own statistics, skipping finished files."""
-    return {"files": CleanedFiles(spark, args.output).process(from_folder(spark, args.input), settings, args.replace)}
+    return {"files": CleanedFiles(spark, args.output).process(from_folder(spark, args.input), settings, args.redo)}
 
 
 def _land(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> dict:
@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--purchases", help="a purchase ledger for full gold")
 
     each, land = command("clean-each", _clean_each), command("land", _land)
-    each.add_argument("--replace", action="store_true", help="clean finished files again")
+    each.add_argument("--redo", action="store_true", help="clean finished files again")
     for options in (each, land):
         options.add_argument("--output", required=True, help="the folder to write")
 

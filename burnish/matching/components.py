@@ -8,14 +8,13 @@ a single row, whatever its degree.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnish.storage import stage
+from burnish.storage import Scratch, stage
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -51,24 +50,22 @@ def _local_names(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
     return drawn.mapInArrow(collapse_runs, "node bigint, name bigint")
 
 
+def _contract(edges: DataFrame, depth: int, edges_in_memory: int, scratch: Scratch) -> DataFrame:
+    # The outermost result is returned to the caller, so it cannot lie in scratch space.
+    store = scratch.stage if depth else stage
+    spread = edges.toDF("node_a", "node_b").hint("rebalance", "node_a")
+    names = _local_names(spread, depth, edges_in_memory).groupBy("node").agg(F.collect_set("name").alias("names"))
+    named = store(names.withColumn("component", F.array_min("names")), {"ties": F.count_if(F.size("names") > 1)})
+    if not named.metrics["ties"]:
+        return named.table.drop("names")
+    ties = named.table.select("component", F.explode("names").alias("name")).where("component != name")
+    merged = _contract(ties, depth + 1, edges_in_memory, scratch).toDF("component", "merged")
+    # Both sides are stored tables, so adaptive execution can split a giant component's partition.
+    renamed = named.table.join(merged, "component", "left")
+    return store(renamed.select("node", F.coalesce("merged", "component").alias("component"))).table
+
+
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """(node, component) for every end of the bigint pairs in `edges`; a component is named by one of its nodes."""
-    renamings = []
-    for iteration in count():
-        spread = edges.toDF("node_a", "node_b").hint("rebalance", "node_a")
-        names = _local_names(spread, iteration, edges_in_memory).groupBy("node")
-        named = stage(
-            names.agg(F.min("name").alias("component"), F.collect_set("name").alias("names")),
-            {"ties": F.count_if(F.size("names") > 1)},
-        )
-        renamings.append(named.table.drop("names"))
-        if not named.metrics["ties"]:
-            break
-        edges = named.table.select("component", F.explode("names").alias("name")).where("component != name")
-
-    components = renamings.pop()
-    while renamings:
-        # Both sides are stored tables, so adaptive execution can split a giant component's partition.
-        renamed = renamings.pop().join(components.toDF("component", "renamed"), "component", "left")
-        components = stage(renamed.select("node", F.coalesce("renamed", "component").alias("component"))).table
-    return components
+    with Scratch(edges.sparkSession) as scratch:
+        return _contract(edges, 0, edges_in_memory, scratch)

@@ -107,10 +107,12 @@ class OrderedGroups:
             slice_start = F.get("places", i - _SAMPLED_ROWS_PER_SLICE)
             return (i % _SAMPLED_ROWS_PER_SLICE == 0) & (slice_start["group"] == place["group"])
 
-        cuts = sample.select(F.filter("places", ends_full_slice).alias("cuts")).toArrow()
-        self._cut_groups = pc.struct_field(pc.list_flatten(cuts["cuts"]), "group").to_pylist()
-        # As a subquery the cuts are computed once. Thousands of them as a literal would swamp the planner.
-        self._cuts = df.sparkSession.createDataFrame(cuts).scalar()
+        cuts = sample.select(F.filter("places", ends_full_slice).alias("cuts"))
+        # Fetching the cuts fixes them, so that a retried task cannot draw another sample.
+        fixed = cuts.toArrow()
+        self._cut_groups = pc.struct_field(pc.list_flatten(fixed["cuts"]), "group").to_pylist()
+        # As a subquery they are evaluated once. Thousands of them as a literal would swamp the planner.
+        self._cuts = df.sparkSession.createDataFrame(fixed, cuts.schema).scalar()
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         """Add `_is_cut` and `_slice`: for a row of a cut group, the cuts up to it, found by binary search."""

@@ -48,9 +48,12 @@ class CleaningJob:
     skip_validation: bool = False
     audit_path: str | None = None
 
-    def clean_table(self, df: DataFrame) -> tuple[DataFrame | None, RunReport]:
-        """Clean a DataFrame. A rejected table gives None, and a failing step raises StepError."""
-        run = Run(df, self.settings, Scratch(df.sparkSession))
+    def clean_table(self, df: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame | None, RunReport]:
+        """Clean a DataFrame. A rejected table gives None, and a failing step raises StepError.
+
+        The result reads from an intermediate table, which lasts as long as `scratch` if one is given.
+        """
+        run = Run(df, self.settings, scratch or Scratch(df.sparkSession))
         with run.naming_late_failures():
             if accepted := self._process(run):
                 run.finish(run.table.count())

@@ -1,25 +1,34 @@
 """The default job on each CSV delivery separately, as one Spark job rather than one per file.
 
-Statistics are windows over the file. That is safe here and nowhere else in the library,
-because a delivery is a single value that one task has already held whole.
+Statistics are windows over the file, so millions of files are cleaned with one shuffle. The
+few files that are too large a share for one task go through the whole-table job instead.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import finite
+from burnish.functions.text import string_array
 from burnish.operators.casting import cast_values
 from burnish.operators.columns import remove_pii_columns
+from burnish.operators.duplicates import drop_duplicate_rows
 from burnish.operators.enrichment import add_age_bucket, add_tenure, reaches
 from burnish.operators.outliers import clamp
 from burnish.operators.text import normalize_country, normalize_email, trim_text
+from burnish.plans.cleaning import CleaningJob
 from burnish.schema import column, numeric_columns, rewrite, text_columns
 from burnish.settings import Settings
 from burnish.sources import deliveries
 from burnish.sources.keyed_table import KeyedTable
-from burnish.storage import Scratch, child, save
+from burnish.storage import Scratch, Written, child, save
+
+# A file is large if it has more rows than this and is among the few that dominate a run.
+ROWS_PER_TASK = 250_000
+MOST_LARGE_FILES = 32
 
 
 def _file() -> WindowSpec:
@@ -52,7 +61,8 @@ def clean_each_file(rows: DataFrame, settings: Settings = Settings()) -> DataFra
     """Apply the default steps to (file_id, row_no, declared text columns), with one shuffle by file."""
     columns = settings.declared_columns
     dense = _null_sparse_columns(rows, columns, settings.missing_threshold)
-    first = dense.groupBy("file_id", "_dropped", *map(column, columns)).agg(F.min("row_no").alias("row_no"))
+    keys = ["file_id", "_dropped", *(settings.duplicate_keys or columns)]
+    first = drop_duplicate_rows(dense.select(*deliveries.ROW_IDS, "_dropped", *map(column, columns)), keys, ["row_no"])
     typed = cast_values(normalize_email(trim_text(first, columns)), settings.column_types, settings.date_formats)
     repaired = _repair(remove_pii_columns(typed, settings.extra_pii_columns), settings)
     enriched = add_age_bucket(add_tenure(normalize_country(repaired), settings.as_of))
@@ -63,6 +73,25 @@ def clean_each_file(rows: DataFrame, settings: Settings = Settings()) -> DataFra
     return enriched.withColumn("is_high_value", F.when(~F.array_contains("_dropped", settings.value_column), is_high))
 
 
+def _clean_large_file(rows: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """The same steps on one file, with its rows and statistics spread over the cluster."""
+    job = CleaningJob(replace(settings, row_ids=deliveries.ROW_IDS), skip_validation=True)
+    cleaned, _ = job.clean_table(rows.select(*deliveries.ROW_IDS, *map(column, settings.declared_columns)), scratch)
+    dropped = [name for name in settings.declared_columns if name not in cleaned.columns]
+    return cleaned.withColumn("_dropped", string_array(dropped))
+
+
+def _clean_landed(landed: Written, settings: Settings, scratch: Scratch) -> DataFrame:
+    rows, settings = landed.table.where(F.col("status") == deliveries.PASSED), settings.with_run_time()
+    most_rows = max(ROWS_PER_TASK, landed.rows // MOST_LARGE_FILES)
+    is_large = F.col("record_count") > most_rows
+    parts = [clean_each_file(rows.where(~is_large), settings)]
+    if (landed.metrics["largest"] or 0) > most_rows:
+        for (file_id,) in rows.where(is_large).select("file_id").distinct().collect():
+            parts.append(_clean_large_file(rows.where(F.col("file_id") == file_id), settings, scratch))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 class CleanedFiles:
     """The cleaned rows of many files, with one run record for each file.
 
@@ -75,19 +104,18 @@ class CleanedFiles:
         self._spark, self._rows_path = spark, child(root, "rows")
         self._records = KeyedTable(spark, child(root, "runs"), ["file_id"])
 
-    def process(self, files: DataFrame, settings: Settings = Settings(), replace: bool = False) -> int:
-        """Clean the CSV files that have no run record yet, or with `replace` all. Returns how many."""
+    def process(self, files: DataFrame, settings: Settings = Settings(), redo: bool = False) -> int:
+        """Clean the CSV files that have no run record yet, or with `redo` all. Returns how many."""
         batch = self._records.next_version()
-        if batch and not replace:
+        if batch and not redo:
             files = files.join(self.run_records(), "file_id", "left_anti")
         with Scratch(self._spark) as scratch:
-            landed = scratch.stage(deliveries.gated_rows(files, "csv", settings)).table
-            passed = landed.where(F.col("status") == deliveries.PASSED)
-            cleaned = save(clean_each_file(passed, settings), child(self._rows_path, f"batch={batch}")).table
+            landed = scratch.stage(deliveries.gated_rows(files, "csv", settings), {"largest": F.max("row_no")})
+            cleaned = save(_clean_landed(landed, settings, scratch), child(self._rows_path, f"batch={batch}")).table
             outcomes = cleaned.groupBy("file_id", F.col("_dropped").alias("dropped_columns")).agg(
                 F.count("*").alias("output_rows")
             )
-            checked = landed.where("row_no IS NULL OR row_no = 1").select(*deliveries.GATE_COLUMNS)
+            checked = landed.table.where("row_no IS NULL OR row_no = 1").select(*deliveries.GATE_COLUMNS)
             records = checked.join(outcomes, "file_id", "left").fillna({"output_rows": 0})
             return self._records.upsert(records.withColumn("batch", F.lit(batch)))
 

@@ -12,14 +12,14 @@ from burnish.queries.jobs import written_rows
 from burnish.schema import conform
 from burnish.sources import deliveries
 from burnish.sources.files import write_csv
-from burnish.sources.tables import alias_mapping, load
+from burnish.sources.tables import alias_mapping, load, load_spread
 from burnish.storage import child, new_folder
 
 _CLEAN_ROW = f"file_id bigint, row_no bigint, {CLEAN_CUSTOMER}, {ENRICHMENT}"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.from_landing_table(load(spark, data_dir, "landing_files"))
+    return deliveries.from_landing_table(load_spread(spark, data_dir, "landing_files"))
 
 
 def _aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:

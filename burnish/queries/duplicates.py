@@ -12,7 +12,7 @@ from burnish.operators.duplicates import completeness, drop_duplicate_rows, keep
 from burnish.operators.groups import with_group_totals
 from burnish.operators.text import null_tokens
 from burnish.queries.inputs import CONTACT_COLUMNS, CONTACTS, RECORDS
-from burnish.sources.tables import load
+from burnish.sources.tables import load, load_spread
 from burnish.storage import new_folder, report, save, stage
 
 
@@ -63,7 +63,7 @@ def learned_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     merged_into names the person's most complete contact. Customer ids are not used to match.
     """
-    contacts = load(spark, data_dir, "crm_contacts")
+    contacts = load_spread(spark, data_dir, "crm_contacts")
     identities, model = match_contacts(contacts.withColumnRenamed("mobile", "phone"))
     report(spark, "match_weights", asdict(model))
     tidy = null_tokens(contacts, CONTACT_COLUMNS)

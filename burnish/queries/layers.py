@@ -10,7 +10,7 @@ from burnish.plans.layers import Layer, build_layers
 from burnish.queries.inputs import CLEAN_RECORD, CONTACT_COLUMNS, CONTACTS, ENRICHMENT, RECORDS
 from burnish.schema import conform, data_columns, small_table
 from burnish.session import together
-from burnish.sources.tables import load, range_mapping, table_path
+from burnish.sources.tables import load, load_spread, range_mapping, table_path
 from burnish.storage import new_folder
 
 
@@ -96,5 +96,5 @@ def gold_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the full silver build does with each contact: kept, merged into which other, or quarantined and why."""
-    fates = reconcile_rows(load(spark, data_dir, "crm_contacts"), CONTACTS, _contact_labels(spark, data_dir))
+    fates = reconcile_rows(load_spread(spark, data_dir, "crm_contacts"), CONTACTS, _contact_labels(spark, data_dir))
     return fates.replace("customer_id_duplicate", "id_duplicate", "fate")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnish.operators import nested
 from burnish.queries.inputs import CONTACT_COLUMNS
-from burnish.sources.tables import load
+from burnish.sources.tables import load, load_spread
 from burnish.storage import new_folder, save
 
 # The leaves of a contact's extras that consumers rely on, and their types.
@@ -25,12 +25,12 @@ def detect_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_leaf_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column that flattening the contacts' extras would add, by JSON type and frequency."""
-    return nested.leaf_catalog(load(spark, data_dir, "crm_contacts"), "extras", "contact_no")
+    return nested.leaf_catalog(load_spread(spark, data_dir, "crm_contacts"), "extras", "contact_no")
 
 
 def flatten_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts written with a column for every leaf of their extras; returns the declared leaves."""
-    widened = nested.flatten_json(load(spark, data_dir, "crm_contacts"), "extras", EXTRAS_TYPES)
+    widened = nested.flatten_json(load_spread(spark, data_dir, "crm_contacts"), "extras", EXTRAS_TYPES)
     written = save(widened, new_folder(spark, "flattened"))
     return written.table.select("contact_no", *[f"extras_{path}" for path in EXTRAS_TYPES])
 
@@ -43,4 +43,5 @@ def flatten_struct_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_nested_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts' extras without the personal data inside them, which dropping columns would miss."""
-    return nested.remove_nested_pii(load(spark, data_dir, "crm_contacts").select("contact_no", "extras"), "extras")
+    contacts = load_spread(spark, data_dir, "crm_contacts")
+    return nested.remove_nested_pii(contacts.select("contact_no", "extras"), "extras")

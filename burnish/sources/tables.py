@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnish.storage import child
+from burnish.storage import child, content_stamp
 
 SCHEMAS = {
     "customer_records": """
@@ -36,6 +36,9 @@ SCHEMAS = {
 
 MAX_ALIASES = 10_000
 
+_BYTES_WORTH_A_TASK = 100_000
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -47,6 +50,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load` for costly row-wise work. A table too small to give every core a split is dealt out first."""
+    df, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = sum(size for _, size, _ in content_stamp(spark, table_path(data_dir, name)))
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(tasks, df.columns[0]) if tasks > 2 and size < tasks * _SMALLEST_SPLIT_BYTES else df
+
+
 def alias_mapping(aliases: DataFrame) -> dict[str, str]:
     """An alias table as `{source name: canonical name}`."""
     rows = aliases.select("source_name", "canonical_name").take(MAX_ALIASES + 1)

@@ -79,9 +79,9 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def stage(self, df: DataFrame) -> Written:
+    def stage(self, df: DataFrame, metrics: dict[str, Column] | None = None) -> Written:
         """Store `df` and cut its lineage."""
-        return save(df, child(self._folder, uuid.uuid4().hex))
+        return save(df, child(self._folder, uuid.uuid4().hex), metrics)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -243,13 +243,25 @@ def test_files_are_cleaned_once_and_can_be_replaced_alone(spark, cli, inbox, tmp
     assert sorted(values(cleaned.rows(), "revenue")) == [10, 10, 10, 70]
 
     changed = from_folder(spark, inbox).where("file_name = 'a.csv'")
-    assert cleaned.process(changed, SETTINGS, replace=True) == 1
+    assert cleaned.process(changed, SETTINGS, redo=True) == 1
     assert sorted(values(cleaned.rows(), "revenue")) == [10, 70, 99]
     assert values(cleaned.rows(changed.first().file_id), "customer_id") == ["K9"]
     outcomes = cleaned.run_records().select("file_name", "status", "output_rows")
     assert_rows(outcomes, [("a.csv", "passed", 1), ("b.csv", "passed", 2), ("broken.csv", "unreadable", 0)])
 
 
+def test_a_dominant_file_is_cleaned_apart_with_the_same_result(spark, inbox, tmp_path, monkeypatch):
+    rows = "".join(f"K{n % 90},,20240101,{'us' * (n % 5 > 0)},{n % 90 or 10**6},0\n" for n in range(100))
+    (inbox / "large.csv").write_text(HEADER + rows + "K,,,,,")
+    together, apart = (CleanedFiles(spark, str(tmp_path / name)) for name in ("together", "apart"))
+    together.process(from_folder(spark, inbox), SETTINGS)
+    monkeypatch.setattr("burnish.plans.per_file.ROWS_PER_TASK", 10)
+    apart.process(from_folder(spark, inbox), SETTINGS)
+    assert apart.rows().schema == together.rows().schema
+    assert_rows(apart.rows(), together.rows().collect())
+    assert_rows(apart.run_records(), together.run_records().collect())
+
+
 def test_rows_written_by_a_stopped_run_are_not_repeated(spark, inbox, tmp_path, monkeypatch):
     cleaned, files = CleanedFiles(spark, str(tmp_path / "out")), from_folder(spark, inbox)
     cleaned.process(files.where("file_name = 'a.csv'"), SETTINGS)
