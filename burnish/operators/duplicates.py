@@ -30,19 +30,17 @@ def drop_duplicate_rows(
     """
     df, row_ids = null_non_finite(df), row_ids_of(df, row_ids)
     keys = data_columns(df, row_ids) if keys is None else list(keys)
-    if not keys:
-        return df.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else df
     totals = {count_as: F.count("*")} if count_as else {}
     others = [name for name in df.columns if name not in keys]
     opaque = [name for name in keys if not is_comparable(df.schema[name].dataType)]
 
-    if not opaque and (not others or (len(others) == 1 and others == row_ids)):
+    if keys and not opaque and (not others or (len(others) == 1 and others == row_ids)):
         # The key holds all the data, so a hash aggregate is enough and nothing is sorted.
         lowest = [F.min(column(name)).alias(name) for name in others]
         grouped = df.groupBy(*map(column, keys)).agg(F.count("*").alias(count_as or "_copies"), *lowest)
         return grouped.selectExpr(*map(quoted, [*df.columns, *totals]))
     key_values = [F.to_json(column(name)) if name in opaque else name for name in keys]
-    return first_per_group(df, key_values, _row_order(df, row_ids), **totals)
+    return first_per_group(df, key_values or [F.lit("")], _row_order(df, row_ids), **totals)
 
 
 def count_surplus_rows(df: DataFrame, columns: Sequence[str]) -> int:

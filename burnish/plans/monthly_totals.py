@@ -45,7 +45,9 @@ class MonthlyTotals:
         ).write.option("partitionOverwriteMode", "dynamic").parquet(self._totals, "overwrite", "month_start")
 
     def _facts_of(self, like: DataFrame, months: list) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(self._facts).where(F.col("month_start").isin(months))
+        # Dates go as text, since PySpark cannot pass one from before the year 1000.
+        wanted = F.col("month_start").isin([F.expr(f"DATE '{month.isoformat()}'") for month in months])
+        return self._spark.read.schema(like.schema).parquet(self._facts).where(wanted)
 
     def read(self) -> DataFrame:
         """Per month: purchases, customers, amount, purchases added since load 1, and whether it was restated."""

@@ -74,6 +74,8 @@ class Settings:
         for name in ("missing_threshold", "outlier_deviations"):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be above zero")
+        if self.duplicate_keys is not None and not self.duplicate_keys:
+            raise ValueError("duplicate_keys must name a column, or every row would be a duplicate of the first")
         if not 0 <= self.high_value_percentile <= 1:
             raise ValueError("high_value_percentile must lie between 0 and 1")
 

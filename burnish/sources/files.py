@@ -25,6 +25,8 @@ _LOSSLESS_CSV = {
 }
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 _IRREGULAR_RECORD = "_irregular_record"
+# How JSON starts when it maps each column to its values by row number.
+_COLUMN_LAYOUT = r'^\{"[^"]*": ?\{"0":'
 
 
 def suffix_of(path: str) -> str:
@@ -121,11 +123,13 @@ def _typed_csv(texts: DataFrame, header: list[str]) -> DataFrame:
 
 def _scan_json(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """Read arrays of records, or JSON Lines, which unlike an array can be split among tasks."""
-    opening = spark.read.text(path).select(F.regexp_substr("value", F.lit(r"[\[{]"))).dropna().first()
-    is_array = opening is not None and opening[0] == "["
+    openings = spark.read.text(path).select(F.regexp_substr("value", F.lit(rf"{_COLUMN_LAYOUT}|[\[{{]")))
+    (opening,) = openings.dropna().first() or ("{",)
+    if opening not in ("[", "{"):
+        raise ValueError(f"{path} is an object of columns; export it as an array of records or as JSON Lines")
     # Left to itself the parser recognises UTF-8 and skips a byte-order mark.
     declared = {} if encoding.upper() in ("UTF-8", "UTF8") else {"encoding": encoding, "lineSep": "\n"}
-    return spark.read.options(multiLine=is_array, mode="FAILFAST", **declared).json(path)
+    return spark.read.options(multiLine=opening == "[", mode="FAILFAST", **declared).json(path)
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> Written:

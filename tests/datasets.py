@@ -63,7 +63,7 @@ ODD_VALUES = {
     },
     "purchases": {
         **dict.fromkeys(["customer_id", "channel", "category"], TEXT),
-        "purchased_at": [None, datetime(2025, 1, 1), datetime(2024, 1, 1), datetime(1969, 12, 31, 23, 59)],
+        "purchased_at": [None, *[datetime(year, 1, 1) for year in (999, 2024, 2025)], datetime(1969, 12, 31, 23, 59)],
         "amount": [None, Decimal(0), Decimal("9999999999.99"), Decimal("-9999999999.99")],
     },
     "customer_updates": {

@@ -51,6 +51,11 @@ def test_json_is_an_array_of_records_or_lines(spark, tmp_path, text):
     assert_rows(read_table(spark, _file(tmp_path, "t.json", text)), [(1, None), (2, "x")])
 
 
+def test_json_laid_out_by_column_is_refused_with_advice(spark, tmp_path):
+    with pytest.raises(ValueError, match="array of records"):
+        read_table(spark, _file(tmp_path, "t.json", '{"a":{"0":1,"1":2}}'))
+
+
 def test_unknown_suffixes_and_missing_inputs_raise(spark, tmp_path):
     with pytest.raises(ValueError, match=r"cannot read \.xlsx"):
         read_table(spark, _file(tmp_path, "t.xlsx", "x"))

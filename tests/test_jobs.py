@@ -109,7 +109,9 @@ def test_a_job_refuses_to_replace_its_input(cli, export):
     assert Path(export).read_text() == EXPORT
 
 
-@pytest.mark.parametrize("settings", ["missing_threshold = 0", "outlier_deviations = -1", "misspelt = 1"])
+@pytest.mark.parametrize(
+    "settings", ["missing_threshold = 0", "outlier_deviations = -1", "duplicate_keys = []", "typo = 1"]
+)
 def test_bad_settings_fail(cli, export, settings):
     exit_code, summary = cli("validate", "--input", export, settings=settings)
     assert exit_code == 1 and settings.split()[0] in summary["errors"][0]

@@ -22,6 +22,11 @@ def test_only_equal_rows_are_dropped(table):
     assert drop_duplicate_rows(table("id int, v string, x double", *rows)).count() == 4
 
 
+def test_rows_without_any_data_column_are_all_equal(table):
+    assert_rows(drop_duplicate_rows(table("n int", 2, 1), row_ids=["n"], count_as="copies"), [(1, 2)])
+    assert drop_duplicate_rows(table("n int"), row_ids=["n"]).isEmpty()
+
+
 def test_the_first_row_per_key_is_kept_whole(table):
     df = table("id int, v string, _row_number int", (1, "second", 2), (1, None, 1), (2, "other", 3))
     assert_rows(drop_duplicate_rows(df.repartition(3), ["id"]), [(1, None, 1), (2, "other", 3)])
