@@ -88,14 +88,9 @@ def _other_places(known: Sequence[str]) -> Column:
     return F.map_from_entries(F.sort_array(F.filter(places, lambda place: ~place["name"].isin(*known))))
 
 
-def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Settings()) -> Landing:
-    """Write every record of every readable CSV file to one bronze table, standardised and with lineage.
-
-    Known columns get their canonical names. All others go into the map other_columns, so that a
-    sender's new header is kept without changing the table's schema.
-    """
+def _bronze_rows(files: DataFrame, settings: Settings) -> DataFrame:
     known = list(dict.fromkeys([*settings.declared_columns, *OPTIONAL_COLUMNS]))
-    parsed = deliveries.parse_csv(files)
+    parsed = deliveries.parse_csv_balanced(files)
     named = deliveries.with_column_names(parsed, settings.column_aliases).withColumn("_others", _other_places(known))
     texts = F.transform_values("_others", lambda _, index: repair(null_if_csv_null(F.get("fields", index))))
     others = F.transform_values(texts, lambda _, text: null_if_token(text, settings.null_tokens, is_trimmed=True))
@@ -107,13 +102,21 @@ def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Set
         F.col("source_system").alias(SOURCE_SYSTEM),
     )
     stamped = stamp_source(standardize_text(rows, known, settings.null_tokens), settings.source_system, settings.as_of)
-    return Landing(
-        *together(
-            files.sparkSession,
-            lambda: save(add_row_hash(stamped, deliveries.ROW_IDS), output_path),
-            lambda: report_rejects(deliveries.unreadable(parsed), rejects_path(output_path)),
-        )
+    return add_row_hash(stamped, deliveries.ROW_IDS)
+
+
+def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Settings()) -> Landing:
+    """Write every record of every readable CSV file to one bronze table, standardised and with lineage.
+
+    Known columns get their canonical names. All others go into the map other_columns, so that a
+    sender's new header is kept without changing the table's schema.
+    """
+    bronze, unreadable = together(
+        files.sparkSession,
+        lambda: save(_bronze_rows(files, settings), output_path),
+        lambda: report_rejects(deliveries.unreadable(deliveries.parse_csv(files)), rejects_path(output_path)),
     )
+    return Landing(bronze, unreadable)
 
 
 def land_folder(spark: SparkSession, folder: str, output_path: str, settings: Settings = Settings()) -> Landing:

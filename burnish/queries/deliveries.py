@@ -10,6 +10,7 @@ from burnish.plans.per_file import CleanedFiles
 from burnish.queries.inputs import CLEAN_CUSTOMER, DELIVERIES, ENRICHMENT
 from burnish.queries.jobs import written_rows
 from burnish.schema import conform
+from burnish.session import together
 from burnish.sources import deliveries
 from burnish.sources.files import write_csv
 from burnish.sources.tables import alias_mapping, load, load_spread
@@ -37,8 +38,12 @@ def landing_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV deliveries in the declared columns, as text. Unreadable files are reported."""
-    parsed = deliveries.parse_csv(_files(spark, data_dir))
-    report_rejects(deliveries.unreadable(parsed), new_folder(spark, "unreadable"))
+    files = _files(spark, data_dir)
+    parsed, _ = together(
+        spark,
+        lambda: deliveries.parse_csv_balanced(files),
+        lambda: report_rejects(deliveries.unreadable(deliveries.parse_csv(files)), new_folder(spark, "unreadable")),
+    )
     return _by_file_no(deliveries.csv_rows(parsed).select(*deliveries.ROW_IDS, *DELIVERIES.declared_columns))
 
 
@@ -51,7 +56,7 @@ def read_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of each CSV delivery, inferred from all of its values."""
-    return _by_file_no(deliveries.infer_column_types(deliveries.parse_csv(_files(spark, data_dir))))
+    return _by_file_no(deliveries.infer_column_types(deliveries.parse_csv_balanced(_files(spark, data_dir))))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

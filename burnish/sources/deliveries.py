@@ -2,8 +2,7 @@
 
 A deliveries table has one row per file: file_id, file_name, source_system, delivered_at and
 file_text. Parsing replaces file_text with `header` and `records`, both null if the file is
-unreadable. Files are parsed where they are scanned, so there is no shuffle and a bad file
-affects only its own row.
+unreadable. Files are parsed where they are scanned, and a bad file affects only its own row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,6 +33,9 @@ PASSED = "passed"
 ROW_IDS = ("file_id", "row_no")
 GATE_COLUMNS = ("file_id", "file_name", "status", "absent_columns", "record_count")
 
+LARGE_FILE_BYTES = 8 * 2**20
+RECORDS_PER_CHUNK = 5000
+
 
 def from_landing_table(landing_files: DataFrame) -> DataFrame:
     """Deliveries from a table that numbers its files by file_no."""
@@ -89,6 +91,24 @@ def parse_csv(files: DataFrame) -> DataFrame:
     return _parse_as_csv(files.where(has_format("csv"))).drop("file_text")
 
 
+def parse_csv_balanced(files: DataFrame) -> DataFrame:
+    """`parse_csv` for work on each record.
+
+    If any file is large, the records are dealt out in chunks, each with the number of
+    `rows_before` it in its file. Only finding the line ends is then left to a single task.
+    """
+    parsed = parse_csv(files)
+    if files.where(has_format("csv") & (F.octet_length("file_text") > LARGE_FILE_BYTES)).isEmpty():
+        return parsed
+
+    def chunk(start: Column) -> Column:
+        return F.struct(start.alias("rows_before"), F.slice("records", start + 1, RECORDS_PER_CHUNK).alias("records"))
+
+    starts = F.sequence(F.lit(0), F.array_size("records"), F.lit(RECORDS_PER_CHUNK))
+    chunks = parsed.select(*parsed.drop("records").columns, F.inline(F.transform(starts, chunk)))
+    return chunks.hint("rebalance", "file_id", "rows_before")
+
+
 def parse_json(files: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Parse the JSON files, each an array of objects, keeping the values of the declared columns."""
     numbers = settings.columns_declared_as("bigint", "double")
@@ -130,7 +150,8 @@ def _one_row_per_record(parsed: DataFrame, keep_empty: bool) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     # The concat stops Spark from inferring a filter on the records, which would split them twice.
     exploded = parsed.select("*", explode(F.concat("records")).alias("_index", "record"))
-    return exploded.withColumn("row_no", F.col("_index").cast("bigint") + 1).drop("_index", "header", "records")
+    row_no = F.col("_index").cast("bigint") + 1 + (F.col("rows_before") if "rows_before" in parsed.columns else 0)
+    return exploded.withColumn("row_no", row_no).drop("_index", "rows_before", "header", "records")
 
 
 def csv_columns(parsed: DataFrame, names: Column, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:

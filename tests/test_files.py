@@ -12,6 +12,7 @@ from burnish.settings import Settings
 from burnish.sources import deliveries
 from burnish.sources.files import read_table, write_table
 from burnish.sources.keyed_table import KeyedTable
+from burnish.sources.tables import load
 from burnish.storage import Scratch, read_record, shared_folder
 from tests.helpers import assert_rows, values
 
@@ -121,6 +122,16 @@ def test_long_fields_and_many_records_do_not_exhaust_the_stack(spark, tmp_path):
     assert tuple(rows.agg(F.count("*"), F.max(F.length("email"))).first()) == (50_001, 400_000)
 
 
+def test_dealing_out_records_in_chunks_changes_no_result(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_CHUNK", 4)
+    files = deliveries.from_landing_table(load(spark, sample_dir, "landing_files"))
+    whole, chunked = deliveries.parse_csv(files), deliveries.parse_csv_balanced(files)
+    assert max(values(chunked.select(F.size("records")))) == 4
+    for work in (deliveries.csv_rows, deliveries.infer_column_types):
+        assert_rows(work(chunked), work(whole).collect())
+
+
 def test_keyed_table_upserts_and_compacts(spark, table, tmp_path):
     stored, expected = KeyedTable(spark, str(tmp_path), ["k"], compact_after=3), {}
     assert not stored.exists()
