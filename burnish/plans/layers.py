@@ -20,12 +20,21 @@ from burnish.schema import conform, text_columns
 from burnish.session import together
 from burnish.settings import Settings
 from burnish.sources.files import read_table
-from burnish.storage import Scratch, Written, child, content_stamp, read_record, refuse_to_replace, save, write_record
+from burnish.storage import (
+    COMPLETION_RECORD,
+    Scratch,
+    Written,
+    child,
+    content_stamp,
+    read_record,
+    refuse_to_replace,
+    save,
+    write_record,
+)
 
 logger = logging.getLogger(__name__)
 
 LEVELS = ("bronze", "silver", "gold")
-COMPLETION_RECORD = "_COMPLETE"
 
 # A recipe turns the run's table into a layer and may return side tables by name.
 Recipe = Callable[[Run], Mapping[str, DataFrame] | None]

@@ -13,7 +13,7 @@ from burnish.functions.csv_text import inferred_type, null_if_csv_null, split_fi
 from burnish.operators.missing import null_non_finite
 from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, quoted, rewrite
 from burnish.settings import Settings
-from burnish.storage import Scratch, Written, matching, save
+from burnish.storage import Scratch, Written, matching, require_replaceable, save
 
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With any other line separator Spark would also rewrite the line breaks inside quoted values.
@@ -134,6 +134,7 @@ def _scan_json(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> Written:
     """Replace `path` with RFC 4180 files, each with a header. Null and empty text both become an empty field."""
+    require_replaceable(df.sparkSession, path)
     nested = [field.name for field in df.schema if isinstance(field.dataType, _NESTED_TYPES)]
     flat, observation = rewrite(null_non_finite(df), nested, F.to_json), Observation()
     writer = flat.observe(observation, F.count("*").alias("rows")).write.mode("overwrite")

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from burnish.operators.groups import last_per_group
-from burnish.storage import child, matching, read_record, save, write_record
-
-_MARKER = "_COMMITTED"
+from burnish.storage import COMPLETION_RECORD, child, matching, read_record, save, write_record
 
 
 class _Version(NamedTuple):
@@ -32,9 +30,10 @@ class KeyedTable:
 
     def _versions(self) -> list[_Version]:
         versions = []
-        for marker in matching(self._spark, child(self._path, "{whole,changes}", "_version=*", _MARKER)):
-            *_, kind, folder, _ = marker.split("/")
-            versions.append(_Version(int(folder.split("=")[1]), kind == "whole", marker.removesuffix(_MARKER)))
+        for marker in matching(self._spark, child(self._path, "{whole,changes}", "_version=*", COMPLETION_RECORD)):
+            path = marker.removesuffix(COMPLETION_RECORD)
+            *_, kind, folder, _ = path.split("/")
+            versions.append(_Version(int(folder.split("=")[1]), kind == "whole", path))
         return sorted(versions)
 
     def _live_versions(self) -> list[_Version]:
@@ -83,5 +82,5 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, number: int) -> int:
         written = save(rows, child(self._path, kind, f"_version={number}"))
         if written.rows or kind == "whole":
-            write_record(self._spark, child(written.path, _MARKER), {"rows": written.rows})
+            write_record(self._spark, child(written.path, COMPLETION_RECORD), {"rows": written.rows})
         return written.rows

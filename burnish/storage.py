@@ -18,6 +18,10 @@ from burnish.session import is_local
 
 logger = logging.getLogger(__name__)
 
+# The names that Spark and this library give to the contents of a table's folder.
+COMPLETION_RECORD = "_COMPLETE"
+_TABLE_FILES = "{part-*,.*.crc,_SUCCESS,_temporary," + COMPLETION_RECORD + "}"
+
 
 def child(folder: str, *names: str) -> str:
     """Join path parts in a way that also suits URIs."""
@@ -52,6 +56,8 @@ class Written:
 
 def save(df: DataFrame, path: str, metrics: dict[str, Column] | None = None, mode: str = "overwrite") -> Written:
     """Write Parquet, counting the rows and computing any aggregate `metrics` in the same pass."""
+    if mode == "overwrite":
+        require_replaceable(df.sparkSession, path)
     metrics = metrics or {}
     observation = Observation()
     figures = [figure.alias(f"m{i}") for i, figure in enumerate([F.count("*"), *metrics.values()])]
@@ -120,6 +126,16 @@ def refuse_to_replace(spark: SparkSession, input_path: str, output_path: str) ->
         raise ValueError(f"writing {output_path} would replace the input {input_path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless `path` is unused or holds only a written table, so that a mistyped path costs no files."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, table_files = _locate(spark, child(path, _TABLE_FILES))
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(table_files) or []):
+        raise FileExistsError(f"{path} holds something other than an earlier output and is not replaced")
+
+
 def content_stamp(spark: SparkSession, pattern: str) -> list[list]:
     """Names, sizes and times that change when the data at `pattern` is replaced or grows."""
     file_system, location = _locate(spark, pattern)

@@ -91,6 +91,14 @@ def test_written_csv_is_standard_and_replaces_earlier_output(table, tmp_path):
     assert sorted(seen) == sorted(texts)
 
 
+@pytest.mark.parametrize("name", ["out.csv", "out.parquet", "out.csv/notes.txt", "out.parquet/.git/config"])
+def test_only_earlier_output_is_ever_replaced(table, tmp_path, name):
+    precious = Path(_file(tmp_path, name, "keep me"))
+    with pytest.raises(FileExistsError):
+        write_table(table("n int", 1), str(tmp_path / name.split("/")[0]))
+    assert precious.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("name, written", [("a.json", "a.parquet"), ("a", "a.parquet"), ("a.b.Parquet", "a.b.Parquet")])
 def test_other_output_suffixes_become_parquet(spark, table, tmp_path, name, written):
     write_table(table("n int", 1), str(tmp_path / name))
