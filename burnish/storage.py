@@ -146,16 +146,21 @@ def content_stamp(spark: SparkSession, pattern: str) -> list[list]:
     return stamps
 
 
-def write_record(spark: SparkSession, path: str, record: Any) -> None:
-    """Store a small JSON value, such as a completion marker or fitted statistics."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file on any file system that Spark can reach."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: Any) -> None:
+    """Store a small JSON value, such as a completion marker or fitted statistics."""
+    write_bytes(spark, path, json.dumps(record, indent=2).encode())
+
+
 def report(spark: SparkSession, name: str, figures: Any) -> None:
     """Log a job's figures and keep them as <name>.json in a new shared folder."""
     path = child(new_folder(spark, "report"), f"{name}.json")
