@@ -8,7 +8,8 @@ is written last, and holds the shared frequency table and the number of ids befo
 
 import math
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import batched, pairwise
@@ -17,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,13 +28,12 @@ from burnish.llm.frames import prepare_workers, text_of
 from burnish.llm.rans import FrequencyTable, ids_crc32
 from burnish.schema import column
 from burnish.session import shuffle_partitions
-from burnish.storage import child, read_record, write_record
+from burnish.storage import Scratch, child, read_record, write_record
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BLOCK_TOKENS = 2**20
 
-_PART_TOKENS = 2**26
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 256
 _MANIFEST = "_manifest.json"
 _BLOCK = "offset bigint, min_id bigint, max_id bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>, ids_crc32 bigint"
@@ -45,22 +46,47 @@ _PARQUET_OPTIONS = {
 }
 
 
+class _WordEncoder:
+    """Encodes many single words with few calls to the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        answers = {}
+        for some in batched(filter(str.isalpha, words) if self._ends_word.any() else (), _WORDS_PER_CALL):
+            answers.update(zip(some, self._as_one_text(some)))
+        for some in batched([word for word in words if word not in answers], _WORDS_PER_CALL):
+            answers.update(zip(some, self._one_by_one(some)))
+        return [answers[word] for word in words]
+
+    @staticmethod
+    def _cut(ids: list[int], ends: np.ndarray) -> list[bytes]:
+        packed = array("i", ids)
+        return [packed[start:end].tobytes() for start, end in pairwise([0, *ends.tolist()])]
+
+    def _as_one_text(self, words: Sequence[str]) -> list[bytes]:
+        """Twice as fast, but gives nothing unless the end-of-word tokens show where each word ends."""
+        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return self._cut(ids, ends) if len(ends) == len(words) else []
+
+    def _one_by_one(self, words: Sequence[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return self._cut(encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words)), "right"))
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, WordMemo]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, WordMemo(partial(_encode_words, tokenizer))
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    answers = []
-    for some in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        packed, ends = ids.tobytes(), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ids.itemsize
-        answers += [packed[start:end] for start, end in pairwise(ends.tolist())]
-    return answers
+    return tokenizer, WordMemo(_WordEncoder(tokenizer))
 
 
 @dataclass(frozen=True)
@@ -76,28 +102,23 @@ class _Encoder:
         if self.by_word:
             rows = memo.ids(split_words(texts))
         else:
-            lists = [tokenizer.encode(text, add_special_tokens=False).ids for text in strings_of(texts)]
-            rows = Ragged.from_arrow(pa.array(lists, pa.list_(pa.int32())))
+            encodings = tokenizer.encode_batch_fast(strings_of(texts), add_special_tokens=False)
+            rows = Ragged.from_arrow(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return Ragged(np.insert(rows.values, rows.offsets[1:], self.end_id), offsets_of(rows.lengths() + 1))
 
     def id_count(self) -> int:
         return max(self.end_id, *_load(self.definition)[0].get_vocab().values()) + 1
 
 
-def _count_ids(encoder: _Encoder, id_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(id_count, np.int64)
-    for batch in batches:
-        counts += np.bincount(encoder.ids(batch["text"]).values, minlength=id_count)
-    yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
-
-
-def _pack(
-    encoder: _Encoder, table: FrequencyTable, block_tokens: int, batches: Iterator[pa.RecordBatch]
+def _draft_blocks(
+    encoder: _Encoder, id_count: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Blocks whose ids wait in plain zstd until the frequency table is known."""
     written = 0
     for batch in batches:
         rows = encoder.ids(batch["text"])
-        even_cuts = np.linspace(0, len(rows.values), math.ceil(len(rows.values) / block_tokens) + 1)
+        ids = rows.values.astype(np.min_scalar_type(id_count))
+        even_cuts = np.linspace(0, len(ids), math.ceil(len(ids) / block_tokens) + 1)
         for first, stop in pairwise(np.unique(np.searchsorted(rows.offsets, even_cuts))):
             doc_ids, offsets = batch["doc_id"][first:stop], rows.offsets[first : stop + 1]
             yield pa.record_batch(
@@ -107,10 +128,28 @@ def _pack(
                     "max_id": [pc.max(doc_ids)],
                     "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                     "lengths": [np.diff(offsets)],
-                    "block": [table.encode(rows.values[offsets[0] : offsets[-1]])],
+                    "block": [zstandard.compress(ids[offsets[0] : offsets[-1]], level=1)],
                 }
             )
-        written += len(rows.values)
+        written += len(ids)
+
+
+def _draft_ids(id_count: int, drafts: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for draft in drafts["block"]:
+        yield np.frombuffer(zstandard.decompress(draft.as_py()), np.min_scalar_type(id_count))
+
+
+def _count_ids(id_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(id_count, np.int64)
+    for drafts in batches:
+        counts += sum(np.bincount(ids, minlength=id_count) for ids in _draft_ids(id_count, drafts))
+    yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
+
+
+def _finish_blocks(table: FrequencyTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for drafts in batches:
+        blocks = pa.array(map(table.encode, _draft_ids(len(table.frequencies), drafts)), pa.binary())
+        yield drafts.set_column(drafts.schema.get_field_index("block"), "block", blocks)
 
 
 def _unpack(
@@ -151,7 +190,7 @@ def write_tokens(
 ) -> None:
     """Tokenise every whole text, append `end_id` to it, and write the ids to a new folder in ascending id order.
 
-    One pass counts the ids of the whole corpus for the frequency table, and a second sorts and encodes.
+    The texts are sorted and tokenised once. Their ids are then counted for the frequency table, and encoded.
     The tokenizer is a file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in $TOKENIZER_DIR.
     If it drops white space and never joins across it, `by_word` gives the same ids many times faster, by
     encoding each distinct word once.
@@ -168,17 +207,17 @@ def write_tokens(
         raise ValueError(f"{source} gives ids for white space, so it cannot be used word by word")
     texts = docs.select(column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
 
-    counts = np.zeros(encoder.id_count(), np.int64)
-    counted = texts.select("text").mapInArrow(partial(_count_ids, encoder, len(counts)), "id bigint, uses bigint")
-    used = counted.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    counts[used["id"].to_numpy()] = used["uses"].to_numpy()
-    table = FrequencyTable.from_counts(counts)
-
-    parts = max(shuffle_partitions(spark), math.ceil(counts.sum() / _PART_TOKENS))
-    by_id = F.asc_nulls_last("doc_id")
+    parts, by_id = shuffle_partitions(spark), F.asc_nulls_last("doc_id")
     ordered = texts.repartitionByRange(parts, by_id).sortWithinPartitions(by_id, "text")
-    blocks = ordered.mapInArrow(partial(_pack, encoder, table, block_tokens), _BLOCK)
-    blocks.withColumn("part", F.spark_partition_id()).write.options(**_PARQUET_OPTIONS).parquet(path)
+    counts = np.zeros(encoder.id_count(), np.int64)
+    with Scratch(spark) as scratch:
+        drafted = ordered.mapInArrow(partial(_draft_blocks, encoder, len(counts), block_tokens), _BLOCK)
+        drafts = scratch.stage(drafted.withColumn("part", F.spark_partition_id())).table
+        counted = drafts.select("block").mapInArrow(partial(_count_ids, len(counts)), "id bigint, uses bigint")
+        used = counted.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+        counts[used["id"].to_numpy()] = used["uses"].to_numpy()
+        table = FrequencyTable.from_counts(counts)
+        drafts.mapInArrow(partial(_finish_blocks, table), drafts.schema).write.options(**_PARQUET_OPTIONS).parquet(path)
 
     lengths = _blocks(spark, path).select("part", F.explode("lengths").alias("length"))
     part_tokens = dict(lengths.groupBy("part").sum("length").collect())

@@ -82,7 +82,7 @@ def _telling_terms(examples: DataFrame, unlabelled: DataFrame, max_terms: int, s
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 
-def _risk_slopes(prior: float, examples: int, scores: np.ndarray) -> np.ndarray:
+def risk_slopes(prior: float, examples: int, scores: np.ndarray) -> np.ndarray:
     """The gradient of the non-negative risk under the sigmoid loss. The first `examples` rows are confirmed."""
     is_example = np.arange(len(scores)) < examples
     # As harmless, a row's loss is its score; as toxic, it is one minus its score.
@@ -96,7 +96,7 @@ def _train(examples: pa.Array, start: Weights, prior: float, unlabelled: pa.Tabl
     """One classifier, as a row per weight. The bias comes last."""
     known, unknown = Ragged.from_arrow(examples), Ragged.from_arrow(unlabelled["features"].combine_chunks())
     rows = Ragged(np.append(known.values, unknown.values), offsets_of(np.append(known.lengths(), unknown.lengths())))
-    fitted = descend(rows, start, partial(_risk_slopes, prior, len(known)), _L2, _STEPS, _RATE, lowest=0.0)
+    fitted = descend(rows, start, partial(risk_slopes, prior, len(known)), _L2, _STEPS, _RATE, lowest=0.0)
     weights = np.append(fitted.features, fitted.bias)
     return pa.table({"position": np.arange(len(weights)), "weight": weights})
 
