@@ -19,7 +19,6 @@ from xxhash import xxh64_intdigest
 from burnish.llm.batches import strings_of
 from burnish.llm.frames import batch_function, row_key, spare_name, text_of
 from burnish.matching.components import connected_components
-from burnish.schema import small_table
 from burnish.storage import Scratch, staged
 
 SHINGLE_WORDS = 3
@@ -55,10 +54,10 @@ def _finer_masks(mask: int, max_distance: int) -> set[int]:
 
 def _split_buckets(members: DataFrame, masks: Collection[int], max_distance: int) -> DataFrame:
     """Put each (mask, fingerprint) into the buckets of its finer masks."""
-    steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-    # The number of masks follows from `max_distance` alone: at most 216 for the defaults.
-    finer = members.join(F.broadcast(small_table(members.sparkSession, steps, "mask bigint, finer bigint")), "mask")
-    return finer.selectExpr("finer AS mask", "fingerprint & finer AS bits", "fingerprint")
+    # The number of masks follows from `max_distance` alone: at most 36 for the defaults.
+    table = [F.lit(entry) for mask in masks for entry in (mask, sorted(_finer_masks(mask, max_distance)))]
+    finer = members.select(F.explode(F.create_map(*table)[F.col("mask")]).alias("mask"), "fingerprint")
+    return finer.selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
 
 
 def _joinable_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int, scratch: Scratch) -> DataFrame:
