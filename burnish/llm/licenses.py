@@ -74,8 +74,8 @@ def _verified(windows: DataFrame, notices: DataFrame, bands: int, min_containmen
     wanted = notices.selectExpr("notice", "license", "size(shingles) AS length", "array_distinct(shingles) AS wanted")
     candidates = windows.join(F.broadcast(pieces), "signature").join(F.broadcast(wanted), "notice")
 
-    # The passage is where the notice would lie, with half its length to spare on each side for inserted words.
-    aligned, spare = F.col("start") - F.col("piece_start"), (F.col("length") / 2).cast("int")
+    # The passage is where the notice would lie, give or take a window and half its length for inserted words.
+    aligned, spare = F.col("start") - F.col("piece_start"), (F.col("length") / 2).cast("int") + _WINDOW
     first = F.greatest(aligned - spare, F.lit(0))
     passage = F.slice("shingles", first + 1, aligned + F.col("length") + spare - first)
     containment = F.size(F.array_intersect("wanted", passage)) / F.size("wanted")

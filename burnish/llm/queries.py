@@ -15,7 +15,7 @@ from burnish.llm.token_files import read_tokens, write_tokens
 from burnish.llm.toxicity import fit_toxicity, score_toxicity
 from burnish.llm.url_examples import starter_urls
 from burnish.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
-from burnish.storage import new_folder
+from burnish.storage import new_folder, staged
 
 SHARDS = 8
 END_OF_DOCUMENT = 2
@@ -100,7 +100,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~held_out)
     toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    confirmed = docs.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    # Once the ids are stored Spark knows their size, and moves no text if they are few enough to broadcast.
+    confirmed = docs.join(staged(labels.where("toxic = 1").select("doc_id")), "doc_id", "left_semi")
     model = fit_toxicity(confirmed, docs, prior=(toxic + 1) / (judged + 3))
     score = F.col("toxicity")
     return score_toxicity(docs, model).select(

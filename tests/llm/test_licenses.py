@@ -1,6 +1,8 @@
 """Licence scans against exact containment."""
 
 import random
+import re
+from itertools import pairwise
 
 import pytest
 
@@ -12,7 +14,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose, sample_texts
 
 
 def pairs(text):
-    return set(zip(text.split(), text.split()[1:]))
+    return set(pairwise(re.findall(r"\w+(?:\.[0-9]+)*", text.lower())))
 
 
 def test_the_bands_retrieve_the_hardest_match_with_the_promised_probability():
@@ -57,10 +59,11 @@ def test_an_empty_table_and_useless_notices(table):
     assert scan_licenses(table(DOCS, (1, "MIT MIT")), [("MIT", "MIT"), ("none", None)]).first().licenses == []
 
 
-def test_the_query_finds_the_notices_that_the_sample_spells_out(spark, sample_dir):
-    def spelled_out(text):
-        return sorted({name for name, notice in NOTICES if notice in text})
-
-    expected = [(doc_id, spelled_out(text)) for doc_id, text in sample_texts(sample_dir).items()]
-    assert any(names for _, names in expected)
-    assert_rows(queries.declared_licenses(spark, sample_dir).select("doc_id", "licenses"), expected)
+def test_the_query_finds_every_whole_notice_of_the_sample_and_nothing_unfounded(spark, sample_dir):
+    found, texts = by_id(queries.declared_licenses(spark, sample_dir)), sample_texts(sample_dir)
+    wanted = [(name, pairs(notice)) for name, notice in NOTICES]
+    assert found.keys() == texts.keys() and any(row.licenses for row in found.values())
+    for doc_id, held in zip(texts, map(pairs, texts.values())):
+        whole = {name for name, notice in wanted if notice <= held}
+        mostly = {name for name, notice in wanted if len(notice & held) >= 0.8 * len(notice)}
+        assert whole <= set(found[doc_id].licenses) <= mostly and bool(found[doc_id].licenses) == bool(mostly)
