@@ -49,8 +49,9 @@ def test_odd_texts_and_chains_of_edits_are_grouped_as_by_all_pairs(table):
     words = prose(0, 3000).split()
     drifting = [" ".join(words[step * 2 : 2500 + step * 2]) for step in range(40)]
     texts = dict(enumerate([*ODD_TEXTS, "two words", prose(1, 200_000), *drifting], -5))
-    expected = [(doc_id, signed(value), name) for doc_id, value, name in groups(texts)]
-    assert 8 < len({name for *_, name in expected}) < 35
+    grouped = groups(texts)
+    expected = [(doc_id, signed(value), name) for doc_id, value, name in grouped]
+    assert any(a[2] == b[2] and (a[1] ^ b[1]).bit_count() > 2 for a, b in combinations(grouped, 2))
     assert_rows(near_duplicate_groups(table(DOCS, *texts.items())), expected)
 
 
