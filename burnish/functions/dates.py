@@ -16,6 +16,9 @@ from burnish.functions.text import trim
 # Accepted date layouts as Spark patterns, in order of preference.
 DATE_FORMATS = ("yyyy-M-d", "d/M/yyyy", "M-d-yyyy", "yyyyMMdd")
 
+# The strftime codes and the Spark pattern of each.
+_STRFTIME_FIELDS = dict(zip("YymbBdHIMSfpz", "yyyy yy M MMM MMMM d H h mm ss SSSSSS a XX".split()))
+
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE_TIME = "^" + _YEAR + r"-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _PATTERN_FIELD = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
@@ -23,6 +26,21 @@ _NUMERIC_FIELD = re.compile(r"yy|[MdHhms]{1,2}")
 _PLAIN_FORMAT = re.compile(r"(?=.*y)(?=.*M)(?=.*d)(?:(?:yyyy|MM?|dd?)[-/. ]?){3}")
 
 
+def spark_date_format(date_format: str) -> str:
+    """A strftime format such as %d/%m/%Y as a Spark pattern. A Spark pattern is returned as it is."""
+
+    def translate(match: re.Match) -> str:
+        if not match[0].startswith("%"):
+            return f"'{match[0]}'"
+        codes = match[0].split("%")[1:]
+        if unknown := set(codes) - set(_STRFTIME_FIELDS):
+            raise ValueError(f"date_formats: %{unknown.pop()} in {date_format} is not supported")
+        # Numbers that touch can be told apart only by their width.
+        return "".join(_STRFTIME_FIELDS[code] * (2 if len(codes) > 1 and code in "mdHI" else 1) for code in codes)
+
+    return re.sub(r"(?:%.)+|[A-Za-z]+", translate, date_format) if "%" in date_format else date_format
+
+
 def _shape(date_format: str) -> str:
     """A regular expression that all text in the format matches.
 

@@ -12,7 +12,7 @@ from burnish.functions.numbers import parse_integer, parse_number
 from burnish.functions.text import null_if_token, parse_boolean, trim
 from burnish.operators.groups import with_group_totals
 from burnish.schema import column, present, value_of
-from burnish.settings import COLUMN_TYPES
+from burnish.settings import COLUMN_TYPES, INTEGER_TYPES, type_name
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def as_type(df: DataFrame, name: str, declared: str, date_formats: Sequence[str]
 
     `declared` is a Spark type name; "timestamp" gives a UTC TIMESTAMP_NTZ.
     """
-    data_type = df.schema[name].dataType
+    data_type, declared = df.schema[name].dataType, type_name(declared)
     value = value_of(df, name)
     is_text = isinstance(data_type, T.StringType)
     if declared == "timestamp":
@@ -33,13 +33,22 @@ def as_type(df: DataFrame, name: str, declared: str, date_formats: Sequence[str]
         return parse_boolean(value.cast("string"))
     if declared == "double" and is_text:
         return parse_number(trim(value))
-    if declared == "bigint" and not isinstance(data_type, T.IntegralType):
+    if declared in INTEGER_TYPES and not isinstance(data_type, T.IntegralType):
         number = parse_number(trim(value)) if is_text else value
         whole = F.when(number.try_cast("double") % 1 == 0, number.try_cast("bigint"))
-        return F.coalesce(parse_integer(trim(value)), whole) if is_text else whole
+        value = F.coalesce(parse_integer(trim(value)), whole) if is_text else whole
     return value.try_cast(declared)
 
 
+def _may_hold_fractions(df: DataFrame, name: str, declared: str) -> bool:
+    return type_name(declared) in INTEGER_TYPES and not isinstance(df.schema[name].dataType, T.IntegralType)
+
+
+def _has_ambiguous_dates(df: DataFrame, name: str, declared: str, date_formats: Sequence[str]) -> bool:
+    is_text = isinstance(df.schema[name].dataType, T.StringType)
+    return type_name(declared) == "timestamp" and is_text and formats_overlap(date_formats)
+
+
 def cast_values(df: DataFrame, types: Mapping[str, str], date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Cast without looking at whole columns, as a stream must.
 
@@ -47,8 +56,8 @@ def cast_values(df: DataFrame, types: Mapping[str, str], date_formats: Sequence[
     """
     casts = {}
     for name in present(df, types):
-        may_hold_fractions = types[name] == "bigint" and not isinstance(df.schema[name].dataType, T.IntegralType)
-        casts[name] = as_type(df, name, "double" if may_hold_fractions else types[name], date_formats)
+        declared = "double" if _may_hold_fractions(df, name, types[name]) else types[name]
+        casts[name] = as_type(df, name, declared, date_formats)
     return df.withColumns(casts)
 
 
@@ -65,17 +74,14 @@ def row_wise_types(df: DataFrame, types: Mapping[str, str], date_formats: Sequen
     """The declared types that can be applied one value at a time, without a look at the whole column."""
 
     def needs_whole_column(name: str) -> bool:
-        data_type = df.schema[name].dataType
-        if types[name] == "bigint":
-            return not isinstance(data_type, T.IntegralType)
-        return types[name] == "timestamp" and isinstance(data_type, T.StringType) and formats_overlap(date_formats)
+        return _may_hold_fractions(df, name, types[name]) or _has_ambiguous_dates(df, name, types[name], date_formats)
 
     return {name: types[name] for name in present(df, types) if not needs_whole_column(name)}
 
 
 def _whole_column_test(df: DataFrame, name: str, declared: str, date_formats: Sequence[str]) -> Column:
     """Aggregate: how many values an integer column cannot hold, or the format that fits all dates."""
-    if declared == "bigint":
+    if declared in INTEGER_TYPES:
         number = as_type(df, name, "double")
         return F.count_if((number % 1 != 0) | (F.abs(number) > 2.0**63))
     text = trim(null_if_token(column(name)))
@@ -91,14 +97,14 @@ def cast_types(
     off. If date formats are ambiguous, the first that fits the whole column is preferred. Both
     take one shared pass over the table, which is skipped when neither can arise.
     """
-    types = {name: types[name] for name in present(df, types)}
+    types = {name: type_name(types[name]) for name in present(df, types)}
     row_wise = row_wise_types(df, types, date_formats)
     tests = {name: _whole_column_test(df, name, types[name], date_formats) for name in types if name not in row_wise}
     results = dict(zip(tests, df.agg(*tests.values()).first())) if tests else {}
     casts = {}
     for name, declared in types.items():
         result = results.get(name)
-        if declared == "bigint" and result:
+        if declared in INTEGER_TYPES and result:
             logger.warning("%s is declared as integer but %d values are not; it is cast to double", name, result)
             declared = "double"
         casts[name] = as_type(df, name, declared, sorted(date_formats, key=lambda f: f != result))
@@ -115,6 +121,18 @@ def add_group_date_format(
     return tested.withColumn(output, _first_format([F.col(fit) for fit in fits], formats)).drop("_date_text", *fits)
 
 
+def cast_within_groups(
+    df: DataFrame, keys: Sequence[str], row_id: str, types: Mapping[str, str], date_formats: Sequence[str]
+) -> DataFrame:
+    """`cast_values`, but of ambiguous date formats each group prefers the first that fits all of its own dates."""
+    for name in present(df, types):
+        if _has_ambiguous_dates(df, name, types[name], date_formats):
+            readings = [F.when(F.col("_format") == one, as_type(df, name, "timestamp", [one])) for one in date_formats]
+            dates = F.coalesce(*readings, as_type(df, name, "timestamp", date_formats))
+            df = add_group_date_format(df, name, keys, row_id, "_format", date_formats).withColumn(name, dates)
+    return cast_values(df.drop("_format"), types, date_formats)
+
+
 def normalize_time_zones(
     df: DataFrame, columns: Sequence[str], zone: str = "UTC", date_formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 """The parameters of the cleaning jobs, with defaults for a customer table."""
 
 import json
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
-from burnish.functions.dates import DATE_FORMATS
+from burnish.functions.dates import DATE_FORMATS, spark_date_format
+from burnish.functions.headers import clean_name
 from burnish.functions.text import NULL_TOKENS
 
 # The customer schema: columns that every input must have, and the declared types.
@@ -28,6 +30,49 @@ MISSING_THRESHOLD = 0.5
 OUTLIER_DEVIATIONS = 3.0
 HIGH_VALUE_PERCENTILE = 0.9
 
+LEVELS = ("bronze", "silver", "gold")
+
+INTEGER_TYPES = ("tinyint", "smallint", "bigint")
+# Other spellings of a type, those of pandas included, and the name that the operators use.
+_TYPE_SPELLINGS = {
+    r"integer|long|u?int(8|16|32|64)?": "bigint",
+    r"byte": "tinyint",
+    r"short": "smallint",
+    r"float64": "double",
+    r"float32|real": "float",
+    r"bool": "boolean",
+    r"str|object|category": "string",
+    r"datetime.*": "timestamp",
+}
+_SPARK_TYPE = (
+    r"tinyint|smallint|bigint|float|double|decimal(\(.+\))?|string|boolean|binary|date|timestamp(_ntz|_ltz)?"
+    r"|variant|(array|map|struct)<.+>"
+)
+
+
+def type_name(declared: str) -> str:
+    """The operators' name for a declared type: `Int64` is bigint. An unknown one raises."""
+    name = declared.strip().lower()
+    name = next((known for spelling, known in _TYPE_SPELLINGS.items() if re.fullmatch(spelling, name)), name)
+    if not re.fullmatch(_SPARK_TYPE, name):
+        raise ValueError(f"column_types: {declared!r} is not a known type")
+    return name
+
+
+def level_name(level: str) -> str:
+    """One of `LEVELS`. Padding and case don't matter, and an unknown one raises."""
+    if level.strip().lower() not in LEVELS:
+        raise ValueError(f"unknown level {level!r}; use one of {', '.join(LEVELS)}")
+    return level.strip().lower()
+
+
+def _parse_yaml(text: str) -> dict:
+    try:
+        import yaml
+    except ImportError as error:
+        raise RuntimeError("YAML settings need PyYAML; TOML and JSON settings do not") from error
+    return yaml.safe_load(text) or {}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -43,6 +88,7 @@ class Settings:
 
     processed_dir: str = "data/processed"
     layers_dir: str = "data"
+    default_level: str = "gold"
     encoding: str = "UTF-8"
     csv_line_breaks: bool | None = None
 
@@ -78,11 +124,19 @@ class Settings:
             raise ValueError("duplicate_keys must name a column, or every row would be a duplicate of the first")
         if not 0 <= self.high_value_percentile <= 1:
             raise ValueError("high_value_percentile must lie between 0 and 1")
+        canonical = {
+            "default_level": level_name(self.default_level),
+            "column_types": {name: type_name(declared) for name, declared in self.column_types.items()},
+            "date_formats": [spark_date_format(date_format) for date_format in self.date_formats],
+        }
+        for name, value in canonical.items():
+            object.__setattr__(self, name, value)
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        """Read a TOML or JSON file whose keys are field names. Unknown keys raise."""
-        parse = json.loads if str(path).lower().endswith(".json") else tomllib.loads
+        """Read a TOML, YAML or JSON file whose keys are field names. Unknown keys raise."""
+        parsers = {".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
+        parse = parsers.get(Path(path).suffix.lower(), tomllib.loads)
         values = parse(Path(path).read_text(encoding="utf-8"))
         if values.get("as_of"):
             values["as_of"] = datetime.fromisoformat(str(values["as_of"]))
@@ -101,6 +155,13 @@ class Settings:
         """The columns whose declared type is one of `types`."""
         return [name for name, declared in self.column_types.items() if declared in types]
 
+    def is_verbatim(self, header: str) -> bool:
+        """Whether a file's column must be read as text, however numeric it looks: 007 is not customer 7."""
+        name = self.column_aliases.get(clean_name(header), clean_name(header))
+        if name in self.column_types:
+            return self.column_types[name] in ("string", "timestamp")
+        return name in (*self.phone_columns, *self.unfilled_columns)
+
     @property
     def identifiers(self) -> list[str]:
         """Columns that are never imputed, since that would give one customer another's identity."""

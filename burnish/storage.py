@@ -8,6 +8,8 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -56,12 +58,11 @@ class Written:
 
 def save(df: DataFrame, path: str, metrics: dict[str, Column] | None = None, mode: str = "overwrite") -> Written:
     """Write Parquet, counting the rows and computing any aggregate `metrics` in the same pass."""
-    if mode == "overwrite":
-        require_replaceable(df.sparkSession, path)
     metrics = metrics or {}
     observation = Observation()
     figures = [figure.alias(f"m{i}") for i, figure in enumerate([F.count("*"), *metrics.values()])]
-    df.observe(observation, *figures).write.mode(mode).parquet(path)
+    with replacing(df.sparkSession, path) if mode == "overwrite" else nullcontext(path) as location:
+        df.observe(observation, *figures).write.mode("error" if mode == "overwrite" else mode).parquet(location)
     observed = observation.get
     rows, *values = (observed[f"m{i}"] for i in range(len(figures)))
     table = df.sparkSession.read.schema(df.schema).parquet(path)
@@ -108,6 +109,31 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern or a plain path."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file in a scan's listing. The names go from list to table without leaving the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    path = F.regexp_replace(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))), "^([^/]+:)///", "$1/")
+    return DataFrame(table.toDF(), spark).select(path.alias("path"))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """What lies in and below a folder under a name that Spark's readers skip: one that starts with _ or a dot."""
+    level, hidden = str(folder), []
+    while exists(spark, child(level, "*")):
+        hidden = [*(child(pattern, "*") for pattern in hidden), child(folder, *["[^_.]*"] * len(hidden), "[_.]*")]
+        for pattern in hidden:
+            yield from matching(spark, pattern)
+        level = child(level, "*")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file rather than a folder or a pattern."""
     file_system, location = _locate(spark, path)
@@ -136,6 +162,30 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier output and is not replaced")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yields where to write a table so that it takes the place of the one at `path` only once it is complete.
+
+    A failed write leaves the earlier table as it was. After a successful one, the earlier table is kept
+    beside it as .<name>.replaced-<id>, hidden from readers, for the owner's retention policy.
+    """
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        yield path
+        return
+    require_replaceable(spark, path)
+    parent, name = qualified(spark, path).rsplit("/", 1)
+    draft_path, retired_path = (child(parent, f".{name}.{state}-{uuid.uuid4().hex}") for state in ("draft", "replaced"))
+    (_, draft), (_, retired) = _locate(spark, draft_path), _locate(spark, retired_path)
+    try:
+        yield draft_path
+    except BaseException:
+        file_system.delete(draft, True)
+        raise
+    if not (file_system.rename(target, retired) and file_system.rename(draft, target)):
+        raise OSError(f"the new table at {draft_path} could not be moved to {path}")
+
+
 def content_stamp(spark: SparkSession, pattern: str) -> list[list]:
     """Names, sizes and times that change when the data at `pattern` is replaced or grows."""
     file_system, location = _locate(spark, pattern)
@@ -168,15 +218,22 @@ def report(spark: SparkSession, name: str, figures: Any) -> None:
     logger.info("%s: %s", path, figures)
 
 
+def read_bytes(spark: SparkSession, path: str, most: int | None = None) -> bytes:
+    """A small file, or the start of any file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
+    finally:
+        stream.close()
+
+
 def read_record(spark: SparkSession, path: str) -> Any:
     """The value stored by `write_record`, or None if it is absent or was cut short."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

@@ -11,6 +11,12 @@ from burnish.session import get_session
 from tests import datasets
 
 
+def _test_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
@@ -35,7 +41,7 @@ def table(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_test_data("sf0.01"))
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "sparse", "empty"])
@@ -48,7 +54,7 @@ def data_dir(variant, sample_dir, tmp_path_factory):
     """The sample tables, and three small variants of them that the tests build."""
     if variant == "sample":
         return sample_dir
-    tables = datasets.read(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    tables = datasets.read(_test_data("sf0.001"))
     return datasets.write(getattr(datasets, variant)(tables), tmp_path_factory.mktemp(variant))
 
 

@@ -1,6 +1,7 @@
 """Comparing results with what DuckDB or plain Python expects."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -32,6 +33,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def configured(spark, settings):
+    """Set session options for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
