@@ -60,11 +60,11 @@ def inferred_type(field: Column) -> Column:
     """Aggregate: empty, boolean, bigint, double or string, whichever first fits every value."""
     value = F.trim(field)
     fits = (
-        # Short, plain numbers are by far the commonest, and they need no trial cast.
-        F.when(value.rlike(r"^[0-9]{1,18}+(?:\.[0-9]*+)?\z"), F.when(value.contains("."), _DOUBLE).otherwise(_NUMBER))
+        # No number starts with a letter, and short, plain numbers need no trial cast.
+        F.when(value >= "A", F.when(F.lower(value).isin("true", "false"), _BOOLEAN).otherwise(0))
+        .when(value.rlike(r"^[0-9]{1,18}+(?:\.[0-9]*+)?\z"), F.when(value.contains("."), _DOUBLE).otherwise(_NUMBER))
         .when(parse_integer(value).isNotNull(), _NUMBER)
         .when(parse_number(value).isNotNull(), _DOUBLE)
-        .when(value.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
         .when(value.isNotNull(), 0)
     )
     shared = F.bit_and(fits)

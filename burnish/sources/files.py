@@ -1,32 +1,36 @@
 """Reading and writing one table as CSV, JSON or Parquet, chosen by the path's suffix.
 
-A path may be a file, a folder of part files with one schema, or a glob pattern.
+A path may be a file, a folder of part files, or a glob pattern. The files of one input may differ in
+the order of their CSV columns, or in being JSON arrays or JSON Lines; columns are matched by name.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burnish.functions.csv_text import inferred_type, null_if_csv_null, split_fields
+from burnish.functions.csv_text import inferred_type
 from burnish.operators.missing import null_non_finite
-from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, quoted, rewrite
+from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, present, rewrite
 from burnish.settings import Settings
-from burnish.storage import Scratch, Written, matching, require_replaceable, save
+from burnish.sources.text_layouts import OVERLONG, scan_csv, scan_json
+from burnish.storage import Scratch, Written, child, exists, replacing, save, staged
 
-_RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With any other line separator Spark would also rewrite the line breaks inside quoted values.
+_SUFFIXES = (".csv", ".json", ".jsonl", ".parquet")
 _LOSSLESS_CSV = {
-    **_RFC_4180,
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # With any other line separator Spark would also rewrite the line breaks inside quoted values.
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
-_IRREGULAR_RECORD = "_irregular_record"
-# How JSON starts when it maps each column to its values by row number.
-_COLUMN_LAYOUT = r'^\{"[^"]*": ?\{"0":'
 
 
 def suffix_of(path: str) -> str:
@@ -34,6 +38,16 @@ def suffix_of(path: str) -> str:
     return PurePosixPath(path).suffix.lower()
 
 
+def _format_of(spark: SparkSession, path: str) -> str:
+    """The path's own suffix, or else the one that the files of a folder share."""
+    if suffix_of(path) in _SUFFIXES:
+        return suffix_of(path)
+    inside = {suffix.removesuffix("l") for suffix in _SUFFIXES if exists(spark, child(path, f"[^_.]*{suffix}"))}
+    if len(inside) != 1:
+        raise ValueError(f"cannot read {suffix_of(path) or path}; use one of {', '.join(_SUFFIXES)}")
+    return inside.pop()
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -43,29 +57,33 @@ def read_table(
 ) -> DataFrame:
     """Read a table. With `positions`, add each row's _source_file and its _row_number there.
 
-    With `scratch`, CSV and JSON are parsed once and stored there, which pays off for a job that
-    takes several passes.
+    CSV and JSON types are inferred from all values, except for identifiers, phones and dates, which
+    stay text. With `scratch` they are parsed once and stored there, which pays off for a job that takes
+    several passes.
     """
-    path, suffix = str(path), suffix_of(path)
-    if not matching(spark, path):
+    path = str(path)
+    if not exists(spark, path):
         raise FileNotFoundError(f"no input at {path}")
 
-    def parsed(scan: DataFrame) -> DataFrame:
-        rows = _with_positions(scan) if positions else scan
-        if scratch is None or suffix == ".parquet" or not scan.columns:
-            return rows
-        # A file that cannot be split would otherwise leave every later pass to a single task.
-        is_lumpy = scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-        return scratch.stage(rows.hint("rebalance") if is_lumpy else rows).table
+    def combined(scans: Sequence[DataFrame]) -> DataFrame:
+        numbered = [_with_positions(scan) if positions else scan for scan in scans]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
-    if suffix == ".csv":
-        header, scan = _scan_csv(spark, path, settings)
-        return _typed_csv(parsed(scan), header) if header else spark.range(0).drop("id")
-    if suffix in (".json", ".jsonl"):
-        return parsed(_scan_json(spark, path, settings.encoding))
+    suffix = _format_of(spark, path)
     if suffix == ".parquet":
-        return parsed(spark.read.parquet(path))
-    raise ValueError(f"cannot read {suffix or 'a path without suffix'}; use .csv, .json, .jsonl or .parquet")
+        return combined([spark.read.parquet(path)])
+    header, scans = scan_csv(spark, path, settings) if suffix == ".csv" else scan_json(spark, path, settings)
+    if not header:
+        return spark.range(0).drop("id")
+    if suffix == ".csv":
+        return _typed_csv(combined(scans), header, settings, scratch)
+    return _parse_once(combined(scans), scratch).table if scratch else combined(scans)
+
+
+def _parse_once(rows: DataFrame, scratch: Scratch, figures: dict[str, Column] | None = None) -> Written:
+    # A file that cannot be split would otherwise leave every later pass to a single task.
+    is_lumpy = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return scratch.stage(rows.hint("rebalance") if is_lumpy else rows, figures)
 
 
 def _with_positions(scan: DataFrame) -> DataFrame:
@@ -80,65 +98,42 @@ def _with_positions(scan: DataFrame) -> DataFrame:
         }
     )
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(SOURCE_FILE).orderBy("_split"))
-    shifts = placed.groupBy(SOURCE_FILE, "_split").agg((rows_so_far - F.max("_place")).alias("_shift"))
+    # Stored, the shifts have a known size, so Spark can send them to the rows instead of shuffling the rows.
+    shifts = staged(placed.groupBy(SOURCE_FILE, "_split").agg((rows_so_far - F.max("_place")).alias("_shift")))
     numbered = placed.join(shifts, [SOURCE_FILE, "_split"], "left")
     return numbered.select(*map(column, scan.columns), SOURCE_FILE, F.expr("_place + _shift").alias(ROW_NUMBER))
 
 
-def _may_span_lines(spark: SparkSession, path: str, settings: Settings) -> bool:
-    """Whether a record may span lines. Only if none does can Spark split a file among tasks."""
-    if settings.csv_line_breaks is not None:
-        return settings.csv_line_breaks
-    if '"\n'.encode(settings.encoding) != b'"\n':
-        return True
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def _scan_csv(spark: SparkSession, path: str, settings: Settings) -> tuple[list[str], DataFrame]:
-    """The header as written, and a scan with a text column per field and the text of any record of another length."""
-    options = {**_RFC_4180, "encoding": settings.encoding, "multiLine": _may_span_lines(spark, path, settings)}
-    header = [name or "" for name in spark.read.options(**{**options, "header": False}).csv(path).first() or ()]
-    # Spark can check every file's header against ours only if the names can serve as a schema.
-    checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if checkable else [f"c{i}" for i in range(len(header))]
-    reader = spark.read.options(**options, enforceSchema=not checkable, columnNameOfCorruptRecord=_IRREGULAR_RECORD)
-    scan = reader.csv(path, ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR_RECORD]))
-    return header, rewrite(scan, names, null_if_csv_null)
-
-
-def _typed_csv(texts: DataFrame, header: list[str]) -> DataFrame:
-    """Give each field its header and the narrowest type of all its values. Overlong records raise."""
-    values = [column(name) for name in texts.columns[: len(header)]]
-    checked = texts.withColumn("_overlong", F.array_size(split_fields(F.col(_IRREGULAR_RECORD))) > len(header))
-    cells = checked.select("_overlong", F.posexplode(F.array(*values)))
-    findings = cells.groupBy("pos").agg(inferred_type(F.col("col")), F.count_if("_overlong"))
-    for index, kind, overlong in findings.collect():
-        if overlong:
-            raise ValueError(f"{overlong} records have more fields than the header")
-        if kind not in ("empty", "string"):
-            values[index] = F.trim(values[index]).cast(kind)
-    return texts.select(*[value.alias(name) for name, value in zip(header, values)], *texts.columns[len(header) + 1 :])
-
-
-def _scan_json(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read arrays of records, or JSON Lines, which unlike an array can be split among tasks."""
-    openings = spark.read.text(path).select(F.regexp_substr("value", F.lit(rf"{_COLUMN_LAYOUT}|[\[{{]")))
-    (opening,) = openings.dropna().first() or ("{",)
-    if opening not in ("[", "{"):
-        raise ValueError(f"{path} is an object of columns; export it as an array of records or as JSON Lines")
-    # Left to itself the parser recognises UTF-8 and skips a byte-order mark.
-    declared = {} if encoding.upper() in ("UTF-8", "UTF8") else {"encoding": encoding, "lineSep": "\n"}
-    return spark.read.options(multiLine=opening == "[", mode="FAILFAST", **declared).json(path)
+def _typed_csv(texts: DataFrame, header: Sequence[str], settings: Settings, scratch: Scratch | None) -> DataFrame:
+    """Give each field its header and the narrowest type of all its values, in one pass. Overlong records raise."""
+    fields = [column(str(place)) for place in range(len(header))]
+    # Every field has to be read, or Spark would not notice a record of another length.
+    kinds = [
+        F.when(F.count(field) >= 0, "string") if settings.is_verbatim(name) else inferred_type(field)
+        for name, field in zip(header, fields)
+    ]
+    figures = {"kinds": F.array(*kinds), "overlong": F.count_if(OVERLONG)}
+    if scratch:
+        stored = _parse_once(texts, scratch, figures)
+        texts, (kinds, overlong) = stored.table, stored.metrics.values()
+    else:
+        kinds, overlong = texts.agg(*figures.values()).first()
+    if overlong:
+        raise ValueError(f"{overlong} records have more fields than the header")
+    typed = [
+        (field if kind in ("empty", "string") else F.trim(field).cast(kind)).alias(name)
+        for name, field, kind in zip(header, fields, kinds)
+    ]
+    return texts.select(*typed, *([] if ROW_NUMBER in header else present(texts, [SOURCE_FILE, ROW_NUMBER])))
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> Written:
     """Replace `path` with RFC 4180 files, each with a header. Null and empty text both become an empty field."""
-    require_replaceable(df.sparkSession, path)
     nested = [field.name for field in df.schema if isinstance(field.dataType, _NESTED_TYPES)]
     flat, observation = rewrite(null_non_finite(df), nested, F.to_json), Observation()
-    writer = flat.observe(observation, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.options(**_LOSSLESS_CSV, encoding=encoding, emptyValue="").csv(path)
+    with replacing(df.sparkSession, path) as location:
+        writer = flat.observe(observation, F.count("*").alias("rows")).write
+        writer.options(**_LOSSLESS_CSV, encoding=encoding, emptyValue="").csv(location)
     reader = df.sparkSession.read.options(**_LOSSLESS_CSV, encoding=encoding, multiLine=True)
     return Written(path, reader.csv(path, flat.schema), observation.get["rows"], {})
 
