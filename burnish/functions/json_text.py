@@ -1,192 +1,123 @@
-"""Reading JSON text of unknown shape.
+"""Reading JSON text of unknown shape, strictly, with Spark's variant functions.
 
-These are Arrow UDFs because Spark's JSON functions accept trailing garbage, reject repeated
-keys and cannot descend to an unknown depth. Parsing here is strict, the last of repeated keys
-counts, and numbers keep the digits they were written with.
+Each document is parsed once, in the JVM. Only the few that Spark rejects or would alter are handed to
+`json_python`: those that are invalid, repeat a key, are unusually deep or large, or hold half a
+surrogate pair or an integer that Spark would spell differently.
 """
 
-import json
-import sys
-from collections.abc import Callable, Collection, Mapping, Sequence
-from json.encoder import encode_basestring_ascii as quote
-from typing import Any
+import uuid
+from collections.abc import Collection, Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-# The helpers travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from burnish.functions import json_python
+from burnish.functions.text import fold, string_array
 
+# Expressions cannot recurse, so this many levels of objects are written out.
+_UNROLLED_LEVELS = 4
+_OBJECT = "map<string,variant>"
+_HIGH_SURROGATE, _LOW_SURROGATE = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+_LONE_SURROGATE = f"{_HIGH_SURROGATE}(?!{_LOW_SURROGATE})|(?<!{_HIGH_SURROGATE}){_LOW_SURROGATE}"
+_RESPELLED_INTEGER = r":\s*+(?:-?[0-9]{19}|-0(?![.eE]))"
+_STRING_OR_KEY = r'"(?:[^"\\]++|\\.)*+":?'
 
-class _Integer(str):
-    """The text of a JSON number without fraction or exponent."""
 
+def _parse(text: Column, ddl: str) -> Column:
+    """The document as this type, or null.
 
-class _Fraction(str):
-    """The text of any other JSON number."""
-
-
-_KINDS = {str: "string", _Integer: "integer", _Fraction: "number", bool: "boolean", list: "array", type(None): "null"}
-_LITERALS = {True: "true", False: "false", None: "null"}
-
-
-def _reject(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _map_documents(text: Column, root: type, convert: Callable[[Any], Any], result_ddl: str) -> Column:
-    """`convert` applied to each valid document of the `root` type; null for any other text."""
-    result_type = T.DataType.fromDDL(result_ddl)
-    arrow_type = to_arrow_type(result_type)
-
-    @F.arrow_udf(result_type)
-    def read_json(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return pa.nulls(len(texts), arrow_type)
-        decode = json.JSONDecoder(parse_int=_Integer, parse_float=_Fraction, parse_constant=_reject).decode
-
-        def read(one: str):
-            try:
-                document = decode(one)
-                return convert(document) if type(document) is root else None
-            except (ValueError, RecursionError):
-                return None
-
-        return pa.array([read(one) if one else None for one in texts.to_pylist()], arrow_type)
-
-    return read_json(text)
+    Spark ignores whatever follows a document. So the text is put into an array before a marker, and
+    counts only if the marker comes back as the second element.
+    """
+    marker = uuid.uuid4().hex
+    is_altered = text.contains("\\u") & text.rlike(_LONE_SURROGATE) | text.rlike(_RESPELLED_INTEGER)
+    wrapped = F.try_parse_json(F.when(~is_altered, F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))))
 
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_variant_get(pair, "$[0]", ddl))
 
-def _storable(text: str) -> str:
-    """Escapes can spell half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return F.transform(F.array(wrapped), unwrap)[0]
 
 
-def _dump(value: Any) -> str:
-    kind = type(value)
-    if kind is dict:
-        return "{" + ",".join([f"{quote(key)}:{_dump(member)}" for key, member in value.items()]) + "}"
-    if kind is list:
-        return "[" + ",".join(map(_dump, value)) + "]"
-    return quote(value) if kind is str else _LITERALS.get(value, value)
+def _key_name(key: Column) -> Column:
+    return F.replace(fold(key), F.lit(" "), F.lit("_"))
 
 
-def _key_name(key: str) -> str:
-    return key.strip().lower().replace(" ", "_")
+def _kind(value: Column) -> Column:
+    scalars = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    items = F.try_variant_get(value, "$", "array<variant>")
+    only_strings = F.forall(items, lambda item: F.schema_of_variant(item) == "STRING")
+    of_array = F.expr("map(true, 'strings', false, 'array')")[only_strings]
+    return F.coalesce(scalars[F.schema_of_variant(value)], of_array, F.lit("number"))
 
 
-def leaf_name(path: Sequence[str]) -> str:
-    """A key path as a column name: trimmed, lower-cased, with underscores for dots and spaces."""
-    return _storable(_key_name("_".join(path)).replace(".", "_"))
+def _is_personal(path: Sequence[Column], value: Column, personal_keys: Collection[str]) -> Column:
+    def is_personal_key(quoted: Column) -> Column:
+        key = F.parse_json(F.rtrim(quoted, F.lit(":"))).cast("string")
+        return quoted.endswith(":") & _key_name(key).isin(*personal_keys)
 
+    if not personal_keys:
+        return F.lit(False)
+    array_text = F.to_json(F.try_variant_get(value, "$", "array<variant>"))
+    inside = F.exists(F.regexp_extract_all(array_text, F.lit(_STRING_OR_KEY), 0), is_personal_key)
+    return F.exists(F.array(*path), lambda key: _key_name(key).isin(*personal_keys)) | inside.eqNullSafe(True)
 
-def _remove_keys(value: Any, names: Collection[str]) -> tuple[int, int]:
-    """Delete the named members at every depth; return how many went and how many scalars are left."""
-    if type(value) not in (dict, list):
-        return 0, 1
-    unwanted = [key for key in value if _key_name(key) in names] if type(value) is dict else []
-    for key in unwanted:
-        del value[key]
-    counts = [_remove_keys(inner, names) for inner in (value.values() if type(value) is dict else value)]
-    return len(unwanted) + sum(removed for removed, _ in counts), sum(left for _, left in counts)
 
+def _leaves_below(members: Column, parents: Sequence[Column], personal_keys: Collection[str]) -> Column:
+    """The leaves of an object, whose keys Spark keeps in order. An object that lies too deep gives a null leaf."""
 
-def _leaves(members: dict, parents: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], Any]]:
-    """Every value that is not itself an object, with its key path, ordered by path."""
-    found = []
-    for key in sorted(members):
-        if type(value := members[key]) is dict:
-            found += _leaves(value, (*parents, key))
+    def of_member(member: Column) -> Column:
+        path, value = [*parents, member["key"]], member["value"]
+        name = F.replace(_key_name(F.concat_ws("_", *path)), F.lit("."), F.lit("_"))
+        leaf = F.struct(name, _kind(value), value.cast("string"), _is_personal(path, value, personal_keys))
+        inner = F.try_variant_get(value, "$", _OBJECT)
+        if len(path) < _UNROLLED_LEVELS:
+            below = _leaves_below(inner, path, personal_keys)
         else:
-            found.append(((*parents, key), value))
-    return found
+            below = F.when(inner.isNotNull(), F.array(F.lit(None)))
+        return F.coalesce(below, F.array(leaf).cast(json_python.LEAVES))
 
+    return F.flatten(F.transform(F.map_entries(members), of_member))
 
-def _kind(value: Any) -> str:
-    kind = _KINDS[type(value)]
-    if kind == "array" and all(type(item) is str for item in value):
-        return "strings"
-    return "number" if kind == "integer" and len(value) > 18 and abs(float(value)) >= 2**63 else kind
 
+def with_object_flags(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """Add a column for each named text: true if the whole text is one valid JSON object, else null."""
+    parsed = df.withColumns({name: _parse(text, _OBJECT).isNotNull() for name, text in texts.items()})
+    rejected = {name: json_python.is_object(F.when(~F.col(name), text)) for name, text in texts.items()}
+    return parsed.withColumns({name: F.col(name) | is_object for name, is_object in rejected.items()})
 
-def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one valid JSON object; never null."""
-    return _map_documents(text, dict, lambda _: True, "boolean").isNotNull()
 
+def with_leaves(df: DataFrame, output: str, text: Column, personal_keys: Collection[str] = ()) -> DataFrame:
+    """Add `output`: the leaves of a JSON object in the order of their key paths; null for any other text.
 
-def describe_leaves(text: Column, personal_keys: Collection[str] = ()) -> Column:
-    """The leaves of a JSON object, without their values.
-
-    Each has a `name` and a `kind`: string, integer (within 64 bits), number, boolean, strings
-    (an array of them), array or null. It is `shadowed` if a leaf with a smaller key path has the
-    same name, and `personal` if one of `personal_keys` lies above or inside it.
+    Each has a `name`, its `text`, and a `kind`: string, integer (within 64 bits), number, boolean, strings
+    (an array of them), array or null. It is `personal` if one of `personal_keys` lies above or inside it.
     """
-    personal_keys = frozenset(personal_keys)
-
-    def is_personal(path: tuple[str, ...], value: Any) -> bool:
-        return not personal_keys.isdisjoint(map(_key_name, path)) or _remove_keys(value, personal_keys)[0] > 0
-
-    def describe(document: dict) -> list[tuple]:
-        found, names = [], set()
-        for path, value in _leaves(document):
-            name = leaf_name(path)
-            found.append((name, _kind(value), name in names, bool(personal_keys) and is_personal(path, value)))
-            names.add(name)
-        return found
+    parsed = df.withColumn(output, _leaves_below(_parse(text, _OBJECT), [], personal_keys))
+    is_whole = F.forall(output, lambda leaf: leaf.isNotNull()).eqNullSafe(True)
+    from_python = json_python.leaves(F.when(~is_whole, text), personal_keys)
+    return parsed.withColumn(output, F.when(is_whole, F.col(output)).otherwise(from_python))
 
-    leaf = "struct<name: string, kind: string, shadowed: boolean, personal: boolean>"
-    return _map_documents(text, dict, describe, f"array<{leaf}>")
 
-
-def leaf_texts(text: Column, wanted: Mapping[str, Collection[str]]) -> Column:
-    """An array with the text of each `{leaf name: accepted kinds}`; null if it is absent or of another kind."""
-    places = {name: place for place, name in enumerate(wanted)}
-
-    def pick(document: dict) -> list[str | None]:
-        texts = [None] * len(places)
-        for path, value in reversed(_leaves(document)):
-            if (name := leaf_name(path)) in places:
-                as_text = _storable if type(value) is str else _dump
-                texts[places[name]] = as_text(value) if _kind(value) in wanted[name] else None
-        return texts
-
-    return _map_documents(text, dict, pick, "array<string>")
-
-
-def without_keys(text: Column, names: Collection[str]) -> Column:
-    """A JSON object less the named members at any depth, as (text, removed_count, value_count).
-
-    Keys are compared trimmed and lower-cased, with spaces read as underscores.
-    """
-    names = frozenset(names)
-
-    def scrub(document: dict) -> tuple[str, int, int]:
-        counts = _remove_keys(document, names)
-        return _dump(document), *counts
-
-    return _map_documents(text, dict, scrub, "struct<text: string, removed_count: int, value_count: int>")
-
-
-def json_records(text: Column, keys: Sequence[str], numeric_keys: Collection[str] = ()) -> Column:
-    """A JSON array of objects as (header, records): all of its keys, and the text of `keys` per object.
+def with_records(
+    df: DataFrame, output: str, text: Column, keys: Sequence[str], numeric_keys: Collection[str] = ()
+) -> DataFrame:
+    """Add `output`: a JSON array of objects as (header, records), with all its keys and the text of `keys` per object.
 
     Strings, booleans and integers give their text; other numbers do only under `numeric_keys`.
     """
 
-    def cell(key: str, value: Any) -> str | None:
-        if type(value) is str:
-            return _storable(value)
-        readable = type(value) in (bool, _Integer) or (type(value) is _Fraction and key in numeric_keys)
-        return _dump(value) if readable else None
-
-    def table(objects: list) -> tuple[list, list] | None:
-        if any(type(item) is not dict for item in objects):
-            return None
-        header = sorted(map(_storable, set().union(*objects)))
-        return header, [[cell(key, item.get(key)) for key in keys] for item in objects]
-
-    return _map_documents(text, list, table, "struct<header: array<string>, records: array<array<string>>>")
+    def cell(members: Column, key: Column) -> Column:
+        kind = F.schema_of_variant(members[key])
+        is_fraction = (kind == "DOUBLE") | kind.startswith("DECIMAL")
+        readable = kind.isin("STRING", "BOOLEAN", "BIGINT") | key.isin(*numeric_keys) & is_fraction
+        return F.when(readable, members[key].cast("string"))
+
+    objects = F.col(output)
+    # A failed cast of an element leaves a null in its place.
+    is_whole = F.forall(objects, lambda members: members.isNotNull()).eqNullSafe(True)
+    header = F.sort_array(F.array_distinct(F.flatten(F.transform(objects, lambda members: F.map_keys(members)))))
+    rows = F.transform(objects, lambda members: F.transform(string_array(keys), lambda key: cell(members, key)))
+    from_python = json_python.records(F.when(~is_whole, text), keys, numeric_keys)
+    table = F.when(is_whole, F.struct(header, rows).cast(json_python.TABLE)).otherwise(from_python)
+    return df.withColumn(output, _parse(text, f"array<{_OBJECT}>")).withColumn(output, table)

@@ -16,13 +16,12 @@ from burnish.session import shuffle_partitions
 _GROUP = ("_group_hash", "_group")
 _SLICES_PER_TASK = 4
 _FEWEST_SLICES = 32
-_MOST_SLICES = 8192
 _ROWS_WORTH_A_SLICE = 100_000
 _SAMPLED_ROWS_PER_SLICE = 16
 
 
 def _slice_count(df: DataFrame) -> int:
-    return min(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession), _MOST_SLICES)
+    return _SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
 
 
 def _struct(names: Sequence[str]) -> Column:
@@ -130,9 +129,11 @@ class OrderedGroups:
         number: str | None = None,
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
+        latest: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add a row `number` from 1, and named values of the `previous` and `following` row.
 
+        Values in `latest` are carried forward from the last row, this one included, in which they were not null.
         `df` is the table that the cuts were placed on, or any subset of its rows.
         """
         # The last key is always true. Without any, Spark would warn that all data goes to one task.
@@ -150,6 +151,12 @@ class OrderedGroups:
                 uncut[name] = shift(value).over(within)
                 carried[name] = shift(edge_value(boxed, _struct(self._order_by))).over(across)
                 corrected[name] = F.coalesce(shift(boxed).over(within), F.col("_carried")[name])["value"]
+        for name, value in (latest or {}).items():
+            uncut[name] = F.last(value, ignorenulls=True).over(within)
+            last_in_slice = F.max_by(value, F.when(value.isNotNull(), _struct(self._order_by)))
+            earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
+            carried[name] = F.last(last_in_slice, ignorenulls=True).over(earlier_slices)
+            corrected[name] = F.coalesce(uncut[name], F.col("_carried")[name])
 
         sliced = self._sliced(df)
         if self._cut_groups:

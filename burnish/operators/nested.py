@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnish.functions.headers import unique_names
-from burnish.functions.json_text import describe_leaves, is_json_object, leaf_name, leaf_texts, without_keys
-from burnish.functions.text import SPACE_CLASS, trim
+from burnish.functions.json_python import leaf_name, without_keys
+from burnish.functions.json_text import with_leaves, with_object_flags
+from burnish.functions.text import SPACE_CLASS, string_array, trim
 from burnish.schema import column, data_columns, present, quoted, text_columns
 from burnish.settings import PII_NAMES
 
-MAX_LEAF_COLUMNS = 10_000
-
 # For each column type: the leaf kinds it can hold, and SQL that converts a leaf's text.
 # An undeclared leaf gets the first type that holds all of its values; "text" holds any.
 _LEAF_TYPES = {
@@ -49,16 +48,17 @@ def detect_json_columns(df: DataFrame) -> list[str]:
 
 def json_column_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column, how many values there are, look like JSON objects and really are."""
+    candidates = {f"_object_{i}": F.when(_opens_object(name), trim(column(name))) for i, name in enumerate(columns)}
     figures = [
         F.struct(
             F.lit(name).alias("field_name"),
             F.count(column(name)).alias("filled_count"),
             F.count_if(_opens_object(name)).alias("brace_count"),
-            F.count_if(is_json_object(F.when(_opens_object(name), trim(column(name))))).alias("object_count"),
+            F.count_if(flag).alias("object_count"),
         )
-        for name in columns
+        for name, flag in zip(columns, candidates)
     ]
-    report = df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    report = with_object_flags(df, candidates).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
     return report.withColumn("is_json", F.col("brace_count") > 0)
 
 
@@ -74,10 +74,11 @@ def leaf_catalog(df: DataFrame, name: str, row_id: str) -> DataFrame:
         json_type = F.when(kind == "integer", "number").when(kind == "strings", "array").otherwise(kind)
         return F.struct(leaf["name"].alias("name"), json_type.alias("json_type"))
 
-    leaves = F.array_distinct(F.transform(describe_leaves(_json_text(df, name)), with_json_type))
+    leaves = F.array_distinct(F.transform("_leaves", with_json_type))
     leaf_name_column = F.concat(F.lit(f"{name}_"), "name").alias("leaf_name")
     return (
-        df.select(column(row_id).alias("row_id"), F.inline(leaves))
+        with_leaves(df, "_leaves", _json_text(df, name))
+        .select(column(row_id).alias("row_id"), F.inline(leaves))
         .groupBy(leaf_name_column, "json_type")
         .agg(
             F.count("*").alias("row_count"),
@@ -90,18 +91,19 @@ def leaf_catalog(df: DataFrame, name: str, row_id: str) -> DataFrame:
 def discover_leaves(df: DataFrame, name: str, min_filled: int = 0, personal_keys: Collection[str] = ()) -> list[Leaf]:
     """The leaves of a JSON column that have a value in at least `min_filled` rows, judged on all rows."""
     kind = F.nullif("kind", F.lit("null"))
+    # Of several leaves with one name, that with the smallest key path counts.
+    unshadowed = F.filter("_leaves", lambda leaf, place: F.array_position("_names", leaf["name"]) == place + 1)
     found = (
-        df.select(F.inline(describe_leaves(_json_text(df, name), personal_keys)))
-        .where("NOT shadowed")
+        with_leaves(df, "_leaves", _json_text(df, name), personal_keys)
+        .withColumn("_names", F.col("_leaves.name"))
+        .select(F.inline(unshadowed))
         .groupBy("name", "kind", "personal")
         .agg(F.count(kind).alias("filled"))
         .groupBy("name")
         .agg(F.collect_set(kind), F.bool_or("personal"), F.sum("filled").alias("filled"))
         .where(F.col("filled") >= min_filled)
-        .take(MAX_LEAF_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_LEAF_COLUMNS:
-        raise ValueError(f"{name} has over {MAX_LEAF_COLUMNS} leaves, too many for one table; see leaf_catalog")
     return [
         Leaf(leaf, next(t for t, (holds, _) in _LEAF_TYPES.items() if set(kinds) <= set(holds)), personal)
         for leaf, kinds, personal, _ in sorted(found)
@@ -117,11 +119,19 @@ def add_leaves(df: DataFrame, name: str, leaves: Sequence[Leaf]) -> DataFrame:
     """Add a column per leaf. It is null where the leaf is absent or of another type."""
     if not leaves:
         return df
-    texts = leaf_texts(_json_text(df, name), {leaf.name: _LEAF_TYPES[leaf.type][0] for leaf in leaves})
-    outputs = leaf_columns(df, name, [leaf.name for leaf in leaves])
-    values = [_LEAF_TYPES[leaf.type][1].format(f"get(_texts, {i})") for i, leaf in enumerate(leaves)]
-    named = [f"{value} AS {quoted(output)}" for value, output in zip(values, outputs)]
-    return df.withColumn("_texts", texts).selectExpr("*", *named).drop("_texts")
+
+    def first_called(wanted: Column) -> Column:
+        return F.get("_leaves", F.array_position("_names", wanted).cast("int") - 1)
+
+    named = []
+    for i, (leaf, output) in enumerate(zip(leaves, leaf_columns(df, name, [leaf.name for leaf in leaves]))):
+        kinds, conversion = _LEAF_TYPES[leaf.type]
+        text = f"if(_found[{i}].kind IN ({', '.join(map(repr, kinds))}), _found[{i}].text, NULL)"
+        named.append(f"{conversion.format(text)} AS {quoted(output)}")
+    parsed = with_leaves(df, "_leaves", _json_text(df, name)).withColumn("_names", F.col("_leaves.name"))
+    found = F.when(F.col("_names").isNotNull(), F.transform(string_array(leaf.name for leaf in leaves), first_called))
+    # A generator keeps later filters from being pushed below the parsing, which would repeat it.
+    return parsed.withColumn("_found", F.explode_outer(F.array(found))).selectExpr(*map(quoted, df.columns), *named)
 
 
 def flatten_json(df: DataFrame, name: str, types: Mapping[str, str] | None = None) -> DataFrame:

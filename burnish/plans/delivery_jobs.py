@@ -19,7 +19,7 @@ from burnish.session import together
 from burnish.settings import Settings
 from burnish.sources import deliveries
 from burnish.sources.files import output_location, write_csv, write_table
-from burnish.storage import Written, refuse_to_replace, save
+from burnish.storage import Scratch, Written, refuse_to_replace, save
 
 logger = logging.getLogger(__name__)
 
@@ -88,10 +88,9 @@ def _other_places(known: Sequence[str]) -> Column:
     return F.map_from_entries(F.sort_array(F.filter(places, lambda place: ~place["name"].isin(*known))))
 
 
-def _bronze_rows(files: DataFrame, settings: Settings) -> DataFrame:
+def _bronze_rows(chunks: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
     known = list(dict.fromkeys([*settings.declared_columns, *OPTIONAL_COLUMNS]))
-    parsed = deliveries.parse_csv_balanced(files)
-    named = deliveries.with_column_names(parsed, settings.column_aliases).withColumn("_others", _other_places(known))
+    named = chunks.join(headers, "file_id").withColumn("_others", _other_places(known))
     texts = F.transform_values("_others", lambda _, index: repair(null_if_csv_null(F.get("fields", index))))
     others = F.transform_values(texts, lambda _, text: null_if_token(text, settings.null_tokens, is_trimmed=True))
     rows = deliveries.csv_columns(named, F.col("final_name"), known).select(
@@ -105,17 +104,25 @@ def _bronze_rows(files: DataFrame, settings: Settings) -> DataFrame:
     return add_row_hash(stamped, deliveries.ROW_IDS)
 
 
-def land_deliveries(files: DataFrame, output_path: str, settings: Settings = Settings()) -> Landing:
+def land_deliveries(
+    files: DataFrame, output_path: str, settings: Settings = Settings(), aliases: DataFrame | None = None
+) -> Landing:
     """Write every record of every readable CSV file to one bronze table, standardised and with lineage.
 
     Known columns get their canonical names. All others go into the map other_columns, so that a
-    sender's new header is kept without changing the table's schema.
+    sender's new header is kept without changing the table's schema. A table of `aliases` replaces
+    those of the settings.
     """
-    bronze, unreadable = together(
-        files.sparkSession,
-        lambda: save(_bronze_rows(files, settings), output_path),
-        lambda: report_rejects(deliveries.unreadable(deliveries.parse_csv(files)), rejects_path(output_path)),
-    )
+    spark = files.sparkSession
+    aliases = deliveries.alias_table(spark, settings.column_aliases) if aliases is None else aliases
+    with Scratch(spark) as scratch:
+        chunks = scratch.stage(deliveries.in_chunks(deliveries.parse_csv(files))).table
+        headers = scratch.stage(deliveries.canonical_headers(chunks.where("rows_before = 0"), aliases)).table
+        bronze, unreadable = together(
+            spark,
+            lambda: save(_bronze_rows(chunks, headers, settings), output_path),
+            lambda: report_rejects(deliveries.unreadable(chunks), rejects_path(output_path)),
+        )
     return Landing(bronze, unreadable)
 
 

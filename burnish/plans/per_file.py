@@ -1,95 +1,115 @@
 """The default job on each CSV delivery separately, as one Spark job rather than one per file.
 
-Statistics are windows over the file, so millions of files are cleaned with one shuffle. The
-few files that are too large a share for one task go through the whole-table job instead.
+Statistics are partial aggregates by file that are stored and joined back to the rows. One plan serves
+millions of small files and a single dominant one alike, and no task holds a whole file's rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import finite
-from burnish.functions.text import string_array
-from burnish.operators.casting import cast_values
+from burnish.operators.casting import cast_within_groups
 from burnish.operators.columns import remove_pii_columns
 from burnish.operators.duplicates import drop_duplicate_rows
 from burnish.operators.enrichment import add_age_bucket, add_tenure, reaches
+from burnish.operators.groups import number_rows
 from burnish.operators.outliers import clamp
 from burnish.operators.text import normalize_country, normalize_email, trim_text
-from burnish.plans.cleaning import CleaningJob
-from burnish.schema import column, numeric_columns, rewrite, text_columns
+from burnish.schema import column, numeric_columns, text_columns
+from burnish.session import together
 from burnish.settings import Settings
 from burnish.sources import deliveries
 from burnish.sources.keyed_table import KeyedTable
-from burnish.storage import Scratch, Written, child, save
+from burnish.storage import Scratch, child, save
 
-# A file is large if it has more rows than this and is among the few that dominate a run.
-ROWS_PER_TASK = 250_000
-MOST_LARGE_FILES = 32
+_FILE_COLUMN = ["file_id", "name"]
 
 
-def _file() -> WindowSpec:
-    return Window.partitionBy("file_id")
-
-
-def _null_sparse_columns(rows: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
+def _null_sparse_columns(rows: DataFrame, columns: Sequence[str], threshold: float, scratch: Scratch) -> DataFrame:
     """All files share one schema, so a column that a file drops is nulled and named in _dropped."""
-    shares = {name: F.avg(column(name).isNull().cast("double")).over(_file()) for name in columns}
+    shares = {name: F.avg(column(name).isNull().cast("double")) for name in columns}
     names = [F.when((share > threshold) | (share == 1), name) for name, share in shares.items()]
-    marked = rows.withColumn("_dropped", F.array_compact(F.array(*names)))
-    return marked.withColumns({name: F.when(~F.array_contains("_dropped", name), column(name)) for name in columns})
+    dropped = scratch.stage(rows.groupBy("file_id").agg(F.array_compact(F.array(*names)).alias("_dropped"))).table
+    kept = {name: F.when(~F.array_contains("_dropped", name), column(name)) for name in columns}
+    return rows.join(dropped, "file_id").withColumns(kept)
 
 
-def _repair(rows: DataFrame, settings: Settings) -> DataFrame:
-    skipped = [*deliveries.ROW_IDS, *settings.identifiers]
-    numbers = numeric_columns(rows, skipped)
-
-    def clip(value: Column) -> Column:
-        mean = F.avg(value).over(_file())
-        reach = F.nullif(F.stddev_samp(value).over(_file()), F.lit(0.0)) * settings.outlier_deviations
-        return clamp(value, finite(mean - reach), finite(mean + reach))
-
-    fills = {name: F.median(column(name)).over(_file()) for name in numbers}
-    fills |= {name: F.mode(column(name), deterministic=True).over(_file()) for name in text_columns(rows, skipped)}
-    return rewrite(rows, numbers, clip).withColumns({n: F.coalesce(column(n), fill) for n, fill in fills.items()})
-
-
-def clean_each_file(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Apply the default steps to (file_id, row_no, declared text columns), with one shuffle by file."""
-    columns = settings.declared_columns
-    dense = _null_sparse_columns(rows, columns, settings.missing_threshold)
-    keys = ["file_id", "_dropped", *(settings.duplicate_keys or columns)]
-    first = drop_duplicate_rows(dense.select(*deliveries.ROW_IDS, "_dropped", *map(column, columns)), keys, ["row_no"])
-    typed = cast_values(normalize_email(trim_text(first, columns)), settings.column_types, settings.date_formats)
-    repaired = _repair(remove_pii_columns(typed, settings.extra_pii_columns), settings)
-    enriched = add_age_bucket(add_tenure(normalize_country(repaired), settings.as_of))
-    if settings.value_column not in enriched.columns:
-        return enriched
-    value = column(settings.value_column)
-    is_high = reaches(value, F.percentile(value, settings.high_value_percentile).over(_file()))
-    return enriched.withColumn("is_high_value", F.when(~F.array_contains("_dropped", settings.value_column), is_high))
+def _cells(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+    """(file_id, row_no, name, value) for each of the columns."""
+    values = F.create_map(*[part for name in columns for part in (F.lit(name), column(name).cast(value_type))])
+    return rows.select(*deliveries.ROW_IDS, F.explode(values.cast(f"map<string,{value_type}>")).alias("name", "value"))
+
+
+def _by_name(figures: DataFrame, output: str) -> DataFrame:
+    """One row per file, with a map from each column's name to its figure."""
+    return figures.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "figure"))).alias(output))
 
 
-def _clean_large_file(rows: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
-    """The same steps on one file, with its rows and statistics spread over the cluster."""
-    job = CleaningJob(replace(settings, row_ids=deliveries.ROW_IDS), skip_validation=True)
-    cleaned, _ = job.clean_table(rows.select(*deliveries.ROW_IDS, *map(column, settings.declared_columns)), scratch)
-    dropped = [name for name in settings.declared_columns if name not in cleaned.columns]
-    return cleaned.withColumn("_dropped", string_array(dropped))
+def _commonest_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = _cells(rows, columns, "string").dropna().groupBy(*_FILE_COLUMN, "value").count()
+    return _by_name(counts.groupBy(_FILE_COLUMN).agg(F.expr("min_by(value, (-count, value)) AS figure")), "_texts")
 
 
-def _clean_landed(landed: Written, settings: Settings, scratch: Scratch) -> DataFrame:
-    rows, settings = landed.table.where(F.col("status") == deliveries.PASSED), settings.with_run_time()
-    most_rows = max(ROWS_PER_TASK, landed.rows // MOST_LARGE_FILES)
-    is_large = F.col("record_count") > most_rows
-    parts = [clean_each_file(rows.where(~is_large), settings)]
-    if (landed.metrics["largest"] or 0) > most_rows:
-        for (file_id,) in rows.where(is_large).select("file_id").distinct().collect():
-            parts.append(_clean_large_file(rows.where(F.col("file_id") == file_id), settings, scratch))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+def _number_figures(rows: DataFrame, columns: Sequence[str], settings: Settings, scratch: Scratch) -> DataFrame:
+    """Clipping bounds, the median after clipping and the percentile after filling, from one ranking of the values."""
+    cells, value = _cells(rows, columns, "double"), F.col("value")
+    reach = F.nullif(F.stddev_samp(value), F.lit(0.0)) * settings.outlier_deviations
+    bounds = [finite(F.avg(value) + side * reach).alias(name) for name, side in (("lower", -1), ("upper", 1))]
+    moments = cells.groupBy(_FILE_COLUMN).agg(F.count("*").alias("rows"), F.count(value).alias("known"), *bounds)
+    stored, ranked = together(
+        rows.sparkSession,
+        lambda: scratch.stage(moments).table,
+        lambda: number_rows(cells.dropna(), "rank", ["value", "row_no"], _FILE_COLUMN),
+    )
+
+    def clipped_where(condition: Column) -> Column:
+        return F.max(F.when(condition, clamp(value, F.col("lower"), F.col("upper"))))
+
+    # Filling inserts a block of medians in the middle, which moves the upper half of the values up.
+    place, known = F.col("rank") - 1, F.col("known")
+    filled_place = F.when(place < F.floor(known / 2), place).otherwise(place + F.col("rows") - known)
+    median = clipped_where(place == F.floor((known - 1) / 2)) / 2 + clipped_where(place == F.floor(known / 2)) / 2
+    position = (F.col("rows") - 1) * Decimal(str(settings.high_value_percentile))
+    below, above = (F.coalesce(clipped_where(filled_place == edge(position)), median) for edge in (F.floor, F.ceil))
+    threshold = below + (above - below) * (position % 1).cast("double")
+    figure = F.struct("lower", "upper", median.alias("median"), threshold.alias("threshold")).alias("figure")
+    return _by_name(ranked.join(stored, _FILE_COLUMN).groupBy(stored.columns).agg(figure), "_numbers")
+
+
+def _repair(rows: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """Clip and fill. The figures of each file's numeric columns stay in _numbers."""
+    skipped = [*deliveries.ROW_IDS, *settings.identifiers]
+    numbers, texts = numeric_columns(rows, skipped), text_columns(rows, skipped)
+    of_numbers, of_texts = together(
+        rows.sparkSession,
+        lambda: scratch.stage(_number_figures(rows, numbers, settings, scratch)).table,
+        lambda: scratch.stage(_commonest_texts(rows, texts)).table,
+    )
+    repairs = {name: F.coalesce(column(name), F.col("_texts")[name]) for name in texts}
+    for name in numbers:
+        figures = F.col("_numbers")[name]
+        repairs[name] = F.coalesce(clamp(column(name), figures["lower"], figures["upper"]), figures["median"])
+    with_figures = rows.join(of_numbers, "file_id", "left").join(of_texts, "file_id", "left")
+    return with_figures.withColumns(repairs).drop("_texts")
+
+
+def clean_each_file(rows: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """Apply the default steps to stored rows of (file_id, row_no, declared text columns), file by file."""
+    columns, settings = settings.declared_columns, settings.with_run_time()
+    declared = rows.select(*deliveries.ROW_IDS, *map(column, columns))
+    dense = _null_sparse_columns(declared, columns, settings.missing_threshold, scratch)
+    first = drop_duplicate_rows(dense, ["file_id", "_dropped", *(settings.duplicate_keys or columns)], ["row_no"])
+    tidy = remove_pii_columns(normalize_email(trim_text(first, columns)), settings.extra_pii_columns)
+    typed = cast_within_groups(tidy, ["file_id"], "row_no", settings.column_types, settings.date_formats)
+    repaired = _repair(scratch.stage(typed).table, settings, scratch)
+    enriched = add_age_bucket(add_tenure(normalize_country(repaired), settings.as_of))
+    if (name := settings.value_column) in enriched.columns:
+        is_high = reaches(column(name), F.col("_numbers")[name]["threshold"])
+        enriched = enriched.withColumn("is_high_value", F.when(~F.array_contains("_dropped", name), is_high))
+    return enriched.drop("_numbers")
 
 
 class CleanedFiles:
@@ -110,8 +130,9 @@ class CleanedFiles:
         if batch and not redo:
             files = files.join(self.run_records(), "file_id", "left_anti")
         with Scratch(self._spark) as scratch:
-            landed = scratch.stage(deliveries.gated_rows(files, "csv", settings), {"largest": F.max("row_no")})
-            cleaned = save(_clean_landed(landed, settings, scratch), child(self._rows_path, f"batch={batch}")).table
+            landed = scratch.stage(deliveries.gated_rows(files, "csv", settings))
+            rows = clean_each_file(landed.table.where(F.col("status") == deliveries.PASSED), settings, scratch)
+            cleaned = save(rows, child(self._rows_path, f"batch={batch}")).table
             outcomes = cleaned.groupBy("file_id", F.col("_dropped").alias("dropped_columns")).agg(
                 F.count("*").alias("output_rows")
             )

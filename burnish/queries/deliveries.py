@@ -1,8 +1,9 @@
 """Delivered files: checking, reading, landing and cleaning them, and writing CSV in turn."""
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnish.plans.cleaning import CleaningJob
 from burnish.plans.delivery_jobs import OPTIONAL_COLUMNS, clean_deliveries, land_deliveries, report_rejects
@@ -10,21 +11,20 @@ from burnish.plans.per_file import CleanedFiles
 from burnish.queries.inputs import CLEAN_CUSTOMER, DELIVERIES, ENRICHMENT
 from burnish.queries.jobs import written_rows
 from burnish.schema import conform
-from burnish.session import together
 from burnish.sources import deliveries
 from burnish.sources.files import write_csv
-from burnish.sources.tables import alias_mapping, load, load_spread
-from burnish.storage import child, new_folder
+from burnish.sources.tables import load
+from burnish.storage import child, new_folder, staged
 
 _CLEAN_ROW = f"file_id bigint, row_no bigint, {CLEAN_CUSTOMER}, {ENRICHMENT}"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.from_landing_table(load_spread(spark, data_dir, "landing_files"))
+    return deliveries.from_landing_table(load(spark, data_dir, "landing_files"))
 
 
-def _aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return alias_mapping(load(spark, data_dir, "header_aliases"))
+def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "header_aliases")
 
 
 def _by_file_no(df: DataFrame) -> DataFrame:
@@ -36,27 +36,29 @@ def landing_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_file_no(deliveries.gate(_files(spark, data_dir)))
 
 
+def _reporting_unreadable(spark: SparkSession, parsed: DataFrame, rows_of: Callable[..., DataFrame]) -> DataFrame:
+    """Parse once. An unreadable file leaves one row without a record, from which it is reported."""
+    chunks = deliveries.in_chunks(parsed).withColumn("_readable", F.isnotnull("header"))
+    landed = staged(rows_of(chunks, keep_empty=True))
+    unreadable = landed.where("NOT _readable").select("file_id", "file_name", "source_system")
+    report_rejects(unreadable, new_folder(spark, "unreadable"))
+    return _by_file_no(landed.dropna(subset=["row_no"]).select(*deliveries.ROW_IDS, *DELIVERIES.declared_columns))
+
+
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV deliveries in the declared columns, as text. Unreadable files are reported."""
-    files = _files(spark, data_dir)
-    parsed, _ = together(
-        spark,
-        lambda: deliveries.parse_csv_balanced(files),
-        lambda: report_rejects(deliveries.unreadable(deliveries.parse_csv(files)), new_folder(spark, "unreadable")),
-    )
-    return _by_file_no(deliveries.csv_rows(parsed).select(*deliveries.ROW_IDS, *DELIVERIES.declared_columns))
+    return _reporting_unreadable(spark, deliveries.parse_csv(_files(spark, data_dir)), deliveries.csv_rows)
 
 
 def read_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all JSON deliveries in the declared columns. Unreadable files are reported."""
-    parsed = deliveries.parse_json(_files(spark, data_dir))
-    report_rejects(deliveries.unreadable(parsed), new_folder(spark, "unreadable"))
-    return _by_file_no(deliveries.json_rows(parsed).select(*deliveries.ROW_IDS, *DELIVERIES.declared_columns))
+    return _reporting_unreadable(spark, deliveries.parse_json(_files(spark, data_dir)), deliveries.json_rows)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of each CSV delivery, inferred from all of its values."""
-    return _by_file_no(deliveries.infer_column_types(deliveries.parse_csv_balanced(_files(spark, data_dir))))
+    chunks = deliveries.in_chunks(deliveries.parse_csv(_files(spark, data_dir)))
+    return _by_file_no(deliveries.infer_column_types(chunks))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +75,14 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV deliveries with differing headers, landed in one bronze table under canonical names."""
-    settings = replace(DELIVERIES, column_aliases=_aliases(spark, data_dir))
-    landing = land_deliveries(_files(spark, data_dir), child(new_folder(spark, "layers"), "bronze"), settings)
+    output_path = child(new_folder(spark, "layers"), "bronze")
+    landing = land_deliveries(_files(spark, data_dir), output_path, DELIVERIES, _aliases(spark, data_dir))
     return landing.bronze.table.selectExpr(
         "file_id AS file_no",
         "row_no",
         "_source_file AS source_file",
         "_source_system AS source_system",
-        *settings.declared_columns,
+        *DELIVERIES.declared_columns,
         *OPTIONAL_COLUMNS,
     )
 

@@ -6,7 +6,6 @@ unreadable. Files are parsed where they are scanned, and a bad file affects only
 """
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +19,19 @@ from burnish.functions.csv_text import (
     split_records,
 )
 from burnish.functions.dates import utc_wall_clock
-from burnish.functions.headers import alias_header, clean_header, unique_header
-from burnish.functions.json_text import json_records
+from burnish.functions.headers import clean_header, unique_header
+from burnish.functions.json_text import with_records
 from burnish.functions.numbers import parse_number
 from burnish.functions.text import string_array
 from burnish.operators.groups import OrderedGroups
 from burnish.schema import rewrite, small_table
-from burnish.settings import REQUIRED_COLUMNS, Settings
-from burnish.storage import staged
+from burnish.settings import INTEGER_TYPES, REQUIRED_COLUMNS, Settings
+from burnish.storage import hidden_files, listed_files, staged
 
 PASSED = "passed"
 ROW_IDS = ("file_id", "row_no")
 GATE_COLUMNS = ("file_id", "file_name", "status", "absent_columns", "record_count")
 
-LARGE_FILE_BYTES = 8 * 2**20
 RECORDS_PER_CHUNK = 5000
 
 
@@ -45,13 +43,16 @@ def from_landing_table(landing_files: DataFrame) -> DataFrame:
 def from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries from the files in and below a folder.
 
-    A file's id is its path and its sender is the folder it lies in. Bytes that are not UTF-8
-    make it unreadable. Names that start with a dot or an underscore are hidden from Spark.
+    A file's id is its path and its sender is the folder it lies in. Every file gets a row, but some have
+    no text and so count as unreadable: those that are not UTF-8, those too large for one value (clean
+    them by path instead), and CSV or JSON files that a leading dot or underscore hides from Spark.
     """
     scan = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    # The scan passes over files of zero bytes, but they are in its listing and must be reported.
-    listed = small_table(spark, [[unquote(uri).replace(":///", ":/", 1)] for uri in scan.inputFiles()], "path string")
-    files = scan.unionByName(listed.join(scan, "path", "left_anti"), allowMissingColumns=True)
+    readable = scan.where(F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    # The scan also passes over files of zero bytes, but they are in its listing.
+    skipped = listed_files(scan).join(readable, "path", "left_anti")
+    hidden = [[path] for path in hidden_files(spark, folder) if path.lower().endswith((".csv", ".json"))]
+    files = readable.unionByName(skipped.union(small_table(spark, hidden, "path string")), allowMissingColumns=True)
     parts = F.split("path", "/")
     return files.select(
         F.col("path").alias("file_id"),
@@ -91,29 +92,29 @@ def parse_csv(files: DataFrame) -> DataFrame:
     return _parse_as_csv(files.where(has_format("csv"))).drop("file_text")
 
 
-def parse_csv_balanced(files: DataFrame) -> DataFrame:
-    """`parse_csv` for work on each record.
+def in_chunks(parsed: DataFrame) -> DataFrame:
+    """Deal the records of parsed files out among tasks, so that only parsing a file is left to a single one.
 
-    If any file is large, the records are dealt out in chunks, each with the number of
-    `rows_before` it in its file. Only finding the line ends is then left to a single task.
+    Each chunk has the number of `rows_before` it in its file. Every file, readable or not, has a first chunk.
     """
-    parsed = parse_csv(files)
-    if files.where(has_format("csv") & (F.octet_length("file_text") > LARGE_FILE_BYTES)).isEmpty():
-        return parsed
 
     def chunk(start: Column) -> Column:
         return F.struct(start.alias("rows_before"), F.slice("records", start + 1, RECORDS_PER_CHUNK).alias("records"))
 
-    starts = F.sequence(F.lit(0), F.array_size("records"), F.lit(RECORDS_PER_CHUNK))
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("records") - 1, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
     chunks = parsed.select(*parsed.drop("records").columns, F.inline(F.transform(starts, chunk)))
-    return chunks.hint("rebalance", "file_id", "rows_before")
+    return chunks.repartition("file_id", "rows_before")
+
+
+def _number_columns(settings: Settings) -> list[str]:
+    return settings.columns_declared_as(*INTEGER_TYPES, "float", "double")
 
 
 def parse_json(files: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Parse the JSON files, each an array of objects, keeping the values of the declared columns."""
-    numbers = settings.columns_declared_as("bigint", "double")
-    parsed = json_records(F.col("file_text"), settings.declared_columns, numbers)
-    return _with_fields_of(_without_mark(files.where(has_format("json"))), parsed).drop("file_text")
+    texts = _without_mark(files.where(has_format("json")))
+    parsed = with_records(texts, "_json", F.col("file_text"), settings.declared_columns, _number_columns(settings))
+    return _with_fields_of(parsed, F.col("_json")).drop("file_text", "_json")
 
 
 def with_status(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -135,7 +136,7 @@ def with_status(parsed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 
 def gate(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The status of every file, whatever its format, from one scan."""
-    both = _parse_as_csv(files).withColumn("_json", json_records(F.when(has_format("json"), F.col("file_text")), ()))
+    both = with_records(_parse_as_csv(files), "_json", F.when(has_format("json"), F.col("file_text")), ())
     either = {name: F.coalesce(name, F.col("_json")[name].cast("array<string>")) for name in ("header", "records")}
     return with_status(both.withColumns(either), required).select(*GATE_COLUMNS)
 
@@ -172,7 +173,7 @@ def json_rows(parsed: DataFrame, settings: Settings = Settings(), keep_empty: bo
     """The records of parsed JSON files in the declared columns: numbers as double, the rest as text."""
     values = {name: F.get("record", i) for i, name in enumerate(settings.declared_columns)}
     rows = _one_row_per_record(parsed, keep_empty).withColumns(values).drop("record")
-    return rewrite(rows, settings.columns_declared_as("bigint", "double"), parse_number)
+    return rewrite(rows, _number_columns(settings), parse_number)
 
 
 def gated_rows(files: DataFrame, file_format: str, settings: Settings = Settings()) -> DataFrame:
@@ -180,7 +181,7 @@ def gated_rows(files: DataFrame, file_format: str, settings: Settings = Settings
     parse, rows = {"csv": (parse_csv, csv_rows), "json": (lambda f: parse_json(f, settings), json_rows)}[file_format]
     checked = with_status(parse(files), settings.required_columns)
     admitted = checked.withColumn("records", F.when(F.col("status") == PASSED, F.col("records")))
-    return rows(admitted, settings, keep_empty=True).drop("source_system", "delivered_at")
+    return rows(in_chunks(admitted), settings, keep_empty=True).drop("source_system", "delivered_at")
 
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:
@@ -194,26 +195,32 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_column_names(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Add each header as arrays of cleaned, unique and finally aliased names."""
-    return (
-        parsed.withColumn("clean_name", clean_header(F.col("header")))
-        .withColumn("unique_name", unique_header(F.col("clean_name")))
-        .withColumn("final_name", alias_header(F.col("unique_name"), aliases))
-    )
+def alias_table(spark: SparkSession, aliases: Mapping[str, str]) -> DataFrame:
+    """An alias table from `{source name: canonical name}`."""
+    return small_table(spark, aliases.items(), "source_name string, canonical_name string")
+
+
+def header_catalog(parsed: DataFrame, aliases: DataFrame, *carried: str) -> DataFrame:
+    """One row per CSV file and column, from the header as delivered to its canonical name. Aliases never chain."""
+    cleaned = parsed.withColumn("clean_name", clean_header(F.col("header")))
+    named = cleaned.withColumn("unique_name", unique_header(F.col("clean_name")))
+    stages = F.arrays_zip(F.col("header").alias("header_text"), "clean_name", "unique_name")
+    columns = named.select("file_id", *carried, F.posexplode(stages))
+    aliased = columns.join(aliases, F.col("col.unique_name") == F.col("source_name"), "left")
+    final_name = F.coalesce("canonical_name", "col.unique_name").alias("final_name")
+    return aliased.select("file_id", *carried, (F.col("pos") + 1).alias("column_no"), "col.*", final_name)
 
 
-def header_catalog(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """One row per CSV file and column, from the header as delivered to its canonical name."""
-    stages = F.arrays_zip(F.col("header").alias("header_text"), "clean_name", "unique_name", "final_name")
-    columns = with_column_names(parsed, aliases).select("file_id", F.posexplode(stages))
-    return columns.select("file_id", (F.col("pos") + 1).alias("column_no"), "col.*")
+def canonical_headers(parsed: DataFrame, aliases: DataFrame, *carried: str) -> DataFrame:
+    """One row per readable CSV file, with `final_name`: the canonical names of its columns, in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "final_name")))
+    by_file = header_catalog(parsed, aliases, *carried).groupBy("file_id", *carried)
+    return by_file.agg(in_order["final_name"].alias("final_name"))
 
 
-def header_changes(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def header_changes(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     """The canonical columns that each readable file adds to or removes from its sender's previous one."""
-    named = with_column_names(parsed.where(F.col("header").isNotNull()), aliases)
-    headers = staged(named.select("file_id", "source_system", "delivered_at", "final_name"))
+    headers = staged(canonical_headers(parsed, aliases, "source_system", "delivered_at"))
     senders = OrderedGroups(headers, ["source_system"], ["delivered_at", "file_id"])
     pairs = senders.annotate(headers, previous={"previous": F.struct("file_id", "final_name")})
 

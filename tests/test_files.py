@@ -1,6 +1,7 @@
 """Table files, folders of deliveries, keyed tables and shared storage. Broken files are made up on purpose."""
 
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,13 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from burnish.settings import Settings
+from burnish.settings import REQUIRED_COLUMNS, Settings
 from burnish.sources import deliveries
 from burnish.sources.files import read_table, write_table
 from burnish.sources.keyed_table import KeyedTable
 from burnish.sources.tables import load
 from burnish.storage import Scratch, read_record, shared_folder
-from tests.helpers import assert_rows, values
+from tests.helpers import assert_rows, configured, values
 
 
 def _file(folder, name, content, encoding="utf-8"):
@@ -41,10 +42,34 @@ def test_csv_keeps_repeated_headers_and_honours_the_encoding(spark, tmp_path, wr
 def test_csv_that_would_lose_or_misplace_values_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="more fields than the header"):
         read_table(spark, _file(tmp_path, "long.csv", "a,b\n1,2\n1,2,3\n"))
-    _file(tmp_path, "parts.csv/1.csv", "a,b\n1,2\n")
-    _file(tmp_path, "parts.csv/2.csv", "b,a\n1,2\n")
-    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        read_table(spark, str(tmp_path / "parts.csv"))
+
+
+def test_csv_files_are_matched_by_name_even_with_blank_and_repeated_headers(spark, tmp_path):
+    _file(tmp_path, "parts/1.csv", ",email,country,email\n0,a@x.co,US,first\n")
+    _file(tmp_path, "parts/2 [new].csv", '\n,country,email,"two\nlines"\n1,DE,b@x.co,5\n')
+    df = read_table(spark, str(tmp_path / "parts"))
+    assert df.columns == ["", "email", "country", "email", "two\nlines"]
+    assert_rows(df, [(0, "a@x.co", "US", "first", None), (1, "b@x.co", "DE", None, 5)])
+
+
+def test_identifiers_and_phones_stay_text_however_numeric_they_look(spark, tmp_path):
+    as_csv = _file(tmp_path, "t.csv", "Customer ID,phone,visits\n007,0123,007\n7,,7\n")
+    as_json = _file(tmp_path, "t.json", '[{"customer_id": 7, "phone": 123, "visits": 7}]')
+    assert_rows(read_table(spark, as_csv), [("007", "0123", 7), ("7", None, 7)])
+    assert_rows(read_table(spark, as_json), [("7", "123", 7)])
+
+
+def test_a_json_folder_may_mix_arrays_and_lines(spark, tmp_path):
+    _file(tmp_path, "t.json/1.json", '[{"n": 1, "x": null},\n {"n": 2, "x": null}]')
+    _file(tmp_path, "t.json/2.json", '{"scores":{"0":1}}\n{"n": 2.5, "x": 3}\n')
+    expected = {(1.0, None, None), (2.0, None, None), (None, (1,), None), (2.5, None, 3)}
+    assert set(read_table(spark, str(tmp_path / "t.json")).collect()) == expected
+
+
+@pytest.mark.parametrize("rest", ['\n[{"a": 2}]', '], {"a": 2}'])
+def test_json_with_text_after_its_array_is_refused(spark, tmp_path, rest):
+    with pytest.raises(ValueError, match="other than one JSON array"):
+        read_table(spark, _file(tmp_path, "t.json", '[{"a": 1}]' + rest))
 
 
 @pytest.mark.parametrize("text", ['\ufeff\n [{"a": 1},\n {"a": 2, "b": "x"}]', '{"a": 1}\n{"a": 2, "b": "x"}\n'])
@@ -99,6 +124,15 @@ def test_only_earlier_output_is_ever_replaced(table, tmp_path, name):
     assert precious.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["out.csv", "out.parquet"])
+def test_a_failed_write_leaves_the_earlier_output_readable(spark, table, tmp_path, name):
+    write_table(table("n int", 1), str(tmp_path / name))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), 2) AS n"), str(tmp_path / name))
+    assert values(read_table(spark, str(tmp_path / name))) == [1]
+    assert [path.name for path in tmp_path.glob("[!.]*")] == [name]
+
+
 @pytest.mark.parametrize("name, written", [("a.json", "a.parquet"), ("a", "a.parquet"), ("a.b.Parquet", "a.b.Parquet")])
 def test_other_output_suffixes_become_parquet(spark, table, tmp_path, name, written):
     write_table(table("n int", 1), str(tmp_path / name))
@@ -113,8 +147,13 @@ def test_a_folder_of_deliveries_is_gated_file_by_file(spark, tmp_path):
     _file(tmp_path, "shop/zero bytes.csv", "")
     _file(tmp_path, "app/keys.json", '[{"email": 1}]')
     _file(tmp_path, "app/notes.txt", "x")
-    statuses = dict(deliveries.gate(deliveries.from_folder(spark, tmp_path)).select("file_name", "status").collect())
-    assert statuses == {
+    _file(tmp_path, "app/huge+1.csv", header + "1,2,3,4\n" * 200)
+    for hidden in ("_b.csv", "app/_old/c.csv", "app/_SUCCESS"):
+        _file(tmp_path, hidden, header)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        statuses = deliveries.gate(deliveries.from_folder(spark, tmp_path)).select("file_name", "status").collect()
+    assert len(statuses) == 9 and dict(statuses) == {
+        **dict.fromkeys(["huge+1.csv", "_b.csv", "c.csv"], "unreadable"),
         "good one.csv": "passed",
         "header.csv": "empty",
         "latin.csv": "unreadable",
@@ -131,15 +170,25 @@ def test_long_fields_and_many_records_do_not_exhaust_the_stack(spark, tmp_path):
 
 
 def test_dealing_out_records_in_chunks_changes_no_result(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(deliveries, "RECORDS_PER_CHUNK", 4)
     files = deliveries.from_landing_table(load(spark, sample_dir, "landing_files"))
-    whole, chunked = deliveries.parse_csv(files), deliveries.parse_csv_balanced(files)
-    assert max(values(chunked.select(F.size("records")))) == 4
+    whole, chunked = deliveries.parse_csv(files), deliveries.in_chunks(deliveries.parse_csv(files))
+    assert max(values(chunked.select(F.size("records")).dropna())) == 4
     for work in (deliveries.csv_rows, deliveries.infer_column_types):
         assert_rows(work(chunked), work(whole).collect())
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_the_rows_of_a_dominant_file_are_spread_over_tasks(spark, tmp_path, monkeypatch, file_format):
+    monkeypatch.setattr(deliveries, "RECORDS_PER_CHUNK", 10)
+    _file(tmp_path, "big.csv", ",".join(REQUIRED_COLUMNS) + "\n1,2,3,4" * 2000)
+    _file(tmp_path, "big.json", json.dumps([dict.fromkeys(REQUIRED_COLUMNS, 1)] * 2000))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = deliveries.gated_rows(deliveries.from_folder(spark, tmp_path), file_format)
+        task_sizes = values(rows.groupBy(F.spark_partition_id()).count())
+    assert sum(task_sizes) == 2000 and max(task_sizes) < 600
+
+
 def test_keyed_table_upserts_and_compacts(spark, table, tmp_path):
     stored, expected = KeyedTable(spark, str(tmp_path), ["k"], compact_after=3), {}
     assert not stored.exists()

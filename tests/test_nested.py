@@ -1,7 +1,10 @@
 """Flattening and scrubbing nested values. The personal data here is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from burnish.functions import json_python
+from burnish.functions.json_text import with_leaves
 from burnish.operators import nested
 from tests.helpers import assert_rows, values
 
@@ -45,10 +48,26 @@ def test_structs_and_maps_flatten_too(table):
     assert nested.flatten_nested(df).drop("s", "m").first().asDict() == {"s_geo_point_lat": 1.5, "m_k": 2}
 
 
-def test_too_many_leaves_raise_instead_of_being_cut_off(table, monkeypatch):
-    monkeypatch.setattr(nested, "MAX_LEAF_COLUMNS", 2)
-    with pytest.raises(ValueError, match="too many"):
-        nested.flatten_json(table("p string", '{"a": 1, "b": 1, "c": 1}'), "p")
+def test_there_is_no_limit_on_the_number_of_leaves(spark):
+    assert len(nested.discover_leaves(spark.range(10_050).selectExpr("to_json(map(id, 1)) AS p"), "p")) == 10_050
+
+
+@pytest.mark.parametrize("depth", [5, 1100, 30_000])
+def test_there_is_no_limit_on_depth(table, depth):
+    df = table("id int, p string", (1, '{"visits": 3, "a":' + '{"a":' * depth + '{"ssn": 0}' + "}" * (depth + 1)))
+    assert sorted(values(nested.leaf_catalog(df, "p", "id"), "leaf_name")) == [f"p{'_a' * (depth + 1)}_ssn", "p_visits"]
+    assert nested.remove_nested_pii(df, "p").first()[2:] == (1, 1)
+
+
+def test_ordinary_documents_never_reach_python_and_both_parsers_agree(table, monkeypatch):
+    documents = [
+        '{"b": {"Z.z": null, "y": {"x": {"w": -2.5}}}, " A ": "\\u00e9\\ud83d\\ude00\\n", "e": {}, "t": true}',
+        '{"l": [], "m": ["a", null], "n": [[{"\\tSSN": 1}], "ssn"], "o": ["ssn"], "ssn": {"k": 123456789012}}',
+    ]
+    df = table("p string", *documents)
+    expected = values(df.select(json_python.leaves(F.col("p"), ["ssn"])))
+    monkeypatch.setattr(json_python, "leaves", lambda *_: F.lit(None))
+    assert values(with_leaves(df, "leaves", F.col("p"), ["ssn"])) == expected
 
 
 def test_personal_leaves_are_recognised_above_and_inside(table):
