@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from burnish.analytics.ledger import each_purchase_once, mean_amount, total_amount
 from burnish.functions.dates import days_until, time_literal
+from burnish.functions.headers import unique_names
 from burnish.functions.numbers import count_true
 from burnish.operators.distribution import Distribution
 from burnish.storage import Scratch, staged
@@ -92,8 +93,13 @@ def buyer_features(purchases: DataFrame, as_of: datetime, scratch: Scratch) -> D
 
 
 def add_buyer_features(customers: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Join `buyer_features`. A customer without purchases has a lifetime_value of 0 and no scores."""
-    return customers.join(buyers, "customer_id", "left").fillna(0, ["lifetime_value"])
+    """Join `buyer_features`. A customer without purchases has a lifetime_value of 0 and no scores.
+
+    A column of the customers that is named like a feature stays with a suffix, as in lifetime_value_2.
+    """
+    features = buyers.drop("customer_id").columns
+    renamed = customers.toDF(*unique_names([*features, *customers.columns])[len(features) :])
+    return renamed.join(buyers, "customer_id", "left").fillna(0, ["lifetime_value"])
 
 
 def segment_moves(purchases: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

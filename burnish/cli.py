@@ -12,10 +12,10 @@ from burnish.operators.validation import validate
 from burnish.plans.cleaning import CleaningJob
 from burnish.plans.delivery_jobs import clean_folder, land_folder
 from burnish.plans.full_layers import full_preset
-from burnish.plans.layers import CORE, LEVELS, build_layers
+from burnish.plans.layers import CORE, build_layers
 from burnish.plans.per_file import CleanedFiles
 from burnish.session import get_session
-from burnish.settings import Settings
+from burnish.settings import LEVELS, Settings
 from burnish.sources.deliveries import from_folder
 from burnish.sources.files import read_table
 
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         options.set_defaults(handler=handler)
         options.add_argument("--input", required=True, help="a file, folder or glob pattern")
-        options.add_argument("--settings", help="a TOML or JSON settings file")
+        options.add_argument("--settings", help="a TOML, YAML or JSON settings file")
         return options
 
     clean, folder = command("clean", _clean), command("clean-folder", _clean_folder)
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     layers = command("layers", _layers)
     layers.add_argument("--output", help="the folder that holds the levels; default: the layers folder")
-    layers.add_argument("--level", help=f"one of {', '.join(LEVELS)}; default: gold")
+    layers.add_argument("--level", help=f"one of {', '.join(LEVELS)}; default: that of the settings")
     layers.add_argument("--resume", action="store_true", help="reuse the levels that are already complete")
     layers.add_argument("--full", action="store_true", help="use the full recipes instead of the core ones")
     layers.add_argument("--labels", help="a label table for full silver")

@@ -42,7 +42,8 @@ CUSTOMER_DIMENSIONS = {"customer": "customer_id", "country": "country"}
 
 def full_preset(labels: DataFrame | None = None, purchases: DataFrame | None = None) -> Preset:
     """The full recipes. A `labels` table replaces the settings' label maps; `purchases` feed gold."""
-    return Preset("full", _bronze, partial(_silver, labels=labels), partial(_gold, purchases=purchases), lineage=True)
+    silver, gold = partial(_silver, labels=labels), partial(_gold, purchases=purchases)
+    return Preset("full", _bronze, silver, gold, lineage=True, side_inputs={"silver": labels, "gold": purchases})
 
 
 def _standardize(run: Run) -> None:
@@ -152,7 +153,7 @@ def _deciding_values(run: Run, keys: Mapping[str, Column]) -> DataFrame:
     return checked.select(*settings.row_ids, "_filled", reason, *map(column, keys))
 
 
-def _mark_losers(rows: DataFrame, key: str, row_id: str, merit: Column) -> DataFrame:
+def _mark_losers(rows: DataFrame, row_id: str, key: str, merit: Column) -> DataFrame:
     """Of the rows without a fate that share `key`, all but the best get the key's name as their fate."""
     competes = F.col("fate").isNull() & column(key).isNotNull()
     rows = with_group_totals(rows, [key], row_id, _best=(F.min, F.when(competes, F.struct(-merit, column(row_id)))))
@@ -179,12 +180,13 @@ def reconcile_rows(raw: DataFrame, settings: Settings, labels: DataFrame | None
         content = fingerprint(run.table.schema[name] for name in settings.duplicate_keys or columns)
         key_groups = [names for names in settings.business_keys if set(names) <= set(columns)]
         keys = {"_".join([*names, "duplicate"]): business_key(names) for names in key_groups}
-        rows = staged(_deciding_values(run, {"exact_duplicate": content, **keys}))
-
-    rows = rows.withColumns({"fate": F.lit(None), "replaced_by": F.lit(None)})
-    rows = _mark_losers(rows, "exact_duplicate", row_id, merit=F.lit(0))
-    for key in keys:
-        rows = _mark_losers(rows, key, row_id, merit=F.col("_filled"))
+        undecided = {"fate": F.lit(None).cast("string"), "replaced_by": F.when(F.lit(False), column(row_id))}
+        rows = _deciding_values(run, {"exact_duplicate": content, **keys}).withColumns(undecided)
+        *earlier, last = [("exact_duplicate", F.lit(0)), *[(key, F.col("_filled")) for key in keys]]
+        # Each step reads its input twice, so the narrow table is stored between them.
+        for key, merit in earlier:
+            rows = _mark_losers(scratch.stage(rows).table, row_id, key, merit).drop(key)
+        rows = _mark_losers(staged(rows), row_id, *last)
     return rows.select(
         row_id,
         F.coalesce("fate", F.nvl2("_reason", F.lit("quarantined"), F.lit("kept"))).alias("fate"),

@@ -3,13 +3,14 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from burnish.functions.hashing import fingerprint
 from burnish.operators.columns import standardize_column_names
 from burnish.operators.missing import null_non_finite
 from burnish.operators.statistics import count_missing
@@ -18,7 +19,7 @@ from burnish.plans import recipes
 from burnish.plans.run import Run
 from burnish.schema import conform, text_columns
 from burnish.session import together
-from burnish.settings import Settings
+from burnish.settings import LEVELS, Settings, level_name
 from burnish.sources.files import read_table
 from burnish.storage import (
     COMPLETION_RECORD,
@@ -34,21 +35,23 @@ from burnish.storage import (
 
 logger = logging.getLogger(__name__)
 
-LEVELS = ("bronze", "silver", "gold")
-
 # A recipe turns the run's table into a layer and may return side tables by name.
 Recipe = Callable[[Run], Mapping[str, DataFrame] | None]
 
 
 @dataclass(frozen=True)
 class Preset:
-    """One recipe per level. With `lineage`, input without row ids is read with its file positions."""
+    """One recipe per level. With `lineage`, input without row ids is read with its file positions.
+
+    `side_inputs` names the further table that a level's recipe reads, if it reads one.
+    """
 
     name: str
     bronze: Recipe
     silver: Recipe
     gold: Recipe
     lineage: bool = False
+    side_inputs: Mapping[str, DataFrame | None] = field(default_factory=dict)
 
 
 def _core_bronze(run: Run) -> None:
@@ -80,12 +83,16 @@ class Layer:
     reused: bool
 
 
-def levels_up_to(level: str | None) -> tuple[str, ...]:
-    """The levels that a target needs. Padding and case don't matter, and None means gold."""
-    target = LEVELS[-1] if level is None else level.strip().lower()
-    if target not in LEVELS:
-        raise ValueError(f"unknown level {level!r}; use one of {', '.join(LEVELS)}")
-    return LEVELS[: LEVELS.index(target) + 1]
+def levels_up_to(level: str) -> tuple[str, ...]:
+    """The levels that a target needs."""
+    return LEVELS[: LEVELS.index(level_name(level)) + 1]
+
+
+def _digest(table: DataFrame | None) -> str | None:
+    """Changes whenever the rows do, wherever they come from and in whatever order."""
+    if table is None:
+        return None
+    return str(table.agg(F.sum(fingerprint(table.schema)["high"].cast("decimal(20)"))).first()[0])
 
 
 def build_layers(
@@ -99,11 +106,13 @@ def build_layers(
 ) -> dict[str, Layer]:
     """Build <root>/<level> for every level up to `level`, with side tables in <root>/<level>_<name>.
 
-    A level gets its completion record only after all of its tables are written. With `resume`, a
-    level is reused if it has one and was built from this input, with these settings, and from
-    the level that now lies below it. Otherwise it is replaced.
+    Without a `level`, the settings name it. A level gets its completion record only after all of its
+    tables are written. With `resume`, a level is reused if it has one and was built from this input and
+    these side inputs, with these settings, and from the level that now lies below it. Otherwise it is
+    replaced.
     """
-    paths = {name: child(root or settings.layers_dir, name) for name in levels_up_to(level)}
+    levels = levels_up_to(settings.default_level if level is None else level)
+    paths = {name: child(root or settings.layers_dir, name) for name in levels}
     for path in paths.values():
         refuse_to_replace(spark, input_path, path)
     origin = {"input": content_stamp(spark, input_path), "preset": preset.name, "settings": repr(settings)}
@@ -111,6 +120,7 @@ def build_layers(
     needs_order = (preset.lineage or settings.duplicate_keys is not None) and not settings.row_ids
 
     for name, path in paths.items():
+        origin = [origin, _digest(preset.side_inputs.get(name))]
         record_path = child(path, COMPLETION_RECORD)
         record = read_record(spark, record_path)
         reused = resume and record is not None and record["built_from"] == origin

@@ -100,16 +100,17 @@ DATE_FORMATS = {
     "M-d-yyyy": (r"\d\d?-\d\d?-\d{4}", "%m-%d-%Y"),
     "yyyyMMdd": (r"\d{8}", "%Y%m%d"),
 }
+_OTHER_FORMATS = {"M/d/yyyy": (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y")}
 
 
 def date_in(text: str, date_format: str) -> str:
     """Already trimmed text read in one format."""
-    shape, pattern = DATE_FORMATS[date_format]
+    shape, pattern = (DATE_FORMATS | _OTHER_FORMATS)[date_format]
     parsed = f"try_strptime({text}, '{pattern}')"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
 
 
-def time_of(text: str) -> str:
+def time_of(text: str, formats: Iterable[str] = tuple(DATE_FORMATS)) -> str:
     """Text in any date format, or an ISO date-time, as a UTC timestamp."""
     iso = r"""CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                     AND NOT starts_with(t, '0000')
@@ -117,7 +118,7 @@ def time_of(text: str) -> str:
            + to_microseconds(CAST(rpad(regexp_extract(t, '\.(\d+)', 1), 6, '0') AS BIGINT))
            - if(regexp_matches(t, '[+-]\d\d:\d\d$'),
                 to_minutes(CAST(t[-6:-4] AS BIGINT) * 60 + CAST(t[-6] || t[-2:] AS BIGINT)), to_minutes(0)) END"""
-    attempts = ", ".join(date_in("t", date_format) for date_format in DATE_FORMATS)
+    attempts = ", ".join(date_in("t", date_format) for date_format in formats)
     return f"list_transform([{trimmed(text)}], lambda t: coalesce({attempts}, {iso}))[1]"
 
 
@@ -143,9 +144,9 @@ def commonest(name: str, table: str) -> str:
     return f"(SELECT {name} FROM {table} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 
 
-def clipped(name: str) -> str:
-    """A column clamped to three deviations around its mean."""
-    lower, upper = (f"avg({name}) OVER () {sign} 3 * stddev_samp({name}) OVER ()" for sign in "-+")
+def clipped(name: str, deviations: int = 3) -> str:
+    """A column clamped to some deviations around its mean."""
+    lower, upper = (f"avg({name}) OVER () {sign} {deviations} * stddev_samp({name}) OVER ()" for sign in "-+")
     return f"CASE WHEN {name} < {lower} THEN {lower} WHEN {name} > {upper} THEN {upper} ELSE {name} END"
 
 

@@ -2,15 +2,18 @@
 
 from dataclasses import replace
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnish.plans.full_layers import full_preset, reconcile_rows
 from burnish.plans.layers import Layer, build_layers
 from burnish.queries.inputs import CLEAN_RECORD, CONTACT_COLUMNS, CONTACTS, ENRICHMENT, RECORDS
 from burnish.schema import conform, data_columns, small_table
 from burnish.session import together
-from burnish.sources.tables import load, load_spread, range_mapping, table_path
+from burnish.settings import Settings
+from burnish.sources.tables import load, range_mapping, table_path
 from burnish.storage import new_folder
 
 
@@ -47,6 +50,15 @@ def build_to_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest layer of a build whose level, thresholds, key, date formats and types come from a YAML file."""
+    with resources.as_file(resources.files(__package__) / "lenient_silver.yaml") as path:
+        settings = replace(Settings.from_file(path), layers_dir=new_folder(spark, "layers"))
+    *_, (level, layer) = build_layers(spark, table_path(data_dir, "customer_records"), settings=settings).items()
+    rows = conform(layer.table, f"{CLEAN_RECORD}, notes string")
+    return rows.select("record_no", F.lit(level).alias("level_name"), *rows.columns[1:])
+
+
 def _contact_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "label_maps").where("field_name IN ('country', 'tier')")
 
@@ -96,5 +108,5 @@ def gold_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the full silver build does with each contact: kept, merged into which other, or quarantined and why."""
-    fates = reconcile_rows(load_spread(spark, data_dir, "crm_contacts"), CONTACTS, _contact_labels(spark, data_dir))
+    fates = reconcile_rows(load(spark, data_dir, "crm_contacts"), CONTACTS, _contact_labels(spark, data_dir))
     return fates.replace("customer_id_duplicate", "id_duplicate", "fate")

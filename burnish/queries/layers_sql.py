@@ -1,6 +1,17 @@
 """DuckDB statements of the core layers. The full layers need NFKC, which DuckDB lacks."""
 
-from burnish.queries.common_sql import RECORD_NUMBERS, RECORD_TEXT, deduplicated, each, finite, trimmed
+from burnish.queries.common_sql import (
+    RECORD_NUMBERS,
+    RECORD_TEXT,
+    boolean_of,
+    clipped,
+    commonest,
+    deduplicated,
+    each,
+    finite,
+    time_of,
+    trimmed,
+)
 from burnish.queries.jobs_sql import added_column_count, clean_records, enriched, safe_column_count
 
 CORE_BRONZE = f"SELECT * REPLACE ({each(RECORD_TEXT, trimmed)}, {each(RECORD_NUMBERS, finite)}) FROM customer_records"
@@ -18,3 +29,22 @@ LEVEL_SHAPES = f"""
         UNION ALL SELECT 'silver', * FROM silver
         UNION ALL SELECT 'gold', row_count, column_count + {added_column_count("customer_records")} FROM silver)
     SELECT 'gold' AS target_level, * FROM levels UNION ALL SELECT 'silver', * FROM levels WHERE level_name <> 'gold'"""
+
+
+def _unless_nearly_empty(name: str) -> str:
+    return f"if(10 * count({name}) OVER () >= count(*) OVER (), {name}, NULL)"
+
+
+# Each date takes the first format that fits it, which holds for an export that mixes its styles.
+LENIENT_SILVER = f"""
+    WITH dense AS (SELECT * REPLACE ({each(RECORD_TEXT + RECORD_NUMBERS, _unless_nearly_empty)}) FROM ({CORE_BRONZE})),
+    kept AS (SELECT * FROM dense QUALIFY row_number() OVER (PARTITION BY customer_id, email ORDER BY record_no) = 1),
+    clipped AS (SELECT * REPLACE ({each(RECORD_NUMBERS, lambda name: clipped(name, 2))}) FROM kept),
+    filled AS (
+        SELECT * REPLACE ({each(RECORD_NUMBERS, lambda name: f"coalesce({name}, median({name}) OVER ())")},
+                          {each(["country", "tier"], lambda name: f"coalesce({name}, {commonest(name, 'kept')})")})
+        FROM clipped)
+    SELECT record_no, 'silver' AS level_name, customer_id, lower(email) AS email,
+           {time_of("signup_date", ["yyyy-M-d", "M/d/yyyy", "d/M/yyyy"])} AS signup_date, country, age, revenue,
+           {boolean_of("is_active")} AS is_active, tier, referral_count, satisfaction_score, notes
+    FROM filled"""

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnish.storage import child, content_stamp
+from burnish.storage import child
 
 SCHEMAS = {
     "customer_records": """
@@ -29,16 +29,13 @@ SCHEMAS = {
         credit_balance double, app_minutes double, terms_version bigint, legacy_score double, churned bigint""",
     "landing_files": """
         file_no bigint, source_system string, file_name string, delivered_at timestamp_ntz, file_text string""",
+    "partner_contacts": """
+        contact_no bigint, source_system string, source_file string, cust_id string, signup_date string""",
     "label_maps": "entry_no bigint, field_name string, source_label string, canonical_label string",
     "header_aliases": "source_name string, canonical_name string",
     "range_rules": "field_name string, min_value double, max_value double",
 }
 
-MAX_ALIASES = 10_000
-
-_BYTES_WORTH_A_TASK = 100_000
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -50,22 +47,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`load` for costly row-wise work. A table too small to give every core a split is dealt out first."""
-    df, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = sum(size for _, size, _ in content_stamp(spark, table_path(data_dir, name)))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks, df.columns[0]) if tasks > 2 and size < tasks * _SMALLEST_SPLIT_BYTES else df
-
-
-def alias_mapping(aliases: DataFrame) -> dict[str, str]:
-    """An alias table as `{source name: canonical name}`."""
-    rows = aliases.select("source_name", "canonical_name").take(MAX_ALIASES + 1)
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"over {MAX_ALIASES} header aliases; this does not look like a settings table")
-    return dict(rows)
-
-
 def range_mapping(rules: DataFrame, columns: Collection[str]) -> dict[str, dict[str, float | None]]:
     """The range rules of `columns`, of which each has at most one, as `{column: {"min": ..., "max": ...}}`."""
     rows = rules.where(F.col("field_name").isin(*columns)).collect()
