@@ -18,7 +18,8 @@ from burnish.operators.statistics import measure_moments
 # Cells are a quarter of a deviation wide and end at four deviations: at most 32 per axis.
 _GRID_CELL = "transform(point, x -> least(greatest(floor(x * 4), -16), 15))"
 _STARTS = 12
-_MOST_ITERATIONS = 200
+_MOST_ITERATIONS = 10_000
+_UNSETTLED = f"the segments did not settle in {_MOST_ITERATIONS} iterations"
 # Iteration stops once no centre moves by more than this many deviations.
 _TOLERANCE = 0.01
 
@@ -74,8 +75,8 @@ def _cluster_cells(cells: np.ndarray, sizes: np.ndarray, count: int, rng: np.ran
         weights = (nearest == np.unique(nearest)[:, None]) * sizes
         centres, before = weights @ cells / weights.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, before):
-            break
-    return sizes @ distances(centres).min(axis=1), centres.tolist()
+            return sizes @ distances(centres).min(axis=1), centres.tolist()
+    raise RuntimeError(_UNSETTLED)
 
 
 def _best_start(points: DataFrame, count: int, seed: int) -> list[list[float]]:
@@ -104,6 +105,6 @@ def fit_segments(buyers: DataFrame, count: int = 5, seed: int = 0) -> Segments:
             # An empty segment starts again from the buyer who fits worst.
             centres.append(outlier)
         elif len(centres) == len(segments.centres) and np.allclose(centres, segments.centres, atol=_TOLERANCE):
-            break
+            return segments
         segments = replace(segments, centres=centres)
-    return segments
+    raise RuntimeError(_UNSETTLED)

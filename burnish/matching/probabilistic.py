@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 from burnish.functions.contacts import phone_key
 from burnish.functions.text import match_key
 from burnish.matching.identities import email_key, link_rows
-from burnish.operators.groups import with_group_totals
 from burnish.operators.nested import Leaf, add_leaves
 from burnish.operators.text import standardize_text
 from burnish.storage import Scratch, stage
 
 # The model takes comparisons to be independent, so fields that go together are judged as one.
-COMPARISONS = (("given_name",), ("family_name",), ("email",), ("phone",), ("city", "post_code"))
+_EMAILS, _PHONES = ("email", "common_email"), ("phone", "common_phone")
+COMPARISONS = (("given_name",), ("family_name",), _EMAILS, _PHONES, ("city", "post_code"))
 FIELDS = tuple(chain(*COMPARISONS))
 
-# Each family name sets one of 64 bits. An email or phone whose holders set more than this is a placeholder.
-_MOST_NAME_BITS = 16
-_MOST_ITERATIONS = 500
+# An email or phone is common if more family names than this share it.
+COMMON_FAMILIES = 16
+_MOST_ITERATIONS = 100_000
 
 Pattern = frozenset[str]
 
@@ -72,7 +72,9 @@ def _outcome(fields: Sequence[str], pattern: Pattern) -> int:
 
 
 def _patterns(fields: Sequence[str]) -> list[Pattern]:
-    return [frozenset(subset) for size in range(1, len(fields) + 1) for subset in combinations(fields, size)]
+    """The sets of fields on which a pair can agree. No value is both rare and common."""
+    subsets = (frozenset(subset) for size in range(1, len(fields) + 1) for subset in combinations(fields, size))
+    return [subset for subset in subsets if not (subset.issuperset(_EMAILS) or subset.issuperset(_PHONES))]
 
 
 def count_agreements(people: DataFrame, rows: int, fields: Sequence[str] = FIELDS) -> dict[Pattern, int]:
@@ -111,8 +113,8 @@ def fit_match_model(pairs: Mapping[Pattern, int], comparisons: Sequence[Sequence
         )
         matches, before = {pattern: pairs[pattern] * model.probability(pattern) for pattern in pairs}, matches
         if all(math.isclose(matches[pattern], before[pattern], rel_tol=1e-6, abs_tol=1e-3) for pattern in pairs):
-            break
-    return model
+            return model
+    raise RuntimeError(f"the match weights did not settle in {_MOST_ITERATIONS} iterations")
 
 
 def comparable_fields(contacts: DataFrame, row_id: str) -> DataFrame:
@@ -135,13 +137,18 @@ def comparable_fields(contacts: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def _without_placeholders(people: DataFrame, row_id: str) -> DataFrame:
-    """Null the emails and phones that many different families share, such as a no-reply address."""
-    name_bit = F.expr("shiftleft(1L, int(pmod(xxhash64(family_name), 64)))")
-    for name in ("email", "phone"):
-        seen = with_group_totals(people, [name], row_id, _names=(F.bit_or, name_bit))
-        people = seen.withColumn(name, F.when(F.bit_count("_names") <= _MOST_NAME_BITS, F.col(name))).drop("_names")
-    return people
+def _by_frequency(people: DataFrame, common_families: int, scratch: Scratch) -> DataFrame:
+    """Move emails and phones that many families share, such as a no-reply address, to fields of their own.
+
+    Agreeing on a common value says less than agreeing on a rare one, and the model learns how much less.
+    """
+    split = people
+    for rare, common in (_EMAILS, _PHONES):
+        families = people.dropna(subset=[rare]).groupBy(rare).agg(F.count_distinct("family_name").alias("families"))
+        shared = scratch.stage(families.where(F.col("families") > common_families).select(F.col(rare).alias(common)))
+        split = split.join(shared.table, F.col(rare) == F.col(common), "left")
+        split = split.withColumn(rare, F.when(F.isnull(common), F.col(rare)))
+    return split
 
 
 def _with_names_from_email(people: DataFrame) -> DataFrame:
@@ -152,12 +159,15 @@ def _with_names_from_email(people: DataFrame) -> DataFrame:
 
 
 def match_contacts(
-    contacts: DataFrame, row_id: str = "contact_no", min_probability: float = 0.9
+    contacts: DataFrame,
+    row_id: str = "contact_no",
+    min_probability: float = 0.9,
+    common_families: int = COMMON_FAMILIES,
 ) -> tuple[DataFrame, MatchModel]:
     """Learn the model from the contacts and group them into identities by its rules."""
     with Scratch(contacts.sparkSession) as scratch:
         fields = scratch.stage(comparable_fields(contacts, row_id)).table
-        people = stage(_with_names_from_email(_without_placeholders(fields, row_id)))
+        people = stage(_with_names_from_email(_by_frequency(fields, common_families, scratch)))
     model = fit_match_model(count_agreements(people.table, people.rows))
     # Standardised text has no control characters, so one can separate a key's parts.
     keys = [F.expr(" || char(31) || ".join(rule)) for rule in model.rules(min_probability)]
