@@ -19,6 +19,11 @@ _YEAR = r"(?:19|20)\d\d"
 _NO_MORE_DIGITS = r"(?:\z|[ t,])"
 _YEAR_FIRST = rf"^({_YEAR})(?:[-./ ](\d\d?)[-./ ](\d\d?)|(\d\d)(\d\d)){_NO_MORE_DIGITS}"
 _YEAR_LAST = rf"^(\d\d?)[-./ ](\d\d?)[-./ ]({_YEAR}|\d\d){_NO_MORE_DIGITS}"
+# Hours, minutes, seconds and am or pm; then the sign, hours and minutes of an offset from UTC.
+_CLOCK = (
+    r"(?<![\d:+-])(\d\d?)(?::(\d\d)(?::(\d\d(?:\.\d+)?))?|(?= ?[ap]\.?m\b)) ?(?:([ap])\.?m\b\.?)?"
+    r" ?(?:z\b|utc|gmt)? ?(?:([+-])(\d\d?):?(\d\d)?(?!\d))?"
+)
 
 # Two-digit years from this one on belong to the 1900s, as in POSIX.
 _CENTURY_PIVOT = 69
@@ -34,10 +39,28 @@ def _numbers(text: Column, pattern: str, groups: str) -> Column:
     return parts.try_cast("array<int>")
 
 
+def _full_year(year: Column) -> Column:
+    return year + F.when(year < _CENTURY_PIVOT, 2000).when(year < 100, 1900).otherwise(0)
+
+
 def _with_month_name(text: Column) -> Column:
+    """Without a four-digit year, the first number is the day and the second the year, as in 5-Jan-23."""
     month = F.find_in_set(F.left(F.regexp_substr(text, F.lit(_MONTH_WORD)), F.lit(3)), F.lit(_MONTHS))
-    year, day = (F.regexp_substr(text, F.lit(rf"(?<![\d:]){digits}(?![\d:])")) for digits in (_YEAR, r"\d\d?"))
-    return _day(year.try_cast("int"), month, day.try_cast("int"))
+    years, short = (F.regexp_extract_all(text, F.lit(rf"(?<!\d){digits}(?!\d)"), 0) for digits in (_YEAR, r"\d\d?"))
+    year = F.coalesce(F.get(years, 0), F.when(F.length(F.get(short, 1)) == 2, F.get(short, 1)))
+    return _day(_full_year(year.try_cast("int")), month, F.get(short, 0).try_cast("int"))
+
+
+def _clock_microseconds(text: Column) -> Column:
+    """How far the text's time of day lies after midnight UTC: 0 if it has none, and null if it is impossible."""
+    half, sign = (F.regexp_extract(text, _CLOCK, group) for group in (4, 5))
+    hour, minute, second, offset_hours, offset_minutes = (
+        F.zeroifnull(F.regexp_extract(text, _CLOCK, group).try_cast("decimal(8,6)")) for group in (1, 2, 3, 6, 7)
+    )
+    hour = F.when((half == "a") & (hour == 12), 0).when((half == "p") & (hour < 12), hour + 12).otherwise(hour)
+    offset = F.when(sign == "-", -1).otherwise(1) * (offset_hours * 60 + offset_minutes)
+    is_real = (hour < 24) & (minute < 60) & (second < 60) & (offset_hours <= 18) & (offset_minutes < 60)
+    return F.when(is_real, ((hour * 60 + minute - offset) * 60 + second) * 10**6).cast("bigint")
 
 
 def _counted_from(origin: str, unit: str, text: Column, digits: str) -> Column:
@@ -50,9 +73,8 @@ def _reading(time: Column, method: str) -> Column:
 
 
 def _first_guess(text: Column, year_last: Column, prefers_month_first: Column) -> Column:
-    """(time, method) of the first reading that gives a real date."""
-    one, two, year = (year_last[i] for i in range(3))
-    year += F.when(year < _CENTURY_PIVOT, 2000).when(year < 100, 1900).otherwise(0)
+    """(time, method) of the first reading that gives a real date. The text holds no time of day."""
+    one, two, year = year_last[0], year_last[1], _full_year(year_last[2])
     month_first, year_first = _day(year, one, two), _numbers(text, _YEAR_FIRST, "$1 $2$4 $3$5")
     return F.coalesce(
         _reading(_with_month_name(text), "month_name"),
@@ -73,8 +95,9 @@ def guess_dates(
     """Read a text column as UTC times, guessing where no format fits, and say how in <name>_method.
 
     Guesses cover English month names, other separators, swapped day and month, spreadsheet day
-    numbers and Unix times. Where day and month could be either way, the order is the one that
-    most unmistakable dates of the same `sources` group use. Impossible dates stay null.
+    numbers and Unix times. A time of day and a numeric offset are kept. Where day and month could be
+    either way, the order is the one that most unmistakable dates of the same `sources` group use.
+    Impossible dates and times stay null.
     """
     text, year_last = F.col("_text"), F.col("_year_last")
     read = df.withColumns({"_time": parse_time(column(name), formats), "_text": fold(null_if_token(column(name)))})
@@ -82,8 +105,14 @@ def guess_dates(
     month_first_vote = (year_last[1] > 12).cast("int") - (year_last[0] > 12).cast("int")
     voted = with_group_totals(split, sources, row_id, _votes=(F.sum, month_first_vote))
 
+    def at_time_of_day(day: Column) -> Column:
+        time = F.timestamp_add("MICROSECOND", _clock_microseconds(text), day["time"])
+        return F.when(time.isNotNull(), day.withField("time", time))
+
     # Inside a lambda the rarely needed guesses stay out of the code that is compiled for every row.
-    guess = F.transform(F.array(text), lambda one: _first_guess(one, year_last, F.col("_votes") > 0))[0]
+    date_text = F.array(F.trim(F.regexp_replace(text, _CLOCK, " ")))
+    days = F.transform(date_text, lambda one: _first_guess(one, year_last, F.col("_votes") > 0))
+    guess = F.transform(days, at_time_of_day)[0]
     guessed = voted.withColumn("_reading", F.coalesce(_reading(F.col("_time"), "configured"), guess))
     method = F.coalesce("_reading.method", F.nvl2(text, F.lit("unreadable"), F.lit("missing")))
     result = guessed.withColumns({name: F.col("_reading.time"), f"{name}_method": method})

@@ -102,6 +102,13 @@ def infer_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return guess_dates(with_text, "signup_date", ["source_system"], "contact_no")
 
 
+def read_partner_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner signup as a UTC time. Every file has its own style, so each decides its order of day and month."""
+    signups = load(spark, data_dir, "partner_contacts")
+    with_text = signups.select("contact_no", "source_file", F.col("signup_date").alias("signup_text"), "signup_date")
+    return guess_dates(with_text, "signup_date", ["source_file"], "contact_no", formats=["yyyy-M-d"])
+
+
 def normalize_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signup as a wall-clock time in UTC and in New York, whatever offset its source used."""
     zoned = casting.normalize_time_zones(_contacts(spark, data_dir, "signup_date"), ["signup_date"], "America/New_York")

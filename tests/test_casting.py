@@ -8,6 +8,7 @@ import pytest
 from burnish.operators.casting import cast_types, normalize_time_zones
 from burnish.operators.date_guessing import guess_dates
 from burnish.operators.enrichment import add_age_bucket, add_tenure, flag_high_value
+from burnish.settings import Settings
 from tests.helpers import assert_rows, values
 
 
@@ -24,6 +25,19 @@ def test_a_fraction_widens_an_integer_column_with_a_warning(table, caplog):
     assert "age is declared as integer" in caplog.text
 
 
+@pytest.mark.parametrize("declared", ["int", "long", "Int64", "smallint"])
+def test_no_integer_type_cuts_off_a_fraction(table, declared):
+    df = table("a double, b string", (17.5, "34.0"))
+    assert_rows(cast_types(df, {"a": declared, "b": declared}), [(17.5, 34)])
+
+
+def test_pandas_type_names_and_strftime_formats_are_understood():
+    types = {"age": "Int64", "revenue": "float64", "signup_date": "datetime64[ns]", "is_active": "bool"}
+    formats = ["%Y-%m-%d", "%d/%m/%Y", "%m-%d-%Y", "%Y%m%d"]
+    assert Settings(column_types={"customer_id": "str", "email": "string", **types}, date_formats=formats) == Settings()
+    assert Settings(date_formats=["%d %b %yT%H:%M"]).date_formats == ["d MMM yy'T'H:mm"]
+
+
 def test_booleans(table):
     cast = cast_types(table("is_active string", "Yes", " T", "1", "n", "0", "1.0", "on", None))
     assert values(cast) == [True, True, True, False, False, None, None, None]
@@ -67,7 +81,14 @@ def test_free_form_dates(table):
     cases = {
         "2022-03-03": (datetime(2022, 3, 3), "configured"),
         "March 3rd, 2022": (datetime(2022, 3, 3), "month_name"),
-        "Tuesday, 7 Feb 2023 10:15": (datetime(2023, 2, 7), "month_name"),
+        "Tuesday, 7 Feb 2023 10:15": (datetime(2023, 2, 7, 10, 15), "month_name"),
+        "5-Jan-23": (datetime(2023, 1, 5), "month_name"),
+        "Jan 5, 2023 12:30 AM": (datetime(2023, 1, 5, 0, 30), "month_name"),
+        "5 January 2023 at 9pm": (datetime(2023, 1, 5, 21), "month_name"),
+        "2024-07-01 23:30:00 -0800": (datetime(2024, 7, 2, 7, 30), "year_first"),
+        "2024-07-01T04:00+05:30": (datetime(2024, 6, 30, 22, 30), "year_first"),
+        "2024/07/01 18:45:01.25": (datetime(2024, 7, 1, 18, 45, 1, 250000), "year_first"),
+        "2024/07/01 25:00": (None, "unreadable"),
         "09-SEPT-2021": (datetime(2021, 9, 9), "month_name"),
         "2022.11.09": (datetime(2022, 11, 9), "year_first"),
         "20231301": (datetime(2023, 1, 13), "year_day_month"),

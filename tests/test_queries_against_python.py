@@ -7,6 +7,8 @@ import re
 import statistics
 import unicodedata
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import combinations, pairwise
 
@@ -178,6 +180,26 @@ def test_normalize_unicode_text(result, data_dir):
     assert_rows(result, expected)
 
 
+@checks(standardizing.infer_free_form_dates, standardizing.read_partner_dates)
+def test_guessed_dates_are_readings_that_strptime_allows(result, data_dir, query):
+    days = ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%m.%d.%Y", "%d-%b-%y", "%B %d, %Y", "%d %b %Y"]
+    clocks = [" %H:%M", " %H:%M:%S", " %I:%M %p", " %H:%M:%S %z", "T%H:%M:%S%z"]
+
+    def readings(text):
+        for layout in (day + clock for day in days for clock in (clocks if ":" in text else [""])):
+            with suppress(ValueError):
+                time = datetime.strptime(text, layout)
+                yield time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+    rows = result.collect()
+    source = "partner_contacts" if query is standardizing.read_partner_dates else "crm_contacts"
+    assert sorted(row.contact_no for row in rows) == [row["contact_no"] for row in rows_of(data_dir, source)]
+    # Texts of one shape are read alike, and strptime is slow, so one of each shape is compared.
+    for row in {re.sub("[0-9]", "0", row.signup_text): row for row in sorted(rows) if row.signup_text}.values():
+        allowed = set(readings(row.signup_text.strip())) if row.signup_text.isascii() else set()
+        assert not allowed or row.signup_date in allowed, row
+
+
 @checks(nested.detect_json_columns)
 def test_detect_json_columns(result, data_dir):
     contacts, expected = rows_of(data_dir, "crm_contacts"), []
