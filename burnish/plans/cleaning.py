@@ -6,7 +6,7 @@ stored result are read for two or three histograms, and everything else is one p
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -38,8 +38,9 @@ class CleaningJob:
     """A configured job.
 
     `cleaning_steps` and `enrichment_steps` replace the default steps with the caller's own
-    functions from table to table; an empty list runs none. Every run that writes a table is
-    appended to the audit table at `audit_path`, if one is named.
+    functions from table to table; an empty list runs none. The result of each of the `costly_steps`
+    among them is kept in the run's scratch space, so that later statistics don't repeat it. Every run
+    that writes a table is appended to the audit table at `audit_path`, if one is named.
     """
 
     settings: Settings = Settings()
@@ -47,6 +48,7 @@ class CleaningJob:
     enrichment_steps: Sequence[Step] | None = None
     skip_validation: bool = False
     audit_path: str | None = None
+    costly_steps: Collection[Step] = ()
 
     def clean_table(self, df: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame | None, RunReport]:
         """Clean a DataFrame. A rejected table gives None, and a failing step raises StepError.
@@ -57,7 +59,7 @@ class CleaningJob:
         with run.naming_late_failures():
             if accepted := self._process(run):
                 run.finish(run.table.count())
-        run.report.stop_clock()
+        _close(run.report)
         return (run.table if accepted else None), run.report
 
     def clean_path(self, spark: SparkSession, input_path: str, output_path: str | None = None) -> RunReport:
@@ -90,8 +92,7 @@ class CleaningJob:
         except Exception as error:
             logger.exception("run %s failed", report.run_id)
             report.errors.append(str(error))
-        report.stop_clock()
-        logger.log(logging.ERROR if report.errors else logging.INFO, "run ended: %s", report.summary())
+        _close(report)
         if self.audit_path:
             report.audit_rows(spark).coalesce(1).write.mode("append").parquet(self.audit_path)
 
@@ -128,10 +129,17 @@ class CleaningJob:
         threshold = _clean_by_default(run, missing) if self.cleaning_steps is None else None
         for step in [*(self.cleaning_steps or ()), *(self.enrichment_steps or ())]:
             run.apply_custom(step)
+            if step in self.costly_steps:
+                run.stage()
         if self.enrichment_steps is None:
             recipes.enrich(run, threshold)
 
 
+def _close(report: RunReport) -> None:
+    report.stop_clock()
+    logger.log(logging.ERROR if report.errors else logging.INFO, "run ended: %s", report.summary())
+
+
 def _clean_by_default(run: Run, missing: MissingCounts) -> float | None:
     """The ten default cleaning steps. Rows are compared before trimming, so padding tells them apart."""
     run.apply(standardize_column_names)

@@ -1,16 +1,17 @@
 """Keeping customers current, and their history, from late and redelivered updates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnish.analytics.customers import first_records, has_customer_id, identified
+from burnish.analytics.ledger import each_purchase_once
 from burnish.operators.groups import OrderedGroups, last_per_group
 from burnish.operators.missing import null_non_finite
 from burnish.operators.quarantine import REASON
 from burnish.operators.text import normalize_country, normalize_email, trim_text
 from burnish.session import together
 from burnish.sources.keyed_table import KeyedTable
-from burnish.storage import child
+from burnish.storage import Scratch, Written, child, save
 
 STATE_COLUMNS = ("email", "country", "tier", "revenue")
 _RECENCY = ("changed_at", "update_id")
@@ -47,17 +48,19 @@ class CustomerTable:
 
     def _apply(self, updates: DataFrame) -> int:
         latest = last_per_group(updates.select("customer_id", *STATE_COLUMNS, *_RECENCY), ["customer_id"], _RECENCY)
-        outcome = F.lit("inserted")
-        if self.customers.exists():
-            stored = self.customers.read().select("customer_id", F.struct(*_RECENCY).alias("_stored"), "outcome")
+        if not self.customers.exists():
+            return self.customers.upsert(_tidy(latest).withColumn("outcome", F.lit("inserted")))
+        with Scratch(updates.sparkSession) as scratch:
+            batch = scratch.stage(latest).table
+            stored = self.customers.lookup(batch).select("customer_id", F.struct(*_RECENCY).alias("_stored"), "outcome")
             is_newer = F.col("_stored").isNull() | (F.struct(*_RECENCY) > F.col("_stored"))
-            latest = latest.join(stored, "customer_id", "left").where(is_newer).drop("_stored")
-            outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise(outcome)
-        return self.customers.upsert(_tidy(latest).withColumn("outcome", outcome))
+            newer = batch.join(stored, "customer_id", "left").where(is_newer).drop("_stored")
+            outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+            return self.customers.upsert(_tidy(newer).withColumn("outcome", outcome))
 
     def _set_aside(self, updates: DataFrame) -> None:
         if self.quarantine.exists():
-            updates = updates.join(self.quarantine.read(), "update_id", "left_anti")
+            updates = updates.join(self.quarantine.lookup(updates), "update_id", "left_anti")
         self.quarantine.upsert(updates.distinct().withColumn(REASON, F.lit("missing customer_id")))
 
 
@@ -77,3 +80,29 @@ def version_history(updates: DataFrame, tracked: tuple[str, ...] = ("country", "
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def write_purchases_as_of_sale(purchases: DataFrame, updates: DataFrame, records: DataFrame, path: str) -> Written:
+    """Write each purchase with the country and tier that its customer had at the time of the sale.
+
+    `matched_on` says whether they come from the version then valid, from the export, or from nowhere. Versions
+    and purchases form one timeline per customer, along which the state is carried forward. Unlike a range
+    join, that never pairs a busy customer's purchases with all of their versions.
+    """
+
+    def states(rows: DataFrame, origin: str, since: Column, version: Column) -> DataFrame:
+        state = F.struct(F.lit(origin).alias("matched_on"), version.cast("int").alias("version_no"), "country", "tier")
+        return rows.select("customer_id", since.cast("timestamp_ntz").alias("at"), state.alias("state"))
+
+    exported = states(_tidy(first_records(records, ["country", "tier"])), "export", F.lit(None), F.lit(None))
+    versions = states(version_history(updates), "history", F.col("valid_from"), F.col("version_no"))
+    sales = each_purchase_once(purchases.withColumnRenamed("purchased_at", "at"), "customer_id", "at", "amount")
+    with Scratch(purchases.sparkSession) as scratch:
+        timeline = scratch.stage(exported.union(versions).unionByName(sales, allowMissingColumns=True)).table
+        # Nulls sort first, so the export opens a timeline and a version precedes the sales of its first instant.
+        customers = OrderedGroups(timeline, ["customer_id"], ["at", "purchase_id"])
+        placed = customers.annotate(timeline, latest={"_then": F.col("state")}).dropna(subset=["purchase_id"])
+        facts = placed.withColumn("_then", F.when(F.isnotnull("at"), F.col("_then"))).selectExpr(
+            "purchase_id", "customer_id", "at AS purchased_at", "amount", "_then.*"
+        )
+        return save(facts.fillna({"matched_on": "none"}), path)

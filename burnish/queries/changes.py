@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnish.functions.dates import time_literal
-from burnish.plans.customer_changes import STATE_COLUMNS, CustomerTable, version_history
+from burnish.plans.customer_changes import STATE_COLUMNS, CustomerTable, version_history, write_purchases_as_of_sale
 from burnish.plans.monthly_totals import MonthlyTotals
 from burnish.sources.tables import load
 from burnish.storage import new_folder, save
@@ -26,6 +26,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(versions.withColumn("version_no", F.col("version_no").cast("int")), new_folder(spark, "history")).table
 
 
+def point_in_time_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored fact table of purchases with the country and tier that the customer had at the time of the sale."""
+    inputs = [load(spark, data_dir, name) for name in ("purchases", "customer_updates", "customer_records")]
+    return write_purchases_as_of_sale(*inputs, new_folder(spark, "fact_purchase")).table
+
+
 def refresh_period_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals built from the bookings before July 2024 and then refreshed with the rest."""
     purchases, totals = load(spark, data_dir, "purchases"), MonthlyTotals(spark, new_folder(spark, "monthly"))

@@ -32,6 +32,16 @@ CUSTOMER_VERSIONS = f"""
            changed_at AS valid_from, lead(changed_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current
     FROM openings WINDOW timeline AS (PARTITION BY customer_id ORDER BY changed_at)"""
 
+PURCHASES_AS_OF_SALE = f"""
+    SELECT purchase_id, p.customer_id, purchased_at, amount,
+           if(version_no > 0, 'history', if(record_no IS NULL, 'none', 'export')) AS matched_on,
+           version_no, if(version_no > 0, v.country, {capitals("r.country")}) AS country,
+           if(version_no > 0, v.tier, {trimmed("r.tier")}) AS tier
+    FROM {PURCHASES} p
+    LEFT JOIN ({CUSTOMER_VERSIONS}) v ON v.customer_id = p.customer_id
+        AND valid_from <= purchased_at AND purchased_at < coalesce(valid_to, TIMESTAMP 'infinity')
+    LEFT JOIN {FIRST_RECORDS} r ON r.customer_id = if(purchased_at IS NULL, NULL, p.customer_id)"""
+
 REFRESHED_MONTHS = f"""
     SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month_start, count(*) AS purchase_count,
            count(DISTINCT customer_id) AS customer_count, {TOTAL_AMOUNT} AS total_amount,

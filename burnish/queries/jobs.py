@@ -10,13 +10,14 @@ from burnish.operators.duplicates import drop_duplicate_rows
 from burnish.operators.enrichment import flag_high_value
 from burnish.operators.missing import impute_missing
 from burnish.operators.text import normalize_country, normalize_email, trim_text
+from burnish.plans.change_log import CHANGE, clean_with_change_log
 from burnish.plans.cleaning import CleaningJob
-from burnish.plans.run import RunReport
+from burnish.plans.run import Run, RunReport
 from burnish.queries.inputs import CLEAN_RECORD, ENRICHMENT, PROFILE_MEASURES, PROFILES, RECORDS
 from burnish.schema import conform, small_table
 from burnish.session import together
 from burnish.sources.tables import load, table_path
-from burnish.storage import child, new_folder, staged
+from burnish.storage import child, new_folder, save
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, job: CleaningJob) -> RunReport:
@@ -24,15 +25,11 @@ def _run(spark: SparkSession, data_dir: str, table: str, job: CleaningJob) -> Ru
     return job.clean_path(spark, table_path(data_dir, table), output_path)
 
 
-def _rows_or_none(spark: SparkSession, table: DataFrame | None, ddl: str) -> DataFrame:
-    return small_table(spark, [], ddl) if table is None else conform(table, ddl)
-
-
 def written_rows(spark: SparkSession, report: RunReport, ddl: str) -> DataFrame:
     """What a run wrote, in a fixed schema. A rejected input gives no rows; any other failure raises."""
     if report.errors and report.verdict.passed:
         raise RuntimeError("; ".join(report.errors))
-    return _rows_or_none(spark, report.output and report.output.table, ddl)
+    return conform(report.output.table, ddl) if report.output else small_table(spark, [], ddl)
 
 
 def default_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,22 +52,36 @@ def add_email_domain(df: DataFrame) -> DataFrame:
 
 def custom_steps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export cleaned by a caller's own step lists, which mix library operators with a hand-written step."""
+    root = new_folder(spark, "processed")
+    deduplicate = partial(drop_duplicate_rows, keys=["customer_id", "email"], row_ids=RECORDS.row_ids)
     job = CleaningJob(
         RECORDS,
         cleaning_steps=[
             trim_text,
             normalize_email,
             add_email_domain,
-            partial(drop_duplicate_rows, keys=["customer_id", "email"], row_ids=RECORDS.row_ids),
-            staged,
+            deduplicate,
             partial(impute_missing, strategy="mean", columns=["revenue"]),
         ],
         enrichment_steps=[normalize_country, partial(flag_high_value, percentile=0.75)],
+        audit_path=child(root, "audit"),
+        costly_steps=[deduplicate],
     )
-    cleaned, _ = job.clean_table(load(spark, data_dir, "customer_records"))
     columns = """record_no bigint, customer_id string, email string, email_domain string, country string,
                  revenue double, is_high_value boolean"""
-    return _rows_or_none(spark, cleaned, columns)
+    with job.reporting(spark) as (report, scratch):
+        run = Run(load(spark, data_dir, "customer_records"), RECORDS, scratch, report)
+        job.complete(run, lambda cleaned: save(conform(cleaned, columns), child(root, "cleaned")))
+    return written_rows(spark, report, columns)
+
+
+def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the export that the default job nulled, clipped or filled, before and after."""
+    root, columns = new_folder(spark, "processed"), f"record_no bigint, {CHANGE}"
+    report = clean_with_change_log(load(spark, data_dir, "customer_records"), root, CleaningJob(RECORDS))
+    if report.errors:
+        return written_rows(spark, report, columns)
+    return spark.read.schema(columns).parquet(child(root, "changes"))
 
 
 def country_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from burnish.queries.common_sql import (
     finite,
     folded,
     how_many,
+    is_dense,
     repaired,
     time_of,
     trimmed,
@@ -109,3 +110,37 @@ STEP_SHAPES = f"""
                    + if(n >= 13, {dense_count(["age"], "customer_records")}, 0)
                    + if(n >= 14, {dense_count(["revenue"], "customer_records")}, 0) END AS column_count
     FROM range(15) steps(n) JOIN raw ON n = 0 OR raw.row_count > 0"""
+
+
+def _changes(name: str, kind: str, condition: str, values: str) -> str:
+    return f"""SELECT record_no, '{name}', {kind}, {values}
+               FROM {values_of("customer_records")} o JOIN cleaned n USING (record_no) WHERE {condition}"""
+
+
+_NUMBER_CHANGES = [
+    _changes(
+        name,
+        f"if(o.{name} IS NULL, 'imputed', 'clipped')",
+        f"n.{name} IS NOT NULL AND o.{name} IS DISTINCT FROM n.{name}",
+        f"NULL::VARCHAR, NULL::VARCHAR, o.{name}::DOUBLE, n.{name}",
+    )
+    for name in RECORD_NUMBERS
+]
+_FILLED_TEXT = [
+    _changes(name, "'imputed'", f"o.{name} IS NULL AND n.{name} IS NOT NULL", f"NULL, n.{name}, NULL, NULL")
+    for name in ("country", "tier")
+]
+_UNREADABLE = [
+    _changes(
+        name,
+        "'unreadable'",
+        f"o.{name} IS NOT NULL AND n.{name} IS NULL AND {is_dense(name, 'customer_records')}",
+        f"o.{name}, NULL, NULL, NULL",
+    )
+    for name in ("signup_date", "is_active")
+]
+
+REPAIRED_CELLS = f"""
+    WITH cleaned AS MATERIALIZED ({CLEANED_RECORDS})
+    SELECT * FROM ({union([*_NUMBER_CHANGES, *_FILLED_TEXT, *_UNREADABLE])})
+        changes(record_no, field_name, change_kind, old_text, new_text, old_number, new_number)"""

@@ -12,6 +12,7 @@ from burnish.operators.quarantine import REASON
 from burnish.operators.text import null_tokens
 from burnish.operators.validation import malformed_email_report, validate
 from burnish.plans.publishing import write_with_quarantine
+from burnish.plans.quarantine_replay import replay_updates, source_name
 from burnish.queries.inputs import (
     CONTACT_COLUMNS,
     CONTACTS,
@@ -22,6 +23,7 @@ from burnish.queries.inputs import (
 )
 from burnish.schema import data_columns
 from burnish.session import together
+from burnish.settings import REQUIRED_COLUMNS
 from burnish.sources.tables import load
 from burnish.storage import new_folder, report
 
@@ -70,6 +72,22 @@ def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_destination(*tables, "record_no", "customer_id", "email")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record after the quarantine has been repaired from later updates: valid, released or still held."""
+    root = new_folder(spark, "checked")
+    write_with_quarantine(load(spark, data_dir, "customer_records"), root)
+    valid, held = replay_updates(root, load(spark, data_dir, "customer_updates"), "record_no")
+    sources = {f"{name}_update_id": F.col(source_name(name)) for name in ("email", "country")}
+    unheld = F.nvl2(F.coalesce(*sources.values()), F.lit("released"), F.lit("valid"))
+    return valid.unionByName(held, allowMissingColumns=True).select(
+        "record_no",
+        *REQUIRED_COLUMNS,
+        *[source.alias(name) for name, source in sources.items()],
+        F.nvl2(F.col(REASON), F.lit("held"), unheld).alias("outcome"),
+        F.col(REASON).alias("quarantine_reason"),
+    )
+
+
 def data_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each contact, the share of its ten important fields that are present, and which are not."""
     important = [name for name in CONTACT_COLUMNS if name not in ("extras", "credit_card", "notes")]

@@ -17,6 +17,7 @@ from burnish.queries.common_sql import (
     how_many,
     tidied,
     time_of,
+    trimmed,
     union,
     unless_token,
     values_of,
@@ -134,3 +135,25 @@ SOURCE_COMPARISON = f"""
                 WHEN email_differs OR country_differs THEN 'different' ELSE 'same' END AS status,
            email_differs, country_differs
     FROM compared"""
+
+
+def _latest_offer(name: str) -> str:
+    return f"""(
+        SELECT * FROM (SELECT *, {trimmed("customer_id")} AS id, {trimmed(name)} AS offered FROM customer_updates)
+        WHERE id <> '' AND offered <> ''
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)"""
+
+
+REPLAYED_RECORDS = f"""
+    WITH filled AS (
+        SELECT record_no, customer_id, coalesce(r.email, e.offered) AS email, signup_date,
+               coalesce(r.country, c.offered) AS country,
+               e.update_id AS email_update_id, c.update_id AS country_update_id
+        FROM customer_records r
+        LEFT JOIN {_latest_offer("email")} e ON e.id = if(r.email IS NULL, {trimmed("r.customer_id")}, NULL)
+        LEFT JOIN {_latest_offer("country")} c ON c.id = if(r.country IS NULL, {trimmed("r.customer_id")}, NULL))
+    SELECT *, CASE WHEN {QUARANTINE_REASON} IS NOT NULL THEN 'held'
+                   WHEN coalesce(email_update_id, country_update_id) IS NULL THEN 'valid'
+                   ELSE 'released' END AS outcome,
+           {QUARANTINE_REASON} AS quarantine_reason
+    FROM filled"""

@@ -1,6 +1,6 @@
 """Repairing tables: unusable columns, out-of-range values, outliers, gaps and value flags."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +95,13 @@ def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("age", "login_count", "session_minutes", "credit_balance", "legacy_score")
     measures = _profile_measures(spark, data_dir, *names)
     fills = together(spark, *[partial(missing.numeric_fills, measures, names, s) for s in missing.STRATEGIES])
-    filled = [
-        missing.fill_missing(measures, values).select("profile_no", F.lit(strategy).alias("strategy"), *names)
+    by_strategy = [
+        F.struct(F.lit(strategy), F.array(*[F.lit(values[name]).cast("double") for name in names]))
         for strategy, values in zip(missing.STRATEGIES, fills)
     ]
-    return reduce(DataFrame.union, filled)
+    tried = measures.select("*", F.inline(F.array(*by_strategy)).alias("strategy", "fills"))
+    filled = [F.coalesce(name, F.col("fills")[place]).alias(name) for place, name in enumerate(names)]
+    return tried.select("profile_no", "strategy", *filled)
 
 
 def impute_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,10 @@ class KeyedTable:
         latest = changes if len(live) == 2 else last_per_group(changes, self._keys, ["_version"])
         return latest.drop("_version").unionByName(whole.join(changes, self._keys, "left_anti"))
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of `wanted`. If Spark knows that to be small, the table is not shuffled."""
+        return self.read().join(wanted.select(*self._keys), self._keys, "left_semi")
+
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which hold each key once, and return how many there were."""
         live = self._live_versions()

@@ -3,25 +3,32 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from burnish.cli import main
 from burnish.operators.enrichment import flag_high_value
+from burnish.operators.labels import label_table
 from burnish.operators.text import trim_text
+from burnish.plans import quarantine_replay
 from burnish.plans.cleaning import CleaningJob
+from burnish.plans.full_layers import full_preset
 from burnish.plans.layers import CORE, build_layers, describe_layers
 from burnish.plans.per_file import CleanedFiles
 from burnish.plans.publishing import write_purchase_star, write_with_quarantine
 from burnish.plans.run import StepError, pandas_step
+from burnish.queries import jobs
 from burnish.settings import Settings
 from burnish.sources.deliveries import from_folder
 from burnish.sources.files import read_table
 from burnish.sources.keyed_table import KeyedTable
-from burnish.sources.tables import load, table_path
+from burnish.sources.tables import SCHEMAS, load, table_path
+from burnish.storage import save
 from tests.helpers import assert_rows, values
 
 SETTINGS = Settings(as_of=datetime(2025, 1, 1))
@@ -110,7 +117,8 @@ def test_a_job_refuses_to_replace_its_input(cli, export):
 
 
 @pytest.mark.parametrize(
-    "settings", ["missing_threshold = 0", "outlier_deviations = -1", "duplicate_keys = []", "typo = 1"]
+    "settings",
+    ["missing_threshold = 0", "outlier_deviations = -1", "duplicate_keys = []", "typo = 1", "column_types = {a = 'x'}"],
 )
 def test_bad_settings_fail(cli, export, settings):
     exit_code, summary = cli("validate", "--input", export, settings=settings)
@@ -194,6 +202,53 @@ def test_levels_built_from_older_data_are_not_reused(spark, export, tmp_path):
     assert [(layer.reused, layer.rows) for layer in build("silver").values()] == [(True, 5), (False, 3)]
 
 
+def test_changed_side_inputs_rebuild_their_level_and_clashing_columns_are_kept(spark, table, tmp_path):
+    (tmp_path / "in.csv").write_text("customer_id,country,lifetime_value,segment\nK1,norway,7,retail\n")
+
+    def build(amount, label):
+        purchases = table(SCHEMAS["purchases"], (1, "K1", datetime(2024, 1, 1), None, Decimal(amount), None, None))
+        preset = full_preset(label_table(spark, {"country": {"norway": label}}), purchases)
+        layers = build_layers(spark, str(tmp_path / "in.csv"), None, str(tmp_path / "out"), SETTINGS, preset, True)
+        gold = layers["gold"].table.select("country", "lifetime_value", "lifetime_value_2", "segment_2").first()
+        return [name for name, layer in layers.items() if layer.reused], *gold
+
+    build(5, "NO")
+    assert build(900, "NO") == (["bronze", "silver"], "NO", 900, 7, "retail")
+    assert build(900, "NOR") == (["bronze"], "NOR", 900, 7, "retail")
+
+
+def test_the_settings_name_the_level_unless_the_caller_does(cli, export):
+    assert list(cli("layers", "--input", export, settings='default_level = "Bronze"')[1]) == ["bronze"]
+    assert len(cli("layers", "--input", export, "--level", "bronze", settings='default_level = "silver"')[1]) == 1
+    assert cli("layers", "--input", export, settings='default_level = "tin"')[0] == 1
+
+
+def test_a_job_of_custom_steps_reports_them_and_leaves_no_personal_data(spark, sample_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    jobs.custom_steps_job(spark, sample_dir)
+    (left,) = set(shared.iterdir()) - before
+    assert values(spark.read.parquet(str(left / "audit")).sort("step_no"), "step_name")[1:] == [
+        *["trim_text", "normalize_email", "add_email_domain", "drop_duplicate_rows", "impute_missing"],
+        *["normalize_country", "flag_high_value"],
+    ]
+    assert not any("ssn" in pq.read_schema(file).names for file in left.rglob("*.parquet"))
+
+
+def test_a_replay_that_stopped_half_way_can_be_run_again(spark, table, tmp_path, monkeypatch):
+    rows = [(1, "K1", "a@example.org", "NO"), (2, " K2", None, "SE"), (3, "K2", None, None)]
+    write_with_quarantine(table("n int, customer_id string, email string, country string", *rows), str(tmp_path))
+    ddl = "update_id bigint, customer_id string, changed_at timestamp_ntz, email string, country string"
+    updates = table(ddl, (8, "K2", datetime(2024, 1, 1), " b@example.org", ""), (9, "K2", None, "old", None))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(quarantine_replay, "save", lambda *args, **mode: save(*args, **mode) if mode else 1 / 0)
+        quarantine_replay.replay_updates(str(tmp_path), updates, "n")
+    for _ in range(2):
+        valid, held = quarantine_replay.replay_updates(str(tmp_path), updates, "n")
+        assert_rows(valid, [(*rows[0], None, None), (2, " K2", "b@example.org", "SE", 8, None)])
+        assert_rows(held, [(3, "K2", "b@example.org", None, 8, None, "missing country")])
+
+
 def test_full_layers_from_a_file(spark, cli, sample_dir, tmp_path):
     extras = '"{""SSN"": ""000"", ""cards"": [{""credit_card"": 0}], ""home"": {""city"": ""Oslo""}}"'
     (tmp_path / "contacts.csv").write_text(
@@ -252,16 +307,16 @@ def test_files_are_cleaned_once_and_can_be_replaced_alone(spark, cli, inbox, tmp
     assert_rows(outcomes, [("a.csv", "passed", 1), ("b.csv", "passed", 2), ("broken.csv", "unreadable", 0)])
 
 
-def test_a_dominant_file_is_cleaned_apart_with_the_same_result(spark, inbox, tmp_path, monkeypatch):
-    rows = "".join(f"K{n % 90},,20240101,{'us' * (n % 5 > 0)},{n % 90 or 10**6},0\n" for n in range(100))
-    (inbox / "large.csv").write_text(HEADER + rows + "K,,,,,")
-    together, apart = (CleanedFiles(spark, str(tmp_path / name)) for name in ("together", "apart"))
-    together.process(from_folder(spark, inbox), SETTINGS)
-    monkeypatch.setattr("burnish.plans.per_file.ROWS_PER_TASK", 10)
-    apart.process(from_folder(spark, inbox), SETTINGS)
-    assert apart.rows().schema == together.rows().schema
-    assert_rows(apart.rows(), together.rows().collect())
-    assert_rows(apart.run_records(), together.run_records().collect())
+def test_each_file_of_any_size_chooses_its_own_date_format(spark, tmp_path):
+    (inbox := tmp_path / "dated").mkdir()
+    for name, middle, copies in (("small", "1/25", 1), ("large", "1/25", 4000), ("other", "25/1", 1)):
+        rows = [f"{name},{n},{day}/2023,us,1,0\n" for n in range(copies) for day in ("1/2", middle, "3/4")]
+        (inbox / f"{name}.csv").write_text(HEADER + "".join(rows))
+    cleaned = CleanedFiles(spark, str(tmp_path / "out"))
+    cleaned.process(from_folder(spark, inbox), replace(SETTINGS, date_formats=["d/M/yyyy", "M/d/yyyy"]))
+    days = cleaned.rows().selectExpr("customer_id", "month(signup_date)", "day(signup_date)").distinct()
+    month_first = [(name, *day) for name in ("small", "large") for day in ((1, 2), (1, 25), (3, 4))]
+    assert_rows(days, [*month_first, ("other", 2, 1), ("other", 1, 25), ("other", 4, 3)])
 
 
 def test_rows_written_by_a_stopped_run_are_not_repeated(spark, inbox, tmp_path, monkeypatch):

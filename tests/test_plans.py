@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from burnish.operators.duplicates import drop_duplicate_rows
 from burnish.operators.groups import number_rows, with_group_totals
 from burnish.plans.cleaning import CleaningJob
-from burnish.queries import analytics, deliveries, duplicates, layers, quality, standardizing
-from tests.helpers import checks, plan_of, values
+from burnish.queries import analytics, deliveries, duplicates, layers, quality, repair, standardizing
+from burnish.sources.deliveries import from_landing_table, gated_rows
+from burnish.sources.files import read_table
+from burnish.sources.keyed_table import KeyedTable
+from burnish.sources.tables import load, table_path
+from burnish.storage import staged
+from tests.helpers import checks, configured, plan_of, values
 
 ROW_WISE = [
     standardizing.normalize_unicode_text,
@@ -21,10 +26,9 @@ ROW_WISE = [
     standardizing.cast_declared_types,
     standardizing.normalize_time_zones,
     standardizing.row_hashes,
-    deliveries.read_csv_files,
-    deliveries.normalize_headers,
 ]
 GROUPED = [
+    deliveries.normalize_headers,
     standardizing.ingestion_lineage,
     standardizing.parse_signup_dates,
     duplicates.keep_first_per_key,
@@ -54,10 +58,25 @@ def test_scans_read_only_what_they_need(spark, sample_dir):
 
 
 def test_a_delivery_is_checked_and_split_only_once(spark, sample_dir):
-    plan = plan_of(deliveries.read_csv_files(spark, sample_dir))
+    plan = plan_of(gated_rows(from_landing_table(load(spark, sample_dir, "landing_files")), "csv"))
     assert (plan.count("RLIKE(file_text"), plan.count("regexp_extract_all(file_text")) == (1, 1)
 
 
+def test_results_with_several_parts_do_not_scan_once_for_each(spark, sample_dir):
+    assert plan_of(repair.impute_numeric(spark, sample_dir)).count("FileScan") == 1
+    assert plan_of(layers.row_reconciliation(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_a_table_too_large_to_broadcast_is_not_shuffled_for_positions_or_a_few_keys(spark, sample_dir, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.upsert(spark.range(200_000))
+    stored.upsert(spark.range(3))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        looked_up = plan_of(stored.lookup(staged(spark.range(5))))
+        numbered = plan_of(read_table(spark, table_path(sample_dir, "crm_contacts"), positions=True))
+    assert "Exchange hashpartitioning" not in looked_up + numbered
+
+
 def test_exact_deduplication_is_one_hash_aggregate(table):
     plan = plan_of(drop_duplicate_rows(table("n int, v string", (1, "a")), row_ids=["n"]))
     assert plan.count("Exchange") == 1 and "Sort" not in plan
@@ -94,13 +113,7 @@ def test_the_plan_for_row_numbers_stays_small_with_thousands_of_cuts(spark, monk
     ],
 )
 def test_no_task_gets_a_whole_hot_group(spark, operator):
-    unassisted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in unassisted.items():
-        spark.conf.set(key, value)
-    try:
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = operator(spark.range(20_000).selectExpr("id", "if(id % 4 = 0, id, -1) AS key"))
         task_sizes = values(result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)))
-    finally:
-        for key in unassisted:
-            spark.conf.unset(key)
     assert sum(task_sizes) == 20_000 and max(task_sizes) < 6_000

@@ -33,10 +33,12 @@ STATEMENTS = {
     jobs.country_age_summary: jobs_sql.COUNTRY_AGE_SUMMARY,
     jobs.gated_run_outcomes: jobs_sql.RUN_OUTCOMES,
     jobs.run_audit: jobs_sql.STEP_SHAPES,
+    jobs.repair_change_log: jobs_sql.REPAIRED_CELLS,
     layers.bronze_core_table: layers_sql.CORE_BRONZE,
     layers.silver_core_table: layers_sql.CORE_SILVER,
     layers.gold_core_table: layers_sql.CORE_GOLD,
     layers.build_to_level: layers_sql.LEVEL_SHAPES,
+    layers.build_from_settings: layers_sql.LENIENT_SILVER,
     deliveries.export_csv: deliveries_sql.RECORDS_THROUGH_CSV,
     standardizing.clean_control_characters: standardizing_sql.TEXT_WITHOUT_CONTROLS,
     standardizing.standardize_null_tokens: standardizing_sql.TEXT_WITHOUT_NULL_TOKENS,
@@ -66,6 +68,7 @@ STATEMENTS = {
     quality.outlier_report: quality_sql.OUTLIER_COLUMNS,
     quality.profile_columns: quality_sql.RECORD_PROFILE,
     quality.quarantine_incomplete_rows: quality_sql.RECORD_DESTINATIONS,
+    quality.replay_quarantine: quality_sql.REPLAYED_RECORDS,
     quality.data_quality_scores: quality_sql.QUALITY_SCORES,
     quality.source_quality_scorecard: quality_sql.SOURCE_SCORECARD,
     quality.unmapped_labels: quality_sql.UNMAPPED_LABELS,
@@ -80,6 +83,7 @@ STATEMENTS = {
     analytics.cohort_retention: analytics_sql.COHORT_RETENTION,
     changes.merge_customer_updates: changes_sql.MERGED_CUSTOMERS,
     changes.customer_history: changes_sql.CUSTOMER_VERSIONS,
+    changes.point_in_time_purchases: changes_sql.PURCHASES_AS_OF_SALE,
     changes.refresh_period_aggregates: changes_sql.REFRESHED_MONTHS,
     streams.stream_quarantine: streams_sql.ROUTED_RECORDS,
     streams.stream_deduplicate: streams_sql.UNIQUE_PURCHASES,
