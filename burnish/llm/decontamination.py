@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burnish.functions.numbers import count_true
 from burnish.llm.frames import row_key, spare_name, text_of, with_findings
 from burnish.schema import column
 from burnish.storage import Scratch, staged
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# What a token is in a template. The type takes the two lowest bits of the hash of its value.
+WORD, NUMBER, NAME, UNIT = range(4)
+_SLOT_MASK = 3
 
 # English numbers that are written as words.
 NUMBER_WORDS = """
@@ -38,6 +41,7 @@ SENTENCE_OPENERS = """
 
 MAX_BROADCAST_WINDOWS = 200_000
 
+_FEWEST_WORDS = 2
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
@@ -59,30 +63,44 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _without_names(token: Column) -> Column:
+def _quantity_slot(token: Column) -> Column:
     lower = F.lower(token)
     is_number = (token >= "0") & (token < ":") | lower.isin(NUMBER_WORDS)
-    return F.when(is_number, NUMBER).when(lower.isin(UNIT_WORDS), UNIT).otherwise(lower)
+    return F.when(is_number, NUMBER).when(lower.isin(UNIT_WORDS), UNIT).otherwise(WORD)
 
 
-def canonical(token: Column) -> Column:
-    """A token's placeholder, or else the token in lower case. A name starts with a capital and a small letter."""
+def slot_of(token: Column) -> Column:
+    """The type of placeholder that a token becomes, or `WORD`. A name starts with a capital and a small letter."""
     # Most tokens start with a-z, and comparing is much cheaper than matching.
     is_capitalised = ((token < "a") | (token >= "{")) & token.rlike(_CAPITALISED)
     is_name = is_capitalised & ~F.lower(token).isin(SENTENCE_OPENERS + NUMBER_WORDS + UNIT_WORDS)
-    return F.when(is_name, NAME).otherwise(_without_names(token))
+    return F.when(is_name, NAME).otherwise(_quantity_slot(token))
 
 
-def _windows(texts: DataFrame, form: Callable[[Column], Column], widths: Column, most: int) -> DataFrame:
-    """Add `tokens`, and a row for each window of each of `widths` with its `start`, `width` and `template_hash`."""
-    tokenised = texts.withColumn("tokens", tokens_of(F.col("text")))
-    hashed = tokenised.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(form(token))))
-    sized = hashed.withColumn("width", F.explode(widths))
-    last_start = F.size("hashes") - F.col("width")
+def _template_hash(codes: Sequence[Column]) -> Column:
+    """The hash of a window with its slots as placeholders.
+
+    A window that is nearly all slots would fit every table of figures, so its values are hashed instead.
+    """
+    slots, values = [code.bitwiseAND(_SLOT_MASK) for code in codes], [code.bitwiseOR(_SLOT_MASK) for code in codes]
+    template = F.xxhash64(*[F.when(slot == WORD, value).otherwise(slot) for slot, value in zip(slots, values)])
+    return F.when(count_true(slot == WORD for slot in slots) >= _FEWEST_WORDS, template).otherwise(F.xxhash64(*values))
+
+
+def _windows(texts: DataFrame, slot: Callable[[Column], Column], widths: Column, most: int) -> DataFrame:
+    """Add `tokens`, and a row for each window of each of `widths` with its `start`, `words` and `template_hash`."""
+
+    def code(token: Column) -> Column:
+        return F.xxhash64(F.lower(token)).bitwiseAND(~_SLOT_MASK) + slot(token)
+
+    coded = texts.withColumn("tokens", tokens_of(F.col("text"))).withColumn("codes", F.transform("tokens", code))
+    sized = coded.withColumn("width", F.explode(widths))
+    last_start = F.size("codes") - F.col("width")
     placed = sized.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    members = [F.when(F.col("width") > i, F.get("hashes", F.col("start") + i)) for i in range(most)]
+    members = {f"code_{i}": F.when(F.col("width") > i, F.get("codes", F.col("start") + i)) for i in range(most)}
     words = F.slice("tokens", F.col("start") + 1, F.col("width"))
-    return placed.withColumns({"template_hash": F.xxhash64(*members), "words": words})
+    template_hash = _template_hash([F.col(name) for name in members])
+    return placed.withColumns(members).withColumns({"template_hash": template_hash, "words": words})
 
 
 def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
@@ -90,15 +108,15 @@ def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
     length = F.size("tokens")
     widths = F.when(length >= overlap.min_item_tokens, F.array(F.least(length, F.lit(overlap.window_tokens))))
     with_slots, spelled_out = (
-        _windows(items, form, widths, overlap.window_tokens).select(
+        _windows(items, slot, widths, overlap.window_tokens).select(
             "template_hash",
             "item",
             length.alias("item_tokens"),
             F.col("start").alias("item_start"),
             F.col("words").alias("item_words"),
-            F.transform("words", form).alias("template"),
+            F.transform("words", slot).alias("template"),
         )
-        for form in (canonical, _without_names)
+        for slot in (slot_of, _quantity_slot)
     )
     return with_slots.union(spelled_out).distinct()
 
@@ -108,31 +126,31 @@ def _distinct_count(slots: Column, *fields: str) -> Column:
 
 
 def _is_consistent(pairs: Column) -> Column:
-    """Whether aligned tokens, each (form, original, value), can be the item with other parameters.
+    """Whether aligned tokens, each (slot, original, value), can be the item with other parameters.
 
     One original must always get the same value, and different names must stay different. Where slots
     outnumber the words, the template says too little, and the values themselves must be equal.
     """
-    slots = F.filter(pairs, lambda pair: pair["form"].isin(NUMBER, NAME, UNIT))
-    names = F.filter(pairs, lambda pair: pair["form"] == NAME)
+    slots = F.filter(pairs, lambda pair: pair["slot"] != WORD)
+    names = F.filter(pairs, lambda pair: pair["slot"] == NAME)
     one_value_each = _distinct_count(slots, "original", "value") == _distinct_count(slots, "original")
     names_differ = _distinct_count(names, "value") == _distinct_count(names, "original")
     is_telling = 2 * F.size(slots) <= F.size(pairs)
     return F.forall(slots, lambda slot: slot["original"] == slot["value"]) | is_telling & one_value_each & names_differ
 
 
-def _aligned_pair(form: Column, i: Column) -> Column:
+def _aligned_pair(slot: Column, i: Column) -> Column:
     def value(words: str) -> Column:
         word = F.lower(F.get(words, i))
-        return F.when(form == UNIT, F.regexp_replace(word, "s$", "")).otherwise(word)
+        return F.when(slot == UNIT, F.regexp_replace(word, "s$", "")).otherwise(word)
 
     at = (F.col("item_start") + i).alias("at")
-    return F.struct(at, form.alias("form"), value("item_words").alias("original"), value("words").alias("value"))
+    return F.struct(at, slot.alias("slot"), value("item_words").alias("original"), value("words").alias("value"))
 
 
 def _leaks(texts: DataFrame, index: DataFrame, widths: Sequence[int], overlap: Overlap) -> DataFrame:
     """(key, item, matched_tokens, share, reparameterised) for each document and item that overlap enough."""
-    windows = _windows(texts, canonical, F.lit(widths).cast("array<int>"), overlap.window_tokens)
+    windows = _windows(texts, slot_of, F.lit(widths).cast("array<int>"), overlap.window_tokens)
     hits = windows.select("key", "start", "template_hash", "words").join(index, "template_hash")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     pair = F.explode(F.transform("template", _aligned_pair)).alias("pair")

@@ -41,6 +41,15 @@ def test_only_consistent_and_long_enough_matches_count(table, monkeypatch, broad
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+def test_lists_of_figures_are_not_joined_with_each_other(table):
+    def figures(start, stop):
+        return " ".join(map(str, range(start, stop)))
+
+    docs = table(DOCS, (1, figures(0, 100_000)), (2, figures(10**6, 10**6 + 50)))
+    benchmark = table(ITEMS, *[(n, figures(n * 10**6, n * 10**6 + 50)) for n in range(1, 200)])
+    assert_rows(flag_contaminated(docs, benchmark).select("doc_id", "item_ids"), [(1, []), (2, [1])])
+
+
 def test_odd_rows_are_judged_by_their_own_text(table):
     clean = [(None, text, "mine", 1) for text in ODD_TEXTS] + [(1, "clean", None, None)] * 2
     leaked = [(1, f"{prose(0, 100_000)} {QUESTION}", None, None), *[(None, QUESTION, "mine", 2)] * 2]

@@ -37,7 +37,7 @@ def test_each_decision_takes_effect_and_clean_documents_stay(spark, corpus_dir):
     assert_rows(result.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in kept.items()])
 
 
-@pytest.mark.parametrize("position, rows_kept", enumerate([3, 3, 5, 5, 5]))
+@pytest.mark.parametrize("position, rows_kept", list(enumerate([3, 3, 5, 5, 5])))
 def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, table, corpus_dir, position, rows_kept):
     _, stage = corpus_pipeline.STAGES[position]
     clashing = ["kept", "fingerprint", "key", "contaminated", "pii_spans", "row"]
