@@ -139,7 +139,8 @@ SOURCE_COMPARISON = f"""
 
 def _latest_offer(name: str) -> str:
     return f"""(
-        SELECT * FROM (SELECT *, {trimmed("customer_id")} AS id, {trimmed(name)} AS offered FROM customer_updates)
+        SELECT id, update_id, offered
+        FROM (SELECT *, {trimmed("customer_id")} AS id, {trimmed(name)} AS offered FROM customer_updates)
         WHERE id <> '' AND offered <> ''
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)"""
 
