@@ -5,10 +5,13 @@ expressions treat each file as a value, so each has its own header and can be re
 All repetition is possessive, which keeps matching linear and off the JVM's call stack.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from burnish.functions.numbers import parse_integer, parse_number
+from burnish.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_integer, parse_number
 from burnish.functions.text import string_array
 
 # Fields that mean "no value" in a CSV file; compared exactly.
@@ -75,3 +78,24 @@ def inferred_type(field: Column) -> Column:
         .when(shared == _DOUBLE, "double")
         .otherwise("string")
     )
+
+
+def likely_type(some_values: Iterable[str | None]) -> str | None:
+    """A type that is no wider than the `inferred_type` of a column with these values; None if they say too little."""
+    values = [value.strip(" ") for value in some_values if value is not None]
+    if all(value.lower() in ("true", "false") for value in values):
+        return None
+    for kind, pattern in (("bigint", INTEGER_PATTERN), ("double", DECIMAL_PATTERN)):
+        if all(map(re.compile(pattern.removesuffix(r"\z")).fullmatch, values)):
+            return kind
+    return "string"
+
+
+def is_plain_number_sql(text: str, number: str) -> str:
+    """SQL for whether text that Spark cast to `number` is one for `inferred_type` too, without a regular expression.
+
+    The cast alone also takes infinities, control characters as padding, a type suffix (25f) and hexadecimal (0x1p3).
+    """
+    has_plain_ends = f"ltrim({text}) >= '+' AND right(rtrim({text}), 1) BETWEEN '.' AND '9'"
+    is_hexadecimal = f"contains({text}, 'p') OR contains({text}, 'P')"
+    return f"coalesce(abs(double({number})) < double('inf') AND {has_plain_ends} AND NOT ({is_hexadecimal}), false)"

@@ -85,9 +85,8 @@ class Distribution:
         values = select_values(df, columns)
         if any(isinstance(field.dataType, FLOATING_TYPES) for field in values.schema):
             values = values.selectExpr(*[f"double(`{slot}`) AS `{slot}`" for slot in values.columns])
-        self._values = values.unpivot([], None, "slot", "value").selectExpr(
-            "int(slot) AS slot", f"{_COARSE_BIN} AS coarse", "value"
-        )
+        cells = values.selectExpr("posexplode(array(*)) AS (slot, value)")
+        self._values = cells.selectExpr("slot", f"{_COARSE_BIN} AS coarse", "value")
         self._add_bins(self._values, F.col("coarse"))
 
     def _add_bins(self, values: DataFrame, *keys: Column) -> None:
@@ -110,7 +109,14 @@ class Distribution:
         value_type = self._values.schema["value"].dataType.simpleString()
         targets = small_table(self._values.sparkSession, spans, f"slot int, value {value_type}, high {value_type}")
         targets = targets.selectExpr("slot", f"{_COARSE_BIN} AS coarse", "value AS low", "high")
-        inside = self._values.join(F.broadcast(targets), ["slot", "coarse"]).where("value BETWEEN low AND high")
+        # Two comparisons rule out most values, which spares them the logarithm and the join.
+        lows, highs = (
+            ", ".join(f"'{pick(b[end] for b in wanted[name])}'" if name in wanted else "NULL" for name in self._columns)
+            for end, pick in enumerate((min, max))
+        )
+        low, high = (f"get(CAST(array({edges}) AS array<{value_type}>), slot)" for edges in (lows, highs))
+        near = self._values.where(f"value >= {low} AND value <= {high}")
+        inside = near.join(F.broadcast(targets), ["slot", "coarse"]).where("value BETWEEN low AND high")
         for name, bins in wanted.items():
             self.bins[name] = [b for b in self.bins[name] if b not in bins]
         parts = max(_FEWEST_PARTS, _BINS_PER_PASS // len(spans))

@@ -4,7 +4,7 @@ A path may be a file, a folder of part files, or a glob pattern. The files of on
 the order of their CSV columns, or in being JSON arrays or JSON Lines; columns are matched by name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from pathlib import PurePosixPath
 
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burnish.functions.csv_text import inferred_type
+from burnish.functions.csv_text import inferred_type, is_plain_number_sql, likely_type
 from burnish.operators.missing import null_non_finite
-from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, present, rewrite
+from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, present, quoted, rewrite
 from burnish.settings import Settings
 from burnish.sources.text_layouts import OVERLONG, scan_csv, scan_json
 from burnish.storage import Scratch, Written, child, exists, replacing, save, staged
 
 _SUFFIXES = (".csv", ".json", ".jsonl", ".parquet")
+_ROWS_TO_GUESS_FROM = 500
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
@@ -104,27 +105,51 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     return numbered.select(*map(column, scan.columns), SOURCE_FILE, F.expr("_place + _shift").alias(ROW_NUMBER))
 
 
-def _typed_csv(texts: DataFrame, header: Sequence[str], settings: Settings, scratch: Scratch | None) -> DataFrame:
-    """Give each field its header and the narrowest type of all its values, in one pass. Overlong records raise."""
-    fields = [column(str(place)) for place in range(len(header))]
+def _cast_and_check(
+    texts: DataFrame, fields: Sequence[str], assumed: Mapping[str, str], scratch: Scratch | None
+) -> tuple[DataFrame, list[str] | None]:
+    """One pass that casts the fields with an `assumed` type and infers the others. No types if a value defies one."""
+    numbers = {name: kind for name, kind in assumed.items() if kind != "string"}
+    cast = texts.selectExpr("*", *[f"try_cast(`{name}` AS {kind}) AS `n{name}`" for name, kind in numbers.items()])
+    defies = [f"`{name}` IS NOT NULL AND NOT {is_plain_number_sql(f'`{name}`', f'`n{name}`')}" for name in numbers]
+    rows = cast.selectExpr(
+        *[f"`n{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in texts.columns],
+        f"array_contains(array({', '.join(['false', *defies])}), true) AS _defies",
+    )
     # Every field has to be read, or Spark would not notice a record of another length.
     kinds = [
-        F.when(F.count(field) >= 0, "string") if settings.is_verbatim(name) else inferred_type(field)
-        for name, field in zip(header, fields)
+        F.expr(f"if(count(`{name}`) >= 0, '{assumed[name]}', NULL)") if name in assumed else inferred_type(column(name))
+        for name in fields
     ]
-    figures = {"kinds": F.array(*kinds), "overlong": F.count_if(OVERLONG)}
+    figures = {"kinds": F.array(*kinds), "defiant": F.count_if("_defies"), "overlong": F.count_if(OVERLONG)}
     if scratch:
-        stored = _parse_once(texts, scratch, figures)
-        texts, (kinds, overlong) = stored.table, stored.metrics.values()
+        stored = _parse_once(rows, scratch, figures)
+        rows, (kinds, defiant, overlong) = stored.table, stored.metrics.values()
     else:
-        kinds, overlong = texts.agg(*figures.values()).first()
+        kinds, defiant, overlong = rows.agg(*figures.values()).first()
     if overlong:
         raise ValueError(f"{overlong} records have more fields than the header")
+    return rows, None if defiant else kinds
+
+
+def _typed_csv(texts: DataFrame, header: Sequence[str], settings: Settings, scratch: Scratch | None) -> DataFrame:
+    """Give each field its header and the narrowest type of all its values. Overlong records raise.
+
+    A table that is to be stored is cast while it is parsed, to the types that its first rows suggest. Every
+    value is checked against them, and if one does not fit, the table is read again without assumptions.
+    """
+    fields = [str(place) for place in range(len(header))]
+    verbatim = {name: "string" for name, title in zip(fields, header) if settings.is_verbatim(title)}
+    first_values = zip(*texts.select(*fields).take(_ROWS_TO_GUESS_FROM)) if scratch else ()
+    likely = {name: kind for name, values in zip(fields, first_values) if (kind := likely_type(values))}
+    rows, kinds = _cast_and_check(texts, fields, likely | verbatim, scratch)
+    if kinds is None:
+        rows, kinds = _cast_and_check(texts, fields, verbatim, scratch)
     typed = [
-        (field if kind in ("empty", "string") else F.trim(field).cast(kind)).alias(name)
-        for name, field, kind in zip(header, fields, kinds)
+        f"CAST(`{name}` AS {'string' if kind == 'empty' else kind}) AS {quoted(title)}"
+        for name, title, kind in zip(fields, header, kinds)
     ]
-    return texts.select(*typed, *([] if ROW_NUMBER in header else present(texts, [SOURCE_FILE, ROW_NUMBER])))
+    return rows.selectExpr(*typed, *([] if ROW_NUMBER in header else present(rows, [SOURCE_FILE, ROW_NUMBER])))
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> Written:

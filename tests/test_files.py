@@ -39,6 +39,15 @@ def test_csv_keeps_repeated_headers_and_honours_the_encoding(spark, tmp_path, wr
     assert df.columns == ["Größe", "größe", "Größe"] and tuple(df.first()) == ("é", "b", "c")
 
 
+@pytest.mark.parametrize("last", ["8, 2.5 ,true", "1.5,1e3,1", "\t7,0x1p3,", "9223372036854775808,25f,x"])
+def test_the_last_row_of_a_stored_csv_counts_for_its_types_like_the_first(spark, tmp_path, last):
+    path = _file(tmp_path, "t.csv", "whole,fraction,late\n" + "7,0.5,\n" * 600 + last)
+    with Scratch(spark) as scratch:
+        stored, direct = read_table(spark, path, scratch=scratch), read_table(spark, path)
+        assert stored.dtypes == direct.dtypes
+        assert_rows(stored, direct.collect())
+
+
 def test_csv_that_would_lose_or_misplace_values_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="more fields than the header"):
         read_table(spark, _file(tmp_path, "long.csv", "a,b\n1,2\n1,2,3\n"))
