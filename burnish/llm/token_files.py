@@ -8,12 +8,14 @@ is written last, and holds the shared frequency table and the number of ids befo
 
 import math
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BLOCK_TOKENS = 2**20
 
 _WORDS_PER_CALL = 256
+# A plain word: Latin-1 letters, then perhaps punctuation. The apostrophe is left out for its contractions.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = '.,;:!?)"%*#$&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_CLOSING_MARKS)}]*)")
 _MANIFEST = "_manifest.json"
 _BLOCK = "offset bigint, min_id bigint, max_id bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>, ids_crc32 bigint"
@@ -47,36 +53,37 @@ _PARQUET_OPTIONS = {
 
 
 class _WordEncoder:
-    """Encodes many single words with few calls to the tokenizer."""
+    """Encodes single words.
+
+    Most of a tokenizer's time goes into normalising and splitting. A plain word needs no splitting and
+    can be normalised letter by letter, so it goes straight to the tokenizer's model. That shortcut is
+    taken only if it reproduces the tokenizer's own ids for a word with all of the plain characters.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
-            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._tokenizer, self._tokenize, self._spelling = tokenizer, tokenizer.model.tokenize, {}
+        probe, added = _LETTERS + _CLOSING_MARKS, tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.normalizer and tokenizer.pre_tokenizer and not any(set(str(one)) <= set(probe) for one in added):
+            parts = map(tokenizer.pre_tokenizer.pre_tokenize_str, map(tokenizer.normalizer.normalize_str, probe))
+            self._spelling = {ord(plain): "".join(text for text, _ in part) for plain, part in zip(probe, parts)}
+        if self([probe]) != self._in_full([probe]):
+            self._spelling = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
         answers = {}
-        for some in batched(filter(str.isalpha, words) if self._ends_word.any() else (), _WORDS_PER_CALL):
-            answers.update(zip(some, self._as_one_text(some)))
+        for plain in filter(None, map(_PLAIN_WORD.fullmatch, words if self._spelling else ())):
+            tokens = self._tokenize(plain[1].translate(self._spelling))
+            if plain[2]:
+                tokens += self._tokenize(plain[2].translate(self._spelling))
+            answers[plain.string] = array("i", [token.id for token in tokens]).tobytes()
         for some in batched([word for word in words if word not in answers], _WORDS_PER_CALL):
-            answers.update(zip(some, self._one_by_one(some)))
+            answers.update(zip(some, self._in_full(some)))
         return [answers[word] for word in words]
 
-    @staticmethod
-    def _cut(ids: list[int], ends: np.ndarray) -> list[bytes]:
-        packed = array("i", ids)
-        return [packed[start:end].tobytes() for start, end in pairwise([0, *ends.tolist()])]
-
-    def _as_one_text(self, words: Sequence[str]) -> list[bytes]:
-        """Twice as fast, but gives nothing unless the end-of-word tokens show where each word ends."""
-        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return self._cut(ids, ends) if len(ends) == len(words) else []
-
-    def _one_by_one(self, words: Sequence[str]) -> list[bytes]:
+    def _in_full(self, words: Sequence[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return self._cut(encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words)), "right"))
+        ids, ends = array("i", encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return [ids[start:end].tobytes() for start, end in pairwise(ends.tolist())]
 
 
 @lru_cache(maxsize=1)
