@@ -6,7 +6,7 @@ there is no limit on depth or size.
 
 import json
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from json.encoder import encode_basestring_ascii as quote
 from json.scanner import py_make_scanner
 from typing import Any
@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 # The helpers travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAVES = "array<struct<name: string, kind: string, text: string, personal: boolean>>"
 TABLE = "struct<header: array<string>, records: array<array<string>>>"
 
 
@@ -127,16 +126,15 @@ def _kind(value: Any) -> str:
     return "number" if kind == "integer" and len(value) > 18 and abs(float(value)) >= 2**63 else kind
 
 
-def _add_leaves(found: list[tuple], members: dict, path: list[str], personal_keys: frozenset[str]) -> list[tuple]:
+def _leaves(members: dict, parents: list[str], found: list) -> list[tuple[list[str], Any]]:
+    """Add every value that is not itself an object to `found`, with its key path, in the order of the paths."""
     for key in sorted(members):
-        path.append(key)
-        if type(value := members[key]) is dict:
-            _add_leaves(found, value, path, personal_keys)
+        parents.append(key)
+        if type(members[key]) is dict:
+            _leaves(members[key], parents, found)
         else:
-            text = None if value is None else _storable(value) if type(value) is str else _dump(value)
-            personal = not personal_keys.isdisjoint(map(_key_name, path)) or _remove_keys(value, personal_keys)[0] > 0
-            found.append((leaf_name(path), _kind(value), text, personal))
-        path.pop()
+            found.append((parents.copy(), members[key]))
+        parents.pop()
     return found
 
 
@@ -146,9 +144,37 @@ def is_object(text: Column) -> Column:
 
 
 def leaves(text: Column, personal_keys: Collection[str] = ()) -> Column:
-    """The leaves of a JSON object, as `json_text.with_leaves` describes them."""
+    """The leaves of a JSON object, as `json_text.leaves_by_shape` describes them."""
     personal_keys = frozenset(personal_keys)
-    return _map_documents(text, dict, lambda document: _add_leaves([], document, [], personal_keys), LEAVES)
+
+    def is_personal(path: Sequence[str], value: Any) -> bool:
+        return not personal_keys.isdisjoint(map(_key_name, path)) or _remove_keys(value, personal_keys)[0] > 0
+
+    def describe(document: dict) -> list[tuple]:
+        found, names = [], set()
+        for path, value in _leaves(document, [], []):
+            name = leaf_name(path)
+            found.append((name, list(map(_storable, path)), _kind(value), name in names, is_personal(path, value)))
+            names.add(name)
+        return found
+
+    leaf = "struct<name: string, path: array<string>, kind: string, shadowed: boolean, personal: boolean>"
+    return _map_documents(text, dict, describe, f"array<{leaf}>")
+
+
+def leaf_texts(text: Column, wanted: Mapping[str, Collection[str]]) -> Column:
+    """An array with the text of each `{leaf name: accepted kinds}`; null if it is absent or of another kind."""
+    places = {name: place for place, name in enumerate(wanted)}
+
+    def pick(document: dict) -> list[str | None]:
+        texts = [None] * len(places)
+        for path, value in reversed(_leaves(document, [], [])):
+            if (name := leaf_name(path)) in places:
+                as_text = _storable if type(value) is str else _dump
+                texts[places[name]] = as_text(value) if _kind(value) in wanted[name] else None
+        return texts
+
+    return _map_documents(text, dict, pick, "array<string>")
 
 
 def records(text: Column, keys: Sequence[str], numeric_keys: Collection[str] = ()) -> Column:

@@ -1,102 +1,108 @@
 """Reading JSON text of unknown shape, strictly, with Spark's variant functions.
 
-Each document is parsed once, in the JVM. Only the few that Spark rejects or would alter are handed to
-`json_python`: those that are invalid, repeat a key, are unusually deep or large, or hold half a
-surrogate pair or an integer that Spark would spell differently.
+Each document is parsed once, in the JVM. `json_python` gets one example of each shape of document to
+describe, and otherwise only the few that Spark rejects or would alter: those that are invalid, repeat a
+key, or are extremely deep or large, and those with half a surrogate pair, a null in an array or an
+integer that Spark would spell differently.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnish.functions import json_python
-from burnish.functions.text import fold, string_array
+from burnish.functions.text import sql_string, string_array
 
-# Expressions cannot recurse, so this many levels of objects are written out.
-_UNROLLED_LEVELS = 4
 _OBJECT = "map<string,variant>"
 _HIGH_SURROGATE, _LOW_SURROGATE = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
 _LONE_SURROGATE = f"{_HIGH_SURROGATE}(?!{_LOW_SURROGATE})|(?<!{_HIGH_SURROGATE}){_LOW_SURROGATE}"
 _RESPELLED_INTEGER = r":\s*+(?:-?[0-9]{19}|-0(?![.eE]))"
-_STRING_OR_KEY = r'"(?:[^"\\]++|\\.)*+":?'
+_NULL_IN_ARRAY = r"[\[,]\s*+null"
 
+# For each kind of leaf, how the schema of such a variant begins.
+_SCHEMAS = {
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "integer": "BIGINT",
+    "number": "DOUBLE|DECIMAL",
+    "strings": "ARRAY<STRING>|ARRAY<VOID>",
+    "array": "ARRAY",
+}
 
-def _parse(text: Column, ddl: str) -> Column:
-    """The document as this type, or null.
-
-    Spark ignores whatever follows a document. So the text is put into an array before a marker, and
-    counts only if the marker comes back as the second element.
-    """
-    marker = uuid.uuid4().hex
-    is_altered = text.contains("\\u") & text.rlike(_LONE_SURROGATE) | text.rlike(_RESPELLED_INTEGER)
-    wrapped = F.try_parse_json(F.when(~is_altered, F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))))
-
-    def unwrap(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_variant_get(pair, "$[0]", ddl))
-
-    return F.transform(F.array(wrapped), unwrap)[0]
 
+class Wanted(NamedTuple):
+    """A leaf to extract: its name, every key path that has this name, and the kinds of value to accept."""
 
-def _key_name(key: Column) -> Column:
-    return F.replace(fold(key), F.lit(" "), F.lit("_"))
+    name: str
+    paths: Collection[Sequence[str]]
+    kinds: Collection[str]
 
 
-def _kind(value: Column) -> Column:
-    scalars = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
-    items = F.try_variant_get(value, "$", "array<variant>")
-    only_strings = F.forall(items, lambda item: F.schema_of_variant(item) == "STRING")
-    of_array = F.expr("map(true, 'strings', false, 'array')")[only_strings]
-    return F.coalesce(scalars[F.schema_of_variant(value)], of_array, F.lit("number"))
-
-
-def _is_personal(path: Sequence[Column], value: Column, personal_keys: Collection[str]) -> Column:
-    def is_personal_key(quoted: Column) -> Column:
-        key = F.parse_json(F.rtrim(quoted, F.lit(":"))).cast("string")
-        return quoted.endswith(":") & _key_name(key).isin(*personal_keys)
-
-    if not personal_keys:
-        return F.lit(False)
-    array_text = F.to_json(F.try_variant_get(value, "$", "array<variant>"))
-    inside = F.exists(F.regexp_extract_all(array_text, F.lit(_STRING_OR_KEY), 0), is_personal_key)
-    return F.exists(F.array(*path), lambda key: _key_name(key).isin(*personal_keys)) | inside.eqNullSafe(True)
+def _with_parsed(df: DataFrame, texts: Mapping[str, Column], ddl: str) -> DataFrame:
+    """Add each named text as a value of this type, or null.
 
+    Spark ignores whatever follows a document. So the text is put into an array before a marker, and
+    counts only if the marker comes back as the second element.
+    """
+    marker = uuid.uuid4().hex
 
-def _leaves_below(members: Column, parents: Sequence[Column], personal_keys: Collection[str]) -> Column:
-    """The leaves of an object, whose keys Spark keeps in order. An object that lies too deep gives a null leaf."""
+    def wrapped(text: Column) -> Column:
+        is_altered = text.contains("\\u") & text.rlike(_LONE_SURROGATE) | text.rlike(_RESPELLED_INTEGER)
+        hides_null = text.contains("null") & text.rlike(_NULL_IN_ARRAY)
+        return F.try_parse_json(F.when(~(is_altered | hides_null), F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))))
 
-    def of_member(member: Column) -> Column:
-        path, value = [*parents, member["key"]], member["value"]
-        name = F.replace(_key_name(F.concat_ws("_", *path)), F.lit("."), F.lit("_"))
-        leaf = F.struct(name, _kind(value), value.cast("string"), _is_personal(path, value, personal_keys))
-        inner = F.try_variant_get(value, "$", _OBJECT)
-        if len(path) < _UNROLLED_LEVELS:
-            below = _leaves_below(inner, path, personal_keys)
-        else:
-            below = F.when(inner.isNotNull(), F.array(F.lit(None)))
-        return F.coalesce(below, F.array(leaf).cast(json_python.LEAVES))
+    def unwrapped(pair: str) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_variant_get(pair, "$[0]", ddl))
 
-    return F.flatten(F.transform(F.map_entries(members), of_member))
+    pairs = df.withColumns(dict(texts)).withColumns({name: wrapped(F.col(name)) for name in texts})
+    return pairs.withColumns({name: unwrapped(name) for name in texts})
 
 
-def with_object_flags(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
+def with_object_flags(df: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Add a column for each named text: true if the whole text is one valid JSON object, else null."""
-    parsed = df.withColumns({name: _parse(text, _OBJECT).isNotNull() for name, text in texts.items()})
-    rejected = {name: json_python.is_object(F.when(~F.col(name), text)) for name, text in texts.items()}
-    return parsed.withColumns({name: F.col(name) | is_object for name, is_object in rejected.items()})
+    rejected = {name: json_python.is_object(F.when(F.isnull(name), text)) for name, text in texts.items()}
+    return _with_parsed(df, texts, _OBJECT).withColumns({name: F.isnotnull(name) | rejected[name] for name in texts})
 
 
-def with_leaves(df: DataFrame, output: str, text: Column, personal_keys: Collection[str] = ()) -> DataFrame:
-    """Add `output`: the leaves of a JSON object in the order of their key paths; null for any other text.
+def leaves_by_shape(df: DataFrame, text: Column, personal_keys: Collection[str] = (), **totals: Column) -> DataFrame:
+    """Group documents that have the same keys and types, giving each group's `leaves`, its `rows` and any `totals`.
 
-    Each has a `name`, its `text`, and a `kind`: string, integer (within 64 bits), number, boolean, strings
-    (an array of them), array or null. It is `personal` if one of `personal_keys` lies above or inside it.
+    A leaf has a `name`, a key `path` and a `kind`: string, integer (within 64 bits), number, boolean,
+    strings (an array of them), array or null. It is `shadowed` if a leaf with a smaller path has the same
+    name, and `personal` if one of `personal_keys` lies above or inside it. Text that is no object has none.
     """
-    parsed = df.withColumn(output, _leaves_below(_parse(text, _OBJECT), [], personal_keys))
-    is_whole = F.forall(output, lambda leaf: leaf.isNotNull()).eqNullSafe(True)
-    from_python = json_python.leaves(F.when(~is_whole, text), personal_keys)
-    return parsed.withColumn(output, F.when(is_whole, F.col(output)).otherwise(from_python))
+    described = _with_parsed(df, {"_document": text}, "variant").withColumn("_schema", F.schema_of_variant("_document"))
+    # The schema of a mixed array does not show what is inside, so such a document is a shape of its own.
+    is_opaque = F.isnull("_schema") | F.col("_schema").contains("VARIANT")
+    shape = [F.col("_schema"), F.when(is_opaque, text)]
+    figures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
+    # This aggregate sorts by its keys. Schemas share long prefixes, so a leading hash speeds that up.
+    shapes = described.groupBy(F.xxhash64(*shape), *shape).agg(F.min(text).alias("example"), *figures)
+    return shapes.select(json_python.leaves(F.col("example"), personal_keys).alias("leaves"), "rows", *totals)
+
+
+def _text_sql(leaf: Wanted) -> str:
+    paths = ["$" + "".join(f'["{key}"]' for key in path) for path in sorted(leaf.paths) if '"' not in "".join(path)]
+    values = [f"try_variant_get(_document, {sql_string(path)})" for path in paths]
+    if len(values) > 1:
+        values = [f"if(startswith(schema_of_variant({value}), 'OBJECT'), NULL, {value})" for value in values]
+    value = f"coalesce({', '.join([*values, 'NULL::variant'])})"
+    return f"if(schema_of_variant({value}) RLIKE '^({'|'.join(map(_SCHEMAS.get, leaf.kinds))})', string({value}), NULL)"
+
+
+def with_leaf_texts(df: DataFrame, text: Column, wanted: Mapping[str, Wanted]) -> DataFrame:
+    """Add the text of each leaf under its key in `wanted`; null where it is absent or of another kind."""
+    # Spark's paths cannot spell a key that holds a quote.
+    has_quoted_key = any('"' in key for leaf in wanted.values() for path in leaf.paths for key in path)
+    readable = F.when(~text.rlike(r'\\("|u0022)'), text) if has_quoted_key else text
+    kinds = {leaf.name: leaf.kinds for leaf in wanted.values()}
+    parsed = _with_parsed(df, {"_document": readable}, "variant")
+    both = parsed.withColumn("_texts", json_python.leaf_texts(F.when(F.isnull("_document"), text), kinds))
+    texts = [f"coalesce({_text_sql(leaf)}, get(_texts, {i})) AS {to}" for i, (to, leaf) in enumerate(wanted.items())]
+    return both.selectExpr("*", *texts).drop("_document", "_texts")
 
 
 def with_records(
@@ -120,4 +126,4 @@ def with_records(
     rows = F.transform(objects, lambda members: F.transform(string_array(keys), lambda key: cell(members, key)))
     from_python = json_python.records(F.when(~is_whole, text), keys, numeric_keys)
     table = F.when(is_whole, F.struct(header, rows).cast(json_python.TABLE)).otherwise(from_python)
-    return df.withColumn(output, _parse(text, f"array<{_OBJECT}>")).withColumn(output, table)
+    return _with_parsed(df, {output: text}, f"array<{_OBJECT}>").withColumn(output, table)

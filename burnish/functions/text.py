@@ -12,7 +12,7 @@ WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE_CLASS = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 
 # Non-printing characters: the C0 controls except tab and line feed, and DEL. Java tests listed
-# characters with one table lookup, which is several times faster than a class of ranges.
+# characters with one table lookup, which is somewhat faster than a class of ranges.
 CONTROL_CHARACTERS = "[" + "".join(rf"\x{code:02X}" for code in (*range(0x09), *range(0x0B, 0x20), 0x7F)) + "]"
 
 # Spellings of a missing value. "NA" is left out because it is a country code.
@@ -25,10 +25,14 @@ FALSE_WORDS = ("false", "no", "0", "n", "f")
 UNKNOWN = "unknown"
 
 
+def sql_string(value: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def string_array(values: Iterable[str]) -> Column:
     """A constant array of text, built in one call to the JVM however long it is."""
-    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'" for value in values)
-    return F.expr(f"CAST(array({', '.join(quoted)}) AS array<string>)")
+    return F.expr(f"CAST(array({', '.join(map(sql_string, values))}) AS array<string>)")
 
 
 def trim(text: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from burnish.functions.contacts import phone_key
 from burnish.functions.text import match_key
 from burnish.matching.identities import email_key, link_rows
-from burnish.operators.nested import Leaf, add_leaves
+from burnish.operators.nested import flatten_json
 from burnish.operators.text import standardize_text
 from burnish.storage import Scratch, stage
 
@@ -119,8 +119,8 @@ def fit_match_model(pairs: Mapping[Pattern, int], comparisons: Sequence[Sequence
 
 def comparable_fields(contacts: DataFrame, row_id: str) -> DataFrame:
     """The normalised name parts, email, phone and address of each contact."""
-    address = [Leaf("address_city", "string"), Leaf("address_post_code", "text")]
-    parts = add_leaves(contacts, "extras", address).selectExpr(
+    address = {"address_city": "string", "address_post_code": "text"}
+    parts = flatten_json(contacts, "extras", address, only_declared=True).selectExpr(
         row_id, "full_name", "email", "phone", "extras_address_city AS city", "extras_address_post_code AS post_code"
     )
     name = match_key(F.col("full_name"))

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from burnish.functions.headers import unique_names
 from burnish.functions.json_python import leaf_name, without_keys
-from burnish.functions.json_text import with_leaves, with_object_flags
-from burnish.functions.text import SPACE_CLASS, string_array, trim
+from burnish.functions.json_text import Wanted, leaves_by_shape, with_leaf_texts, with_object_flags
+from burnish.functions.text import SPACE_CLASS, trim
 from burnish.schema import column, data_columns, present, quoted, text_columns
 from burnish.settings import PII_NAMES
 
@@ -28,11 +28,12 @@ _LEAF_TYPES = {
 
 @dataclass(frozen=True)
 class Leaf:
-    """A column hidden in JSON: its key path as a name, its type, and whether it holds personal data."""
+    """A column hidden in JSON: its name and type, whether it holds personal data, and the key paths that spell it."""
 
     name: str
     type: str
     personal: bool = False
+    paths: Collection[Sequence[str]] = ()
 
 
 def _opens_object(name: str) -> Column:
@@ -74,39 +75,46 @@ def leaf_catalog(df: DataFrame, name: str, row_id: str) -> DataFrame:
         json_type = F.when(kind == "integer", "number").when(kind == "strings", "array").otherwise(kind)
         return F.struct(leaf["name"].alias("name"), json_type.alias("json_type"))
 
-    leaves = F.array_distinct(F.transform("_leaves", with_json_type))
+    leaves = F.array_distinct(F.transform("leaves", with_json_type))
     leaf_name_column = F.concat(F.lit(f"{name}_"), "name").alias("leaf_name")
     return (
-        with_leaves(df, "_leaves", _json_text(df, name))
-        .select(column(row_id).alias("row_id"), F.inline(leaves))
+        leaves_by_shape(df, _json_text(df, name), row_id=F.min(column(row_id)))
+        .select("rows", "row_id", F.inline(leaves))
         .groupBy(leaf_name_column, "json_type")
         .agg(
-            F.count("*").alias("row_count"),
-            (F.count("*") / df.count()).alias("row_share"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") / df.count()).alias("row_share"),
             F.min("row_id").alias(f"first_{row_id}"),
         )
     )
 
 
-def discover_leaves(df: DataFrame, name: str, min_filled: int = 0, personal_keys: Collection[str] = ()) -> list[Leaf]:
-    """The leaves of a JSON column that have a value in at least `min_filled` rows, judged on all rows."""
+def discover_leaves(
+    df: DataFrame,
+    name: str,
+    min_filled: int = 0,
+    personal_keys: Collection[str] = (),
+    names: Collection[str] | None = None,
+) -> list[Leaf]:
+    """The leaves of a JSON column, or those of `names`, that have a value in at least `min_filled` of all rows."""
     kind = F.nullif("kind", F.lit("null"))
-    # Of several leaves with one name, that with the smallest key path counts.
-    unshadowed = F.filter("_leaves", lambda leaf, place: F.array_position("_names", leaf["name"]) == place + 1)
     found = (
-        with_leaves(df, "_leaves", _json_text(df, name), personal_keys)
-        .withColumn("_names", F.col("_leaves.name"))
-        .select(F.inline(unshadowed))
-        .groupBy("name", "kind", "personal")
-        .agg(F.count(kind).alias("filled"))
+        leaves_by_shape(df, _json_text(df, name), personal_keys)
+        .select("rows", F.inline(F.filter("leaves", lambda leaf: ~leaf["shadowed"])))
+        .where(F.lit(True) if names is None else F.col("name").isin(*names))
         .groupBy("name")
-        .agg(F.collect_set(kind), F.bool_or("personal"), F.sum("filled").alias("filled"))
+        .agg(
+            F.collect_set(kind),
+            F.bool_or("personal"),
+            F.collect_set("path"),
+            F.sum(F.nvl2(kind, F.col("rows"), F.lit(0))).alias("filled"),
+        )
         .where(F.col("filled") >= min_filled)
         .collect()
     )
     return [
-        Leaf(leaf, next(t for t, (holds, _) in _LEAF_TYPES.items() if set(kinds) <= set(holds)), personal)
-        for leaf, kinds, personal, _ in sorted(found)
+        Leaf(leaf, next(t for t, (holds, _) in _LEAF_TYPES.items() if set(kinds) <= set(holds)), personal, paths)
+        for leaf, kinds, personal, paths, _ in sorted(found)
     ]
 
 
@@ -116,32 +124,27 @@ def leaf_columns(df: DataFrame, name: str, leaves: Sequence[str]) -> list[str]:
 
 
 def add_leaves(df: DataFrame, name: str, leaves: Sequence[Leaf]) -> DataFrame:
-    """Add a column per leaf. It is null where the leaf is absent or of another type."""
+    """Add a column per discovered leaf. It is null where the leaf is absent or of another type."""
     if not leaves:
         return df
-
-    def first_called(wanted: Column) -> Column:
-        return F.get("_leaves", F.array_position("_names", wanted).cast("int") - 1)
-
-    named = []
-    for i, (leaf, output) in enumerate(zip(leaves, leaf_columns(df, name, [leaf.name for leaf in leaves]))):
-        kinds, conversion = _LEAF_TYPES[leaf.type]
-        text = f"if(_found[{i}].kind IN ({', '.join(map(repr, kinds))}), _found[{i}].text, NULL)"
-        named.append(f"{conversion.format(text)} AS {quoted(output)}")
-    parsed = with_leaves(df, "_leaves", _json_text(df, name)).withColumn("_names", F.col("_leaves.name"))
-    found = F.when(F.col("_names").isNotNull(), F.transform(string_array(leaf.name for leaf in leaves), first_called))
-    # A generator keeps later filters from being pushed below the parsing, which would repeat it.
-    return parsed.withColumn("_found", F.explode_outer(F.array(found))).selectExpr(*map(quoted, df.columns), *named)
+    wanted = {f"_leaf{i}": Wanted(leaf.name, leaf.paths, _LEAF_TYPES[leaf.type][0]) for i, leaf in enumerate(leaves)}
+    values = [_LEAF_TYPES[leaf.type][1].format(text) for leaf, text in zip(leaves, wanted)]
+    outputs = leaf_columns(df, name, [leaf.name for leaf in leaves])
+    named = [f"{value} AS {quoted(output)}" for value, output in zip(values, outputs)]
+    return with_leaf_texts(df, _json_text(df, name), wanted).selectExpr("*", *named).drop(*wanted)
 
 
-def flatten_json(df: DataFrame, name: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def flatten_json(
+    df: DataFrame, name: str, types: Mapping[str, str] | None = None, only_declared: bool = False
+) -> DataFrame:
     """Add <name>_<key path> for every leaf in any row, keeping the source column and all rows.
 
     `types` declares leaves by key path as string, boolean, bigint, double or array<string>;
     they get their column even if no row has them. Other types are inferred.
     """
-    leaves = {leaf.name: leaf for leaf in discover_leaves(df, name)}
-    for path, declared in (types or {}).items():
+    types = types or {}
+    leaves = {leaf.name: leaf for leaf in discover_leaves(df, name, names=types if only_declared else None)}
+    for path, declared in types.items():
         leaves[path] = replace(leaves[path], type=declared) if path in leaves else Leaf(path, declared)
     return add_leaves(df, name, list(leaves.values()))
 

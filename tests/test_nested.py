@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from burnish.functions import json_python
-from burnish.functions.json_text import with_leaves
+from burnish.functions.json_text import leaves_by_shape
 from burnish.operators import nested
 from tests.helpers import assert_rows, values
 
@@ -59,15 +59,22 @@ def test_there_is_no_limit_on_depth(table, depth):
     assert nested.remove_nested_pii(df, "p").first()[2:] == (1, 1)
 
 
-def test_ordinary_documents_never_reach_python_and_both_parsers_agree(table, monkeypatch):
+def test_ordinary_documents_are_flattened_without_python_and_both_parsers_agree(table, monkeypatch):
     documents = [
         '{"b": {"Z.z": null, "y": {"x": {"w": -2.5}}}, " A ": "\\u00e9\\ud83d\\ude00\\n", "e": {}, "t": true}',
-        '{"l": [], "m": ["a", null], "n": [[{"\\tSSN": 1}], "ssn"], "o": ["ssn"], "ssn": {"k": 123456789012}}',
+        '{"l": [], "n": [[{"k": 1}], "x"], "o": ["x"], "why?": {"": 123456789012}, "T": {"u": 1}, "t": "${x}"}',
     ]
-    df = table("p string", *documents)
-    expected = values(df.select(json_python.leaves(F.col("p"), ["ssn"])))
-    monkeypatch.setattr(json_python, "leaves", lambda *_: F.lit(None))
-    assert values(with_leaves(df, "leaves", F.col("p"), ["ssn"])) == expected
+    # A repeated key sends a document to Python.
+    repeating = [text[:-1] + ', "z": {}, "z": {}}' for text in documents]
+    expected = nested.flatten_json(table("p string", *repeating), "p").drop("p").collect()
+    monkeypatch.setattr(json_python, "leaf_texts", lambda *_: F.lit(None).cast("array<string>"))
+    assert nested.flatten_json(table("p string", *documents), "p").drop("p").collect() == expected
+
+
+def test_documents_of_one_shape_are_described_once(spark):
+    documents = spark.range(1000).selectExpr("to_json(map('a\"b', id)) AS p")
+    assert values(leaves_by_shape(documents, F.col("p"))) == [1000]
+    assert sorted(values(nested.flatten_json(documents, "p"))) == list(range(1000))
 
 
 def test_personal_leaves_are_recognised_above_and_inside(table):
