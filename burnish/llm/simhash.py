@@ -12,7 +12,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -134,6 +134,9 @@ def drop_near_duplicates(
     Null ids come last. Between equal ids the hash of the text decides, and of rows equal in both any one stays.
     """
     _, leaders = _groups(docs, shingle_words, max_distance, id_col, text_col)
-    key = spare_name()
-    keyed = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
-    return keyed.join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi").drop(key)
+    key, copy = spare_name(), spare_name()
+    # As text, the key needs no cast in the join, so the window can reuse the join's shuffle and order.
+    keyed = docs.withColumn(key, F.to_json(row_key(id_col, text_col)))
+    leading = keyed.join(leaders.select(F.to_json("leader").alias(key)).distinct(), key, "left_semi")
+    numbered = leading.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(key, copy)
