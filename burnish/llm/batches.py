@@ -12,8 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MEMO_ENTRIES = 500_000
-_MISSES_PER_MEMO = 20 * _MEMO_ENTRIES
+_MISSES_PER_ENTRY = 50
 _LONGEST_MEMO_WORD = 48
 
 
@@ -116,20 +115,20 @@ def term_sets(texts: pa.Array, terms_of: Callable[[str], Sequence[str]]) -> Word
 
 
 class WordMemo:
-    """Turns words into token ids, remembering a bounded number of answers between batches.
+    """Turns words into token ids, remembering about `capacity` answers, of some 200 bytes each, between batches.
 
     `convert` takes a list of words and gives each one's ids as the bytes of an int32 array. Common words
     turn up early, so a full memo takes no more. It starts afresh only after it has long been missing.
     """
 
-    def __init__(self, convert: Callable[[list[str]], Sequence[bytes]]):
-        self._convert = convert
+    def __init__(self, convert: Callable[[list[str]], Sequence[bytes]], capacity: int):
+        self._convert, self._capacity = convert, capacity
         self._known: dict[str, bytes] = {}
         self._misses = 0
 
     def ids(self, words: Words) -> Ragged:
         """The ids of each row's words, one word after another."""
-        if self._misses > _MISSES_PER_MEMO:
+        if self._misses > _MISSES_PER_ENTRY * self._capacity:
             self._known, self._misses = {}, 0
         vocabulary = strings_of(words.vocabulary)
         answers = list(map(self._known.get, vocabulary))
@@ -137,7 +136,7 @@ class WordMemo:
         self._misses += len(new)
         for i, answer in zip(new, self._convert([vocabulary[i] for i in new]), strict=True):
             answers[i] = answer
-        if len(self._known) < _MEMO_ENTRIES:
+        if len(self._known) < self._capacity:
             self._known |= {vocabulary[i]: answers[i] for i in new if len(vocabulary[i]) <= _LONGEST_MEMO_WORD}
         values = np.frombuffer(b"".join(answers), np.int32)
         lengths = np.fromiter(map(len, answers), np.int64, len(answers)) // values.itemsize

@@ -26,6 +26,7 @@ from burnish.schema import column
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_MEMO_WORDS = 200_000
 _SPACE_MARK = "▁"
 # SentencePiece scores a character without a piece this far below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
@@ -76,7 +77,7 @@ class _Segmenter:
             self._joined[list(surfaces[i][:-1]), list(surfaces[i][1:])] = True
         self._automaton.make_automaton()
         self._surfaces = _bytes_of([surfaces.get(i, b"") for i in range(len(processor))])
-        self._memo = WordMemo(lambda stretches: [array("i", self._viterbi(one)).tobytes() for one in stretches])
+        self._memo = WordMemo(lambda texts: [array("i", self._viterbi(one)).tobytes() for one in texts], _MEMO_WORDS)
 
     def _normalise(self, text: str) -> str:
         return self._processor.normalize(text).replace(_SPACE_MARK, " ")

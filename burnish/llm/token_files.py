@@ -35,6 +35,7 @@ from burnish.storage import Scratch, child, read_record, write_record
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BLOCK_TOKENS = 2**20
 
+_MEMO_WORDS = 500_000
 _WORDS_PER_CALL = 256
 # A plain word: Latin-1 letters, then perhaps punctuation. The apostrophe is left out for its contractions.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -93,7 +94,7 @@ def _load(definition: str) -> tuple[Tokenizer, WordMemo]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, WordMemo(_WordEncoder(tokenizer))
+    return tokenizer, WordMemo(_WordEncoder(tokenizer), _MEMO_WORDS)
 
 
 @dataclass(frozen=True)
