@@ -43,7 +43,7 @@ def _odd_quotes() -> Column:
     return F.expr("""contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
 
 
-def _survey(spark: SparkSession, path: str, of_first_line: Column) -> DataFrame:
+def _describe_files(spark: SparkSession, path: str, of_first_line: Column) -> DataFrame:
     """One row per file with any text: a `key` computed from its first line, its `lines`, and `has_open_quotes`."""
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     placed = spark.read.text(path).where(F.ltrim("value") != "").withColumn("place", place)
@@ -55,7 +55,7 @@ def _survey(spark: SparkSession, path: str, of_first_line: Column) -> DataFrame:
 
 
 def _layouts(path: str, files: DataFrame) -> list[_Layout]:
-    """Group surveyed files. Their names are fetched only if they differ, since each reader must be told its own."""
+    """Group described files. Their names are fetched only if they differ, since each reader must be told its own."""
     found = sorted(files.groupBy("key").agg(F.min("file"), F.bool_or("has_open_quotes")).collect(), key=lambda r: r[1])
     uris = dict(files.groupBy("key").agg(F.collect_list("file")).collect()) if len(found) > 1 else {}
     paths = {key: [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris[key]] for key in uris}
@@ -74,7 +74,7 @@ def scan_csv(spark: SparkSession, path: str, settings: Settings) -> tuple[list[s
     # A header that runs on over its first line cannot be told by that line, so its file stands alone.
     first_line = F.xxhash64("value", F.when(_odd_quotes(), F.col("_metadata.file_path")))
     places, scans = {}, []
-    for layout in _layouts(path, _survey(spark, path, first_line)):
+    for layout in _layouts(path, _describe_files(spark, path, first_line)):
         uses, fields = Counter(), []
         for name in _read_header(spark, layout.example, settings.encoding):
             uses[name] += 1
@@ -126,7 +126,7 @@ def scan_json(spark: SparkSession, path: str, settings: Settings) -> tuple[list[
     opening = opening.when(line.rlike(_BEFORE_JSON + r'\{(?:"[^"]*+": ?\{"0":[^{}]*+\},? ?)++\}'), _COLUMNS)
     # A single line that maps every key to values by row number is a whole table, not a record.
     is_record = (F.col("key") == _COLUMNS) & ((F.col("lines") > 1) | F.lower("file").endswith(".jsonl"))
-    files = _survey(spark, path, opening.otherwise(_LINES))
+    files = _describe_files(spark, path, opening.otherwise(_LINES))
     layouts = _layouts(path, files.withColumn("key", F.when(is_record, _LINES).otherwise(F.col("key"))))
     for layout in layouts:
         if layout.key == _COLUMNS:

@@ -50,3 +50,9 @@ def test_the_model_recovers_the_rates_behind_the_counts():
     # 21,600 matching and 7,984 other pairs agree on a alone.
     assert model.probability(frozenset("a")) == pytest.approx(21_600 / (21_600 + 7_984), rel=0.01)
     assert model.rules(0.7) == [["a"]] and model.rules(0.9) == [["a", "b"], ["a", "c"], ["a", "d"]]
+
+
+def test_a_model_that_has_not_settled_is_not_returned(monkeypatch):
+    monkeypatch.setattr("burnish.matching.probabilistic._MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_match_model({frozenset(): 1000, frozenset("a"): 50, frozenset("ab"): 20}, [["a"], ["b"]])
