@@ -100,6 +100,14 @@ class Words:
     def where(self, keep_distinct: pa.Array) -> Self:
         return Words(self.codes.where(self.spread(keep_distinct)), self.vocabulary)
 
+    def distinct(self) -> Self:
+        return Words(self.codes.distinct(), self.vocabulary)
+
+    def expand(self, parts_of: Callable[[str], Sequence[str]]) -> Self:
+        """Replace each string by its parts."""
+        parts = Words.from_lists(pa.array(map(parts_of, strings_of(self.vocabulary)), pa.list_(pa.string())))
+        return Words(self.codes.expand(parts.codes), parts.vocabulary)
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
@@ -109,9 +117,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def term_sets(texts: pa.Array, terms_of: Callable[[str], Sequence[str]]) -> Words:
     """The distinct terms of each text, where `terms_of` gives those of one word."""
-    words = split_words(texts)
-    terms = Words.from_lists(pa.array(map(terms_of, strings_of(words.vocabulary)), pa.list_(pa.string())))
-    return Words(words.codes.distinct().expand(terms.codes).distinct(), terms.vocabulary)
+    return split_words(texts).distinct().expand(terms_of).distinct()
 
 
 class WordMemo:

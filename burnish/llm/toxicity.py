@@ -7,10 +7,15 @@ in which the toxic share, the prior, is known. So the loss on harmless text can
 
 A flexible model can push that estimate below zero by learning the examples by heart. Non-negative
 positive-unlabelled learning (Kiryo et al., 2017) steps back whenever that happens.
+
+The features are words and their stems. Where a language inflects an insult, each form may be too rare
+to learn, or absent from the examples, while the stem that they share is common. A long text holds many
+stems by chance, so each term has a second weight for the texts in which it is frequent.
 """
 
 import math
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnish.llm.batches import Ragged, offsets_of, term_sets
+from burnish.llm.batches import Ragged, offsets_of, split_words, term_sets
 from burnish.llm.descent import Weights, descend
 from burnish.llm.frames import batch_function, prepare_workers, text_of
 from burnish.storage import Scratch
@@ -31,6 +36,11 @@ MAX_EXAMPLES = 50_000
 ROWS_PER_CLASSIFIER = 50_000
 
 _TERM = re.compile(r"[^\W_]+")
+# A stem is the start of a word. As a term it ends in this mark, which no word holds.
+_STEM_MARK = "*"
+_STEM_LENGTHS = range(3, 9)
+# A term is frequent in a text if it fits more than this share of the words.
+_FREQUENT_SHARE = 1 / 128
 # The log-likelihood ratio from which a term's excess among the examples counts as more than chance.
 _MIN_EVIDENCE = 6.0
 _L2 = 1e-6
@@ -40,7 +50,7 @@ _RATE = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, and how much the presence of each speaks for a toxic text."""
+    """Terms, such as `idiot` or the stem `idiot*`, and how much each speaks for a toxic text."""
 
     terms: Sequence[str]
     weights: Weights
@@ -50,11 +60,24 @@ def _terms_of(word: str) -> list[str]:
     return _TERM.findall(word.lower())
 
 
+def _fitting_terms(terms: Sequence[str], words: pa.Array) -> Ragged:
+    """For each word, the positions in `terms` of itself and of its stems."""
+    forms = [words, *(pc.utf8_replace_slice(words, length, sys.maxsize, _STEM_MARK) for length in _STEM_LENGTHS)]
+    numbers = [pc.index_in(form, pa.array(terms, pa.string())).fill_null(-1).to_numpy() for form in forms]
+    by_word = Ragged(np.column_stack(numbers).ravel(), np.arange(len(words) + 1) * len(forms))
+    return by_word.where(by_word.values >= 0).distinct()
+
+
 def _features(terms: Sequence[str], texts: pa.Array) -> Ragged:
-    """Which of `terms` each text holds."""
-    found = term_sets(texts, _terms_of)
-    numbers = found.spread(pc.index_in(found.vocabulary, pa.array(terms, pa.string())).fill_null(-1))
-    return Ragged(numbers, found.codes.offsets).where(numbers >= 0)
+    """For each text, feature 2i if it holds term i, and 2i + 1 as well if the term is frequent in it."""
+    words = split_words(texts).expand(_terms_of)
+    uses = words.codes.expand(_fitting_terms(terms, words.vocabulary))
+    keys, counts = np.unique(uses.owners() * len(terms) + uses.values, return_counts=True)
+    rows, numbers = np.divmod(keys, len(terms))
+    is_frequent = counts > _FREQUENT_SHARE * words.codes.lengths()[rows]
+    pairs = np.add.outer(2 * numbers, [0, 1]).astype(np.int32)
+    both = Ragged(pairs.ravel(), 2 * offsets_of(np.bincount(rows, minlength=len(texts))))
+    return both.where(np.column_stack([counts > 0, is_frequent]).ravel())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +90,13 @@ def _log_ratio(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
 
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The counts of words, summed by stem. Taking them from the vocabulary saves a pass over the texts."""
+    stems = F.array_distinct(F.array(*[F.substring("term", 1, length) for length in _STEM_LENGTHS]))
+    by_stem = words.withColumn("stem", F.explode(stems)).groupBy(F.concat("stem", F.lit(_STEM_MARK)))
+    return by_stem.sum("hits", "others").toDF(*words.columns)
+
+
 def _telling_terms(examples: DataFrame, unlabelled: DataFrame, max_terms: int, scratch: Scratch) -> list[str]:
     """The terms most clearly commoner in the examples than in the unlabelled texts, by a G-test over all of both."""
     in_examples, in_rest = (df.mapInArrow(_count_terms, "term string, texts bigint") for df in (examples, unlabelled))
@@ -78,7 +108,7 @@ def _telling_terms(examples: DataFrame, unlabelled: DataFrame, max_terms: int, s
     share = counts.metrics["hits"] / (counts.metrics["hits"] + counts.metrics["others"])
     hits, others, uses = F.col("hits"), F.col("others"), F.col("hits") + F.col("others")
     evidence = _log_ratio(hits, share * uses) + _log_ratio(others, (1 - share) * uses)
-    telling = counts.table.where((hits > share * uses) & (evidence >= _MIN_EVIDENCE))
+    telling = counts.table.union(_stem_counts(counts.table)).where((hits > share * uses) & (evidence >= _MIN_EVIDENCE))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 
@@ -127,11 +157,11 @@ def fit_toxicity(
     with Scratch(spark) as scratch:
         examples = scratch.stage(confirmed.select(text_of(text_col).alias("text")).distinct()).table
         terms = _telling_terms(examples, texts, max_terms, scratch)
-        start = Weights(np.zeros(len(terms)), math.log(prior / (1 - prior)))
+        start = Weights(np.zeros(2 * len(terms)), math.log(prior / (1 - prior)))
         if not terms:
             return ToxicityModel(terms, start)
 
-        features_of = batch_function(spark, lambda batch: _features(terms, batch).distinct().to_arrow(), "array<int>")
+        features_of = batch_function(spark, lambda batch: _features(terms, batch).to_arrow(), "array<int>")
         described = F.xxhash64("text").alias("lot"), features_of("text").alias("features")
         sample = examples.select(*described).orderBy("lot").limit(max_examples).toArrow()["features"].combine_chunks()
         rows = scratch.stage(texts.select(*described))
@@ -154,6 +184,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(model.weights.scores(_features(model.terms, texts).distinct()))
+        return pa.array(model.weights.scores(_features(model.terms, texts)))
 
     return docs.withColumn("toxicity", batch_function(docs.sparkSession, scores, "double")(text_of(text_col)))

@@ -46,6 +46,19 @@ def test_odd_rows_get_the_lowest_score_and_long_texts_are_read_whole(table, mode
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_unseen_forms_of_an_insult_are_caught_and_a_stray_one_in_a_long_text_is_not(table):
+    def text(n):
+        forms = [f"snarfel{prose(f'{n} {i}', 1, 10**9)}" for i in range(4)]
+        if is_toxic(n):
+            return " ".join([prose(n, 60, 800), *forms])
+        return " ".join([prose(n, 600, 800), forms[0]]) if n % 8 == 1 else prose(n, 60, 800)
+
+    confirmed, unlabelled = (table("text string", *map(text, range(0, 1600, step))) for step in (16, 1))
+    model = fit_toxicity(confirmed, unlabelled, prior=1 / 8)
+    scored = score_toxicity(table(DOCS, *[(n, text(n)) for n in range(5000, 5400)]), model).collect()
+    assert sum((row.toxicity >= 0.5) != is_toxic(row.doc_id) for row in scored) <= 2
+
+
 def test_a_negative_risk_is_pushed_back_up():
     # Two examples, then four unlabelled rows, of which the prior says that two are toxic.
     honest, overfitted = np.array([0.9, 0.9, 0.9, 0.9, 0.1, 0.1]), np.array([0.9, 0.9, 0.1, 0.1, 0.1, 0.1])
