@@ -3,7 +3,7 @@
 The automaton reads a text once. At each character its output links give every piece that ends there,
 and each of them relaxes the best score of that position. For a unigram model this is the model's own
 segmentation. A BPE model stores merge ranks instead of probabilities; they are read as Zipf
-frequencies, which gives ids that decode to the same text but are not always those of BPE's greedy merges.
+frequencies. Steps that its merge order would never take are barred, so that the best path is BPE's own.
 """
 
 import math
@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from burnish.llm.batches import Ragged, WordMemo, Words, offsets_of, strings_of
 from burnish.llm.frames import batch_function, text_of
+from burnish.llm.merge_order import MergeOrder
 from burnish.schema import column
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -30,17 +31,28 @@ _MEMO_WORDS = 200_000
 _SPACE_MARK = "▁"
 # SentencePiece scores a character without a piece this far below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
+# A step of the search is (piece, its length, its score, its id).
+_UNKNOWN_STEP = ("", 1, None, None)
+_NO_MATCH = (-1, None)
 # Every standard normaliser changes some of this: spaces, case, a ligature, a full-width letter and a tab.
 _NORMALISER_PROBE = "  A  ﬁ Ａ\t "
 
 
+def _stored_scores(processor: SentencePieceProcessor) -> dict[int, float]:
+    kinds = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+    return {i: processor.get_score(i) for i in range(len(processor)) if not any(is_kind(i) for is_kind in kinds)}
+
+
+def _are_ranks(scores: dict[int, float]) -> bool:
+    """Whole-number scores are the merge ranks of a BPE model, which lists its pieces in that order."""
+    return all(score.is_integer() for score in scores.values())
+
+
 def piece_scores(processor: SentencePieceProcessor) -> dict[int, float]:
     """The log-probability of each piece that stands for text, by id."""
-    kinds = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
-    scores = {i: processor.get_score(i) for i in range(len(processor)) if not any(is_kind(i) for is_kind in kinds)}
-    if not all(score.is_integer() for score in scores.values()):
+    scores = _stored_scores(processor)
+    if not _are_ranks(scores):
         return scores
-    # Whole-number scores are merge ranks, and the pieces are listed in that order.
     harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
     return {i: -math.log(rank * harmonic) for rank, i in enumerate(scores, 1)}
 
@@ -56,7 +68,7 @@ def _cut(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class _Segmenter:
     """A model's pieces, arranged for one worker."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, keep_merge_order: bool):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         self._prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
         self._keeps_text = self._normalise(_NORMALISER_PROBE) == self._prefix + _NORMALISER_PROBE
@@ -70,12 +82,15 @@ class _Segmenter:
         # Whether two bytes can follow each other within one piece or one character.
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
-        for i, score in scores.items():
-            piece = processor.id_to_piece(i).replace(_SPACE_MARK, " ")
-            self._automaton.add_word(piece, (len(piece), score, i))
+        pieces = {i: processor.id_to_piece(i).replace(_SPACE_MARK, " ") for i in scores}
+        for i, piece in pieces.items():
+            self._automaton.add_word(piece, (piece, len(piece), scores[i], i))
             surfaces[i] = piece.encode()
             self._joined[list(surfaces[i][:-1]), list(surfaces[i][1:])] = True
         self._automaton.make_automaton()
+        self._may_follow = lambda previous, piece: True
+        if keep_merge_order and _are_ranks(stored := _stored_scores(processor)):
+            self._may_follow = MergeOrder({piece: stored[i] for i, piece in pieces.items()}).may_follow
         self._surfaces = _bytes_of([surfaces.get(i, b"") for i in range(len(processor))])
         self._memo = WordMemo(lambda texts: [array("i", self._viterbi(one)).tobytes() for one in texts], _MEMO_WORDS)
 
@@ -84,21 +99,23 @@ class _Segmenter:
 
     def _viterbi(self, text: str) -> list[int]:
         """The ids of the best-scoring segmentation. Between equal scores the longer last piece wins."""
-        best, last_step = [0.0] + [-math.inf] * len(text), [(1, None)] * (len(text) + 1)
-        matches = self._automaton.iter(text)
-        match = next(matches, None)
+        best, last_step = [0.0] + [-math.inf] * len(text), [_UNKNOWN_STEP] * (len(text) + 1)
+        matches, may_follow = self._automaton.iter(text), self._may_follow
+        at, step = next(matches, _NO_MATCH)
         for end in range(1, len(text) + 1):
-            while match and match[0] == end - 1:
-                length, score, piece = match[1]
-                if best[end - length] + score > best[end]:
-                    best[end], last_step[end] = best[end - length] + score, (length, piece)
-                match = next(matches, None)
-            if best[end - 1] + self._unknown_score > best[end]:
-                best[end], last_step[end] = best[end - 1] + self._unknown_score, (1, None)
+            is_known = False
+            while at == end - 1:
+                piece, length, score, _ = step
+                is_known = is_known or length == 1
+                if best[end - length] + score > best[end] and may_follow(last_step[end - length][0], piece):
+                    best[end], last_step[end] = best[end - length] + score, step
+                at, step = next(matches, _NO_MATCH)
+            if not is_known and best[end - 1] + self._unknown_score > best[end]:
+                best[end], last_step[end] = best[end - 1] + self._unknown_score, _UNKNOWN_STEP
 
         ids, end = [], len(text)
         while end:
-            length, piece = last_step[end]
+            _, length, _, piece = last_step[end]
             end -= length
             if piece is not None:
                 ids.append(piece)
@@ -127,9 +144,9 @@ class _Segmenter:
         return pa.array([text.removeprefix(self._prefix.encode()) for text in texts], pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _segmenter(model: bytes) -> _Segmenter:
-    return _Segmenter(model)
+@lru_cache(maxsize=2)
+def _segmenter(model: bytes, keep_merge_order: bool) -> _Segmenter:
+    return _Segmenter(model, keep_merge_order)
 
 
 def _read_model(path: str | None) -> bytes:
@@ -137,7 +154,11 @@ def _read_model(path: str | None) -> bytes:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str | None = None, text_col: str = "text", ids_col: str = "piece_ids"
+    docs: DataFrame,
+    model_path: str | None = None,
+    text_col: str = "text",
+    ids_col: str = "piece_ids",
+    keep_merge_order: bool = True,
 ) -> DataFrame:
     """Add, or replace, `ids_col` with the piece ids of each whole text. Nothing is shuffled.
 
@@ -145,9 +166,12 @@ def encode_pieces(
     null or empty text gives no ids. A character without a piece gives its byte pieces, or one unknown id
     if the model has none. With byte pieces and no normaliser, `decode_pieces` restores every text
     exactly. Each row is encoded alone, so repeated rows get equal ids and an empty table stays empty.
+
+    A BPE model without user-defined symbols gives the ids of its own encoder, except that a literal ▁ is
+    spelled in bytes and not read as a space. Without `keep_merge_order` it gives the likeliest pieces instead.
     """
-    model = _read_model(model_path)
-    encode = batch_function(docs.sparkSession, lambda texts: _segmenter(model).encode(texts), "array<int>")
+    spark, model = docs.sparkSession, _read_model(model_path)
+    encode = batch_function(spark, lambda texts: _segmenter(model, keep_merge_order).encode(texts), "array<int>")
     return docs.withColumn(ids_col, encode(text_of(text_col)))
 
 
@@ -160,5 +184,5 @@ def decode_pieces(
     vocabulary reads as the unknown piece. Bytes that are no valid UTF-8 give U+FFFD.
     """
     model = _read_model(model_path)
-    decode = batch_function(encoded.sparkSession, lambda ids: _segmenter(model).decode(ids), "binary")
+    decode = batch_function(encoded.sparkSession, lambda ids: _segmenter(model, True).decode(ids), "binary")
     return encoded.withColumn(text_col, F.make_valid_utf8(decode(column(ids_col)).cast("string")))

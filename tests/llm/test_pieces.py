@@ -1,6 +1,7 @@
 """SentencePiece ids: exact restoration, best scores, and agreement with the library's unigram search."""
 
 import os
+import random
 import struct
 from functools import cache
 from pathlib import Path
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from burnish.llm import queries
 from burnish.llm.pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, piece_scores
 from tests.helpers import values
-from tests.llm.corpus import DOCS, ODD_TEXTS, prose
+from tests.llm.corpus import DOCS, ODD_TEXTS, prose, sample_texts
 
 
 def unigram_model(scores):
@@ -26,6 +27,11 @@ def unigram_model(scores):
     return b"".join([piece("<unk>", 0, 2), *(piece(*item, 1) for item in scores.items()), field(3, b"")])
 
 
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+
+
 def test_every_text_is_restored(table):
     texts = [*ODD_TEXTS, " " * 100, prose(0, 200_000), "one"]
     docs = table(f"{DOCS}, piece_ids string", *[(None, text, "mine") for text in texts])
@@ -35,8 +41,17 @@ def test_every_text_is_restored(table):
     assert decode_pieces(encode_pieces(docs.limit(0))).collect() == []
 
 
-def test_no_segmentation_scores_higher_and_the_library_decodes_the_ids(table):
-    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+def test_a_bpe_model_gives_the_ids_of_the_library_ties_included(table, library, sample_dir):
+    draw = random.Random(0)
+    runs = [character * length for character in " a.-=0é\n" for length in range(1, 70)]
+    jumbles = ["".join(draw.choices("aaeeinnsst  .-éß😀𒀀中文", k=60)) for _ in range(2000)]
+    odd = [text.replace("▁", "") for text in ODD_TEXTS if text]
+    texts = [*runs, *jumbles, *odd, *sample_texts(sample_dir).values()]
+    for text, ids in encode_pieces(table("text string", *texts)).collect():
+        assert ids == library.encode(text)
+
+
+def test_no_segmentation_scores_higher_and_the_library_decodes_the_ids(table, library):
     scores = piece_scores(library)
     by_text = {library.id_to_piece(i).replace("▁", " "): score for i, score in scores.items()}
 
@@ -46,7 +61,7 @@ def test_no_segmentation_scores_higher_and_the_library_decodes_the_ids(table):
         return max(by_text[start] + best(text[len(start) :]) for start in starts) if text else 0.0
 
     texts = ["Unbelievably,   the   tokenizers agree.", "größer déjà señor 2024", "f(x);\r", prose(1, 12)]
-    for text, ids in encode_pieces(table("text string", *texts)).collect():
+    for text, ids in encode_pieces(table("text string", *texts), keep_merge_order=False).collect():
         assert sum(scores[i] for i in ids) == pytest.approx(best(" " + text))
         assert library.decode(ids) == text
 
