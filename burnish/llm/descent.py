@@ -26,7 +26,9 @@ class Weights:
 
     def scores(self, rows: Ragged) -> np.ndarray:
         """A value from 0 to 1 for each row of feature numbers."""
-        return sigmoid(np.bincount(rows.owners(), self.features[rows.values], len(rows)) + self.bias)
+        margins, filled = np.full(len(rows), self.bias), np.flatnonzero(rows.lengths())
+        margins[filled] += np.add.reduceat(self.features.take(rows.values), rows.offsets[filled])
+        return sigmoid(margins)
 
 
 def descend(
@@ -39,11 +41,12 @@ def descend(
     lowest: float = -np.inf,
 ) -> Weights:
     """Minimise a loss with Adam. `slopes` maps the rows' scores to the loss's derivative by each row's margin."""
-    owners, values = rows.owners(), np.append(start.features, start.bias)
+    # NumPy would otherwise widen the feature numbers again in every step.
+    rows, values = Ragged(rows.values.astype(np.intp), rows.offsets), np.append(start.features, start.bias)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         by_row = slopes(Weights(values[:-1], values[-1]).scores(rows))
-        by_feature = np.bincount(rows.values, by_row[owners], len(start.features)) + l2 * values[:-1]
+        by_feature = np.bincount(rows.values, by_row.repeat(rows.lengths()), len(start.features)) + l2 * values[:-1]
         gradient = np.append(by_feature, by_row.sum())
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)

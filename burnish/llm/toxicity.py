@@ -14,7 +14,6 @@ stems by chance, so each term has a second weight for the texts in which it is f
 """
 
 import math
-import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnish.llm.batches import Ragged, offsets_of, split_words, term_sets
+from burnish.llm.batches import Ragged, Words, offsets_of, split_words
 from burnish.llm.descent import Weights, descend
 from burnish.llm.frames import batch_function, prepare_workers, text_of
 from burnish.storage import Scratch
@@ -35,7 +34,7 @@ MAX_TERMS = 4096
 MAX_EXAMPLES = 50_000
 ROWS_PER_CLASSIFIER = 50_000
 
-_TERM = re.compile(r"[^\W_]+")
+_BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 # A stem is the start of a word. As a term it ends in this mark, which no word holds.
 _STEM_MARK = "*"
 _STEM_LENGTHS = range(3, 9)
@@ -56,21 +55,25 @@ class ToxicityModel:
     weights: Weights
 
 
-def _terms_of(word: str) -> list[str]:
-    return _TERM.findall(word.lower())
+def _words_of(texts: pa.Array) -> Words:
+    """The runs of letters and digits, in lower case."""
+    spaced = split_words(texts)
+    bare = split_words(pc.replace_substring_regex(pc.utf8_lower(spaced.vocabulary), _BETWEEN_WORDS, " "))
+    return Words(spaced.codes.expand(bare.codes), bare.vocabulary)
 
 
 def _fitting_terms(terms: Sequence[str], words: pa.Array) -> Ragged:
     """For each word, the positions in `terms` of itself and of its stems."""
     forms = [words, *(pc.utf8_replace_slice(words, length, sys.maxsize, _STEM_MARK) for length in _STEM_LENGTHS)]
-    numbers = [pc.index_in(form, pa.array(terms, pa.string())).fill_null(-1).to_numpy() for form in forms]
+    known = pa.array(terms, pa.string())
+    numbers = [pc.index_in(form, known).fill_null(-1).to_numpy() for form in forms]
     by_word = Ragged(np.column_stack(numbers).ravel(), np.arange(len(words) + 1) * len(forms))
     return by_word.where(by_word.values >= 0).distinct()
 
 
 def _features(terms: Sequence[str], texts: pa.Array) -> Ragged:
     """For each text, feature 2i if it holds term i, and 2i + 1 as well if the term is frequent in it."""
-    words = split_words(texts).expand(_terms_of)
+    words = _words_of(texts)
     uses = words.codes.expand(_fitting_terms(terms, words.vocabulary))
     keys, counts = np.unique(uses.owners() * len(terms) + uses.values, return_counts=True)
     rows, numbers = np.divmod(keys, len(terms))
@@ -82,8 +85,9 @@ def _features(terms: Sequence[str], texts: pa.Array) -> Ragged:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = term_sets(batch["text"], _terms_of)
-        yield pa.record_batch({"term": found.vocabulary, "texts": np.bincount(found.codes.values)})
+        words = _words_of(batch["text"])
+        counts = np.bincount(words.codes.distinct().values, minlength=len(words.vocabulary))
+        yield pa.record_batch({"term": words.vocabulary, "texts": counts})
 
 
 def _log_ratio(observed: Column, expected: Column) -> Column:
