@@ -25,6 +25,8 @@ Number = int | float | Decimal
 
 # First-pass bins are 1.6% wide, so the whole range of a double has fewer than 190,000.
 _COARSE_BIN = "if(value = 0, 0, bigint(signum(value)) * (floor(ln(abs(double(value))) * 64) + 50000))"
+# One number names a column's bin. Spark joins faster on it than on a pair.
+_COARSE_KEY = f"slot * 262144L + {_COARSE_BIN} AS coarse"
 _BINS_PER_PASS = 32768
 _FEWEST_PARTS = 256
 
@@ -86,7 +88,7 @@ class Distribution:
         if any(isinstance(field.dataType, FLOATING_TYPES) for field in values.schema):
             values = values.selectExpr(*[f"double(`{slot}`) AS `{slot}`" for slot in values.columns])
         cells = values.selectExpr("posexplode(array(*)) AS (slot, value)")
-        self._values = cells.selectExpr("slot", f"{_COARSE_BIN} AS coarse", "value")
+        self._values = cells.selectExpr("slot", _COARSE_KEY, "value")
         self._add_bins(self._values, F.col("coarse"))
 
     def _add_bins(self, values: DataFrame, *keys: Column) -> None:
@@ -108,7 +110,7 @@ class Distribution:
         spans = [(self._columns.index(name), b.low, b.high) for name, bins in wanted.items() for b in bins]
         value_type = self._values.schema["value"].dataType.simpleString()
         targets = small_table(self._values.sparkSession, spans, f"slot int, value {value_type}, high {value_type}")
-        targets = targets.selectExpr("slot", f"{_COARSE_BIN} AS coarse", "value AS low", "high")
+        targets = targets.selectExpr(_COARSE_KEY, "value AS low", "high")
         # Two comparisons rule out most values, which spares them the logarithm and the join.
         lows, highs = (
             ", ".join(f"'{pick(b[end] for b in wanted[name])}'" if name in wanted else "NULL" for name in self._columns)
@@ -116,7 +118,7 @@ class Distribution:
         )
         low, high = (f"get(CAST(array({edges}) AS array<{value_type}>), slot)" for edges in (lows, highs))
         near = self._values.where(f"value >= {low} AND value <= {high}")
-        inside = near.join(F.broadcast(targets), ["slot", "coarse"]).where("value BETWEEN low AND high")
+        inside = near.join(F.broadcast(targets), "coarse").where("value BETWEEN low AND high")
         for name, bins in wanted.items():
             self.bins[name] = [b for b in self.bins[name] if b not in bins]
         parts = max(_FEWEST_PARTS, _BINS_PER_PASS // len(spans))

@@ -4,6 +4,7 @@ Every operator is a partial aggregation, so copies collapse inside each task bef
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from burnish.operators.groups import first_per_group
 from burnish.operators.missing import null_non_finite
 from burnish.schema import column, data_columns, quoted, row_ids_of, value_of
 
+_BITS_PER_MARK = 63
+
 
 def _row_order(df: DataFrame, row_ids: Sequence[str]) -> list[Column]:
     """What "first" means. A table without row ids has no order, so a digest picks repeatably."""
@@ -43,11 +46,20 @@ def drop_duplicate_rows(
     return first_per_group(df, key_values or [F.lit("")], _row_order(df, row_ids), **totals)
 
 
-def count_surplus_rows(df: DataFrame, columns: Sequence[str]) -> int:
-    """How many rows repeat an earlier one in all of `columns`."""
-    digests = null_non_finite(df).select(fingerprint(df.schema[name] for name in columns).alias("digest"))
-    copies = digests.groupBy("digest.high", "digest.low").count()
-    return copies.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+def count_surplus_rows(df: DataFrame, columns: Sequence[str], *conditions: Column) -> list[int]:
+    """How many rows repeat an earlier one in all of `columns`, and then how many meet each condition on them.
+
+    One scan serves all counts: the conditions travel as bits beside the row's digest.
+    """
+    marks = {
+        f"marks_{number}": sum(F.when(holds, 1 << bit).otherwise(0).cast("bigint") for bit, holds in enumerate(some))
+        for number, some in enumerate(batched(conditions, _BITS_PER_MARK))
+    }
+    digest = fingerprint(df.schema[name] for name in columns).alias("digest")
+    digests = null_non_finite(df).select(digest, *[mark.alias(name) for name, mark in marks.items()])
+    copies = digests.groupBy("digest.high", "digest.low", *marks).count()
+    meeting = [f"count * getbit(marks_{i // _BITS_PER_MARK}, {i % _BITS_PER_MARK})" for i in range(len(conditions))]
+    return list(copies.selectExpr(*[f"ifnull(sum({rows}), 0)" for rows in ["count - 1", *meeting]]).first())
 
 
 def completeness(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -65,13 +65,18 @@ def clip_outliers(
     return df.withColumns(changes)
 
 
+def outlier_flags(moments: Mapping[str, Moments], deviations: float = OUTLIER_DEVIATIONS) -> dict[str, Column]:
+    """For each column that has outliers, whether the row's value is one."""
+    bounds = _exceeded_bounds(moments, deviations)
+    return {name: clamp(column(name), *limits) != column(name) for name, limits in bounds.items()}
+
+
 def count_outliers(
     df: DataFrame, moments: Mapping[str, Moments], deviations: float = OUTLIER_DEVIATIONS
 ) -> dict[str, int]:
     """The number of outliers in each column that has any. Other columns are not read again."""
-    bounds = _exceeded_bounds(moments, deviations)
-    counts = [F.count_if(clamp(column(name), *limits) != column(name)) for name, limits in bounds.items()]
-    return dict(zip(bounds, df.agg(*counts).first())) if counts else {}
+    flags = outlier_flags(moments, deviations)
+    return dict(zip(flags, df.agg(*map(F.count_if, flags.values())).first())) if flags else {}
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burnish.functions.contacts import is_malformed_email
 from burnish.operators.duplicates import count_surplus_rows
-from burnish.operators.outliers import count_outliers
+from burnish.operators.outliers import outlier_flags
 from burnish.operators.statistics import MissingCounts, Moments
 from burnish.schema import column, data_columns, numeric_columns, row_ids_of, small_table
 from burnish.session import together
@@ -96,15 +97,16 @@ class Inspection:
         """Duplicate rows, sparse columns, malformed emails and outliers."""
         if self._is_empty:
             return []
-        checks = (self._duplicate_rows, self._sparse_columns, self._email_format, self._outliers)
-        return [finding for findings in together(self._df.sparkSession, *checks) for finding in findings]
+        flags = outlier_flags(self._moments, self._settings.outlier_deviations)
+        count = partial(count_surplus_rows, self._df, self._columns, *flags.values())
+        (surplus, *outliers), emails = together(self._df.sparkSession, count, self._email_format)
+        return [*self._duplicate_rows(surplus), *self._sparse_columns(), *emails, *map(self._outliers, flags, outliers)]
 
     def _warning(self, check: str, name: str, rows: int, problem: str) -> Finding:
         share = rows / self.missing.rows
         return Finding(check, name, WARNING, f"{rows} rows ({share:.1%}) {problem}", rows, share)
 
-    def _duplicate_rows(self) -> list[Finding]:
-        surplus = count_surplus_rows(self._df, self._columns)
+    def _duplicate_rows(self, surplus: int) -> list[Finding]:
         return [self._warning("duplicate_rows", "", surplus, "duplicate an earlier row")] if surplus else []
 
     def _sparse_columns(self) -> list[Finding]:
@@ -121,13 +123,10 @@ class Inspection:
         problem = f"have an invalid email, such as {examples}"
         return [self._warning("email_format", "email", self._malformed_emails, problem)]
 
-    def _outliers(self) -> list[Finding]:
-        findings = []
-        for name, count in count_outliers(self._df, self._moments, self._settings.outlier_deviations).items():
-            moments = self._moments[name]
-            problem = f"have an outlier in {name} (mean {moments.mean:.2f}, deviation {moments.std:.2f})"
-            findings.append(self._warning("outliers", name, count, problem))
-        return findings
+    def _outliers(self, name: str, rows: int) -> Finding:
+        moments = self._moments[name]
+        problem = f"have an outlier in {name} (mean {moments.mean:.2f}, deviation {moments.std:.2f})"
+        return self._warning("outliers", name, rows, problem)
 
 
 def validate(df: DataFrame, settings: Settings = Settings()) -> Verdict:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from burnish.operators.duplicates import drop_duplicate_rows
 from burnish.operators.groups import number_rows, with_group_totals
+from burnish.operators.validation import validate
 from burnish.plans.cleaning import CleaningJob
 from burnish.queries import analytics, deliveries, duplicates, layers, quality, repair, standardizing
 from burnish.sources.deliveries import from_landing_table, gated_rows
@@ -82,14 +83,24 @@ def test_exact_deduplication_is_one_hash_aggregate(table):
     assert plan.count("Exchange") == 1 and "Sort" not in plan
 
 
+def _jobs_started(spark, action, df):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    action(df)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_validation_counts_outliers_without_a_pass_of_their_own(spark):
+    even, spiked = (spark.range(300).selectExpr(f"if(id = 0, {first}, id % 7) AS n") for first in (0, 10**6))
+    assert 0 < _jobs_started(spark, validate, even) == _jobs_started(spark, validate, spiked)
+
+
 def test_the_default_job_takes_no_more_passes_for_more_columns(spark):
     def jobs_started(width):
         numbers = [f"nullif(id % 50, 0) AS n{i}" for i in range(width)]
         texts = [f"string(nullif(id % 7, 0)) AS t{i}" for i in range(width)]
-        group = uuid.uuid4().hex
-        spark.sparkContext.setJobGroup(group, "counted")
-        CleaningJob(skip_validation=True).clean_table(spark.range(350).selectExpr(*numbers, *texts))
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        wide = spark.range(350).selectExpr(*numbers, *texts)
+        return _jobs_started(spark, CleaningJob(skip_validation=True).clean_table, wide)
 
     assert 0 < jobs_started(2) == jobs_started(80)
 

@@ -56,3 +56,10 @@ def test_outliers_warn_with_mean_and_deviation(table):
     outliers = [finding for finding in validate(table(SCHEMA, *rows)).findings if finding.check_name == "outliers"]
     assert [(finding.field_name, finding.row_count) for finding in outliers] == [("revenue", 1)]
     assert "mean 43573.87" in outliers[0].message
+
+
+def test_outliers_in_repeated_rows_are_all_counted_in_every_column_of_a_wide_table(spark):
+    rows = spark.range(200).selectExpr("id", *[f"if(id <= {i % 3}, 1000000, id % 7) AS n{i}" for i in range(70)])
+    counts = {(one.check_name, one.field_name): one.row_count for one in validate(rows.union(rows)).findings}
+    assert counts["duplicate_rows", ""] == 200
+    assert [counts["outliers", f"n{i}"] for i in range(70)] == [2 * (i % 3 + 1) for i in range(70)]
