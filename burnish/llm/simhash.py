@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from burnish.llm.batches import strings_of
 from burnish.llm.frames import batch_function, row_key, spare_name, text_of
 from burnish.matching.components import connected_components
-from burnish.storage import Scratch, staged
+from burnish.storage import Scratch, stage, staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -122,6 +122,13 @@ def near_duplicate_groups(
     return rows.join(leaders, "fingerprint").selectExpr("key.id AS doc_id", "fingerprint", "leader.id AS component_id")
 
 
+def _one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row per key. Grouping by the key's text takes a new shuffle, and each task sends it one row per key."""
+    copy = spare_name()
+    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(F.to_json(key)).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -133,10 +140,15 @@ def drop_near_duplicates(
 
     Null ids come last. Between equal ids the hash of the text decides, and of rows equal in both any one stays.
     """
-    _, leaders = _groups(docs, shingle_words, max_distance, id_col, text_col)
-    key, copy = spare_name(), spare_name()
-    # As text, the key needs no cast in the join, so the window can reuse the join's shuffle and order.
-    keyed = docs.withColumn(key, F.to_json(row_key(id_col, text_col)))
-    leading = keyed.join(leaders.select(F.to_json("leader").alias(key)).distinct(), key, "left_semi")
-    numbered = leading.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    rows, leaders = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    key, is_repeated = spare_name(), F.col("count") > 1
+    wanted = leaders.select(F.col("leader").alias(key)).distinct()
+    counted = rows.groupBy(F.col("key").alias(key)).count().join(wanted.hint("merge"), key, "left_semi")
+    leading = stage(counted, {"repeated": F.count_if(is_repeated)})
+
+    # The keys are stored and nothing relies on these joins' partitioning, so Spark can split a hot key.
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    kept = keyed.join(leading.table.where(~is_repeated).hint("merge"), key, "left_semi")
+    if leading.metrics["repeated"]:
+        kept = kept.union(_one_of_each(keyed.join(staged(leading.table.where(is_repeated)), key, "left_semi"), key))
+    return kept.drop(key)

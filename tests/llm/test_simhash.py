@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from burnish.llm import queries
 from burnish.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, configured
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, sample_texts
 
 
@@ -62,6 +62,23 @@ def test_exactly_one_row_stays_despite_null_and_repeated_ids(table):
     assert_rows(drop_near_duplicates(docs), [(*row, "mine", None) for row in [(7, a), (7, b), (None, c), (3, "")]])
 
 
+def test_the_repeats_of_one_row_are_split_among_tasks_and_thinned_before_they_meet(spark):
+    number = "if(id % 3 = 0, 0, id)"
+    docs = spark.range(0, 6000, 1, 8).selectExpr(f"{number} AS doc_id", f"md5(string({number})) AS text", "uuid() AS n")
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, tiny_limits):
+        kept = drop_near_duplicates(docs)
+        assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(6000) if n % 3 or not n]
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("skew=true") == 2 and re.search("WindowGroupLimit .* Partial", final_plan)
+
+
 def test_an_empty_table_has_no_groups(table):
     assert near_duplicate_groups(table(DOCS)).collect() == []
 
