@@ -36,13 +36,17 @@ def plan_of(df):
 @contextmanager
 def configured(spark, settings):
     """Set session options for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _sort_key(row):
