@@ -39,8 +39,13 @@ SENTENCE_OPENERS = """
     why how where in on at of for to by with from after before and but or so each every is are was were do
     does did can find calculate compute solve suppose let given write""".split()
 
-MAX_BROADCAST_WINDOWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a benchmark window takes in memory for each of its tokens, beside the token's own text.
+_TOKEN_OVERHEAD = 32
+# The sieve has at most 2 ** 21 cells of 64 bits, whatever the benchmark. Each window sets four bits of one cell.
+_CELL_BITS = 21
+_MARKS = 4
 _FEWEST_WORDS = 2
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
@@ -148,10 +153,30 @@ def _aligned_pair(slot: Column, i: Column) -> Column:
     return F.struct(at, slot.alias("slot"), value("item_words").alias("original"), value("words").alias("value"))
 
 
-def _leaks(texts: DataFrame, index: DataFrame, widths: Sequence[int], overlap: Overlap) -> DataFrame:
+def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a blocked Bloom filter of the index: all that are in it, and few others."""
+    cell = F.shiftrightunsigned("template_hash", 64 - _CELL_BITS)
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(template_hash, {6 * i}) & 63))" for i in range(_MARKS)))
+    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
+    passes = (F.col("cell") == cell) & (marks.bitwiseAND(F.bitwise_not("marked")) == 0)
+    return windows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _hits(texts: DataFrame, items: DataFrame, overlap: Overlap, scratch: Scratch) -> DataFrame:
+    """Each window of the texts beside every benchmark window that has the same template."""
+    length = F.size("item_words")
+    size = F.octet_length(F.array_join("item_words", "")).cast("bigint") + _TOKEN_OVERHEAD * length
+    index = scratch.stage(_item_windows(items, overlap), {"widths": F.collect_set(length), "bytes": F.sum(size)})
+    widths = F.lit(index.metrics["widths"]).cast("array<int>")
+    windows = _windows(texts, slot_of, widths, overlap.window_tokens).select("key", "start", "template_hash", "words")
+    if (index.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        return windows.join(F.broadcast(index.table), "template_hash")
+    # All windows together are many times the size of the corpus, so only likely matches enter the shuffle.
+    return _sieved(windows, index.table).join(index.table.hint("merge"), "template_hash")
+
+
+def _leaks(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """(key, item, matched_tokens, share, reparameterised) for each document and item that overlap enough."""
-    windows = _windows(texts, slot_of, F.lit(widths).cast("array<int>"), overlap.window_tokens)
-    hits = windows.select("key", "start", "template_hash", "words").join(index, "template_hash")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     pair = F.explode(F.transform("template", _aligned_pair)).alias("pair")
     # An alignment is one item at one place in one document, so it has no more pairs than the item has tokens.
@@ -171,9 +196,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: s
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
     items = benchmark.select(row_key("item_id", "text").alias("item"), text_of("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        index = scratch.stage(_item_windows(items, overlap), {"widths": F.collect_set(F.size("template"))})
-        table = index.table.hint("broadcast" if index.rows <= MAX_BROADCAST_WINDOWS else "shuffle_hash")
-        leaks = _leaks(texts, table, index.metrics["widths"], overlap)
+        leaks = _leaks(_hits(texts, items, overlap, scratch), overlap)
         return staged(
             leaks.groupBy("key").agg(
                 F.sort_array(F.collect_set("item.id")).alias("item_ids"),
@@ -196,7 +219,8 @@ def flag_contaminated(
     Case, punctuation and layout do not matter. A null or empty text is clean, and a null or empty item
     matches nothing. An item with a null id counts but is not listed. Document ids may be null or repeated;
     each row is judged by its own text. An empty benchmark leaves all rows clean, and an empty table stays
-    empty. Up to `MAX_BROADCAST_WINDOWS` benchmark windows are broadcast; more are joined by a shuffle.
+    empty. Benchmark windows of up to `MAX_BROADCAST_BYTES` are broadcast. Beyond that a Bloom filter of fixed
+    size is, and the corpus windows that pass it are joined by a shuffle. The result is the same either way.
     """
     findings = _findings(docs, benchmark, overlap, id_col, text_col)
     return with_findings(docs, row_key(id_col, text_col), findings).withColumns(

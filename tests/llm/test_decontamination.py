@@ -32,15 +32,24 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_WINDOWS])
+@pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_BYTES])
 def test_only_consistent_and_long_enough_matches_count(table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_limit)
     docs = table(DOCS, *[(n, f"{prose(n + 5, 30)} {text} {prose(n + 50, n)}") for n, text in enumerate(CASES)])
     found = by_id(flag_contaminated(docs, table(ITEMS, *BENCHMARK)))
     assert [(found[n].item_ids, found[n].reparameterised) for n in range(len(CASES))] == list(CASES.values())
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+def test_the_sieve_passes_every_benchmark_window_and_few_others(spark, monkeypatch):
+    # Five windows to a cell is the load that ten million put on the full sieve.
+    monkeypatch.setattr(decontamination, "_CELL_BITS", 10)
+    windows = spark.range(205_000).selectExpr("id", "xxhash64(id) AS template_hash")
+    passed = decontamination._sieved(windows, windows.where("id < 5000"))
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.where("id >= 5000").count() < 0.015 * 200_000
+
+
 def test_lists_of_figures_are_not_joined_with_each_other(table):
     def figures(start, stop):
         return " ".join(map(str, range(start, stop)))
