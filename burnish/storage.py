@@ -166,7 +166,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yields where to write a table so that it takes the place of the one at `path` only once it is complete.
 
-    A failed write leaves the earlier table as it was. After a successful one, the earlier table is kept
+    A failed write or swap leaves the earlier table as it was. After a success, the earlier table is kept
     beside it as .<name>.replaced-<id>, hidden from readers, for the owner's retention policy.
     """
     file_system, target = _locate(spark, path)
@@ -182,8 +182,12 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     except BaseException:
         file_system.delete(draft, True)
         raise
-    if not (file_system.rename(target, retired) and file_system.rename(draft, target)):
-        raise OSError(f"the new table at {draft_path} could not be moved to {path}")
+    try:
+        if not (file_system.rename(target, retired) and file_system.rename(draft, target)):
+            raise OSError(f"the new table at {draft_path} could not be moved to {path}")
+    finally:
+        if not file_system.exists(target):
+            file_system.rename(retired, target)
 
 
 def content_stamp(spark: SparkSession, pattern: str) -> list[list]:
