@@ -3,9 +3,10 @@
 Each document is parsed once, in the JVM. `json_python` gets one example of each shape of document to
 describe, and otherwise only the few that Spark rejects or would alter: those that are invalid, repeat a
 key, or are extremely deep or large, and those with half a surrogate pair, a null in an array or an
-integer that Spark would spell differently.
+integer that Spark would spell differently. It also rewrites the documents that have members to remove.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
@@ -105,6 +106,22 @@ def with_leaf_texts(df: DataFrame, text: Column, wanted: Mapping[str, Wanted]) -
     return both.selectExpr("*", *texts).drop("_document", "_texts")
 
 
+def with_keys_removed(df: DataFrame, output: str, text: Column, names: Collection[str]) -> DataFrame:
+    """Add `output`: a JSON object less the named members, as `json_python.without_keys` describes it.
+
+    An object that spells none of the names, and has no escape to hide one, is passed on as it is written.
+    """
+    spelled = F.replace(F.lower(text), F.lit(" "), F.lit("_"))
+    is_suspect = spelled.rlike("|".join(map(re.escape, ["\\", *names])))
+    is_clear = F.isnotnull(output) & ~is_suspect
+    # With the strings blanked, every run between brackets and commas is a value unless a colon follows it.
+    value_count = F.regexp_count(F.regexp_replace(text, '"[^"]*+"', "0"), F.lit(r"[^\s\[\]{},:]++(?=\s*+[\]},])"))
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("removed_count"), value_count.alias("value_count"))
+    rewritten = json_python.without_keys(F.when(F.isnull(output), text), names)
+    cleared = _with_parsed(df, {output: text}, _OBJECT).withColumn(output, F.when(is_clear, unchanged))
+    return cleared.withColumn(output, F.coalesce(output, rewritten))
+
+
 def with_records(
     df: DataFrame, output: str, text: Column, keys: Sequence[str], numeric_keys: Collection[str] = ()
 ) -> DataFrame:

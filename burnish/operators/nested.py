@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnish.functions.headers import unique_names
-from burnish.functions.json_python import leaf_name, without_keys
-from burnish.functions.json_text import Wanted, leaves_by_shape, with_leaf_texts, with_object_flags
+from burnish.functions.json_python import leaf_name
+from burnish.functions.json_text import Wanted, leaves_by_shape, with_keys_removed, with_leaf_texts, with_object_flags
 from burnish.functions.text import SPACE_CLASS, trim
 from burnish.schema import column, data_columns, present, quoted, text_columns
 from burnish.settings import PII_NAMES
@@ -199,6 +199,6 @@ def remove_nested_pii(df: DataFrame, name: str, extra_names: Collection[str] = (
 
     Text that is not a JSON object cannot be inspected, so it is nulled rather than passed on.
     """
-    scrubbed = df.withColumn("_scrubbed", without_keys(trim(column(name)), [*PII_NAMES, *extra_names]))
+    scrubbed = with_keys_removed(df, "_scrubbed", trim(column(name)), [*PII_NAMES, *extra_names])
     fields = {name: "text", "removed_count": "removed_count", "value_count": "value_count"}
     return scrubbed.withColumns({output: F.col("_scrubbed")[f] for output, f in fields.items()}).drop("_scrubbed")
