@@ -6,13 +6,13 @@ All repetition is possessive, which keeps matching linear and off the JVM's call
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_integer, parse_number
-from burnish.functions.text import string_array
+from burnish.functions.text import sql_string, string_array
 
 # Fields that mean "no value" in a CSV file; compared exactly.
 CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -59,6 +59,12 @@ def null_if_csv_null(field: Column) -> Column:
     return F.when(~F.array_contains(string_array(CSV_NULLS), field), field)
 
 
+def null_if_csv_null_sql(field: str) -> str:
+    """SQL for `null_if_csv_null`. One text per field keeps wide files quick to plan."""
+    is_short = f"octet_length({field}) <= {max(map(len, CSV_NULLS))}"
+    return f"if({is_short} AND array_contains(array{CSV_NULLS}, {field}), NULL, {field})"
+
+
 def inferred_type(field: Column) -> Column:
     """Aggregate: empty, boolean, bigint, double or string, whichever first fits every value."""
     value = F.trim(field)
@@ -91,11 +97,12 @@ def likely_type(some_values: Iterable[str | None]) -> str | None:
     return "string"
 
 
-def is_plain_number_sql(text: str, number: str) -> str:
-    """SQL for whether text that Spark cast to `number` is one for `inferred_type` too, without a regular expression.
+def are_plain_numbers_sql(numbers: Mapping[str, str]) -> str:
+    """SQL for whether, of a row's `{text: Spark's cast of it}`, each text is null or a number for `inferred_type`.
 
     The cast alone also takes infinities, control characters as padding, a type suffix (25f) and hexadecimal (0x1p3).
+    Overflow aside, these need a character that no plain number has, so one search of the whole row finds them.
     """
-    has_plain_ends = f"ltrim({text}) >= '+' AND right(rtrim({text}), 1) BETWEEN '.' AND '9'"
-    is_hexadecimal = f"contains({text}, 'p') OR contains({text}, 'P')"
-    return f"coalesce(abs(double({number})) < double('inf') AND {has_plain_ends} AND NOT ({is_hexadecimal}), false)"
+    finite = [f"{text} IS NULL OR (abs(double({number})) < double('inf')) IS TRUE" for text, number in numbers.items()]
+    has_odd_character = f"concat_ws({', '.join([sql_string(''), *numbers])}) RLIKE '[^0-9.eE+ -]'"
+    return f"NOT ({has_odd_character} OR array_contains(array({', '.join(['true', *finite])}), false))"

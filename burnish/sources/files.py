@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burnish.functions.csv_text import inferred_type, is_plain_number_sql, likely_type
+from burnish.functions.csv_text import are_plain_numbers_sql, inferred_type, likely_type
 from burnish.operators.missing import null_non_finite
 from burnish.schema import ROW_NUMBER, SOURCE_FILE, column, present, quoted, rewrite
 from burnish.settings import Settings
@@ -111,10 +111,10 @@ def _cast_and_check(
     """One pass that casts the fields with an `assumed` type and infers the others. No types if a value defies one."""
     numbers = {name: kind for name, kind in assumed.items() if kind != "string"}
     cast = texts.selectExpr("*", *[f"try_cast(`{name}` AS {kind}) AS `n{name}`" for name, kind in numbers.items()])
-    defies = [f"`{name}` IS NOT NULL AND NOT {is_plain_number_sql(f'`{name}`', f'`n{name}`')}" for name in numbers]
+    are_plain = are_plain_numbers_sql({f"`{name}`": f"`n{name}`" for name in numbers})
     rows = cast.selectExpr(
         *[f"`n{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in texts.columns],
-        f"array_contains(array({', '.join(['false', *defies])}), true) AS _defies",
+        f"NOT ({are_plain}) AS _defies",
     )
     # Every field has to be read, or Spark would not notice a record of another length.
     kinds = [

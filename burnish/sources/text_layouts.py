@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burnish.functions.csv_text import CSV_NULLS, split_fields
+from burnish.functions.csv_text import null_if_csv_null_sql, split_fields
 from burnish.settings import Settings
 from burnish.storage import read_bytes
 
@@ -91,8 +91,7 @@ def scan_csv(spark: SparkSession, path: str, settings: Settings) -> tuple[list[s
             columnNameOfCorruptRecord=_IRREGULAR_RECORD,
         )
         overlong = F.array_size(split_fields(F.col(_IRREGULAR_RECORD))) > len(fields)
-        # One SQL text per field keeps wide files quick to plan.
-        values = [f"if(`{name}` IN {CSV_NULLS}, NULL, `{name}`) AS `{name}`" for name in fields]
+        values = [f"{null_if_csv_null_sql(f'`{name}`')} AS `{name}`" for name in fields]
         scans.append(scan.withColumn(OVERLONG, overlong).selectExpr(*values, OVERLONG))
     return [name for name, _ in places], scans
 
