@@ -4,6 +4,7 @@ All addresses, numbers and names here are made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
 
@@ -76,6 +77,44 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(table):
     assert [span[:3] for span in found[0].pii_spans[:2]] == [("email", 40, 53), ("term", 0, 7)]
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(table):
+    bodies = [prose(n, 200, 20) for n in range(3)]
+    texts = [*(f"Quillon {body} q@example.com" for body in bodies), *(prose(n, 40, 20) for n in range(60))]
+    found = by_id(sanitize(table(DOCS, *enumerate(texts))))
+    assert [found[n].text for n in range(3)] == [f"[REDACTED] {body} [EMAIL]" for body in bodies]
+
+
+def test_the_terms_replaced_are_those_that_scoring_every_pair_gives(table):
+    draw, texts = random.Random(1), []
+    for n in range(300):
+        owners = [owner for owner in range(30) if draw.random() < 0.35 / (1 + owner)]
+        hints = [prose(f"{owner} {i}", 1, 10**6) for owner in owners for i in range(4) if draw.random() < 1 - i / 5]
+        addresses = [f"10.0.{network}.{owner}" for owner in owners for network in range(1 + owner % 2)]
+        texts += [" ".join([*hints, prose(n, 25, 400), ", ".join(addresses)])] * draw.choice([1, 1, 1, 4])
+
+    terms, entities = {}, {}
+    for n, text in enumerate(texts):
+        for term in re.findall("[a-z]+", text):
+            terms.setdefault(term, set()).add(n)
+        for _, start, end in identifiers(text):
+            entities.setdefault(text[start:end], set()).add(n)
+
+    def reveals(with_term, with_entity):
+        both, information = with_term & with_entity, math.log(len(texts) / len(with_entity))
+        return len({texts[n] for n in both}) >= 2 and 1 + math.log(len(both) / len(with_term)) / information > 0.9
+
+    expected = {term for term, held in terms.items() if any(reveals(held, other) for other in entities.values())}
+    rows = sanitize(table(DOCS, *enumerate(texts))).collect()
+    found = {texts[row.doc_id][span.start : span.end] for row in rows for span in row.pii_spans if span.kind == "term"}
+    assert expected and found == expected
+
+
+def test_a_long_address_list_is_scored_whole(table):
+    listing = " ".join(f"owner{n} box{n}@example.com" for n in range(20_000))
+    texts = [f"old {listing}", f"new {listing}", *(prose(n, 20) for n in range(20))]
+    assert by_id(sanitize(table(DOCS, *enumerate(texts))))[0].text == "old" + " [REDACTED] [EMAIL]" * 20_000
+
+
 def test_odd_rows_all_stay_and_overlapping_identifiers_are_masked_whole(table):
     cases = {text: text for text in ODD_TEXTS} | {
         "😀 +4222222222222 and 1.2.3.4@example.com": "😀 [PHONE] and [EMAIL]",
