@@ -3,7 +3,7 @@
 "Tom walks 5 km, then Tom rests" and "Ana walks 12 miles, then Ana rests" have the same template:
 `<name> walks <number> <unit> then <name> rests`. Windows of such templates are joined by hash. A match
 then counts only if it fills the slots consistently, so "Ana walks 12 miles, then Bo rests" does not.
-Everything here is built from DataFrame functions.
+A window that is copied verbatim always counts. Everything here is built from DataFrame functions.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from burnish.functions.numbers import count_true
 from burnish.llm.frames import row_key, spare_name, text_of, with_findings
 from burnish.schema import column
-from burnish.storage import Scratch, staged
+from burnish.storage import Scratch, Written, staged
 
 # What a token is in a template. The type takes the two lowest bits of the hash of its value.
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -61,6 +61,9 @@ class Overlap:
     # Either of these is enough.
     min_tokens: int = 13
     min_share: float = 0.7
+    # The plain words of an item that must match before other values may fill its slots. A very short item
+    # needs no more than half of its tokens.
+    min_words: int = 3
 
 
 def tokens_of(text: Column) -> Column:
@@ -82,18 +85,25 @@ def slot_of(token: Column) -> Column:
     return F.when(is_name, NAME).otherwise(_quantity_slot(token))
 
 
-def _template_hash(codes: Sequence[Column]) -> Column:
-    """The hash of a window with its slots as placeholders.
+def _hashes(codes: Sequence[Column]) -> dict[str, Column]:
+    """The `shape_hash` of a window with its slots as placeholders, and the `template_hash` by which it is looked up.
 
-    A window that is nearly all slots would fit every table of figures, so its values are hashed instead.
+    The two are equal, except that a window that is nearly all slots would fit every table of figures, and
+    so is looked up by its values.
     """
     slots, values = [code.bitwiseAND(_SLOT_MASK) for code in codes], [code.bitwiseOR(_SLOT_MASK) for code in codes]
-    template = F.xxhash64(*[F.when(slot == WORD, value).otherwise(slot) for slot, value in zip(slots, values)])
-    return F.when(count_true(slot == WORD for slot in slots) >= _FEWEST_WORDS, template).otherwise(F.xxhash64(*values))
+    shape = F.xxhash64(*[F.when(slot == WORD, value).otherwise(slot) for slot, value in zip(slots, values)])
+    has_words = count_true(slot == WORD for slot in slots) >= _FEWEST_WORDS
+    return {"shape_hash": shape, "template_hash": F.when(has_words, shape).otherwise(F.xxhash64(*values))}
+
+
+def _is_dense() -> Column:
+    """Whether a window is nearly all slots."""
+    return F.col("shape_hash") != F.col("template_hash")
 
 
 def _windows(texts: DataFrame, slot: Callable[[Column], Column], widths: Column, most: int) -> DataFrame:
-    """Add `tokens`, and a row for each window of each of `widths` with its `start`, `words` and `template_hash`."""
+    """Add `tokens`, and a row for each window of each of `widths` with its `start`, `words` and hashes."""
 
     def code(token: Column) -> Column:
         return F.xxhash64(F.lower(token)).bitwiseAND(~_SLOT_MASK) + slot(token)
@@ -104,8 +114,7 @@ def _windows(texts: DataFrame, slot: Callable[[Column], Column], widths: Column,
     placed = sized.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
     members = {f"code_{i}": F.when(F.col("width") > i, F.get("codes", F.col("start") + i)) for i in range(most)}
     words = F.slice("tokens", F.col("start") + 1, F.col("width"))
-    template_hash = _template_hash([F.col(name) for name in members])
-    return placed.withColumns(members).withColumns({"template_hash": template_hash, "words": words})
+    return placed.withColumns(members).withColumns({**_hashes([F.col(name) for name in members]), "words": words})
 
 
 def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
@@ -115,6 +124,7 @@ def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
     with_slots, spelled_out = (
         _windows(items, slot, widths, overlap.window_tokens).select(
             "template_hash",
+            "shape_hash",
             "item",
             length.alias("item_tokens"),
             F.col("start").alias("item_start"),
@@ -133,15 +143,13 @@ def _distinct_count(slots: Column, *fields: str) -> Column:
 def _is_consistent(pairs: Column) -> Column:
     """Whether aligned tokens, each (slot, original, value), can be the item with other parameters.
 
-    One original must always get the same value, and different names must stay different. Where slots
-    outnumber the words, the template says too little, and the values themselves must be equal.
+    One original must always get the same value, and different names must stay different.
     """
     slots = F.filter(pairs, lambda pair: pair["slot"] != WORD)
     names = F.filter(pairs, lambda pair: pair["slot"] == NAME)
     one_value_each = _distinct_count(slots, "original", "value") == _distinct_count(slots, "original")
     names_differ = _distinct_count(names, "value") == _distinct_count(names, "original")
-    is_telling = 2 * F.size(slots) <= F.size(pairs)
-    return F.forall(slots, lambda slot: slot["original"] == slot["value"]) | is_telling & one_value_each & names_differ
+    return one_value_each & names_differ
 
 
 def _aligned_pair(slot: Column, i: Column) -> Column:
@@ -162,31 +170,69 @@ def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(sieve), passes, "left_semi")
 
 
-def _hits(texts: DataFrame, items: DataFrame, overlap: Overlap, scratch: Scratch) -> DataFrame:
-    """Each window of the texts beside every benchmark window that has the same template."""
-    length = F.size("item_words")
-    size = F.octet_length(F.array_join("item_words", "")).cast("bigint") + _TOKEN_OVERHEAD * length
-    index = scratch.stage(_item_windows(items, overlap), {"widths": F.collect_set(length), "bytes": F.sum(size)})
-    widths = F.lit(index.metrics["widths"]).cast("array<int>")
-    windows = _windows(texts, slot_of, widths, overlap.window_tokens).select("key", "start", "template_hash", "words")
+def _looked_up(windows: DataFrame, index: Written) -> DataFrame:
+    """Each window beside every benchmark window that has the same `template_hash`."""
+    windows = windows.select("key", "start", "template_hash", "words")
     if (index.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES:
         return windows.join(F.broadcast(index.table), "template_hash")
     # All windows together are many times the size of the corpus, so only likely matches enter the shuffle.
     return _sieved(windows, index.table).join(index.table.hint("merge"), "template_hash")
 
 
+def _hits(texts: DataFrame, items: DataFrame, overlap: Overlap, scratch: Scratch) -> DataFrame:
+    """Windows of the texts beside the benchmark windows that have the same template, and the `shift` between them.
+
+    Those found by lookup are anchors: each places an item in a text. The item's dense windows are then
+    compared with the text at that place, whatever their values.
+    """
+    length = F.size("item_words")
+    size = F.octet_length(F.array_join("item_words", "")).cast("bigint") + _TOKEN_OVERHEAD * length
+    figures = {"widths": F.collect_set(length), "bytes": F.sum(size), "dense": F.count_if(_is_dense())}
+    index = scratch.stage(_item_windows(items, overlap), figures)
+    widths = F.lit(index.metrics["widths"]).cast("array<int>")
+    fields = "key", "item", "item_tokens", "item_start", "item_words", "template", "words", "shift"
+    found = _looked_up(_windows(texts, slot_of, widths, overlap.window_tokens), index)
+    shifted = found.withColumn("shift", F.col("start") - F.col("item_start"))
+    anchors = shifted.select(*fields, F.lit(True).alias("is_anchor"))
+    if not index.metrics["dense"]:
+        return anchors
+
+    anchors = scratch.stage(anchors).table
+    places = scratch.stage(anchors.select("key", "item", "shift").distinct()).table
+    placed = places.join(index.table.where(_is_dense()), "item")
+    expected = scratch.stage(placed.withColumn("start", F.col("item_start") + F.col("shift"))).table
+    anchored = texts.join(scratch.stage(expected.select("key").distinct()).table, "key", "left_semi")
+    dense = _windows(anchored, slot_of, widths, overlap.window_tokens).where(_is_dense())
+    fitting = dense.join(expected, ["key", "start", "shape_hash"])
+    return anchors.union(fitting.select(*fields, F.lit(False)))
+
+
 def _leaks(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """(key, item, matched_tokens, share, reparameterised) for each document and item that overlap enough."""
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    pair = F.explode(F.transform("template", _aligned_pair)).alias("pair")
+    windows = hits.withColumn("pairs", F.transform("template", _aligned_pair))
+    compared = windows.withColumn("is_verbatim", F.forall("pairs", lambda pair: pair["original"] == pair["value"]))
+    aligned, pair = compared.withColumn("pair", F.explode("pairs")), F.col("pair")
     # An alignment is one item at one place in one document, so it has no more pairs than the item has tokens.
-    alignments = hits.select("key", "item", "item_tokens", shift, pair).groupBy("key", "item", "item_tokens", "shift")
-    consistent = alignments.agg(F.collect_set("pair").alias("pairs")).where(_is_consistent(F.col("pairs")))
-
-    covered = consistent.select("key", "item", "item_tokens", F.inline("pairs")).groupBy("key", "item", "item_tokens")
+    alignments = aligned.groupBy("key", "item", "item_tokens", "shift").agg(
+        F.collect_set(pair).alias("whole"),
+        F.collect_set(F.when(F.col("is_anchor"), pair)).alias("anchored"),
+        F.collect_set(F.when(F.col("is_verbatim"), pair)).alias("verbatim"),
+    )
+    # A clash among the slots does not undo the part of an alignment that is a match by itself.
+    consistent = [F.when(_is_consistent(F.col(part)), F.col(part)) for part in ("whole", "anchored")]
+    kept = F.struct(F.coalesce(*consistent, "verbatim").alias("pairs"), F.lit(False).alias("is_verbatim"))
+    copied = F.struct(F.col("verbatim").alias("pairs"), F.lit(True).alias("is_verbatim"))
+    parts = alignments.select("key", "item", "item_tokens", F.inline(F.array(kept, copied)))
+
+    def tokens_where(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.col("at"))))
+
+    is_telling = tokens_where(F.col("slot") == WORD) >= F.least(F.lit(overlap.min_words), F.col("item_tokens") / 2)
+    matched_tokens = F.when(is_telling, F.size(F.collect_set("at"))).otherwise(tokens_where(F.col("is_verbatim")))
+    covered = parts.select("*", F.inline("pairs")).groupBy("key", "item", "item_tokens")
     totals = covered.agg(
-        F.size(F.collect_set("at")).alias("matched_tokens"),
-        F.bool_or(F.col("original") != F.col("value")).alias("reparameterised"),
+        matched_tokens.alias("matched_tokens"),
+        (is_telling & F.bool_or(F.col("original") != F.col("value"))).alias("reparameterised"),
     ).withColumn("share", F.col("matched_tokens") / F.col("item_tokens"))
     return totals.where((F.col("matched_tokens") >= overlap.min_tokens) | (F.col("share") >= overlap.min_share))
 

@@ -41,6 +41,34 @@ def test_only_consistent_and_long_enough_matches_count(table, monkeypatch, broad
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_BYTES])
+def test_items_that_are_mostly_slots_are_found_with_other_values(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_limit)
+    purses = "{} has {} dollars, {} has {} dollars and {} has {} dollars. How many dollars in total?".format
+    mean = ("Find the mean of" + " {}," * 20).format
+    items = purses("Tom", 5, "Ana", 12, "Bo", 7), mean(*range(20)), "Tom buys 5 pears", "Add 1 2 3 4 5 6 7 8 9 10 11 12"
+    cases = {
+        purses("Tom", 9, "Ana", 12, "Bo", 7): ([0], 1.0, True),
+        purses("Li", 1, "Zoë", 2, "Omar", 3): ([0], 1.0, True),
+        purses("Li", 1, "Li", 2, "Omar", 3): ([], 0.0, False),
+        mean(*range(100, 120)): ([1], 1.0, True),
+        " ".join(map(str, range(100, 140))): ([], 0.0, False),
+        "Li buys 8 pears": ([2], 1.0, True),
+        "Add 1 2 3 4 5 6 7 80 90 100 110 120": ([], 0.0, False),
+    }
+    docs = table(DOCS, *[(n, f"{prose(n, 30)} {text} {prose(n + 50, 9)}") for n, text in enumerate(cases)])
+    found = by_id(flag_contaminated(docs, table(ITEMS, *enumerate(items))))
+    verdicts = [(found[n].item_ids, found[n].item_share, found[n].reparameterised) for n in range(len(cases))]
+    assert verdicts == list(cases.values())
+
+
+def test_a_clash_among_the_slots_does_not_hide_a_match_beside_it(table):
+    rolls = ("{} rolls a die again and again and writes down what it shows:" + " {}" * 16).format
+    docs = table(DOCS, (1, QUESTION.replace("does Tom", "does Omar")), (2, rolls("Li", *range(20, 36))))
+    benchmark = table(ITEMS, (1, QUESTION), (2, rolls("Tom", *[1, 2, 3, 4, 5, 6] * 3)))
+    assert_rows(flag_contaminated(docs, benchmark).select("doc_id", "item_ids"), [(1, [1]), (2, [2])])
+
+
 def test_the_sieve_passes_every_benchmark_window_and_few_others(spark, monkeypatch):
     # Five windows to a cell is the load that ten million put on the full sieve.
     monkeypatch.setattr(decontamination, "_CELL_BITS", 10)
