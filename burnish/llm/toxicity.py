@@ -25,12 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnish.llm.batches import Ragged, Words, offsets_of, split_words
+from burnish.llm.batches import Ragged, Words, offsets_of, split_words, strings_of
 from burnish.llm.descent import Weights, descend
 from burnish.llm.frames import batch_function, prepare_workers, text_of
 from burnish.storage import Scratch
 
-MAX_TERMS = 4096
 MAX_EXAMPLES = 50_000
 ROWS_PER_CLASSIFIER = 50_000
 
@@ -101,8 +100,8 @@ def _stem_counts(words: DataFrame) -> DataFrame:
     return by_stem.sum("hits", "others").toDF(*words.columns)
 
 
-def _telling_terms(examples: DataFrame, unlabelled: DataFrame, max_terms: int, scratch: Scratch) -> list[str]:
-    """The terms most clearly commoner in the examples than in the unlabelled texts, by a G-test over all of both."""
+def _telling_terms(examples: DataFrame, unlabelled: DataFrame, scratch: Scratch) -> list[str]:
+    """All terms clearly commoner in the examples than in the unlabelled texts, by a G-test over all of both."""
     in_examples, in_rest = (df.mapInArrow(_count_terms, "term string, texts bigint") for df in (examples, unlabelled))
     both = in_examples.toDF("term", "hits").unionByName(in_rest.toDF("term", "others"), True).fillna(0)
     sums = {"hits": F.sum("hits"), "others": F.sum("others")}
@@ -113,7 +112,8 @@ def _telling_terms(examples: DataFrame, unlabelled: DataFrame, max_terms: int, s
     hits, others, uses = F.col("hits"), F.col("others"), F.col("hits") + F.col("others")
     evidence = _log_ratio(hits, share * uses) + _log_ratio(others, (1 - share) * uses)
     telling = counts.table.union(_stem_counts(counts.table)).where((hits > share * uses) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    found = telling.select("term", evidence.alias("evidence")).toArrow()
+    return strings_of(found.sort_by([("evidence", "descending"), ("term", "ascending")])["term"])
 
 
 def risk_slopes(prior: float, examples: int, scores: np.ndarray) -> np.ndarray:
@@ -139,16 +139,16 @@ def fit_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_terms: int = MAX_TERMS,
     max_examples: int = MAX_EXAMPLES,
     rows_per_classifier: int = ROWS_PER_CLASSIFIER,
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from `confirmed` toxic texts and from `unlabelled` ones, of which the share `prior` is toxic.
 
-    Terms are chosen from counts over all texts. All unlabelled rows are then dealt at random to classifiers
-    of about `rows_per_classifier` rows each, which are trained in parallel and averaged. Each also gets the
-    confirmed examples: all of them up to `max_examples`, and beyond that a repeatable sample of that size.
+    Terms are chosen from counts over all texts, and every one that stands out gets its own weights. All
+    unlabelled rows are then dealt at random to classifiers of about `rows_per_classifier` rows each, which are
+    trained in parallel and averaged. Each also gets the confirmed examples: all of them up to `max_examples`,
+    and beyond that a repeatable sample of that size.
 
     Only the text column is read. A null text counts as empty, and a repeated example counts once. If either
     table is empty or no term stands out, the model scores every text with the prior.
@@ -160,7 +160,7 @@ def fit_toxicity(
     texts = unlabelled.select(text_of(text_col).alias("text"))
     with Scratch(spark) as scratch:
         examples = scratch.stage(confirmed.select(text_of(text_col).alias("text")).distinct()).table
-        terms = _telling_terms(examples, texts, max_terms, scratch)
+        terms = _telling_terms(examples, texts, scratch)
         start = Weights(np.zeros(2 * len(terms)), math.log(prior / (1 - prior)))
         if not terms:
             return ToxicityModel(terms, start)

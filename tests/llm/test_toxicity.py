@@ -59,6 +59,16 @@ def test_unseen_forms_of_an_insult_are_caught_and_a_stray_one_in_a_long_text_is_
     assert sum((row.toxicity >= 0.5) != is_toxic(row.doc_id) for row in scored) <= 2
 
 
+def test_rarer_insults_are_learned_beside_thousands_of_commoner_ones(table):
+    common, rare = prose("common", 5000, 10**9), prose("rare", 3, 10**9).replace("q", "x")
+    toxic = [f"{common if n < 24 else rare} {prose(n, 5, 800)}" for n in range(40)]
+    harmless = [prose(n, 900, 800) for n in range(1600)]
+    model = fit_toxicity(table("text string", *toxic), table("text string", *toxic, *harmless), prior=1 / 41)
+    assert set(f"{common} {rare}".split()) <= set(model.terms)
+    scores = values(score_toxicity(table("text string", "", rare), model).select("toxicity"))
+    assert scores[0] < scores[1]
+
+
 def test_a_negative_risk_is_pushed_back_up():
     # Two examples, then four unlabelled rows, of which the prior says that two are toxic.
     honest, overfitted = np.array([0.9, 0.9, 0.9, 0.9, 0.1, 0.1]), np.array([0.9, 0.9, 0.1, 0.1, 0.1, 0.1])
