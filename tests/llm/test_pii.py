@@ -109,6 +109,13 @@ def test_the_terms_replaced_are_those_that_scoring_every_pair_gives(table):
     assert expected and found == expected
 
 
+def test_an_entity_of_a_single_text_has_its_terms_scored_only_on_request(table):
+    body = prose(0, 50, 20)
+    docs = table(DOCS, (0, f"Quillon {body} q@example.com"), *[(n, prose(n, 40, 20)) for n in range(1, 30)])
+    assert by_id(sanitize(docs))[0].text == f"Quillon {body} [EMAIL]"
+    assert by_id(sanitize(docs, Policy(min_texts=1)))[0].text == f"[REDACTED] {body} [EMAIL]"
+
+
 def test_a_long_address_list_is_scored_whole(table):
     listing = " ".join(f"owner{n} box{n}@example.com" for n in range(20_000))
     texts = [f"old {listing}", f"new {listing}", *(prose(n, 20) for n in range(20))]
