@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnish.functions.numbers import count_true
-from burnish.llm.frames import row_key, spare_name, text_of, with_findings
+from burnish.llm.frames import bloom_filter, row_key, spare_name, text_of, with_findings
 from burnish.schema import column
 from burnish.storage import Scratch, Written, staged
 
@@ -43,9 +43,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a benchmark window takes in memory for each of its tokens, beside the token's own text.
 _TOKEN_OVERHEAD = 32
-# The sieve has at most 2 ** 21 cells of 64 bits, whatever the benchmark. Each window sets four bits of one cell.
+# The sieve has at most 2 ** 21 cells of 64 bits, whatever the benchmark.
 _CELL_BITS = 21
-_MARKS = 4
 _FEWEST_WORDS = 2
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
@@ -163,11 +162,7 @@ def _aligned_pair(slot: Column, i: Column) -> Column:
 
 def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The windows that pass a blocked Bloom filter of the index: all that are in it, and few others."""
-    cell = F.shiftrightunsigned("template_hash", 64 - _CELL_BITS)
-    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(template_hash, {6 * i}) & 63))" for i in range(_MARKS)))
-    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marked"))
-    passes = (F.col("cell") == cell) & (marks.bitwiseAND(F.bitwise_not("marked")) == 0)
-    return windows.join(F.broadcast(sieve), passes, "left_semi")
+    return windows.join(*bloom_filter(index, "template_hash", _CELL_BITS), "left_semi")
 
 
 def _looked_up(windows: DataFrame, index: Written) -> DataFrame:

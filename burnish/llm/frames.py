@@ -18,6 +18,9 @@ from burnish.storage import new_folder, write_bytes
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
+# Each member of a Bloom filter sets this many bits of one cell.
+_MARKS = 4
+
 
 def text_of(name: str) -> Column:
     """A text column with null read as empty and broken UTF-8 replaced by U+FFFD."""
@@ -51,6 +54,17 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFram
     return _unpack(docs.withColumn(own_key, key).join(packed, own_key, "left").drop(own_key), name)
 
 
+def bloom_filter(members: DataFrame, name: str, cell_bits: int = 20) -> tuple[DataFrame, Column]:
+    """A table to join, and a condition on the 64-bit hash `name` that all of `members` meet and few others do.
+
+    The table has at most 2 ** `cell_bits` rows however many members there are, and a hash meets at most one.
+    """
+    cell, cells, marked = F.shiftrightunsigned(name, 64 - cell_bits), spare_name(), spare_name()
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({name}, {6 * i}) & 63))" for i in range(_MARKS)))
+    sieve = members.groupBy(cell.alias(cells)).agg(F.bit_or(marks).alias(marked))
+    return F.broadcast(sieve), (F.col(cells) == cell) & (marks.bitwiseAND(F.bitwise_not(marked)) == 0)
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

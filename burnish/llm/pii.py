@@ -8,6 +8,7 @@ that stays, such as a surname or a street, points to it. Following Sánchez and
 
 It is 1 for a term that is only ever seen with the entity and 0 for one that is independent of it.
 A term is seen with an entity in every document that holds both, however far apart they stand.
+One that discloses too much is replaced in every document, also where the entity itself is not mentioned.
 """
 
 import re
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from burnish.llm.batches import record_array, strings_of, term_sets
-from burnish.llm.frames import batch_function, row_key, spare_name, text_of, with_findings
+from burnish.llm.batches import Ragged, record_array, strings_of, term_sets
+from burnish.llm.frames import batch_function, bloom_filter, row_key, spare_name, text_of, with_findings
 from burnish.schema import column
 from burnish.storage import Scratch, staged
 
@@ -138,6 +139,13 @@ def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"term": codes, "with_term": np.append(counts, len(batch))})
 
 
+def _term_codes(policy: Policy, texts: pa.Array) -> pa.ListArray:
+    """The distinct terms of each text."""
+    terms = term_sets(texts, policy.terms)
+    codes = pa.array(map(_code, strings_of(terms.vocabulary)), pa.int64())
+    return Ragged(terms.spread(codes), terms.codes.offsets).to_arrow()
+
+
 def _evidence(policy: Policy, texts: pa.Array) -> pa.StructArray:
     """For each text that mentions an entity: its distinct terms and entities."""
     terms, entities = [], []
@@ -191,7 +199,7 @@ def _disclosing(
 
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(key, codes of its revealing terms) for the documents that mention an entity and have such a term."""
+    """(key, codes of its revealing terms) for every document that has such a term, with or without an entity."""
     spark = texts.sparkSession
     shape = "terms array<bigint>, entities array<bigint>"
     gathered = texts.select("key", batch_function(spark, partial(_evidence, policy), shape)("text").alias("found"))
@@ -207,9 +215,14 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
             )
         ).table
 
-        revealing = _disclosing(distinct, terms.table, terms.metrics["documents"] or 1, policy, scratch)
-        used = evidence.select("key", F.explode("terms").alias("term"))
-        found = used.join(scratch.stage(revealing).table, "term", "left_semi")
+        revealing = scratch.stage(_disclosing(distinct, terms.table, terms.metrics["documents"] or 1, policy, scratch))
+        if not revealing.rows:
+            return staged(evidence.where(F.lit(False)).select("key", F.col("terms").alias("revealing")))
+        codes = batch_function(spark, partial(_term_codes, policy), "array<bigint>")("text")
+        used = texts.select("key", codes.alias("terms")).select("key", F.explode("terms").alias("term"))
+        # The terms of all documents outweigh the corpus, so only likely ones reach the exact join.
+        likely = used.join(*bloom_filter(revealing.table, "term"), "left_semi")
+        found = likely.join(revealing.table, "term", "left_semi")
         return staged(found.groupBy("key").agg(F.collect_set("term").alias("revealing")))
 
 
@@ -256,25 +269,31 @@ def sanitize(
     """Rewrite each text without its personal data, and add `spans_col` with what was replaced in the original.
 
     Emails, IPv4 addresses, card numbers that pass the Luhn test, international phone numbers and the
-    policy's names become tags such as [EMAIL]. In a document that held any of them, a term whose
-    disclosure exceeds the policy's limit becomes its nearest broader form that does not, or else
+    policy's names become tags such as [EMAIL]. In every document, whether or not it held one of them, a
+    term whose disclosure exceeds the policy's limit becomes its nearest broader form that does not, or else
     `REMOVED`. Probabilities are shares of all documents. Spans are ordered by kind and then by start;
     where they overlap, their union is replaced.
 
-    A document that mentions no entity is returned as it is and is never shuffled, so a null text stays
-    null and has no spans. Ids may be null or repeated; repeated rows are all kept and rewritten alike,
-    but count as one text towards `min_texts`. A column named like `spans_col` is replaced, and an empty
-    table stays empty.
+    A document with neither an entity nor such a term is returned as it is and is seldom shuffled, so a null
+    text stays null and has no spans. Ids may be null or repeated; repeated rows are all kept and rewritten
+    alike, but count as one text towards `min_texts`. A column named like `spans_col` is replaced, and an
+    empty table stays empty.
     """
     spark, key, text = docs.sparkSession, row_key(id_col, text_col), text_of(text_col)
-    is_private, revealing, result = spare_name(), spare_name(), spare_name()
+    digest, is_private, revealing, result = spare_name(), spare_name(), spare_name(), spare_name()
     terms = _revealing_terms(docs.select(key.alias("key"), text.alias("text")), policy).toDF("key", revealing)
 
-    flagged = docs.withColumn(is_private, batch_function(spark, partial(_mention_flags, policy), "boolean")(text))
+    sieve, passes = bloom_filter(terms.select(F.col("key.digest").alias(digest)), digest)
+    sieved = docs.withColumn(digest, key["digest"]).join(sieve, passes, "left")
+    has_mention = batch_function(spark, partial(_mention_flags, policy), "boolean")(text)
+    flagged = sieved.withColumn(is_private, has_mention | F.isnotnull(sieve.columns[0])).drop(digest, *sieve.columns)
     untouched = flagged.where(~F.col(is_private)).withColumn(spans_col, F.array().cast(_SPANS))
     rewrite = batch_function(spark, partial(_rewrite, policy), f"text string, spans {_SPANS}")
     # A shuffle join keeps the flagging and the rewriting in separate stages, so a task needs one Python worker.
     joined = with_findings(flagged.where(F.col(is_private)), key, terms.hint("merge"))
     private = joined.withColumn(result, rewrite(text, revealing))
-    rewritten = private.withColumns({text_col: column(result)["text"], spans_col: column(result)["spans"]})
+    spans = column(result)["spans"]
+    # The sieve lets a few texts through that have nothing to replace.
+    new_text = F.when(F.size(spans) > 0, column(result)["text"]).otherwise(column(text_col))
+    rewritten = private.withColumns({text_col: new_text, spans_col: spans})
     return untouched.union(rewritten.drop(revealing, result)).drop(is_private)

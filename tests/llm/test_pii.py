@@ -8,7 +8,9 @@ import math
 import random
 import re
 
-from burnish.llm import queries
+from pyspark.sql import functions as F
+
+from burnish.llm import pii, queries
 from burnish.llm.pii import Policy, sanitize
 from tests.helpers import assert_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose, sample_texts
@@ -84,6 +86,25 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_document(table):
     assert [found[n].text for n in range(3)] == [f"[REDACTED] {body} [EMAIL]" for body in bodies]
 
 
+def test_a_revealing_term_is_replaced_where_its_entity_is_not_mentioned(table):
+    bodies = [prose(n, 40, 20) for n in range(69)]
+    texts = [*(f"Quillon Lyon {body} q@example.com" for body in bodies[:9]), *bodies[9:], "QUILLON left Lyon", None]
+    docs = table(DOCS, *enumerate([*texts, *["paris"] * 20]))
+    found = by_id(sanitize(docs, Policy(broader={"lyon": "france", "paris": "france"})))
+    assert found[69].text == "[REDACTED] left france"
+    assert [span[:3] for span in found[69].pii_spans] == [("term", 0, 7), ("term", 13, 17)]
+    assert [found[n].text for n in range(9)] == [f"[REDACTED] france {body} [EMAIL]" for body in bodies[:9]]
+    assert [found[n].text for n in range(9, 69)] == bodies[9:] and found[70].text is None
+
+
+def test_texts_that_pass_the_sieve_by_chance_stay_as_they_are(spark, table, monkeypatch):
+    monkeypatch.setattr(pii, "bloom_filter", lambda *_: (F.broadcast(spark.range(1).toDF("cell")), F.lit(True)))
+    cases = {text: text for text in [*ODD_TEXTS, *(prose(n, 40, 20) for n in range(30))]}
+    cases |= {f"Quillon {word} q@example.com": f"[REDACTED] {word} [EMAIL]" for word in ("bakes", "sells")}
+    docs = table(DOCS, *[(None, text) for text in cases] * 2)
+    assert_rows(sanitize(docs).drop("pii_spans"), [(None, text) for text in cases.values()] * 2)
+
+
 def test_the_terms_replaced_are_those_that_scoring_every_pair_gives(table):
     draw, texts = random.Random(1), []
     for n in range(300):
