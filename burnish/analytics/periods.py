@@ -46,14 +46,16 @@ def aggregate_periods(
         dated.dropna(subset=["customer_id"])
         .groupBy("customer_id", *by)
         .agg(F.collect_set("day").alias("days"))
-        .select(*by, F.lit(1).alias("customers"), _periods_of(F.col("days"), periods))
+        .select(*by, _periods_of(F.col("days"), periods))
+        .groupBy("period_kind", "period_start", *by)
+        .agg(F.count("*").alias("customers"))
     )
     return (
         daily.unionByName(visits, allowMissingColumns=True)
         .groupBy("period_kind", "period_start", *by)
         .agg(
             F.sum("purchases").alias("purchase_count"),
-            F.count("customers").alias("customer_count"),
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"),
             total_amount().alias("total_amount"),
             mean_amount(F.sum("amount"), F.sum("amounts")).alias("mean_amount"),
         )

@@ -15,6 +15,9 @@ SPACE_CLASS = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 # characters with one table lookup, which is somewhat faster than a class of ranges.
 CONTROL_CHARACTERS = "[" + "".join(rf"\x{code:02X}" for code in (*range(0x09), *range(0x0B, 0x20), 0x7F)) + "]"
 
+# Printable ASCII without padding. Most cells are, and testing for it costs far less than trimming or repairing them.
+_PLAIN_TEXT = r"^(?! )[ -~]*+(?<! )\z"
+
 # Spellings of a missing value. "NA" is left out because it is a country code.
 NULL_TOKENS = ("", "null", "none", "nan", "n/a")
 
@@ -47,12 +50,13 @@ def fold(text: Column) -> Column:
 
 def match_key(text: Column) -> Column:
     """Trim, lower-case and turn each run of white space into one space."""
-    return F.regexp_replace(fold(text), f"[{SPACE_CLASS}]+", " ")
+    return F.trim(F.regexp_replace(F.lower(text), f"[{SPACE_CLASS}]+", " "))
 
 
 def label_or_unknown(text: Column) -> Column:
     """A folded label to group by, with null and empty text both read as "unknown"."""
-    return F.coalesce(F.nullif(fold(text), F.lit("")), F.lit(UNKNOWN))
+    trimmed = F.when(text.rlike(_PLAIN_TEXT), text).otherwise(trim(text))
+    return F.coalesce(F.nullif(F.lower(trimmed), F.lit("")), F.lit(UNKNOWN))
 
 
 def nfkc(text: Column) -> Column:
@@ -78,13 +82,15 @@ def count_controls(text: Column) -> Column:
 
 def null_if_token(text: Column, tokens: Iterable[str] = NULL_TOKENS, is_trimmed: bool = False) -> Column:
     """Null where the whole cell is a token, ignoring padding and case; otherwise untouched."""
-    folded_tokens = string_array(token.strip().lower() for token in tokens)
-    return F.when(~F.array_contains(folded_tokens, F.lower(text) if is_trimmed else fold(text)), text)
+    folded = [token.strip().lower() for token in tokens]
+    # Lower-casing never shortens text, so one character beyond the longest token tells a longer cell from it.
+    start = F.substring(text if is_trimmed else trim(text), 1, max(map(len, folded), default=0) + 1)
+    return F.when(~F.array_contains(string_array(folded), F.lower(start)), text)
 
 
 def repair(text: Column) -> Column:
     """Make raw text comparable: NFKC, no control characters, and trimmed."""
-    return trim(blank_controls(nfkc(text)))
+    return F.when(text.rlike(_PLAIN_TEXT), text).otherwise(trim(blank_controls(nfkc(text))))
 
 
 def parse_boolean(text: Column) -> Column:

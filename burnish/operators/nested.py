@@ -64,7 +64,11 @@ def json_column_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _json_text(df: DataFrame, name: str) -> Column:
-    return trim(column(name)) if isinstance(df.schema[name].dataType, T.StringType) else F.to_json(column(name))
+    value = column(name)
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        return F.to_json(value)
+    # Trimming walks the whole text, which an unpadded object is spared.
+    return F.when(value.startswith("{") & value.endswith("}"), value).otherwise(trim(value))
 
 
 def leaf_catalog(df: DataFrame, name: str, row_id: str) -> DataFrame:

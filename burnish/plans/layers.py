@@ -18,7 +18,7 @@ from burnish.operators.text import normalize_email, trim_text
 from burnish.plans import recipes
 from burnish.plans.run import Run
 from burnish.schema import conform, text_columns
-from burnish.session import together
+from burnish.session import compilable_plans, together
 from burnish.settings import LEVELS, Settings, level_name
 from burnish.sources.files import read_table
 from burnish.storage import (
@@ -155,7 +155,7 @@ def describe_layers(layers: Mapping[str, Layer]) -> DataFrame:
 
 
 def _build(source: DataFrame, recipe: Recipe, path: str, settings: Settings) -> Written:
-    with Scratch(source.sparkSession) as scratch:
+    with compilable_plans(source.sparkSession), Scratch(source.sparkSession) as scratch:
         run = Run(source, settings, scratch)
         side_tables = recipe(run) or {}
         side_writes = [partial(save, table, f"{path}_{name}") for name, table in side_tables.items()]

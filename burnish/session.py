@@ -1,18 +1,21 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and cleaning a wide table can generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_LIMIT: "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,6 +30,19 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def compilable_plans(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods short enough for the JVM to compile, unless the session has its own limit."""
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, SESSION_DEFAULTS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
