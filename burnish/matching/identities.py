@@ -9,6 +9,7 @@ from burnish.functions.contacts import phone_key
 from burnish.functions.text import fold
 from burnish.matching.components import connected_components
 from burnish.operators.groups import with_group_totals
+from burnish.storage import Scratch
 
 
 def email_key(email: Column) -> Column:
@@ -16,15 +17,25 @@ def email_key(email: Column) -> Column:
     return F.when(email.contains("@"), fold(email))
 
 
+def _links(df: DataFrame, row_id: str, keys: Sequence[Column], scratch: Scratch) -> DataFrame:
+    """(leader, row) for each key of a row that a lower row, its leader, holds too."""
+    held = df.select(F.col(row_id).alias("row"), F.posexplode(F.array(*keys)).alias("kind", "key")).dropna()
+    # Keys share long prefixes, so a leading hash speeds up the join's sort.
+    held, group = held.withColumn("hash", F.xxhash64("kind", "key")), ["hash", "kind", "key"]
+    ends = held.groupBy(*group).agg(F.min("row").alias("leader"), F.max("row").alias("last"))
+    # Most keys have one holder and link nothing. The others are stored, so that Spark can split a hot key's join.
+    shared = scratch.stage(ends.where(F.col("leader") != F.col("last")).drop("last")).table
+    return held.join(shared.hint("merge"), group).where(F.col("leader") != F.col("row")).select("leader", "row")
+
+
 def link_rows(df: DataFrame, row_id: str, keys: Sequence[Column]) -> DataFrame:
     """Per row: identity_no, the lowest `row_id` it is chained to by equal non-null keys, and identity_size.
 
     Rows that share a key are linked to the first of them rather than to each other, so a
     placeholder shared by millions of rows gives one edge per row.
     """
-    held = df.select(row_id, F.posexplode(F.array(*keys)).alias("kind", "key")).dropna()
-    led = with_group_totals(held, ["kind", "key"], row_id, leader=(F.min, F.col(row_id)))
-    components = connected_components(led.where(F.col("leader") != F.col(row_id)).select("leader", row_id))
+    with Scratch(df.sparkSession) as scratch:
+        components = connected_components(_links(df, row_id, keys, scratch))
     identities = with_group_totals(
         components, ["component"], "node", identity_no=(F.min, F.col("node")), identity_size=(F.sum, F.lit(1))
     )

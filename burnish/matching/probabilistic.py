@@ -19,6 +19,7 @@ from burnish.functions.text import match_key
 from burnish.matching.identities import email_key, link_rows
 from burnish.operators.nested import flatten_json
 from burnish.operators.text import standardize_text
+from burnish.session import compilable_plans
 from burnish.storage import Scratch, stage
 
 # The model takes comparisons to be independent, so fields that go together are judged as one.
@@ -29,6 +30,8 @@ FIELDS = tuple(chain(*COMPARISONS))
 # An email or phone is common if more family names than this share it.
 COMMON_FAMILIES = 16
 _MOST_ITERATIONS = 100_000
+# A contact yields up to 63 keys, and a task counts those of this many contacts without spilling.
+_CONTACTS_PER_TASK = 25_000
 
 Pattern = frozenset[str]
 
@@ -77,15 +80,24 @@ def _patterns(fields: Sequence[str]) -> list[Pattern]:
     return [subset for subset in subsets if not (subset.issuperset(_EMAILS) or subset.issuperset(_PHONES))]
 
 
+def _agreement_keys(people: DataFrame, rows: int, fields: Sequence[str]) -> DataFrame:
+    """Per row, a 64-bit `key` for every set of fields that it has values for. Bit i of `mask` stands for field i."""
+    filled = " + ".join(f"nvl2({name}, {1 << bit}, 0)" for bit, name in enumerate(fields))
+    hashes = [f"xxhash64('{name}', {name}) AS hash_{bit}" for bit, name in enumerate(fields)]
+    hashed = people.selectExpr(f"{filled} AS filled", *hashes).repartition(1 + rows // _CONTACTS_PER_TASK)
+    # One expression loops over the sets. One for each set would make a method too long for the JVM to compile.
+    masks = ", ".join(str(_outcome(fields, pattern)) for pattern in _patterns(fields))
+    key = " ^ ".join(f"(hash_{bit} * getbit(mask, {bit}))" for bit in range(len(fields)))
+    complete = hashed.selectExpr("*", f"explode(array({masks})) AS mask").where("(mask & filled) = mask")
+    return complete.selectExpr("mask", f"{key} AS key")
+
+
 def count_agreements(people: DataFrame, rows: int, fields: Sequence[str] = FIELDS) -> dict[Pattern, int]:
     """How many of all pairs agree on exactly each set of fields. A null agrees with nothing."""
-    patterns = _patterns(fields)
-    # Each row yields one 64-bit key for every set of fields that it has values for.
-    hashed = people.select(*[F.expr(f"nvl2({name}, xxhash64('{name}', {name}), NULL) AS {name}") for name in fields])
-    keys = F.expr("array(" + ", ".join(" ^ ".join(sorted(pattern)) for pattern in patterns) + ")")
-    groups = hashed.select(F.posexplode(keys)).dropna().groupBy("pos", "col").count().where("count > 1")
-    sums = groups.groupBy("pos").agg(F.expr("sum(cast(count AS decimal(18)) * (count - 1))")).collect()
-    at_least = {patterns[index]: int(doubled) // 2 for index, doubled in sums} | {frozenset(): math.comb(rows, 2)}
+    patterns = {_outcome(fields, pattern): pattern for pattern in _patterns(fields)}
+    groups = _agreement_keys(people, rows, fields).groupBy("mask", "key").count().where("count > 1")
+    sums = groups.groupBy("mask").agg(F.expr("sum(cast(count AS decimal(18)) * (count - 1))")).collect()
+    at_least = {patterns[mask]: int(doubled) // 2 for mask, doubled in sums} | {frozenset(): math.comb(rows, 2)}
     # Pairs that also agree elsewhere are taken off, widest patterns first.
     exactly = {}
     for pattern in sorted(at_least, key=len, reverse=True):
@@ -165,7 +177,7 @@ def match_contacts(
     common_families: int = COMMON_FAMILIES,
 ) -> tuple[DataFrame, MatchModel]:
     """Learn the model from the contacts and group them into identities by its rules."""
-    with Scratch(contacts.sparkSession) as scratch:
+    with compilable_plans(contacts.sparkSession), Scratch(contacts.sparkSession) as scratch:
         fields = scratch.stage(comparable_fields(contacts, row_id)).table
         people = stage(_with_names_from_email(_by_frequency(fields, common_families, scratch)))
     model = fit_match_model(count_agreements(people.table, people.rows))

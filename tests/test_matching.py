@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from burnish.matching import similar_names
-from burnish.matching.probabilistic import count_agreements, fit_match_model
+from burnish.matching import identities, probabilistic, similar_names
+from burnish.matching.probabilistic import FIELDS, count_agreements, fit_match_model
 from burnish.matching.similar_names import one_edit_pairs
 from tests.brute_force import one_edit_apart
 from tests.helpers import assert_rows
@@ -37,6 +38,33 @@ def test_agreement_counts_equal_those_of_comparing_all_pairs(table):
     assert count_agreements(table("a string, b string, c string", *rows), len(rows), "abc") == Counter(patterns)
 
 
+def test_all_fields_are_counted_exactly_in_tasks_of_bounded_size(table, monkeypatch):
+    monkeypatch.setattr(probabilistic, "_CONTACTS_PER_TASK", 10)
+    rng, rows = random.Random(1), []
+    for _ in range(150):
+        left_out = {rng.choice([name, f"common_{name}"]) for name in ("email", "phone")}
+        rows.append(tuple(None if name in left_out else rng.choice([None, "x", "x", "y"]) for name in FIELDS))
+    people = table(", ".join(f"{name} string" for name in FIELDS), *rows).coalesce(1)
+    patterns = (frozenset(n for n, p, q in zip(FIELDS, *pair) if p and p == q) for pair in combinations(rows, 2))
+    assert Counter(count_agreements(people, len(rows))) == Counter(patterns)
+    keys_by_task = probabilistic._agreement_keys(people, len(rows), FIELDS).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in keys_by_task.collect()) <= 10 * 63
+
+
+def test_linking_shuffles_each_key_at_most_twice(table, monkeypatch):
+    plans, connect = [], identities.connected_components
+
+    def recording(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connect(edges)
+
+    monkeypatch.setattr(identities, "connected_components", recording)
+    rows = table("id bigint, a string, b string", (1, "x", None), (2, "x", "y"), (3, "z", "y"), (4, "y", "x"))
+    assert_rows(identities.link_rows(rows, "id", [rows.a, rows.b]), [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)])
+    # One shuffle has already found the shared keys. These are the two sides of the join with them.
+    assert plans[0].count("Exchange") == 2
+
+
 def test_the_model_recovers_the_rates_behind_the_counts():
     if_match, by_chance = dict(zip("abcd", (0.9, 0.8, 0.6, 0.7))), dict(zip("abcd", (1e-7, 1e-3, 1e-3, 0.2)))
 
